@@ -33,24 +33,32 @@ def hashed_dimensions(c: Column | str, dims: int = 64) -> Column:
     return F.transform(ws_tokens(F.lower(_col(c))), lambda t: token_dimension(t, dims))
 
 
-def counts_to_unit_vector(idx: Column, dims: int = 64) -> Column:
-    """Turn an array of dimension indexes into a unit-length float vector.
+def dimension_counts(idx: Column, dims: int = 64) -> Column:
+    """Counts per dimension of an array of dimension indexes, as doubles.
 
     Each count is ``size(idx) - size(array_remove(idx, d))``: native array
-    expressions, no per-element lambda. Null when there are no indexes.
+    expressions, no per-element lambda.
+    """
+    return F.array(*[(F.size(idx) - F.size(F.array_remove(idx, d))).cast("double") for d in range(dims)])
+
+
+def unit_vector(counts: Column, dims: int = 64) -> Column:
+    """``counts`` divided by its Euclidean length, as floats; null when all are zero.
+
+    The length is computed once per row and paired with every element, not
+    re-evaluated inside the element lambda.
     """
-    counts = F.array(*[(F.size(idx) - F.size(F.array_remove(idx, d))).cast("double") for d in range(dims)])
     norm = F.sqrt(F.aggregate(counts, F.lit(0.0), lambda acc, v: acc + v * v))
-    return F.when(F.size(idx) > 0, F.transform(counts, lambda v: (v / norm).cast("float")))
+    return F.when(norm > 0, F.zip_with(counts, F.array_repeat(norm, dims), lambda v, n: (v / n).cast("float")))
 
 
 def hash_embedding(c: Column | str, dims: int = 64) -> Column:
     """Feature-hashing embedding of a text as a unit float vector (null without tokens).
 
-    Callers that keep the dimension array in its own column first avoid
-    recomputing the hashes for every dimension.
+    A single expression; ``tidepool.operators.vectors.embed_hashing`` stages
+    the same steps as separate columns so each is computed once per row.
     """
-    return counts_to_unit_vector(hashed_dimensions(c, dims), dims)
+    return unit_vector(dimension_counts(hashed_dimensions(c, dims), dims), dims)
 
 
 def glob_to_regex(glob: Column | str) -> Column:

@@ -75,4 +75,8 @@ def fresh_name(prefix: str) -> str:
 
 def input_tag(root: str) -> str:
     """A short label for an input folder, used to keep outputs of different inputs apart."""
-    return os.path.basename(os.path.normpath(root)) or "root"
+    import hashlib
+
+    clean = os.path.normpath(root)
+    digest = hashlib.sha1(clean.encode("utf-8")).hexdigest()[:8]
+    return f"{os.path.basename(clean) or 'root'}-{digest}"
