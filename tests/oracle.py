@@ -27,6 +27,8 @@ def duck(root: str, sql: str, tables=TABLES):
 
 
 def _norm(v, places):
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=False)
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
