@@ -44,8 +44,11 @@ def level_rank(level: Column) -> Column:
     return F.array_position(F.array(*[F.lit(v) for v in LEVELS]), level).cast("int") - 1
 
 
-def parse_log_fields(line: Column) -> list[Column]:
-    """The parsed fields of a log line, all null when the line does not follow the layout."""
+def parse_log_fields(line: Column, include_raw: bool = True) -> list[Column]:
+    """The parsed fields of a log line, all null when the line does not follow the layout.
+
+    With ``include_raw`` the unchanged line is added as ``raw``.
+    """
     stamp = F.regexp_extract(line, LOG_LINE, 1)
     ts = parse_log_instant(stamp)
     ok = line.rlike(LOG_LINE) & ts.isNotNull()
@@ -60,8 +63,7 @@ def parse_log_fields(line: Column) -> list[Column]:
         group(4).alias("func"),
         group(5).try_cast("int").alias("lineno"),
         group(6).alias("message"),
-        line.alias("raw"),
-    ]
+    ] + ([line.alias("raw")] if include_raw else [])
 
 
 def parse_logs(lines: DataFrame, line_col: str = "line", min_level: str = "INFO", keep: list[str] | None = None) -> DataFrame:
