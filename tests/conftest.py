@@ -8,7 +8,7 @@ from tidepool.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session("*", shuffle_partitions=8, app_name="tidepool-tests")
+    session = local_session("*", shuffle_partitions=8, app_name="tidepool-tests", warehouse_dir=tempfile.mkdtemp(prefix="tidepool-wh-"))
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidepool-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")

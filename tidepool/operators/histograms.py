@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.geometry import is_finite
@@ -108,10 +108,10 @@ def linked_histograms(df: DataFrame, axes: Sequence[str], selected: Column, bins
     """Selected and unselected counts per axis and bin, on edges from all rows.
 
     ``selected`` is a boolean Column over ``df``. Each axis gets ``bins``
-    bins spanning its own minimum to maximum. All axes are counted in one
-    aggregation after an ``explode`` into ``(axis, value)`` pairs. When no
-    row or every row is selected, both counts are zero, as a linked view
-    shows nothing to compare.
+    bins spanning its own minimum to maximum (one scalar subquery for all
+    axes). All axes are counted in one aggregation after an ``explode`` into
+    ``(axis, value, lo, hi)`` rows. When no row or every row is selected,
+    both counts are zero, as a linked view shows nothing to compare.
     """
     _check_bins(bins)
     spark = df.sparkSession
@@ -119,39 +119,38 @@ def linked_histograms(df: DataFrame, axes: Sequence[str], selected: Column, bins
     stats = pts.agg(*[F.struct(F.min(a).alias("lo"), F.max(a).alias("hi")).alias(a) for a in axes])
     scalar = stats.select(F.struct(*axes)).scalar()
 
-    def axis_range(name: Column) -> tuple[Column, Column]:
-        lo = hi = None
-        for a in axes:
-            lo_a, hi_a = scalar[a]["lo"], scalar[a]["hi"]
-            same = lo_a == hi_a
-            lo_a, hi_a = F.when(same, lo_a - 0.5).otherwise(lo_a), F.when(same, hi_a + 0.5).otherwise(hi_a)
-            lo = F.when(name == a, lo_a) if lo is None else lo.when(name == a, lo_a)
-            hi = F.when(name == a, hi_a) if hi is None else hi.when(name == a, hi_a)
-        return lo, hi
+    def axis_range(a: str) -> tuple[Column, Column]:
+        lo, hi = scalar[a]["lo"], scalar[a]["hi"]
+        same = lo == hi
+        return F.when(same, lo - 0.5).otherwise(lo), F.when(same, hi + 0.5).otherwise(hi)
 
+    ranges = {a: axis_range(a) for a in axes}
     long = pts.select(
         "_sel",
-        F.explode(F.array(*[F.struct(F.lit(a).alias("axis"), F.col(a).alias("v")) for a in axes])).alias("p"),
-    ).select("_sel", "p.axis", "p.v")
-    lo, hi = axis_range(F.col("axis"))
-    counts = long.groupBy("axis", bin_index(F.col("v"), lo, hi, bins).alias("bin")).agg(
+        F.explode(F.array(*[
+            F.struct(F.lit(a).alias("axis"), F.col(a).alias("v"), ranges[a][0].alias("lo"), ranges[a][1].alias("hi"))
+            for a in axes
+        ])).alias("p"),
+    ).select("_sel", "p.axis", "p.v", "p.lo", "p.hi")
+    counts = long.groupBy("axis", bin_index(F.col("v"), F.col("lo"), F.col("hi"), bins).alias("bin")).agg(
         F.count_if(F.col("_sel")).alias("selected"),
         F.count_if(~F.col("_sel")).alias("unselected"),
     )
-    spine = spark.range(len(axes) * bins).select(
-        F.element_at(F.array(*[F.lit(a) for a in axes]), (F.col("id") / bins).cast("int") + 1).alias("axis"),
-        (F.col("id") % bins).cast("int").alias("bin"),
+    axis_rows = F.array(*[F.struct(F.lit(a).alias("axis"), ranges[a][0].alias("lo"), ranges[a][1].alias("hi")) for a in axes])
+    spine = spark.range(bins).select(F.col("id").cast("int").alias("bin"), F.explode(axis_rows).alias("a")).select(
+        "a.axis", "bin",
+        edge(F.col("a.lo"), F.col("a.hi"), F.col("bin"), bins).alias("lo"),
+        edge(F.col("a.lo"), F.col("a.hi"), F.col("bin") + 1, bins).alias("hi"),
     )
-    slo, shi = axis_range(F.col("axis"))
-    spine = spine.select("axis", "bin", edge(slo, shi, F.col("bin"), bins).alias("lo"), edge(slo, shi, F.col("bin") + 1, bins).alias("hi"))
+    # at most len(axes) * bins count rows: a bounded broadcast
     joined = spine.join(F.broadcast(counts), ["axis", "bin"], "left").select(
         "axis", "bin", "lo", "hi",
         F.coalesce("selected", F.lit(0)).cast("bigint").alias("selected"),
         F.coalesce("unselected", F.lit(0)).cast("bigint").alias("unselected"),
     )
-    # the frame holds len(axes) * bins rows, partitioned by axis
-    per_axis = Window.partitionBy("axis")
-    trivial = (F.sum("selected").over(per_axis) == 0) | (F.sum("unselected").over(per_axis) == 0)
+    # totals per axis over the bounded counts: every point is in one bin per axis
+    totals = counts.agg(F.sum("selected").alias("s"), F.sum("unselected").alias("u")).select(F.struct("s", "u")).scalar()
+    trivial = F.coalesce((totals["s"] == 0) | (totals["u"] == 0), F.lit(True))
     return joined.select(
         "axis", "bin", "lo", "hi",
         F.when(trivial, F.lit(0)).otherwise(F.col("selected")).cast("bigint").alias("selected"),

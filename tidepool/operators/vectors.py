@@ -80,6 +80,14 @@ def _unit_rows(vectors) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in vectors]) if len(vectors) else np.zeros((0, 0))
 
 
+def _with_vectors(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Rows whose vector is present and not all zero."""
+    if pdf.empty:
+        return pdf
+    ok = pdf["vec"].map(lambda v: v is not None and len(v) > 0 and bool(np.any(np.asarray(v) != 0)))
+    return pdf[ok.to_numpy(dtype=bool)]
+
+
 def exact_cosine(a: np.ndarray, b: np.ndarray) -> float:
     """Cosine in double with left-to-right sums, the order SQL engines use."""
     dot = float(np.cumsum(a * b)[-1])
@@ -104,14 +112,11 @@ def _block_topk(k: int, keep_vectors: bool):
     def kernel(items: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if items.empty or queries.empty:
             return pd.DataFrame({f.name: pd.Series(dtype=object) for f in CANDIDATE.fields})
-        item_mat = _unit_rows(items["vec"].tolist())
-        query_mat = _unit_rows(queries["vec"].tolist())
-        keep_i = np.linalg.norm(item_mat, axis=1) > 0
-        keep_q = np.linalg.norm(query_mat, axis=1) > 0
-        items, item_mat = items[keep_i], item_mat[keep_i]
-        queries, query_mat = queries[keep_q], query_mat[keep_q]
+        items, queries = _with_vectors(items), _with_vectors(queries)
         if len(items) == 0 or len(queries) == 0:
             return pd.DataFrame({f.name: pd.Series(dtype=object) for f in CANDIDATE.fields})
+        item_mat = _unit_rows(items["vec"].tolist())
+        query_mat = _unit_rows(queries["vec"].tolist())
         scores = (query_mat @ item_mat.T) / np.outer(np.linalg.norm(query_mat, axis=1), np.linalg.norm(item_mat, axis=1))
         n_items = scores.shape[1]
         if n_items > k:
@@ -145,8 +150,12 @@ def _rank_candidates(cands: DataFrame, k: int) -> DataFrame:
 
 
 def _nonzero(df: DataFrame, vec: str) -> DataFrame:
-    """Rows with a vector; all-zero vectors are dropped inside the scoring kernel."""
-    return df.filter(F.col(vec).isNotNull())
+    """Rows as they are: null and all-zero vectors are dropped inside the scoring kernel.
+
+    Filtering here would make Spark push the predicate into the expression
+    that computes the vector and evaluate that expression twice.
+    """
+    return df
 
 
 def vector_topk_candidates(items: DataFrame, queries: DataFrame, k: int = 20, item_id: str = "chunk_id",
@@ -235,8 +244,10 @@ def approx_vector_topk(items: DataFrame, queries: DataFrame, k: int = 20, item_i
 
     def nearest_clusters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
+            pdf = _with_vectors(pdf)
             if pdf.empty:
-                yield pd.DataFrame({"query_id": [], "cluster": [], "vec": []})
+                yield pd.DataFrame({"query_id": pd.Series([], dtype="int64"), "cluster": pd.Series([], dtype="int32"),
+                                    "vec": pd.Series([], dtype=object)})
                 continue
             mat = _unit_rows(pdf["vec"].tolist())
             sims = mat @ centroids.T

@@ -11,7 +11,7 @@ from tidepool.functions.times import parse_slash_datetime
 from tidepool.operators.explore import cross_filter, filter_hour, lowercase_columns, select_box, select_lasso
 from tidepool.operators.histograms import histogram, hour_histogram, linked_histograms
 from tidepool.plans.schemas import PICKUPS, load
-from tidepool.session import input_tag, job_dir
+from tidepool.session import input_tag, job_dir, session_table_name
 from tidepool.sources.csv import read_csv
 from tidepool.sources.tables import snapshot_table, write_folder
 
@@ -63,9 +63,14 @@ def pickups_first_rows(spark: SparkSession, root: str, n: int = 10_000) -> DataF
     return typed_pickups(first).select("pickup_id", "pickup_ts", "lat", "lon", "base")
 
 
-def snapshot_pickups(spark: SparkSession, root: str, table: str = "pickups_snapshot", limit: int = 100) -> DataFrame:
-    """Create or replace ``table`` with the first ``limit`` pickups by key and return its rows."""
-    return snapshot_table(load(spark, root, "pickups"), table, limit=limit, order_by="pickup_id")
+def snapshot_pickups(spark: SparkSession, root: str, table: str | None = None, limit: int = 100) -> DataFrame:
+    """Create or replace ``table`` with the first ``limit`` pickups by key and return its rows.
+
+    The default table is ``pickups_snapshot`` qualified by the session (see
+    ``session_table_name``).
+    """
+    name = table or session_table_name(spark, "pickups_snapshot")
+    return snapshot_table(load(spark, root, "pickups"), name, limit=limit, order_by="pickup_id")
 
 
 def cross_filter_pickups(spark: SparkSession, root: str, hour: int = 17, box_lat=BOX_LAT, box_lon=BOX_LON) -> DataFrame:

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.functions.text import ws_tokens
 from tidepool.operators.chunking import chunk_text
 from tidepool.operators.context import hybrid_order, interleave_hits, join_context, render_prompt
 from tidepool.operators.keyword import Bm25Index, bm25_index, bm25_topk
@@ -71,11 +72,16 @@ def chunk_books_df(books: DataFrame) -> DataFrame:
 
 
 def vector_rows(chunks: DataFrame, embed: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Chunks with a unit vector, chunks without one dropped."""
-    embedded = embed(chunks) if embed else embed_hashing(chunks, "text")
-    return embedded.filter(F.col("embedding").isNotNull()).select(
-        "chunk_id", "doc_id", "chunk_no", "text", "n_tokens", "embedding"
-    )
+    """Chunks with a unit vector, chunks without one dropped.
+
+    For the hashing embedder a chunk has a vector exactly when it has a
+    token, so that cheap test filters first (a filter on the vector itself
+    would be pushed into, and re-evaluate, the embedding expression).
+    """
+    cols = ["chunk_id", "doc_id", "chunk_no", "text", "n_tokens", "embedding"]
+    if embed is None:
+        return embed_hashing(chunks.filter(F.size(ws_tokens(F.col("text"))) > 0), "text").select(*cols)
+    return embed(chunks).filter(F.col("embedding").isNotNull()).select(*cols)
 
 
 def build_index(books: DataFrame, path: str, embed: Callable[[DataFrame], DataFrame] | None = None) -> RetrievalIndex:
@@ -105,8 +111,10 @@ def question_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def question_vectors(questions: DataFrame, embed=None) -> DataFrame:
-    embedded = embed(questions) if embed else embed_hashing(questions, "question")
-    return embedded.filter(F.col("embedding").isNotNull()).select("query_id", "embedding")
+    """Question vectors; questions without tokens (or a zero model vector) have none."""
+    if embed is None:
+        return embed_hashing(questions.filter(F.size(ws_tokens(F.col("question"))) > 0), "question").select("query_id", "embedding")
+    return embed(questions).filter(F.col("embedding").isNotNull()).select("query_id", "embedding")
 
 
 # --- the jobs ---------------------------------------------------------------

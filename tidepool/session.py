@@ -12,10 +12,14 @@ from pyspark.sql import SparkSession
 _LOCAL_DIRS: dict[str, str] = {}
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name: str = "tidepool") -> SparkSession:
+def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name: str = "tidepool",
+                  warehouse_dir: str | None = None) -> SparkSession:
     """A local session with the settings the jobs assume: UTC, AQE on, UI off."""
+    builder = SparkSession.builder
+    if warehouse_dir:
+        builder = builder.config("spark.sql.warehouse.dir", warehouse_dir)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.session.timeZone", "UTC")
@@ -68,6 +72,17 @@ def job_dir(spark: SparkSession, job: str, tag: str | None = None, fresh: bool =
     return "/".join(parts)
 
 
+def session_table_name(spark: SparkSession, base: str) -> str:
+    """``base`` qualified by the application id: stable within a session, new in the next one.
+
+    A session catalog kept in memory forgets its tables when the session
+    ends while their folders stay; a name per session never meets such a
+    folder.
+    """
+    app = re.sub(r"[^A-Za-z0-9]+", "_", spark.sparkContext.applicationId).strip("_").lower()
+    return f"{base}_{app}"
+
+
 def fresh_name(prefix: str) -> str:
     """A table name not used before, for jobs that must start from no table."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
