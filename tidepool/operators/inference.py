@@ -107,10 +107,8 @@ def chat_requests(turns: DataFrame, system_message: str = DEFAULT_SYSTEM_MESSAGE
     The history is a running ``collect_list`` over each conversation's
     turns, so no row pairs are formed.
     """
-    t = (
-        turns.select(conv, turn, F.lower(role).alias("role"), content)
-        .dropDuplicates([conv, turn])
-    )
+    # rows equal in (conv, turn) are exact copies: a distinct removes them
+    t = turns.select(conv, turn, F.lower(role).alias("role"), content).distinct()
     upto = Window.partitionBy(conv).orderBy(turn).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     entry = F.when((F.col(turn) >= 1) & F.col(content).isNotNull(), F.struct(F.col("role"), F.col(content).alias("content")))
     own_system = F.when((F.col(turn) == 0) & (F.col("role") == "system"), F.col(content))

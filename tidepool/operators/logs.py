@@ -94,10 +94,10 @@ def scrub_logs(lines: DataFrame, addresses: DataFrame | None = None, line_col: s
     mode, line = F.col(mode_col), F.col(line_col)
     masked = F.when(mode == "native", F.regexp_replace(line, SOURCE_TAG, SOURCE_MASK)).otherwise(line)
     kept = lines.filter(~((mode == "ssh") & (line.contains(SSH_BANNER) | _blank(line))) | mode.isNull())
+    if addresses is None:
+        return kept.withColumn(line_col, masked)
     is_address = F.coalesce((mode == "ssh") & line.startswith(ADDRESS_PREFIX), F.lit(False))
     plain = kept.filter(~is_address).withColumn(line_col, masked)
-    if addresses is None:
-        return plain.unionByName(kept.filter(is_address))
     book = addresses.select(key, F.col(address_col).alias("_address"))
     rewritten = (
         kept.filter(is_address)
@@ -118,33 +118,45 @@ def classify_logs(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.withColumn("started", started).withColumn("fatal", fatal)
 
 
-def run_outcomes(classified: DataFrame, run_id: str = "run_id", line_no: str = "line_no") -> DataFrame:
+FATAL_KINDS = ["name_conflict", "visitor_error"]
+
+
+def run_outcomes(classified: DataFrame, line_keys: DataFrame | None = None, run_id: str = "run_id",
+                 line_no: str = "line_no") -> DataFrame:
     """Per run: did it start before or at its first fatal line, and how did it end.
 
     Returns ``(run_id, app_id, started, fatal, fatal_line_no, n_lines)``;
     exact repeats count once, and lines after the first fatal one are
-    ignored. Plan: de-duplicate on ``(run_id, line_no)`` (spreads a hot
-    run), one partial aggregation for the first fatal and first start line,
-    then a join back to count the lines up to the fatal one.
+    ignored.
+
+    The first fatal line, its kind and the first start line are minimums,
+    which repeats do not change, so they come from one partial aggregation
+    of long values (the kind rides in the low bit: ``line_no * 2 + kind``).
+    Only the line count needs distinct lines: ``line_keys`` (the surviving
+    ``(run_id, line_no)`` pairs, by default taken from ``classified``) are
+    de-duplicated on both columns, which spreads a hot run, then joined to
+    the per-run cut and counted.
     """
-    lines = classified.select(run_id, line_no, "app_id", "started", "fatal").dropDuplicates([run_id, line_no])
-    firsts = lines.groupBy(run_id).agg(
-        F.min(F.when(F.col("fatal").isNotNull(), F.struct(F.col(line_no).alias("n"), F.col("fatal").alias("kind")))).alias("_f"),
+    code = F.when(F.col("fatal") == FATAL_KINDS[0], F.lit(0)).when(F.col("fatal") == FATAL_KINDS[1], F.lit(1))
+    firsts = classified.groupBy(run_id).agg(
+        F.min(F.when(code.isNotNull(), F.col(line_no) * 2 + code)).alias("_fkey"),
         F.min(F.when(F.col("started"), F.col(line_no))).alias("_first_start"),
         F.min("app_id").alias("app_id"),
     )
-    cut = firsts.select(run_id, F.col("_f.n").alias("_cut"))
+    keys = (classified if line_keys is None else line_keys).select(run_id, line_no).distinct()
+    cut = firsts.select(run_id, F.floor(F.col("_fkey") / 2).cast("bigint").alias("_cut"))
     counted = (
-        lines.select(run_id, line_no)
-        .join(cut, run_id)
+        keys.join(cut, run_id)
         .filter(F.col("_cut").isNull() | (F.col(line_no) <= F.col("_cut")))
         .groupBy(run_id)
         .agg(F.count(F.lit(1)).alias("n_lines"))
     )
-    started = F.col("_first_start").isNotNull() & (F.col("_f.n").isNull() | (F.col("_first_start") <= F.col("_f.n")))
+    fatal_line = F.floor(F.col("_fkey") / 2).cast("bigint")
+    kind = F.element_at(F.array(*[F.lit(k) for k in FATAL_KINDS]), (F.col("_fkey") % 2).cast("int") + 1)
+    started = F.col("_first_start").isNotNull() & (F.col("_fkey").isNull() | (F.col("_first_start") <= fatal_line))
     return firsts.join(counted, run_id).select(
-        run_id, "app_id", started.alias("started"), F.col("_f.kind").alias("fatal"),
-        F.col("_f.n").alias("fatal_line_no"), "n_lines",
+        run_id, "app_id", started.alias("started"), F.when(F.col("_fkey").isNotNull(), kind).alias("fatal"),
+        fatal_line.alias("fatal_line_no"), "n_lines",
     )
 
 

@@ -36,8 +36,14 @@ def classify_logs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    """Per run: started or not, and its first fatal line's kind and position."""
-    return L.run_outcomes(L.classify_logs(_scrubbed(spark, root)))
+    """Per run: started or not, and its first fatal line's kind and position.
+
+    Which lines survive scrubbing does not depend on the address rewrite,
+    so the line count reads the lines once without the registry.
+    """
+    lines = load(spark, root, "app_logs").select("run_id", "line_no", "app_id", "source", "line")
+    survivors = L.scrub_logs(lines).select("run_id", "line_no")
+    return L.run_outcomes(L.classify_logs(_scrubbed(spark, root)), survivors)
 
 
 def archive_logs(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -54,13 +60,15 @@ def retain_latest_periods(spark: SparkSession, root: str, backup_count: int = BA
 
 def log_level_counts(spark: SparkSession, root: str) -> DataFrame:
     """Records per hourly period and level, every level included; repeats count once."""
-    parsed = L.parse_logs(load(spark, root, "app_logs").dropDuplicates(["run_id", "line_no"]), "line", "DEBUG")
+    # rows equal in (run_id, line_no) are exact copies, so a distinct over the used columns de-duplicates
+    lines = load(spark, root, "app_logs").select("run_id", "line_no", "line").distinct()
+    parsed = L.parse_logs(lines, "line", "DEBUG")
     return L.with_period(parsed).groupBy("period_start", "level").agg(F.count(F.lit(1)).alias("n"))
 
 
 def app_error_counts(spark: SparkSession, root: str) -> DataFrame:
     """ERROR and CRITICAL records per app and UTC day, with the app's registered name."""
-    lines = load(spark, root, "app_logs").dropDuplicates(["run_id", "line_no"])
+    lines = load(spark, root, "app_logs").select("run_id", "line_no", "app_id", "line").distinct()
     parsed = L.parse_logs(lines, "line", "ERROR", keep=["app_id"]).filter(F.col("level").isin("ERROR", "CRITICAL"))
     counts = parsed.groupBy("app_id", L.utc_day(F.col("ts")).alias("day")).agg(
         F.count_if(F.col("level") == "ERROR").alias("errors"),

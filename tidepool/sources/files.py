@@ -12,7 +12,7 @@ def read_corpus(spark: SparkSession, path: str, id_pattern: str = r"^(\d+)\.[^.]
     ``doc_id`` is the number in the file name (``id_pattern``'s first group),
     null when the name has none.
     """
-    raw = spark.read.option("wholetext", "true").option("lineSep", "\n").text(path)
+    raw = spark.read.text(path, wholetext=True)
     name = F.col("_metadata.file_name")
     doc_id = F.regexp_extract(name, id_pattern, 1)
     return raw.select(
