@@ -19,7 +19,7 @@ def _col(c: Column | str) -> Column:
 
 def ws_tokens(c: Column | str) -> Column:
     """White-space separated tokens, empty strings removed; null stays null."""
-    return F.filter(F.split(_col(c), r"\s+"), lambda t: t != "")
+    return F.array_remove(F.split(_col(c), r"\s+"), "")
 
 
 def token_dimension(token: Column, dims: int) -> Column:
@@ -36,10 +36,19 @@ def hashed_dimensions(c: Column | str, dims: int = 64) -> Column:
 def dimension_counts(idx: Column, dims: int = 64) -> Column:
     """Counts per dimension of an array of dimension indexes, as doubles.
 
-    Each count is ``size(idx) - size(array_remove(idx, d))``: native array
-    expressions, no per-element lambda.
+    The indexes are sorted once; a dimension's count is the distance between
+    its first position from the front and from the back. ``array_position``
+    is a native scan that allocates nothing, so no per-element lambda runs.
     """
-    return F.array(*[(F.size(idx) - F.size(F.array_remove(idx, d))).cast("double") for d in range(dims)])
+    ordered = F.array_sort(idx)
+    backwards = F.reverse(ordered)
+    n = F.size(ordered)
+
+    def count(d: int) -> Column:
+        first = F.array_position(ordered, d)
+        return F.when(first > 0, n + 2 - first - F.array_position(backwards, d)).otherwise(0).cast("double")
+
+    return F.array(*[count(d) for d in range(dims)])
 
 
 def unit_vector(counts: Column, dims: int = 64) -> Column:

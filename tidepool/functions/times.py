@@ -2,8 +2,8 @@
 
 Spark's pattern parser is lenient about padding and, under ANSI mode, raises
 on impossible dates. These helpers validate the layout with a regular
-expression and build the value with ``try_make_timestamp*``, so a malformed
-or impossible time becomes null instead of failing the job.
+expression and build the value with a ``try_cast``, so a malformed or
+impossible time becomes null instead of failing the job.
 """
 
 from __future__ import annotations
@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# month/day/year hour:minute:second, month, day and hour without zero padding
-SLASH_DATETIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2})$"
+# month/day/year hour:minute:second, month, day and hour without zero padding,
+# with white space allowed around it
+SLASH_DATETIME = r"^\s*(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2})\s*$"
 
 # [yyyy-MM-ddTHH:mm:ss+hhmm], the log layout's time stamp
 LOG_INSTANT = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})([+-])(\d{2})(\d{2})$"
@@ -28,34 +29,30 @@ def strip_ws(c: Column | str) -> Column:
 
 
 def parse_slash_datetime(c: Column | str) -> Column:
-    """Parse ``M/d/yyyy H:mm:ss`` wall-clock text to ``timestamp_ntz``; null when not a real time."""
-    s = strip_ws(c)
+    """Parse ``M/d/yyyy H:mm:ss`` wall-clock text to ``timestamp_ntz``; null when not a real time.
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, SLASH_DATETIME, i).cast("int")
-
-    return F.when(
-        s.rlike(SLASH_DATETIME) & (part(6) < 60),
-        F.try_make_timestamp_ntz(part(3), part(1), part(2), part(4), part(5), part(6)),
-    )
+    One regular expression checks the layout, one replacement reorders the
+    fields as ``yyyy-M-d H:mm:ss``, and a ``try_cast`` to ``timestamp_ntz``
+    rejects impossible dates and times. The expression stays small, so it
+    compiles to compact code wherever the optimizer copies it, and it does
+    not depend on the session time zone.
+    """
+    s = _col(c)
+    iso = F.regexp_replace(s, SLASH_DATETIME, "$3-$1-$2 $4:$5:$6")
+    return F.when(s.rlike(SLASH_DATETIME), iso.try_cast("timestamp_ntz"))
 
 
-def parse_log_instant(c: Column | str) -> Column:
-    """Parse ``yyyy-MM-ddTHH:mm:ss+hhmm`` to a UTC instant (``timestamp``); null when not a real time.
+def log_instant_from_text(stamp: Column) -> Column:
+    """``yyyy-MM-ddTHH:mm:ss+hhmm`` text already checked for its layout, to a UTC instant.
 
-    The offset is passed as the time zone of the reading, so the result does
-    not depend on the session time zone.
+    A ``try_cast`` to ``timestamp`` applies the written offset, so the
+    result does not depend on the session time zone; impossible dates,
+    times and offsets give null.
     """
-    s = _col(c)
+    return stamp.try_cast("timestamp")
+
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, LOG_INSTANT, i)
-
-    zone = F.concat(part(7), part(8), F.lit(":"), part(9))
-    return F.when(
-        s.rlike(LOG_INSTANT) & (part(6).cast("int") < 60),
-        F.try_make_timestamp(
-            part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-            part(4).cast("int"), part(5).cast("int"), part(6).cast("int"), zone,
-        ),
-    )
+def parse_log_instant(c: Column | str) -> Column:
+    """Parse ``yyyy-MM-ddTHH:mm:ss+hhmm`` to a UTC instant (``timestamp``); null when not a real time."""
+    s = _col(c)
+    return F.when(s.rlike(LOG_INSTANT), log_instant_from_text(s))

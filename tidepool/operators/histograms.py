@@ -96,7 +96,9 @@ def density_histogram(df: DataFrame, col: str, bins: int = 20, value_range=None)
 
 def hour_histogram(df: DataFrame, ts: str) -> DataFrame:
     """Rows per hour of the day, always 24 rows ``(hour, n)``; null times are left out."""
-    counts = df.filter(F.col(ts).isNotNull()).groupBy(F.hour(ts).alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    # null times form a null-hour group that the join to the hour spine drops;
+    # no filter, so the time expression is not copied into the scan
+    counts = df.groupBy(F.hour(ts).alias("hour")).agg(F.count(F.lit(1)).alias("n"))
     spine = df.sparkSession.range(24).select(F.col("id").cast("int").alias("hour"))
     # at most 24 count rows: a bounded broadcast
     return spine.join(F.broadcast(counts), "hour", "left").select(

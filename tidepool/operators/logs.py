@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.functions.times import parse_log_instant
+from tidepool.functions.times import log_instant_from_text
 
 # Levels in increasing severity.
 LEVELS = ["DEBUG", "INFO", "WARNING", "ERROR", "CRITICAL"]
@@ -47,22 +47,30 @@ def level_rank(level: Column) -> Column:
 def parse_log_fields(line: Column, include_raw: bool = True) -> list[Column]:
     """The parsed fields of a log line, all null when the line does not follow the layout.
 
-    With ``include_raw`` the unchanged line is added as ``raw``.
+    One regular-expression test checks the layout and one replacement
+    rewrites the line as its six groups joined by '{' (a character the
+    first five groups cannot hold), so a split with a limit of six recovers
+    them, the message last and whole. With ``include_raw`` the unchanged
+    line is added as ``raw``.
     """
-    stamp = F.regexp_extract(line, LOG_LINE, 1)
-    ts = parse_log_instant(stamp)
-    ok = line.rlike(LOG_LINE) & ts.isNotNull()
+    groups = F.split(F.regexp_replace(line, LOG_LINE, "$1{$2{$3{$4{$5{$6"), r"\{", 6)
 
     def group(i: int) -> Column:
-        return F.when(ok, F.regexp_extract(line, LOG_LINE, i))
+        return F.element_at(groups, i)
+
+    ts = log_instant_from_text(group(1))
+    ok = line.rlike(LOG_LINE) & ts.isNotNull()
+
+    def field(i: int) -> Column:
+        return F.when(ok, group(i))
 
     return [
         F.when(ok, ts).alias("ts"),
-        group(2).alias("level"),
-        group(3).alias("module"),
-        group(4).alias("func"),
-        group(5).try_cast("int").alias("lineno"),
-        group(6).alias("message"),
+        field(2).alias("level"),
+        field(3).alias("module"),
+        field(4).alias("func"),
+        field(5).try_cast("int").alias("lineno"),
+        field(6).alias("message"),
     ] + ([line.alias("raw")] if include_raw else [])
 
 
@@ -175,19 +183,18 @@ def with_period(df: DataFrame, ts: str = "ts", seconds: int = 3600, out: str = "
     return df.withColumn(out, hour_period(F.col(ts), seconds))
 
 
-def archive_logs(records: DataFrame, path: str, ts: str = "ts", seconds: int = 3600, salt_buckets: int = 4) -> DataFrame:
+def archive_logs(records: DataFrame, path: str, ts: str = "ts", seconds: int = 3600) -> DataFrame:
     """File records into time partitions under ``path`` (replacing its content) and read them back.
 
     Each record goes under ``period_start``, the start of its period; records
     without a time go under a null period. Before writing, rows are
-    shuffled on ``(period_start, salt)`` with a deterministic salt from the
-    row's content, so each period is written by a few tasks (few files) and
-    a busy period is still spread over ``salt_buckets`` tasks.
+    rebalanced on ``period_start``: adaptive execution packs small periods
+    into few tasks and splits a busy period over several, so the archive
+    gets few files per period without one task writing a hot period alone.
     """
     staged = with_period(records, ts, seconds)
     cols = ["period_start"] + [c for c in records.columns]
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in records.columns]), F.lit(salt_buckets))
-    staged.select(*cols).repartition("period_start", salt).write.mode("overwrite").partitionBy("period_start").parquet(path)
+    staged.select(*cols).hint("rebalance", "period_start").write.mode("overwrite").partitionBy("period_start").parquet(path)
     schema = staged.select(*cols).schema
     return records.sparkSession.read.schema(schema).parquet(path).select(*cols)
 

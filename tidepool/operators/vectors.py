@@ -44,7 +44,7 @@ CANDIDATE = T.StructType([
 
 def embed_hashing(df: DataFrame, text_col: str, out: str = "embedding", dims: int = 64) -> DataFrame:
     """Add the hashing embedder's unit vector of ``text_col`` (null without tokens)."""
-    staged = df.withColumn("_dims", hashed_dimensions(F.col(text_col), dims))
+    staged = df.withColumn("_dims", F.array_sort(hashed_dimensions(F.col(text_col), dims)))
     staged = staged.withColumn("_counts", dimension_counts(F.col("_dims"), dims))
     return staged.withColumn(out, unit_vector(F.col("_counts"), dims)).drop("_dims", "_counts")
 
@@ -287,19 +287,20 @@ def mmr_rerank(candidates: DataFrame, k: int = 5, lam: float = 0.5) -> DataFrame
             return pd.DataFrame({"query_id": [], "chunk_id": [], "mmr_rank": [], "score": []})
         cand = _unit_rows(pdf["item_vec"].tolist())
         q = np.asarray(pdf["query_vec"].iloc[0], dtype=np.float64)
-        to_query = np.array([exact_cosine(q, cand[i]) for i in range(n)])
-        pair = np.array([[exact_cosine(cand[i], cand[j]) for j in range(n)] for i in range(n)])
+        cand_norm = np.sqrt(np.cumsum(cand * cand, axis=1)[:, -1])
+        q_norm = math.sqrt(float(np.cumsum(q * q)[-1]))
+        to_query = np.cumsum(cand * q[None, :], axis=1)[:, -1] / (cand_norm * q_norm)
+        pair = np.cumsum(cand[:, None, :] * cand[None, :, :], axis=2)[:, :, -1] / np.outer(cand_norm, cand_norm)
         picked = [0]
+        free = np.ones(n, dtype=bool)
+        free[0] = False
         closest = pair[:, 0].copy()
         while len(picked) < min(k, n):
-            best, best_val = None, None
-            for i in range(n):
-                if i in picked:
-                    continue
-                val = lam * to_query[i] - (1 - lam) * closest[i]
-                if best_val is None or val > best_val:
-                    best, best_val = i, val
+            value = lam * to_query - (1 - lam) * closest
+            value[~free] = -np.inf
+            best = int(np.argmax(value))  # first maximum: ties go to the better rank
             picked.append(best)
+            free[best] = False
             closest = np.maximum(closest, pair[:, best])
         return pd.DataFrame({
             "query_id": pdf["query_id"].iloc[picked].to_numpy(),

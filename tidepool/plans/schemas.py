@@ -27,8 +27,17 @@ BY_NAME = {
 }
 
 
+# Tables whose rows feed per-row work heavy enough to spread over all cores.
+ROW_HEAVY = {"pickups", "app_logs", "book_texts", "questions", "feedback"}
+
+
 def load(spark, root: str, name: str):
-    """Read input table ``name`` from ``root`` with its declared schema."""
-    from tidepool.sources.tables import read_parquet_table
+    """Read input table ``name`` from ``root`` with its declared schema.
+
+    Row-heavy tables that scan in fewer partitions than there are cores are
+    spread first (see ``tidepool.sources.tables.spread``).
+    """
+    from tidepool.sources.tables import read_parquet_table, spread
 
-    return read_parquet_table(spark, root, name, BY_NAME.get(name))
+    df = read_parquet_table(spark, root, name, BY_NAME.get(name))
+    return spread(df) if name in ROW_HEAVY else df
