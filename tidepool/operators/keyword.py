@@ -79,10 +79,14 @@ def bm25_topk(index: Bm25Index, queries: DataFrame, k: int = 5, k1: float = 1.5,
     no token are not returned. Ranking uses the score rounded to six places,
     then ``chunk_id``.
     """
+    # counted query terms, clustered by query: when the postings are small
+    # enough to broadcast, every task then holds whole queries and the sum and
+    # the top-k need no further shuffle
     q_terms = (
         queries.select(F.col(query_id).cast("bigint").alias("query_id"), F.explode(ws_tokens(F.col(text_col))).alias("term"))
         .groupBy("query_id", "term")
         .agg(F.count(F.lit(1)).alias("qtf"))
+        .repartition("query_id")
     )
     avg_len = index.stats.select("avg_len").scalar()
     weighted = q_terms.join(index.terms.select("term", "idf"), "term").join(index.postings, "term")

@@ -149,23 +149,16 @@ def _rank_candidates(cands: DataFrame, k: int) -> DataFrame:
     return rounded.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 
 
-def _nonzero(df: DataFrame, vec: str) -> DataFrame:
-    """Rows as they are: null and all-zero vectors are dropped inside the scoring kernel.
-
-    Filtering here would make Spark push the predicate into the expression
-    that computes the vector and evaluate that expression twice.
-    """
-    return df
-
-
 def vector_topk_candidates(items: DataFrame, queries: DataFrame, k: int = 20, item_id: str = "chunk_id",
                            query_id: str = "query_id", vec: str = "embedding", keep_vectors: bool = True) -> DataFrame:
     """Exact top-k by cosine, with both vectors kept on each hit row.
 
     Returns ``(query_id, item_id, score, item_vec, query_vec, rank)``.
     """
-    it = _nonzero(items.select(F.col(item_id).alias("item_id"), F.col(vec).alias("vec")), "vec")
-    qs = _nonzero(queries.select(F.col(query_id).cast("bigint").alias("query_id"), F.col(vec).alias("vec")), "vec")
+    # null and all-zero vectors are dropped inside the scoring kernel: a filter
+    # here would be pushed into the expression that computes the vectors
+    it = items.select(F.col(item_id).alias("item_id"), F.col(vec).alias("vec"))
+    qs = queries.select(F.col(query_id).cast("bigint").alias("query_id"), F.col(vec).alias("vec"))
     n_items, n_queries = it.count(), qs.count()
     parallel = it.sparkSession.sparkContext.defaultParallelism
     # enough blocks to bound each task, and to use every core when there is work for it
@@ -181,8 +174,16 @@ def vector_topk_candidates(items: DataFrame, queries: DataFrame, k: int = 20, it
         F.pmod(F.xxhash64("query_id"), F.lit(query_blocks)).alias("qb"),
         "query_id", "vec",
     )
-    cands = it_b.groupBy("ib", "qb").cogroup(qs_b.groupBy("ib", "qb")).applyInPandas(_block_topk(k, keep_vectors), CANDIDATE)
-    return _rank_candidates(cands, k)
+    cands = it_b.groupBy("ib", "qb").cogroup(qs_b.groupBy("ib", "qb")).applyInPandas(_block_topk(k, False), CANDIDATE)
+    hits = _rank_candidates(cands, k).drop("item_vec", "query_vec")
+    if not keep_vectors:
+        return hits.withColumn("item_vec", F.lit(None).cast("array<float>")).withColumn("query_vec", F.lit(None).cast("array<float>"))
+    # vectors of the k hits only: two joins on the (small) hit table
+    return (
+        hits.join(it.select("item_id", F.col("vec").alias("item_vec")), "item_id")
+        .join(qs.select("query_id", F.col("vec").alias("query_vec")), "query_id")
+        .select("query_id", "item_id", "score", "item_vec", "query_vec", "rank")
+    )
 
 
 def vector_topk(items: DataFrame, queries: DataFrame, k: int = 20, item_id: str = "chunk_id",
@@ -214,8 +215,11 @@ def approx_vector_topk(items: DataFrame, queries: DataFrame, k: int = 20, item_i
     from pyspark.ml.functions import array_to_vector
 
     spark = items.sparkSession
-    it = _nonzero(items.select(F.col(item_id).alias("item_id"), F.col(vec).alias("vec")), "vec")
-    qs = _nonzero(queries.select(F.col(query_id).cast("bigint").alias("query_id"), F.col(vec).alias("vec")), "vec")
+    # k-means with the cosine distance needs non-zero vectors
+    it = items.select(F.col(item_id).alias("item_id"), F.col(vec).alias("vec")).filter(
+        F.col("vec").isNotNull() & F.exists("vec", lambda x: x != 0)
+    )
+    qs = queries.select(F.col(query_id).cast("bigint").alias("query_id"), F.col(vec).alias("vec"))
     n_items = it.count()
     if n_items == 0:
         return vector_topk(items, queries, k, item_id, query_id, vec)
