@@ -86,14 +86,16 @@ def test_log_archive_stream_equals_batch(spark, odd_root, scratch, inbox):
     assert _multiset(got) == _multiset(batch.select(*got.columns))
 
 
-def test_run_outcomes_stream_equals_batch(spark, odd_root, scratch, inbox):
+@pytest.mark.parametrize("lines_per_group", [8, 4096])
+def test_run_outcomes_stream_equals_batch(spark, odd_root, scratch, inbox, lines_per_group):
     files = _split(f"{odd_root}/app_logs.parquet", f"{scratch}/parts", 4, "r")
     os.makedirs(inbox)
     registry = load(spark, odd_root, "app_registry")
-    args = (f"{scratch}/lines", f"{scratch}/outcomes", f"{scratch}/ckpt")
+    args = (f"{scratch}/groups", f"{scratch}/outcomes", f"{scratch}/ckpt")
     _arrive(files, inbox, [0, 1])
-    S.start_run_outcomes(spark, inbox, registry, *args, buckets=8)
+    S.start_run_outcomes(spark, inbox, registry, *args, buckets=8, lines_per_group=lines_per_group)
     _arrive(files, inbox, [2, 3])
-    S.start_run_outcomes(spark, inbox, registry, *args, buckets=8)
+    S.start_run_outcomes(spark, inbox, registry, *args, buckets=8, lines_per_group=lines_per_group)
+    S.start_run_outcomes(spark, inbox, registry, *args, buckets=8, lines_per_group=lines_per_group)
     got = S.read_run_outcomes(spark, f"{scratch}/outcomes")
     assert _multiset(got) == _multiset(LP.run_outcomes(spark, odd_root))

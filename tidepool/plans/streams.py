@@ -42,6 +42,6 @@ def stream_logs(spark: SparkSession, root: str, work_dir: str | None = None) ->
 def stream_run_outcomes(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Per-run outcomes kept current by a stream over the log files."""
     work = work_dir or job_dir(spark, "stream_run_outcomes", fresh=True)
-    S.start_run_outcomes(spark, _source(root, "app_logs"), load(spark, root, "app_registry"), f"{work}/lines",
+    S.start_run_outcomes(spark, _source(root, "app_logs"), load(spark, root, "app_registry"), f"{work}/groups",
                          f"{work}/outcomes", f"{work}/checkpoint")
     return S.read_run_outcomes(spark, f"{work}/outcomes")

@@ -12,8 +12,12 @@ from tidepool.operators import logs as L
 from tidepool.plans.schemas import APP_LOGS, FEEDBACK, PICKUPS
 from tidepool.sources.files import stream_parquet
 from tidepool.sources.tables import STAMP_FORMAT, ensure_table
+from tidepool.streaming.outcomes import read_run_outcomes, start_run_outcomes
 
-RUN_BUCKETS = 64
+__all__ = [
+    "start_pickup_hours", "read_pickup_hours", "start_feedback_append", "log_archive_rows", "start_log_archive",
+    "read_log_archive", "start_run_outcomes", "read_run_outcomes",
+]
 
 
 def _run(writer, trigger: str | None) -> StreamingQuery:
@@ -135,57 +139,3 @@ def read_log_archive(spark: SparkSession, archive_path: str) -> DataFrame:
     return df.select("period_start", "run_id", "line_no", "app_id", "source", "ts", "level", "message", "line", "started", "fatal")
 
 
-# --- run outcomes --------------------------------------------------------------
-
-def start_run_outcomes(spark: SparkSession, source: str, registry: DataFrame, state_path: str, out_path: str,
-                       checkpoint: str, trigger: str | None = None, max_files_per_trigger: int = 1,
-                       buckets: int = RUN_BUCKETS, wait: bool = True) -> StreamingQuery:
-    """Keep per-run outcomes current as lines arrive in any order, late or repeated.
-
-    Each micro-batch:
-
-    1. files its classified lines under ``state_path`` by run bucket and
-       batch id (overwriting only that batch's own folders, so a replay is
-       idempotent);
-    2. recomputes the outcomes of the buckets it touched from all lines
-       stored for them, with the batch ``run_outcomes`` (partial
-       aggregations, no per-run task);
-    3. overwrites only those buckets of ``out_path``.
-
-    A late fatal line therefore shortens its run's prefix as soon as it
-    arrives, and the result equals the batch job over everything seen.
-    """
-    lines = stream_parquet(spark, source, APP_LOGS, max_files_per_trigger)
-    scrubbed = L.scrub_logs(lines.select("run_id", "line_no", "app_id", "source", "line"), registry)
-    classified = L.classify_logs(scrubbed).select(
-        "run_id", "line_no", "app_id", "started", "fatal",
-        F.pmod(F.xxhash64("run_id"), F.lit(buckets)).cast("int").alias("bucket"),
-    )
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        sess = batch.sparkSession
-        staged = batch.withColumn("batch", F.lit(batch_id))
-        sess.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            staged.write.mode("overwrite").partitionBy("bucket", "batch").parquet(state_path)
-            touched = [r.bucket for r in batch.select("bucket").distinct().collect()]  # at most `buckets` values
-            if not touched:
-                return
-            stored = sess.read.parquet(state_path).filter(F.col("bucket").isin(touched))
-            outcomes = L.run_outcomes(stored).withColumn("bucket", F.pmod(F.xxhash64("run_id"), F.lit(buckets)).cast("int"))
-            outcomes.write.mode("overwrite").partitionBy("bucket").parquet(out_path)
-        finally:
-            sess.conf.unset("spark.sql.sources.partitionOverwriteMode")
-
-    writer = classified.writeStream.option("checkpointLocation", checkpoint).foreachBatch(update)
-    return _finish(_run(writer, trigger), wait)
-
-
-RUN_OUTCOMES_SCHEMA = (
-    "run_id bigint, app_id bigint, started boolean, fatal string, fatal_line_no bigint, n_lines bigint, bucket int"
-)
-
-
-def read_run_outcomes(spark: SparkSession, out_path: str) -> DataFrame:
-    df = spark.read.schema(RUN_OUTCOMES_SCHEMA).parquet(out_path)
-    return df.select("run_id", "app_id", "started", "fatal", "fatal_line_no", "n_lines")
