@@ -9,16 +9,23 @@ from pyspark.sql import functions as F
 def read_corpus(spark: SparkSession, path: str, id_pattern: str = r"^(\d+)\.[^.]*$") -> DataFrame:
     """One row per file: ``(doc_id, path, text)`` with the full text kept.
 
-    ``doc_id`` is the number in the file name (``id_pattern``'s first group),
-    null when the name has none.
+    Files are read whole as bytes and decoded as UTF-8, so every character
+    (carriage returns, byte-order marks, trailing white space) is kept and
+    an empty file gives an empty string. ``doc_id`` is the number in the
+    file name (``id_pattern``'s first group), null when the name has none.
     """
-    raw = spark.read.text(path, wholetext=True)
-    name = F.col("_metadata.file_name")
+    raw = spark.read.format("binaryFile").load(path).select("path", "content")
+    empty = _empty_files(spark, path)
+    if empty:
+        # Spark's file scan makes no split for a zero-length file, so these
+        # come from the listing (names only, never data)
+        raw = raw.unionByName(spark.createDataFrame([(p, bytearray()) for p in empty], "path string, content binary"))
+    name = F.regexp_extract(F.col("path"), r"([^/]*)$", 1)
     doc_id = F.regexp_extract(name, id_pattern, 1)
     return raw.select(
         F.when(doc_id != "", doc_id.cast("bigint")).alias("doc_id"),
-        F.col("_metadata.file_path").alias("path"),
-        F.col("value").alias("text"),
+        F.col("path"),
+        F.decode(F.col("content"), "UTF-8").alias("text"),
     )
 
 
@@ -73,6 +80,21 @@ def stream_parquet(spark: SparkSession, path: str, schema, max_files_per_trigger
     return reader.parquet(clean)
 
 
+def _empty_files(spark: SparkSession, path: str) -> list[str]:
+    """Zero-length files directly under ``path`` (hidden and underscore names skipped, as Spark does)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isFile() and status.getLen() == 0 and not name.startswith((".", "_")):
+            out.append(status.getPath().toString())
+    return out
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a single file, on whatever file system it lives."""
     jvm = spark.sparkContext._jvm
