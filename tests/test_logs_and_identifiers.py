@@ -19,6 +19,7 @@ ROOTS = ["sf0.01", "odd"]
         (LP.run_outcomes, LP.RUN_OUTCOMES_SQL),
         (LP.log_level_counts, LP.LOG_LEVEL_COUNTS_SQL),
         (LP.app_error_counts, LP.APP_ERROR_COUNTS_SQL),
+        (LP.run_time_span, LP.RUN_TIME_SPAN_SQL),
         (I.domain_rollup, I.DOMAIN_ROLLUP_SQL),
         (I.validate_app_names, I.VALIDATE_APP_NAMES_SQL),
         (I.user_slugs, I.USER_SLUGS_SQL),

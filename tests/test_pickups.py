@@ -18,6 +18,7 @@ from tests.oracle import assert_same
         (P.lat_histogram, P.LAT_HISTOGRAM_SQL),
         (P.linked_pickup_histograms, P.LINKED_PICKUP_HISTOGRAMS_SQL),
         (P.lasso_linked_histograms, P.LASSO_LINKED_HISTOGRAMS_SQL),
+        (P.pickups_by_base_hour, P.PICKUPS_BY_BASE_HOUR_SQL),
     ],
 )
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])

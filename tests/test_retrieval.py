@@ -142,3 +142,31 @@ def test_index_is_reused_and_rebuilt(spark, world, tmp_path):
     n = built.count()
     assert R.RetrievalIndex.exists(spark, path)
     assert R.build_retrieval_index(spark, world["root"], index_dir=path).count() == n
+
+
+def test_standalone_redundancy_and_order(spark):
+    from tidepool.operators.context import drop_redundant, reorder_long_context
+
+    vectors = spark.createDataFrame(
+        [("a", [1.0, 0.0]), ("b", [0.0, 1.0]), ("c", [0.6, 0.8]), ("d", [0.99, 0.01])],
+        "chunk_id string, embedding array<float>",
+    )
+    hits = spark.createDataFrame([(1, "a", 1), (1, "d", 2), (1, "b", 3), (1, "c", 4), (1, "a", 5)],
+                                 "query_id long, chunk_id string, rank int")
+    kept = sorted((r.rank, r.chunk_id) for r in drop_redundant(hits, vectors).collect())
+    assert kept == [(1, "a"), (2, "b"), (3, "c")]
+    five = spark.createDataFrame([(1, f"h{r}", r) for r in range(1, 6)] + [(2, f"g{r}", r) for r in range(1, 5)],
+                                 "query_id long, chunk_id string, rank int")
+    order = {}
+    for r in reorder_long_context(five).collect():
+        order.setdefault(r.query_id, []).append((r.position, r.rank))
+    assert [rk for _, rk in sorted(order[1])] == [1, 3, 5, 4, 2]
+    assert [rk for _, rk in sorted(order[2])] == [2, 4, 3, 1]
+
+
+def test_chat_history_cap(spark):
+    from tidepool.operators.inference import chat_requests
+
+    turns = spark.createDataFrame([(1, t, "user", f"m{t}") for t in range(1, 5)], "conv_id long, turn int, role string, content string")
+    got = {r.turn: [m.content for m in r.messages] for r in chat_requests(turns, max_history=2).collect()}
+    assert got[4] == ["You are a helpful assistant.", "m3", "m4"] and got[1] == ["You are a helpful assistant.", "m1"]

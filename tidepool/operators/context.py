@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -78,6 +78,44 @@ def hybrid_order(merged: DataFrame, vectors: DataFrame, threshold: float = 0.95,
     )
 
 
+def drop_redundant(hits: DataFrame, vectors: DataFrame, threshold: float = 0.95, query_id: str = "query_id",
+                   rank_col: str = "rank") -> DataFrame:
+    """Drop each hit whose vector's cosine exceeds ``threshold`` with a better-ranked hit of its query.
+
+    Better-ranked hits count whether or not they were dropped themselves;
+    the survivors are renumbered from 1 in ``rank_col``. Each query's hits
+    become one bounded array, so no pair rows are formed.
+    """
+    extra = [c for c in hits.columns if c not in (query_id, rank_col, "chunk_id")]
+    with_vec = hits.join(vectors.select("chunk_id", F.col("embedding").alias("_v")), "chunk_id", "left")
+    per_q = with_vec.groupBy(query_id).agg(
+        F.array_sort(F.collect_list(F.struct(F.col(rank_col).alias("_r"), "chunk_id", *extra, "_v"))).alias("h")
+    )
+    kept = F.filter(
+        "h",
+        lambda h, i: ~F.exists(
+            F.slice(F.col("h"), 1, i),
+            lambda e: F.coalesce(_cosine(e["_v"], h["_v"]) > F.lit(float(threshold)), F.lit(False)),
+        ),
+    )
+    return per_q.select(query_id, F.posexplode(kept).alias("_pos", "_h")).select(
+        query_id, "_h.chunk_id", *[F.col(f"_h.{c}").alias(c) for c in extra], (F.col("_pos") + 1).cast("int").alias(rank_col)
+    )
+
+
+def reorder_long_context(hits: DataFrame, query_id: str = "query_id", rank_col: str = "rank") -> DataFrame:
+    """Order each query's hits so the best sit at both ends: adds ``position`` (1..n).
+
+    With ``n`` hits ranked ``p = 1..n`` and ``i = n - p``, hits are sorted by
+    ``-i`` for even ``i`` and ``i`` for odd ``i``.
+    """
+    n = F.count(F.lit(1)).over(Window.partitionBy(query_id))
+    keyed = hits.withColumn("_key", long_context_order(n, F.col(rank_col)))
+    return keyed.withColumn(
+        "position", F.row_number().over(Window.partitionBy(query_id).orderBy("_key")).cast("int")
+    ).drop("_key")
+
+
 def join_context(hits: DataFrame, texts: DataFrame, sep: str = "\n\n", query_id: str = "query_id",
                  order_col: str = "position") -> DataFrame:
     """Each query's hit texts in ``order_col`` order joined with ``sep``: ``(query_id, n_hits, context)``."""

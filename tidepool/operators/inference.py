@@ -97,7 +97,8 @@ def chat_complete(df: DataFrame, messages_col: str, load_model: Callable[[], Cal
 
 
 def chat_requests(turns: DataFrame, system_message: str = DEFAULT_SYSTEM_MESSAGE, conv: str = "conv_id",
-                  turn: str = "turn", role: str = "role", content: str = "content") -> DataFrame:
+                  turn: str = "turn", role: str = "role", content: str = "content",
+                  max_history: int | None = None) -> DataFrame:
     """For every user turn, the messages a chat model receives.
 
     ``messages`` starts with the system message (the conversation's own
@@ -105,7 +106,8 @@ def chat_requests(turns: DataFrame, system_message: str = DEFAULT_SYSTEM_MESSAGE
     continues with every turn from 1 up to this one, in order, skipping
     turns without content. Roles are lower-cased; exact repeats count once.
     The history is a running ``collect_list`` over each conversation's
-    turns, so no row pairs are formed.
+    turns, so no row pairs are formed. ``max_history`` keeps only the last
+    that many history messages after the system message.
     """
     # rows equal in (conv, turn) are exact copies: a distinct removes them
     t = turns.select(conv, turn, F.lower(role).alias("role"), content).distinct()
@@ -118,7 +120,13 @@ def chat_requests(turns: DataFrame, system_message: str = DEFAULT_SYSTEM_MESSAGE
         F.first(own_system, ignorenulls=True).over(upto).alias("_system"),
     )
     system = F.struct(F.lit("system").alias("role"), F.coalesce("_system", F.lit(system_message)).alias("content"))
-    messages = F.concat(F.array(system), F.col("_history"))
+    history = F.col("_history")
+    if max_history is not None:
+        if max_history < 0:
+            raise ValueError("max_history must not be negative")
+        history = F.when(F.size(history) > max_history, F.slice(history, -max_history, max_history)).otherwise(history) \
+            if max_history > 0 else F.slice(history, 1, 0)
+    messages = F.concat(F.array(system), history)
     return staged.filter((F.col("role") == "user") & F.col(content).isNotNull()).select(
         conv, turn, messages.cast(T.ArrayType(MESSAGE)).alias("messages"), F.size(messages).cast("int").alias("n_messages")
     )

@@ -76,6 +76,24 @@ def embed_with_model(df: DataFrame, text_col: str, load_model: Callable[[], Call
     return df.withColumn(out, embed(F.col(text_col)))
 
 
+def embed_text(df: DataFrame, text_col: str, load_model: Callable[[], Callable] | None = None,
+               out: str = "embedding") -> DataFrame:
+    """Add a unit vector per text: the built-in hashing embedder, or a supplied model."""
+    if load_model is None:
+        return embed_hashing(df, text_col, out)
+    return embed_with_model(df, text_col, load_model, out)
+
+
+def build_vector_index(chunks: DataFrame, path: str, text_col: str = "text", load_model=None) -> DataFrame:
+    """Store chunks with their unit vectors under ``path`` (replacing it) and return the stored rows.
+
+    Chunks without a vector are left out.
+    """
+    embedded = embed_text(chunks, text_col, load_model)
+    embedded.filter(F.col("embedding").isNotNull()).write.mode("overwrite").parquet(path)
+    return chunks.sparkSession.read.parquet(path)
+
+
 def _unit_rows(vectors) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in vectors]) if len(vectors) else np.zeros((0, 0))
 

@@ -93,6 +93,22 @@ def app_run_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def run_time_span(spark: SparkSession, root: str) -> DataFrame:
+    """Per run: first and last time stamp of its parsed log records and how many there are.
+
+    Every level counts; exact repeats count once; unparsed lines are left
+    out, and runs without a parsed record have no row. ``span_seconds`` is
+    how long the run was seen logging.
+    """
+    lines = load(spark, root, "app_logs").select("run_id", "line_no", "app_id", "line").distinct()
+    parsed = L.parse_logs(lines, "line", "DEBUG", keep=["run_id", "app_id"]).filter(F.col("ts").isNotNull())
+    spans = parsed.groupBy("run_id").agg(
+        F.min("app_id").alias("app_id"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+        F.count(F.lit(1)).alias("n_records"),
+    )
+    return spans.withColumn("span_seconds", F.unix_seconds("last_ts") - F.unix_seconds("first_ts"))
+
+
 def load_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of ``<run_id>.log`` files as ``(run_id, line_no, line)`` rows, numbered from 1 per file."""
     return read_line_files(spark, folder, id_col="run_id")
@@ -187,3 +203,10 @@ SELECT e.app_id, r.app_name, e.day, e.errors, e.criticals FROM (
   WHERE level IN ('ERROR', 'CRITICAL') GROUP BY ALL) e
 LEFT JOIN app_registry r USING (app_id)
 """
+
+RUN_TIME_SPAN_SQL = f"""
+SELECT run_id, min(app_id) AS app_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n_records,
+  CAST(epoch(max(ts)) - epoch(min(ts)) AS BIGINT) AS span_seconds
+FROM ({_parsed_sql(0, "WHERE true QUALIFY row_number() OVER (PARTITION BY run_id, line_no) = 1")})
+WHERE ts IS NOT NULL GROUP BY run_id
+"""

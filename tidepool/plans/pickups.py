@@ -114,6 +114,21 @@ def lasso_linked_histograms(spark: SparkSession, root: str, bins: int = 20, poly
     return linked_histograms(pts, ["lon", "lat"], in_polygon("lon", "lat", polygon), bins)
 
 
+def pickups_by_base_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Pickups per dispatch base and hour of the day, the bar chart split by base.
+
+    One row per (base, hour) with at least one parseable pickup. A base may
+    hold a large share of all rows; partial aggregation keeps at most
+    24 rows per base and task before the shuffle.
+    """
+    df = _pickups(spark, root)
+    return (
+        df.filter(F.col("pickup_ts").isNotNull())
+        .groupBy("base", F.hour("pickup_ts").alias("hour"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
 def read_pickup_csv(spark: SparkSession, path: str) -> DataFrame:
     """Pickups from (gzip) CSV files with a header line, read with the declared types."""
     return read_csv(spark, path, PICKUPS)
@@ -218,3 +233,8 @@ LINKED_PICKUP_HISTOGRAMS_SQL = _linked_sql(
     "coalesce(lat BETWEEN 41.28 AND 41.34 AND lon BETWEEN -72.95 AND -72.88, false)"
 )
 LASSO_LINKED_HISTOGRAMS_SQL = _linked_sql(LASSO_INSIDE_SQL)
+
+PICKUPS_BY_BASE_HOUR_SQL = f"""
+SELECT base, CAST(hour(ts) AS INTEGER) AS hour, count(*) AS n
+FROM (SELECT base, {PICKUP_TS_SQL} AS ts FROM pickups) WHERE ts IS NOT NULL GROUP BY ALL
+"""
