@@ -40,7 +40,7 @@ def chat_replies(spark: SparkSession, root: str, load_model, max_tokens: int = R
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over views named like the tables.
+# The same results stated in DuckDB SQL, over views named like the tables; the tests compare.
 
 CHAT_REQUESTS_SQL = """
 WITH t AS (SELECT DISTINCT ON (conv_id, turn) conv_id, turn, lower(role) AS role, content FROM chat_turns),

@@ -31,7 +31,7 @@ def export_feedback_csv(spark: SparkSession, root: str, out_dir: str | None = No
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over views named like the tables.
+# The same results stated in DuckDB SQL, over views named like the tables; the tests compare.
 
 RECORD_FEEDBACK_SQL = "SELECT email, feedback, '2026-10-20 12:00:00' AS datetime FROM feedback"
 

@@ -115,7 +115,7 @@ def load_log_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over views named like the tables.
+# The same results stated in DuckDB SQL, over views named like the tables; the tests compare.
 
 _LOG_RE = (
     "^\\[(\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}[+-]\\d{4})\\] \\[(DEBUG|INFO|WARNING|ERROR|CRITICAL)\\] "

@@ -135,7 +135,7 @@ def read_pickup_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the jobs above, over views named like the tables.
+# The same results stated in DuckDB SQL, over views named like the tables; the tests compare.
 
 PICKUP_TS_SQL = (
     "CASE WHEN regexp_full_match(regexp_replace(pickup_time, '^\\s+|\\s+$', '', 'g'), "
