@@ -43,12 +43,25 @@ def bin_index(v: Column, lo: Column, hi: Column, bins: int) -> Column:
     )
 
 
-def _data_range(values: DataFrame, v: str) -> tuple[Column, Column]:
-    """Minimum and maximum as one scalar subquery; a constant column widens by 0.5 each way."""
-    stats = values.agg(F.min(v).alias("lo"), F.max(v).alias("hi")).select(F.struct("lo", "hi")).scalar()
-    lo, hi = stats["lo"], stats["hi"]
+def _prepared(df: DataFrame, col: str, value_range) -> tuple[DataFrame, Column, Column, Column]:
+    """Finite values, the bin range and the number of counted values.
+
+    The range (when not given) and the count come from one aggregate used as
+    a scalar subquery; a constant column widens by 0.5 each way.
+    """
+    values = df.select(F.col(col).cast("double").alias("v")).filter(is_finite("v"))
+    if value_range is not None:
+        lo_v, hi_v = float(value_range[0]), float(value_range[1])
+        if not lo_v < hi_v:
+            raise ValueError("value_range must be increasing")
+        values = values.filter((F.col("v") >= lo_v) & (F.col("v") <= hi_v))
+        stats = values.agg(F.count(F.lit(1)).alias("n")).select(F.struct("n")).scalar()
+        return values, F.lit(lo_v), F.lit(hi_v), stats["n"]
+    stats = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.count(F.lit(1)).alias("n"))
+    scalar = stats.select(F.struct("lo", "hi", "n")).scalar()
+    lo, hi = scalar["lo"], scalar["hi"]
     same = lo == hi
-    return F.when(same, lo - 0.5).otherwise(lo), F.when(same, hi + 0.5).otherwise(hi)
+    return values, F.when(same, lo - 0.5).otherwise(lo), F.when(same, hi + 0.5).otherwise(hi), scalar["n"]
 
 
 def _spine(spark: SparkSession, bins: int, lo: Column, hi: Column) -> DataFrame:
@@ -59,35 +72,35 @@ def _spine(spark: SparkSession, bins: int, lo: Column, hi: Column) -> DataFrame:
     )
 
 
-def histogram(df: DataFrame, col: str, bins: int = 20, value_range: tuple[float, float] | None = None) -> DataFrame:
-    """Counts per equal-width bin: ``(bin, lo, hi, n)``, every bin returned.
-
-    Null, NaN and infinite values are ignored, and so are values outside
-    ``value_range`` when one is given; otherwise the range is the data's.
-    """
+def _counted(df: DataFrame, col: str, bins: int, value_range) -> tuple[DataFrame, Column]:
     _check_bins(bins)
-    values = df.select(F.col(col).cast("double").alias("v")).filter(is_finite("v"))
-    if value_range is not None:
-        lo_v, hi_v = float(value_range[0]), float(value_range[1])
-        if not lo_v < hi_v:
-            raise ValueError("value_range must be increasing")
-        values = values.filter((F.col("v") >= lo_v) & (F.col("v") <= hi_v))
-        lo, hi = F.lit(lo_v), F.lit(hi_v)
-    else:
-        lo, hi = _data_range(values, "v")
+    values, lo, hi, n = _prepared(df, col, value_range)
     counts = values.groupBy(bin_index(F.col("v"), lo, hi, bins).alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     # the counts have at most `bins` rows, so broadcasting them is bounded
-    return (
+    hist = (
         _spine(df.sparkSession, bins, lo, hi)
         .join(F.broadcast(counts), "bin", "left")
         .select("bin", "lo", "hi", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
     )
+    return hist, n
+
+
+def histogram(df: DataFrame, col: str, bins: int = 20, value_range: tuple[float, float] | None = None) -> DataFrame:
+    """Counts per equal-width bin: ``(bin, lo, hi, n)``, every bin returned.
+
+    Null, NaN and infinite values are ignored, and so are values outside
+    ``value_range`` when one is given; otherwise the range is the data's.
+    """
+    return _counted(df, col, bins, value_range)[0]
 
 
 def density_histogram(df: DataFrame, col: str, bins: int = 20, value_range=None) -> DataFrame:
-    """The histogram normalised to unit area: ``density = n / (N * width)``."""
-    hist = histogram(df, col, bins, value_range)
-    total = hist.select(F.sum("n")).scalar()
+    """The histogram normalised to unit area: ``density = n / (N * width)``.
+
+    ``N`` comes from the same scalar aggregate as the range, so the data is
+    scanned once for the range and once for the counts.
+    """
+    hist, total = _counted(df, col, bins, value_range)
     return hist.select(
         "bin", "lo", "hi",
         F.coalesce(F.try_divide(F.col("n").cast("double"), total * (F.col("hi") - F.col("lo"))), F.lit(0.0)).alias("density"),
@@ -118,8 +131,12 @@ def linked_histograms(df: DataFrame, axes: Sequence[str], selected: Column, bins
     _check_bins(bins)
     spark = df.sparkSession
     pts = df.select(*[F.col(a).cast("double").alias(a) for a in axes], F.coalesce(selected, F.lit(False)).alias("_sel"))
-    stats = pts.agg(*[F.struct(F.min(a).alias("lo"), F.max(a).alias("hi")).alias(a) for a in axes])
-    scalar = stats.select(F.struct(*axes)).scalar()
+    stats = pts.agg(
+        *[F.struct(F.min(a).alias("lo"), F.max(a).alias("hi")).alias(a) for a in axes],
+        F.count_if(F.col("_sel")).alias("_s"),
+        F.count_if(~F.col("_sel")).alias("_u"),
+    )
+    scalar = stats.select(F.struct(*axes, "_s", "_u")).scalar()
 
     def axis_range(a: str) -> tuple[Column, Column]:
         lo, hi = scalar[a]["lo"], scalar[a]["hi"]
@@ -150,9 +167,8 @@ def linked_histograms(df: DataFrame, axes: Sequence[str], selected: Column, bins
         F.coalesce("selected", F.lit(0)).cast("bigint").alias("selected"),
         F.coalesce("unselected", F.lit(0)).cast("bigint").alias("unselected"),
     )
-    # totals per axis over the bounded counts: every point is in one bin per axis
-    totals = counts.agg(F.sum("selected").alias("s"), F.sum("unselected").alias("u")).select(F.struct("s", "u")).scalar()
-    trivial = F.coalesce((totals["s"] == 0) | (totals["u"] == 0), F.lit(True))
+    # selected and unselected totals come from the same scalar aggregate as the ranges
+    trivial = F.coalesce((scalar["_s"] == 0) | (scalar["_u"] == 0), F.lit(True))
     return joined.select(
         "axis", "bin", "lo", "hi",
         F.when(trivial, F.lit(0)).otherwise(F.col("selected")).cast("bigint").alias("selected"),
