@@ -106,14 +106,6 @@ def _with_vectors(pdf: pd.DataFrame) -> pd.DataFrame:
     return pdf[ok.to_numpy(dtype=bool)]
 
 
-def exact_cosine(a: np.ndarray, b: np.ndarray) -> float:
-    """Cosine in double with left-to-right sums, the order SQL engines use."""
-    dot = float(np.cumsum(a * b)[-1])
-    na = math.sqrt(float(np.cumsum(a * a)[-1]))
-    nb = math.sqrt(float(np.cumsum(b * b)[-1]))
-    return dot / (na * nb)
-
-
 def _seq_rowdot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Row-wise dot products summed left to right (``cumsum`` is sequential)."""
     return np.cumsum(a * b, axis=1)[:, -1]
