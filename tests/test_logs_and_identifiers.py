@@ -87,6 +87,8 @@ def test_scrub_and_outcome_small_case(spark):
     )
     urls = spark.createDataFrame([(8, "https://a.example.com")], "app_id long, public_url string")
     scrubbed = L.scrub_logs(df, urls)
+    split_path = L.scrub_logs(df, urls, broadcast_rows=0)
+    assert sorted(map(tuple, scrubbed.collect())) == sorted(map(tuple, split_path.collect()))
     lines = {(r.run_id, r.line_no): r.line for r in scrubbed.collect()}
     assert lines[(1, 1)] == "[I] [client] [ab] ok"
     assert lines[(2, 3)] == "RemoteAddress: https://a.example.com"

@@ -87,8 +87,13 @@ def _blank(line: Column) -> Column:
     return line.rlike(r"^\s*\z")
 
 
+# Address rows up to which the address table is broadcast to every task.
+ADDRESS_BROADCAST_ROWS = 2_000_000
+
+
 def scrub_logs(lines: DataFrame, addresses: DataFrame | None = None, line_col: str = "line", mode_col: str = "source",
-               key: str = "app_id", address_col: str = "public_url") -> DataFrame:
+               key: str = "app_id", address_col: str = "public_url",
+               broadcast_rows: int = ADDRESS_BROADCAST_ROWS) -> DataFrame:
     """Clean tunnel-client output per row mode.
 
     * ``native``: mask every ``[... .go:N]`` source tag as ``[client]``.
@@ -96,8 +101,10 @@ def scrub_logs(lines: DataFrame, addresses: DataFrame | None = None, line_col: s
       ``RemoteAddress: <public address>`` (unchanged without an address).
     * anything else: unchanged.
 
-    Only address lines need the address table, so only they are joined to
-    it; the rest of the stream never moves.
+    The address table is counted first. Up to ``broadcast_rows`` addresses
+    it is broadcast and every line is scrubbed in one pass over the log,
+    with no shuffle of the log. Beyond that, only the address lines are
+    joined (shuffled) to it and the rest of the log is scrubbed without it.
     """
     mode, line = F.col(mode_col), F.col(line_col)
     masked = F.when(mode == "native", F.regexp_replace(line, SOURCE_TAG, SOURCE_MASK)).otherwise(line)
@@ -105,14 +112,16 @@ def scrub_logs(lines: DataFrame, addresses: DataFrame | None = None, line_col: s
     if addresses is None:
         return kept.withColumn(line_col, masked)
     is_address = F.coalesce((mode == "ssh") & line.startswith(ADDRESS_PREFIX), F.lit(False))
+    book = addresses.select(key, F.col(address_col).alias("_address")).filter(F.col("_address").isNotNull())
+    rewritten_line = F.when(
+        is_address & F.col("_address").isNotNull(), F.concat(F.lit(ADDRESS_PREFIX + ": "), F.col("_address"))
+    ).otherwise(masked)
+    if book.count() <= broadcast_rows:
+        # a bounded table: one pass over the log, joined map-side
+        joined = kept.join(F.broadcast(book), key, "left")
+        return joined.withColumn(line_col, rewritten_line).select(*kept.columns)
     plain = kept.filter(~is_address).withColumn(line_col, masked)
-    book = addresses.select(key, F.col(address_col).alias("_address"))
-    rewritten = (
-        kept.filter(is_address)
-        .join(book, key, "left")
-        .withColumn(line_col, F.when(F.col("_address").isNotNull(), F.concat(F.lit(ADDRESS_PREFIX + ": "), "_address")).otherwise(line))
-        .drop("_address")
-    )
+    rewritten = kept.filter(is_address).join(book, key, "left").withColumn(line_col, rewritten_line).drop("_address")
     return plain.unionByName(rewritten.select(*plain.columns))
 
 
