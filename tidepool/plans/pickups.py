@@ -13,7 +13,7 @@ from tidepool.operators.histograms import histogram, hour_histogram, linked_hist
 from tidepool.plans.schemas import PICKUPS, load
 from tidepool.session import input_tag, job_dir, session_table_name
 from tidepool.sources.csv import read_csv
-from tidepool.sources.tables import snapshot_table, write_folder
+from tidepool.sources.tables import read_parquet_table, snapshot_table, write_folder
 
 # The map's rectangle selection, and the free-hand polygon as (lon, lat) vertices.
 BOX_LAT = (41.28, 41.34)
@@ -59,7 +59,8 @@ def pickups_at_hour(spark: SparkSession, root: str, hour: int = 17) -> DataFrame
 
 def pickups_first_rows(spark: SparkSession, root: str, n: int = 10_000) -> DataFrame:
     """The first ``n`` pickups by key, typed; a top-k, not a full sort."""
-    first = load(spark, root, "pickups").orderBy("pickup_id").limit(n)
+    # a top-k straight off the scan: every task keeps its own first n rows
+    first = read_parquet_table(spark, root, "pickups", PICKUPS).orderBy("pickup_id").limit(n)
     return typed_pickups(first).select("pickup_id", "pickup_ts", "lat", "lon", "base")
 
 
@@ -70,7 +71,7 @@ def snapshot_pickups(spark: SparkSession, root: str, table: str | None = None, l
     ``session_table_name``).
     """
     name = table or session_table_name(spark, "pickups_snapshot")
-    return snapshot_table(load(spark, root, "pickups"), name, limit=limit, order_by="pickup_id")
+    return snapshot_table(read_parquet_table(spark, root, "pickups", PICKUPS), name, limit=limit, order_by="pickup_id")
 
 
 def cross_filter_pickups(spark: SparkSession, root: str, hour: int = 17, box_lat=BOX_LAT, box_lon=BOX_LON) -> DataFrame:
