@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from struct import pack as pack_bytes
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ REMEMBERED_WORDS = 1_000_000
 
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: Words made of letters with a full stop or comma, perhaps across one line break: their parts are always encoded apart.
-_PLAIN = re.compile(f"( ?[{_LETTERS}]+)([.,]?)(?:(\\n)([{_LETTERS}]+)([.,]?))?")
+_PLAIN = re.compile(f"([{_LETTERS}]+)([.,]?)(?:(\\n)([{_LETTERS}]+)([.,]?))?")
 _ENCODERS: dict[str, Callable[[str], bytes]] = {}
 
 
@@ -76,54 +77,70 @@ def id_encoder(path: str) -> Callable[[str], bytes]:
     a text is encoded word by word, and each distinct word only once.
     """
     from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import ByteLevel
 
     tokenizer = Tokenizer.from_file(path)
     special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     separator = special[0]
     separator_id = tokenizer.token_to_id(separator)
-    words: dict[str, bytes] = {}
-    parts: dict[str, bytes] = {}
+    # the character that stands for each byte in the vocabulary, read off characters that use all bytes of UTF-8
+    sample = "".join(map(chr, [*range(0x800), *range(0x800, 0xD800, 0x800), *range(0xE000, 0x110000, 0x1000)]))
+    shown = "".join(text for text, _ in ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(sample))
+    byte_characters = dict(zip(sample.encode(), shown, strict=True))
+    merge = tokenizer.model.tokenize
+    words: dict[str, bytes] = {}  # each with the space before it
+    heads: dict[str, bytes] = {"": b""}  # what follows no space
 
     def encode(text: str) -> bytes:
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def encode_parts(new: list[str]) -> None:
-        if len(parts) + len(new) > REMEMBERED_WORDS:
-            parts.clear()
-        for k in range(0, len(new), 512):
-            group = new[k : k + 512]
-            ids = np.array(tokenizer.encode(separator.join(group), add_special_tokens=False).ids, "<u4")
+    def merged(letters: str) -> bytes:
+        """The ids of letters, perhaps after a space: there is nothing to cut, so the merges alone decide."""
+        ids = [token.id for token in merge(letters.encode().decode("latin-1").translate(byte_characters))]
+        return pack_bytes(f"<{len(ids)}I", *ids)
+
+    def head(text: str) -> bytes:
+        if text not in heads:
+            if len(heads) > REMEMBERED_WORDS:
+                heads.clear()
+                heads[""] = b""
+            heads[text] = encode(text)
+        return heads[text]
+
+    def learn(new: set[str]) -> None:
+        other = []
+        for word in new:
+            if word.isascii() and word.isalpha():
+                words[word] = merged(" " + word)
+            elif parts := _PLAIN.fullmatch(word):
+                stem, stop, line, following, last = parts.groups("")
+                if stem not in words:
+                    words[stem] = merged(" " + stem)
+                words[word] = words[stem] + head(stop) + head(line) + head(following) + head(last)
+            else:
+                other.append(word)
+        for k in range(0, len(other), 512):
+            group = other[k : k + 512]
+            ids = np.array(tokenizer.encode(separator.join([" " + word for word in group]), add_special_tokens=False).ids, "<u4")
             ends = [*np.flatnonzero(ids == separator_id).tolist(), len(ids)]
             raw, start = ids.tobytes(), 0
-            for part, end in zip(group, ends, strict=True):
-                parts[part] = raw[4 * start : 4 * end]
+            for word, end in zip(group, ends, strict=True):
+                words[word] = raw[4 * start : 4 * end]
                 start = end + 1
 
-    def learn(new: set[str]) -> None:
-        if len(words) + len(new) > REMEMBERED_WORDS:
-            words.clear()
-        cut = {w: [g for g in m.groups() if g] if (m := _PLAIN.fullmatch(" " + w)) else [" " + w] for w in new}
-        needed = {p for ps in cut.values() for p in ps}
-        encode_parts(list(needed.difference(parts)))
-        if not needed <= parts.keys():  # the memory was emptied
-            encode_parts(list(needed))
-        for word, own in cut.items():
-            words[word] = b"".join([parts[p] for p in own])
-
     def ids_of(text: str) -> bytes:
         first, *rest = text.split(" ")
         if "  " in text or not first or rest and not rest[-1] or any(s in text for s in special):
             return encode(text)  # white space that spans words, or special tokens
-        if first not in parts:
-            encode_parts([first])
-        head = parts[first]
         try:
-            return head + b"".join(map(words.__getitem__, rest))
+            return head(first) + b"".join(map(words.__getitem__, rest))
         except KeyError:
-            learn(set(rest).difference(words))
-            if not words.keys() >= set(rest):  # the memory was emptied
-                learn(set(rest))
-            return head + b"".join(map(words.__getitem__, rest))
+            new = {word for word in rest if word not in words}
+            if len(words) + len(new) > REMEMBERED_WORDS:
+                words.clear()
+                new = set(rest)
+            learn(new)
+            return head(first) + b"".join(map(words.__getitem__, rest))
 
     return ids_of
 
