@@ -33,14 +33,14 @@ RADIUS = 19
 #: Items compared in one pass over the documents.
 ITEMS_PER_PASS = 4096
 
-#: ASCII letters in lower case, digits and all bytes of other characters; anything else is a space.
-_WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
+#: ASCII letters and digits and all bytes of other characters stay; anything else is a space.
+_WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 _FACTORS = np.random.default_rng(5).integers(1 << 62, 1 << 63, SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
 
 
 def words_of(text: str) -> list[bytes]:
     """Lower-case words without punctuation."""
-    return text.encode().translate(_WORD_BYTES).split()
+    return text.lower().encode().translate(_WORD_BYTES).split()
 
 
 def combined(words: np.ndarray) -> np.ndarray:

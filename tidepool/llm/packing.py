@@ -28,7 +28,7 @@ END_ID = 2
 #: Sequences that a packing task keeps open.
 OPEN_BINS = 1 << 16
 #: Words remembered by one worker; the memory is emptied when full.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 800_000
 
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: Words made of letters with a full stop or comma, perhaps across one line break: their parts are always encoded apart.
