@@ -87,8 +87,6 @@ def test_scrub_and_outcome_small_case(spark):
     )
     urls = spark.createDataFrame([(8, "https://a.example.com")], "app_id long, public_url string")
     scrubbed = L.scrub_logs(df, urls)
-    split_path = L.scrub_logs(df, urls, broadcast_rows=0)
-    assert sorted(map(tuple, scrubbed.collect())) == sorted(map(tuple, split_path.collect()))
     lines = {(r.run_id, r.line_no): r.line for r in scrubbed.collect()}
     assert lines[(1, 1)] == "[I] [client] [ab] ok"
     assert lines[(2, 3)] == "RemoteAddress: https://a.example.com"
@@ -132,3 +130,23 @@ def test_domain_small_case(spark):
     df = spark.createDataFrame([("https://A.b.example.com:8/x",), ("example.com",), (None,)], "public_url string")
     got = {r.parent: (r.n_urls, r.n_hosts) for r in U.domain_rollup(df).collect()}
     assert got == {"b.example.com": (1, 1), "example.com": (1, 1)}
+
+
+def test_unclosed_and_reversed_sets_in_globs(spark):
+    items = spark.createDataFrame([(1, "a[]", True), (2, "[!]", True), (3, "q", True), (4, "b-c", True)], "warehouse_id long, name string, serverless boolean")
+    globs = ["a[]", "[!]", "[z-a]", "[!z-a]", "b[a-]c"]
+    patterns = spark.createDataFrame([(i, g, False, False) for i, g in enumerate(globs)], "pattern_id int, glob string, ignore_case boolean, serverless_only boolean")
+    found = {r.pattern_id: r.warehouse_id for r in U.first_glob_match(items, patterns).collect()}
+    assert found == {0: 1, 1: 2, 2: None, 3: 3, 4: 4}
+
+
+def test_archive_keeps_hours_apart_across_a_clock_change(spark, scratch):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        hours = [1793509200, 1793512800]  # 05:00 and 06:00 UTC on 2026-11-01, both 01:00 in New York
+        records = spark.createDataFrame([(h,) for h in hours], "s long").selectExpr("timestamp_seconds(s + 5) AS ts", "s")
+        stored = L.archive_logs(records, scratch + "/archive").selectExpr("unix_seconds(period_start)", "s").collect()
+        assert sorted(map(tuple, stored)) == [(h, h) for h in hours]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -10,7 +10,7 @@ SLUG_DROP = r"[^\p{L}\p{N}-]"
 
 # One glob token: a bracket set (a ']' right after '[' or '[!' is a member),
 # a wildcard, or any single character.
-_GLOB_TOKEN = r"(?s)\[!?\]?[^\]]*\]|[*?]|."
+_GLOB_TOKEN = r"(?s)\[!?+.[^\]]*\]|[*?]|."
 
 
 def _col(c: Column | str) -> Column:
@@ -75,7 +75,7 @@ def glob_to_regex(glob: Column | str) -> Column:
 
     ``*`` is any run of characters, ``?`` one character, ``[abc]`` / ``[!abc]``
     a set or its complement (ranges allowed); everything else is literal.
-    An unclosed ``[`` is a literal bracket.
+    An unclosed ``[`` is a literal bracket, and a reversed range matches nothing.
     """
     tokens = F.regexp_extract_all(_col(glob), F.lit(_GLOB_TOKEN), 0)
 
@@ -83,8 +83,15 @@ def glob_to_regex(glob: Column | str) -> Column:
         body = F.substring(t, 2, F.length(t) - 2)
         negated = body.startswith("!")
         members = F.when(negated, F.substring(body, 2, F.length(body))).otherwise(body)
-        members = F.regexp_replace(members, r"([\\\[&^])", r"\\$1")
-        bracket = F.concat(F.lit("["), F.when(negated, F.lit("^")).otherwise(F.lit("")), members, F.lit("]"))
+        # single members and ranges; a range whose ends are reversed has no members
+        parts = F.filter(
+            F.regexp_extract_all(members, F.lit("(?s).-.|."), 0),
+            lambda m: (F.length(m) == 1) | (F.substring(m, 1, 1) <= F.substring(m, 3, 1)),
+        )
+        escaped = F.transform(parts, lambda m: F.when(m == "-", "\\-").otherwise(F.regexp_replace(m, r"([\\\[\]&^])", r"\\$1")))
+        bracket = F.when(F.size(parts) == 0, F.when(negated, ".").otherwise("(?!)")).otherwise(
+            F.concat(F.lit("["), F.when(negated, F.lit("^")).otherwise(F.lit("")), F.array_join(escaped, ""), F.lit("]"))
+        )
         literal = F.when(t.rlike(r"^[\p{L}\p{N} ]$"), t).otherwise(F.concat(F.lit("\\"), t))
         return (
             F.when(t == "*", F.lit(".*"))

@@ -10,8 +10,9 @@ aggregations.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidepool.functions.times import log_instant_from_text
 
@@ -87,13 +88,8 @@ def _blank(line: Column) -> Column:
     return line.rlike(r"^\s*\z")
 
 
-# Address rows up to which the address table is broadcast to every task.
-ADDRESS_BROADCAST_ROWS = 2_000_000
-
-
 def scrub_logs(lines: DataFrame, addresses: DataFrame | None = None, line_col: str = "line", mode_col: str = "source",
-               key: str = "app_id", address_col: str = "public_url",
-               broadcast_rows: int = ADDRESS_BROADCAST_ROWS) -> DataFrame:
+               key: str = "app_id", address_col: str = "public_url") -> DataFrame:
     """Clean tunnel-client output per row mode.
 
     * ``native``: mask every ``[... .go:N]`` source tag as ``[client]``.
@@ -101,10 +97,8 @@ def scrub_logs(lines: DataFrame, addresses: DataFrame | None = None, line_col: s
       ``RemoteAddress: <public address>`` (unchanged without an address).
     * anything else: unchanged.
 
-    The address table is counted first. Up to ``broadcast_rows`` addresses
-    it is broadcast and every line is scrubbed in one pass over the log,
-    with no shuffle of the log. Beyond that, only the address lines are
-    joined (shuffled) to it and the rest of the log is scrubbed without it.
+    The address table joins by one plain left join, whatever its size, so a
+    restarted stream has the plan that its checkpoint knows.
     """
     mode, line = F.col(mode_col), F.col(line_col)
     masked = F.when(mode == "native", F.regexp_replace(line, SOURCE_TAG, SOURCE_MASK)).otherwise(line)
@@ -116,13 +110,7 @@ def scrub_logs(lines: DataFrame, addresses: DataFrame | None = None, line_col: s
     rewritten_line = F.when(
         is_address & F.col("_address").isNotNull(), F.concat(F.lit(ADDRESS_PREFIX + ": "), F.col("_address"))
     ).otherwise(masked)
-    if book.count() <= broadcast_rows:
-        # a bounded table: one pass over the log, joined map-side
-        joined = kept.join(F.broadcast(book), key, "left")
-        return joined.withColumn(line_col, rewritten_line).select(*kept.columns)
-    plain = kept.filter(~is_address).withColumn(line_col, masked)
-    rewritten = kept.filter(is_address).join(book, key, "left").withColumn(line_col, rewritten_line).drop("_address")
-    return plain.unionByName(rewritten.select(*plain.columns))
+    return kept.join(book, key, "left").withColumn(line_col, rewritten_line).select(*kept.columns)
 
 
 def classify_logs(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -192,20 +180,28 @@ def with_period(df: DataFrame, ts: str = "ts", seconds: int = 3600, out: str = "
     return df.withColumn(out, hour_period(F.col(ts), seconds))
 
 
+# Partition column of the archive: the period's start in seconds since the epoch, which no time zone changes.
+PERIOD_KEY = "period_epoch"
+
+
 def archive_logs(records: DataFrame, path: str, ts: str = "ts", seconds: int = 3600) -> DataFrame:
     """File records into time partitions under ``path`` (replacing its content) and read them back.
 
-    Each record goes under ``period_start``, the start of its period; records
-    without a time go under a null period. Before writing, rows are
-    rebalanced on ``period_start``: adaptive execution packs small periods
-    into few tasks and splits a busy period over several, so the archive
-    gets few files per period without one task writing a hot period alone.
+    Each record goes under the start of its period; records without a time
+    go under a null period. Before writing, rows are rebalanced by period:
+    adaptive execution packs small periods into few tasks and splits a busy
+    period over several, so the archive gets few files per period without
+    one task writing a hot period alone.
     """
-    staged = with_period(records, ts, seconds)
-    cols = ["period_start"] + [c for c in records.columns]
-    staged.select(*cols).hint("rebalance", "period_start").write.mode("overwrite").partitionBy("period_start").parquet(path)
-    schema = staged.select(*cols).schema
-    return records.sparkSession.read.schema(schema).parquet(path).select(*cols)
+    staged = with_period(records, ts, seconds).withColumn(PERIOD_KEY, F.unix_seconds("period_start")).drop("period_start")
+    staged.hint("rebalance", PERIOD_KEY).write.mode("overwrite").partitionBy(PERIOD_KEY).parquet(path)
+    return read_archive(records.sparkSession, path, records.columns, staged.schema)
+
+
+def read_archive(spark: SparkSession, path: str, columns: list[str], schema: T.StructType | str) -> DataFrame:
+    """The archive's ``columns`` after ``period_start``."""
+    stored = spark.read.schema(schema).parquet(path)
+    return stored.select(F.timestamp_seconds(PERIOD_KEY).alias("period_start"), *columns)
 
 
 def retain_latest(df: DataFrame, source: str = "run_id", period: str = "period_start", backup_count: int = 3) -> DataFrame:

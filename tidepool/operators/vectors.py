@@ -73,7 +73,8 @@ def embed_with_model(df: DataFrame, text_col: str, load_model: Callable[[], Call
                     out_vals[i] = None if norm == 0.0 else (arr / norm).astype(np.float32).tolist()
             yield pd.Series(out_vals, dtype=object)
 
-    return df.withColumn(out, embed(F.col(text_col)))
+    # not deterministic for the optimizer, or a later filter on the vector would run the model again
+    return df.withColumn(out, embed.asNondeterministic()(F.col(text_col)))
 
 
 def embed_text(df: DataFrame, text_col: str, load_model: Callable[[], Callable] | None = None,
@@ -84,16 +85,6 @@ def embed_text(df: DataFrame, text_col: str, load_model: Callable[[], Callable]
     return embed_with_model(df, text_col, load_model, out)
 
 
-def build_vector_index(chunks: DataFrame, path: str, text_col: str = "text", load_model=None) -> DataFrame:
-    """Store chunks with their unit vectors under ``path`` (replacing it) and return the stored rows.
-
-    Chunks without a vector are left out.
-    """
-    embedded = embed_text(chunks, text_col, load_model)
-    embedded.filter(F.col("embedding").isNotNull()).write.mode("overwrite").parquet(path)
-    return chunks.sparkSession.read.parquet(path)
-
-
 def _unit_rows(vectors) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in vectors]) if len(vectors) else np.zeros((0, 0))
 
@@ -209,16 +200,14 @@ def vector_topk(items: DataFrame, queries: DataFrame, k: int = 20, item_id: str
 
 def approx_vector_topk(items: DataFrame, queries: DataFrame, k: int = 20, item_id: str = "chunk_id",
                        query_id: str = "query_id", vec: str = "embedding", clusters: int | None = None,
-                       probes: int | None = None, train_rows: int = 200_000, seed: int = 7,
+                       probes: int | None = None, seed: int = 7,
                        min_candidates: int | None = None) -> DataFrame:
     """Approximate top-k by cosine through an inverted file of k-means clusters.
 
     Each query is scored against the items of its ``probes`` nearest
     centroids only. Returned scores are exact (rounded) cosines of the
     returned pairs. ``clusters`` defaults to about sqrt(n) and ``probes`` to a
-    third of them; the centroids are trained on at most ``train_rows``
-    sampled items (a sample only for training; every item is assigned and
-    searchable). Unless ``probes`` is given, enough clusters are probed to
+    third of them; the centroids are trained on all items. Unless ``probes`` is given, enough clusters are probed to
     expect ``min_candidates`` items per query (default ``10 * k``).
     """
     from pyspark.ml.clustering import KMeans
@@ -238,9 +227,8 @@ def approx_vector_topk(items: DataFrame, queries: DataFrame, k: int = 20, item_i
     # `min_candidates` items (by default 10 * k) per query
     want = min_candidates if min_candidates is not None else 10 * k
     p = probes or max(1, math.ceil(c / 2), math.ceil(c * want / n_items))
-    train = it if n_items <= train_rows else it.sample(fraction=train_rows / n_items, seed=seed)
     model = KMeans(k=c, distanceMeasure="cosine", seed=seed, featuresCol="features", maxIter=20).fit(
-        train.select(array_to_vector("vec").alias("features"))
+        it.select(array_to_vector("vec").alias("features"))
     )
     centroids = np.stack([np.asarray(v, dtype=np.float64) for v in model.clusterCenters()])
     centroids /= np.linalg.norm(centroids, axis=1, keepdims=True)

@@ -3,6 +3,7 @@ outcomes, hourly archive, retention and the operator's summaries."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,8 +55,19 @@ def archive_logs(spark: SparkSession, root: str, out_dir: str | None = None) ->
 
 def retain_latest_periods(spark: SparkSession, root: str, backup_count: int = BACKUP_COUNT,
                           out_dir: str | None = None) -> DataFrame:
-    """Per run, archived records of its newest hour and the ``backup_count`` newest before it."""
-    return L.retain_latest(archive_logs(spark, root, out_dir), "run_id", "period_start", backup_count)
+    """Per run, archived records of its newest hour and the ``backup_count`` newest before it.
+
+    A view of the stored archive, which is built only where there is none.
+    """
+    path = out_dir or job_dir(spark, "log_archive", input_tag(root))
+    records = parse_logs(spark, root, "INFO")
+    try:
+        archive = L.read_archive(spark, path, records.columns, records.schema.add(L.PERIOD_KEY, "long"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        archive = archive_logs(spark, root, out_dir)
+    return L.retain_latest(archive, "run_id", "period_start", backup_count)
 
 
 def log_level_counts(spark: SparkSession, root: str) -> DataFrame:

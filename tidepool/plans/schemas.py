@@ -27,17 +27,15 @@ BY_NAME = {
 }
 
 
-# Tables whose rows feed per-row work heavy enough to spread over all cores.
-ROW_HEAVY = {"pickups", "app_logs", "book_texts", "questions", "feedback"}
+# Session setting: partitions over which every input table is dealt after its scan; unset, tables stay as scanned.
+# For small inputs in one file, which a single task would scan and process alone.
+INPUT_PARTITIONS = "spark.tidepool.inputPartitions"
 
 
 def load(spark, root: str, name: str):
-    """Read input table ``name`` from ``root`` with its declared schema.
-
-    Row-heavy tables that scan in fewer partitions than there are cores are
-    spread first (see ``tidepool.sources.tables.spread``).
-    """
-    from tidepool.sources.tables import read_parquet_table, spread
+    """Read input table ``name`` from ``root`` with its declared schema."""
+    from tidepool.sources.tables import read_parquet_table
 
     df = read_parquet_table(spark, root, name, BY_NAME.get(name))
-    return spread(df) if name in ROW_HEAVY else df
+    partitions = spark.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df

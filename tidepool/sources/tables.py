@@ -19,19 +19,6 @@ def read_parquet_table(spark: SparkSession, root: str, name: str, schema: Struct
     return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` over at least ``min_partitions`` partitions (default: the cluster's parallelism).
-
-    A small input stored as one file with one row group scans in a single
-    task; when row-wise work follows (parsing, chunking, model calls), a
-    round-robin repartition spreads it over every core. Inputs that already
-    scan in enough partitions are returned unchanged, so large tables do not
-    pay for a shuffle.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Every row and column of a catalog table."""
     return spark.table(name)

@@ -116,26 +116,24 @@ def start_log_archive(spark: SparkSession, source: str, registry: DataFrame, arc
     file sink's commit log makes every batch land exactly once.
     """
     lines = stream_parquet(spark, source, APP_LOGS, max_files_per_trigger)
-    rows = log_archive_rows(lines, registry)
+    rows = log_archive_rows(lines, registry).withColumn(L.PERIOD_KEY, F.unix_seconds("period_start")).drop("period_start")
     writer = (
         rows.writeStream.outputMode("append")
         .format("parquet")
         .option("path", archive_path)
         .option("checkpointLocation", checkpoint)
-        .partitionBy("period_start")
+        .partitionBy(L.PERIOD_KEY)
     )
     return _finish(_run(writer, trigger), wait)
 
 
 LOG_ARCHIVE_SCHEMA = (
     "run_id bigint, line_no bigint, app_id bigint, source string, ts timestamp, level string, message string, "
-    "line string, started boolean, fatal string, period_start timestamp"
+    "line string, started boolean, fatal string, period_epoch bigint"
 )
 
 
 def read_log_archive(spark: SparkSession, archive_path: str) -> DataFrame:
     """The archive as committed by the stream."""
-    df = spark.read.schema(LOG_ARCHIVE_SCHEMA).parquet(archive_path)
-    return df.select("period_start", "run_id", "line_no", "app_id", "source", "ts", "level", "message", "line", "started", "fatal")
-
-
+    columns = ["run_id", "line_no", "app_id", "source", "ts", "level", "message", "line", "started", "fatal"]
+    return L.read_archive(spark, archive_path, columns, LOG_ARCHIVE_SCHEMA)
