@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tidepool.plans import logs as LP
 from tidepool.plans import pickups as PP
-from tidepool.plans.schemas import load
+from tidepool.plans.schemas import FEEDBACK, load
+from tidepool.sources.tables import append_stamped, ensure_table
 from tidepool.streaming import jobs as S
 from tests.oracle import rows_of
 
@@ -99,3 +100,18 @@ def test_run_outcomes_stream_equals_batch(spark, odd_root, scratch, inbox, lines
     S.start_run_outcomes(spark, inbox, registry, *args, buckets=8, lines_per_group=lines_per_group)
     got = S.read_run_outcomes(spark, f"{scratch}/outcomes")
     assert _multiset(got) == _multiset(LP.run_outcomes(spark, odd_root))
+
+
+def test_feedback_stream_keeps_rows_of_other_appends(spark, odd_root, scratch, inbox):
+    files = _split(f"{odd_root}/feedback.parquet", f"{scratch}/parts", 2, "f")
+    name, one = "feedback_shared_test", spark.createDataFrame([("a@example.com", "fine", None)], FEEDBACK)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    ensure_table(spark, name, FEEDBACK)
+    append_stamped(one, name)
+    n = spark.read.parquet(f"{odd_root}/feedback.parquet").count()
+    os.makedirs(inbox)
+    for k in range(2):
+        _arrive(files, inbox, [k])
+        S.start_feedback_append(spark, inbox, name, f"{scratch}/ckpt")
+    append_stamped(one, name)
+    assert spark.table(name).count() == n + 2

@@ -45,10 +45,21 @@ def snapshot_table(df: DataFrame, name: str, limit: int = 100, order_by: list[st
 
 
 def ensure_table(spark: SparkSession, name: str, schema: StructType | str) -> None:
-    """Create an empty table with ``schema`` unless ``name`` exists; existing rows are kept."""
+    """Create an empty table with ``schema`` unless ``name`` exists; existing rows are kept.
+
+    The table reads its subfolders too, in which streams keep their batches.
+    """
     if spark.catalog.tableExists(name):
         return
-    spark.createDataFrame([], schema).write.mode("ignore").saveAsTable(name)
+    spark.createDataFrame([], schema).write.option("recursiveFileLookup", "true").mode("ignore").saveAsTable(name)
+
+
+def batch_folder(spark: SparkSession, name: str) -> str:
+    """The folder of table ``name``, for batches in subfolders; an error if the table does not read those."""
+    facts = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    if "recursivefilelookup=true" not in facts.get("Storage Properties", "").lower():
+        raise ValueError(f"table {name} does not read subfolders; create it with ensure_table")
+    return facts["Location"]
 
 
 def stamp_column(now: dt.datetime | str | None = None):

@@ -3,6 +3,8 @@ archive and per-run outcomes."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +13,7 @@ from tidepool.functions.times import parse_slash_datetime
 from tidepool.operators import logs as L
 from tidepool.plans.schemas import APP_LOGS, FEEDBACK, PICKUPS
 from tidepool.sources.files import stream_parquet
-from tidepool.sources.tables import STAMP_FORMAT, ensure_table
+from tidepool.sources.tables import STAMP_FORMAT, batch_folder, ensure_table
 from tidepool.streaming.outcomes import read_run_outcomes, start_run_outcomes
 
 __all__ = [
@@ -76,18 +78,23 @@ def start_feedback_append(spark: SparkSession, source: str, table: str, checkpoi
                           max_files_per_trigger: int = 1, wait: bool = True) -> StreamingQuery:
     """Append arriving feedback to ``table`` (created if missing), stamped with the micro-batch time.
 
-    ``current_timestamp()`` in a stream is the batch's processing time. The
-    table sink commits each batch once, so restarts neither lose nor repeat
-    rows.
+    ``current_timestamp()`` in a stream is the batch's processing time. Every
+    batch has a subfolder of the table, named by checkpoint and batch, so a
+    repeated batch replaces itself and no other rows. Spark's own table sink
+    would hide all rows that it did not write.
     """
     ensure_table(spark, table, FEEDBACK)
+    folder = f"{batch_folder(spark, table)}/stream-{hashlib.sha256(checkpoint.encode()).hexdigest()[:12]}"
     rows = stream_parquet(spark, source, FEEDBACK, max_files_per_trigger).select(
         "email", "feedback", F.date_format(F.current_timestamp(), STAMP_FORMAT).alias("datetime")
     )
-    writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).format("parquet")
-    if trigger in (None, "availableNow"):
-        writer = writer.trigger(availableNow=True)
-    return _finish(writer.toTable(table), wait)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{folder}-{batch_id}")
+        spark.catalog.refreshTable(table)
+
+    writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    return _finish(_run(writer, trigger), wait)
 
 
 # --- log archive -------------------------------------------------------------
