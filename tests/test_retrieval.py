@@ -29,6 +29,19 @@ def test_pack_small_case():
     assert pack_pieces([20], 7, 2) == [(0, 0)]
 
 
+def test_chunks_fit_a_models_token_count(spark):
+    from tidepool.operators.chunking import chunk_text
+
+    def load():
+        return lambda texts: [-(-len(t) // 3) for t in texts]  # a made-up tokenizer: three characters a token
+
+    text = "\n\n".join("x" * (7 * i % 40 + 1) for i in range(60)) + "\n\n" + "y" * 500
+    docs = spark.createDataFrame([(1, text), (2, ""), (3, None)], "doc_id long, text string")
+    chunks = chunk_text(docs, size=30, overlap=8, load_counter=load).orderBy("chunk_no").collect()
+    assert {c.doc_id for c in chunks} == {1} and chunks[-1].text == "y" * 500
+    assert all(load()([c.text])[0] <= 30 for c in chunks[:-1]) and len(chunks) > 10
+
+
 def test_chunk_books_matches_reference(spark, world):
     got = {r.chunk_id: (r.doc_id, r.chunk_no, r.text, r.n_tokens) for r in R.chunk_books(spark, world["root"]).collect()}
     assert got == world["chunks"]
@@ -135,13 +148,98 @@ def test_rag_prompts_match_brute_force(spark, world):
             assert row.prompt == f"Context:\n{context}\n\nQuestion: {text}\nAnswer:"
 
 
-def test_index_is_reused_and_rebuilt(spark, world, tmp_path):
-    path = str(tmp_path / "idx")
-    built = R.build_retrieval_index(spark, world["root"], index_dir=path)
+def _copy_tables(spark, world, folder, books):
+    books.write.mode("overwrite").parquet(f"{folder}/book_texts.parquet")
+    spark.read.parquet(f"{world['root']}/questions.parquet").write.mode("overwrite").parquet(f"{folder}/questions.parquet")
+
+
+def test_index_follows_the_books(spark, world, tmp_path):
+    root, path = str(tmp_path / "tables"), str(tmp_path / "idx")
+    books = spark.read.parquet(f"{world['root']}/book_texts.parquet")
+    _copy_tables(spark, world, root, books)
+    built = R.build_retrieval_index(spark, root, index_dir=path)
     assert built.columns == ["chunk_id", "doc_id", "chunk_no", "text", "n_tokens", "embedding"]
-    n = built.count()
-    assert R.RetrievalIndex.exists(spark, path)
-    assert R.build_retrieval_index(spark, world["root"], index_dir=path).count() == n
+    assert {r.chunk_id for r in built.collect()} == set(world["vectors"])
+    files = set(built.inputFiles())
+    assert set(R.IndexStore(spark, root, path).vectors().inputFiles()) == files  # reused while the books stay
+    _copy_tables(spark, world, root, books.filter("doc_id % 2 = 0"))
+    stale = {r.chunk_id for r in R.bm25_topk_job(spark, root, index_dir=path).collect()}
+    assert {world["chunks"][c][0] % 2 for c in stale} <= {0}
+    assert {tuple(r) for r in R.vector_topk_job(spark, root, index_dir=path).collect()} == {
+        tuple(r) for r in R.vector_topk_job(spark, root, index_dir=str(tmp_path / "fresh")).collect()}
+
+
+def test_interrupted_build_is_not_complete(spark, tmp_path):
+    done = []
+
+    def broken(path):
+        raise RuntimeError("lost")
+
+    R._stored(spark, str(tmp_path), "a", done.append)
+    with pytest.raises(RuntimeError):
+        R._stored(spark, str(tmp_path), "a", broken, reuse=False)
+    R._stored(spark, str(tmp_path), "a", done.append)
+    R._stored(spark, str(tmp_path), "a", done.append)
+    assert len(done) == 2
+
+
+def _toy_model(sign, calls):
+    """A made-up embedding model that counts its texts and gives some texts a zero vector."""
+
+    def load():
+        def embed(texts):
+            calls.add(len(texts))
+            return [[0.0, 0.0] if len(t) % 5 == 0 else [1.0, sign * (len(t) % 7)] for t in texts]
+
+        return embed
+
+    return load
+
+
+def test_models_have_their_own_vectors_and_see_each_text_once(spark, world, tmp_path):
+    path = str(tmp_path / "idx")
+    sent = [spark.sparkContext.accumulator(0) for _ in range(2)]
+    one, two = (_toy_model(s, c) for s, c in zip((1, -1), sent))
+    first = {r.chunk_id: r.embedding for r in R.embed_chunks_with_model(spark, world["root"], one, "one", path).collect()}
+    assert sent[0].value == len(world["chunks"])
+    assert set(first) == {c for c, v in world["chunks"].items() if len(v[2]) % 5}
+    R.semantic_rag_prompts(spark, world["root"], one, "one", path)  # reuses the stored vectors
+    assert sent[0].value == len(world["chunks"])
+    second = {r.chunk_id: r.embedding for r in R.embed_chunks_with_model(spark, world["root"], two, "two", path).collect()}
+    assert all(second[c] == pytest.approx([v[0], -v[1]]) for c, v in first.items())
+    # keyword hits without a vector stay in the context
+    keyword = {(r.query_id, r.chunk_id) for r in R.bm25_topk_job(spark, world["root"], index_dir=path).collect()}
+    contexts = {r.query_id: r.context for r in R.semantic_rag_prompts(spark, world["root"], one, "one", path).collect()}
+    assert all(world["chunks"][c][2] in contexts[q] for q, c in keyword if c not in first)
+
+
+def test_equal_vectors_rank_by_id_and_add_no_rows(spark):
+    from tidepool.operators.vectors import vector_topk
+
+    items = spark.range(9000).select(F.format_string("c%04d", "id").alias("chunk_id"), F.expr("array(1f, 2f)").alias("embedding"))
+    odd = spark.createDataFrame([("a0", None), ("a1", []), ("a2", [0.0, 0.0])], "chunk_id string, embedding array<float>")
+    queries = spark.range(10).select(F.col("id").alias("query_id"), F.expr("array(2f, 1f)").alias("embedding"))
+    got = vector_topk(items.unionByName(odd).repartition(4), queries, 20).collect()
+    assert sorted((r.query_id, r.rank, r.chunk_id, r.score) for r in got) == [
+        (q, i + 1, f"c{i:04d}", 0.8) for q in range(10) for i in range(20)]
+    assert vector_topk(items.limit(0), queries).count() == 0 and vector_topk(items, queries.limit(0)).count() == 0
+
+
+def test_common_word_gives_k_rows_in_id_order(spark):
+    from tidepool.operators.keyword import bm25_index, bm25_topk
+
+    chunks = spark.range(3000).select(F.format_string("c%04d", "id").alias("chunk_id"), F.lit("the sea").alias("text"))
+    rare = spark.createDataFrame([("r", "the sea whale mast deck sail"), ("n", None), ("e", "")], "chunk_id string, text string")
+    index = bm25_index(chunks.unionByName(rare))
+    assert {r.term: r.df for r in index.terms.collect()} == {"the": 3001, "sea": 3001, "whale": 1, "mast": 1, "deck": 1, "sail": 1}
+    assert index.stats.first().n_chunks == 3003
+    queries = spark.createDataFrame([(1, "the the"), (2, "whale"), (3, "none"), (4, None)], "query_id long, question string")
+    got = {}
+    for r in bm25_topk(index, queries).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.chunk_id)
+    assert got == {1: [f"c{i:04d}" for i in range(5)], 2: ["r"]}
+    empty = bm25_index(chunks.limit(0))
+    assert empty.terms.count() == 0 and bm25_topk(empty, queries).count() == 0
 
 
 def test_standalone_redundancy_and_order(spark):

@@ -3,7 +3,7 @@ Spark expression, so it runs inside whole-stage code generation."""
 
 from tidepool.functions.times import parse_slash_datetime, parse_log_instant, strip_ws
 from tidepool.functions.geometry import in_box, in_polygon, is_finite
-from tidepool.functions.text import hash_embedding, ws_tokens, glob_to_regex, word_slug
+from tidepool.functions.text import ws_tokens, glob_to_regex, word_slug
 
 __all__ = [
     "parse_slash_datetime",
@@ -12,7 +12,6 @@ __all__ = [
     "in_box",
     "in_polygon",
     "is_finite",
-    "hash_embedding",
     "ws_tokens",
     "glob_to_regex",
     "word_slug",

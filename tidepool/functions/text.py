@@ -1,4 +1,4 @@
-"""Text expressions: white-space tokens, the hashing embedder, globs and slugs."""
+"""Text expressions: white-space tokens and their hashed dimensions, globs and slugs."""
 
 from __future__ import annotations
 
@@ -33,43 +33,6 @@ def hashed_dimensions(c: Column | str, dims: int = 64) -> Column:
     return F.transform(ws_tokens(F.lower(_col(c))), lambda t: token_dimension(t, dims))
 
 
-def dimension_counts(idx: Column, dims: int = 64) -> Column:
-    """Counts per dimension of an array of dimension indexes, as doubles.
-
-    The indexes are sorted once; a dimension's count is the distance between
-    its first position from the front and from the back. ``array_position``
-    is a native scan that allocates nothing, so no per-element lambda runs.
-    """
-    ordered = F.array_sort(idx)
-    backwards = F.reverse(ordered)
-    n = F.size(ordered)
-
-    def count(d: int) -> Column:
-        first = F.array_position(ordered, d)
-        return F.when(first > 0, n + 2 - first - F.array_position(backwards, d)).otherwise(0).cast("double")
-
-    return F.array(*[count(d) for d in range(dims)])
-
-
-def unit_vector(counts: Column, dims: int = 64) -> Column:
-    """``counts`` divided by its Euclidean length, as floats; null when all are zero.
-
-    The length is computed once per row and paired with every element, not
-    re-evaluated inside the element lambda.
-    """
-    norm = F.sqrt(F.aggregate(counts, F.lit(0.0), lambda acc, v: acc + v * v))
-    return F.when(norm > 0, F.zip_with(counts, F.array_repeat(norm, dims), lambda v, n: (v / n).cast("float")))
-
-
-def hash_embedding(c: Column | str, dims: int = 64) -> Column:
-    """Feature-hashing embedding of a text as a unit float vector (null without tokens).
-
-    A single expression; ``tidepool.operators.vectors.embed_hashing`` stages
-    the same steps as separate columns so each is computed once per row.
-    """
-    return unit_vector(dimension_counts(hashed_dimensions(c, dims), dims), dims)
-
-
 def glob_to_regex(glob: Column | str) -> Column:
     """Translate a shell glob column into an anchored Java regular expression.
 

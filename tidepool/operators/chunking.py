@@ -10,6 +10,7 @@ the text.
 from __future__ import annotations
 
 import bisect
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -60,6 +61,17 @@ def _packer(size: int, overlap: int):
     return pack
 
 
+def _counter(load_counter: Callable[[], Callable[[list[str]], list[int]]], sep: str):
+    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        count_tokens = load_counter()
+        for pieces in batches:
+            yield pieces.map(lambda p: [int(n) for n in count_tokens([piece + sep for piece in p])] if len(p) else [])
+
+    # not deterministic for the optimizer, or each use of the counts would count again
+    return count.asNondeterministic()
+
+
 def chunk_text(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -67,6 +79,7 @@ def chunk_text(
     size: int = 512,
     overlap: int = 100,
     sep: str = "\n\n",
+    load_counter: Callable[[], Callable[[list[str]], list[int]]] | None = None,
 ) -> DataFrame:
     """Chunks ``(doc_id, chunk_no, chunk_id, text, n_tokens)`` of every non-null text.
 
@@ -74,6 +87,11 @@ def chunk_text(
     blank ones dropped; a piece's tokens are its white-space separated words.
     Chunk text joins its pieces with ``sep``; ``chunk_id`` is
     ``<doc_id>-<chunk_no>``.
+
+    With ``load_counter``, tokens are those of a model: it is called once per
+    task and returns a function from a list of texts to their token counts.
+    A piece is then counted with the separator after it, so a chunk of
+    several pieces stays within ``size`` as the model sees it.
     """
     if size < 1 or overlap < 0:
         raise ValueError("size must be positive and overlap not negative")
@@ -82,7 +100,11 @@ def chunk_text(
         lambda p: p != "",
     )
     staged = docs.filter(F.col(text_col).isNotNull()).select(F.col(id_col).alias("doc_id"), pieces.alias("_pieces"))
-    staged = staged.withColumn("_counts", F.transform("_pieces", lambda p: F.size(ws_tokens(p))))
+    if load_counter is None:
+        counts = F.transform("_pieces", lambda p: F.size(ws_tokens(p)))
+    else:
+        counts = _counter(load_counter, sep)(F.col("_pieces"))
+    staged = staged.withColumn("_counts", counts)
     spans = staged.select("doc_id", "_pieces", "_counts", F.posexplode(_packer(size, overlap)(F.col("_counts"))).alias("chunk_no", "_span"))
     length = F.col("_span.end") - F.col("_span.start") + 1
     return spans.select(

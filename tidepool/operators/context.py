@@ -34,11 +34,14 @@ def interleave_hits(ranked: Sequence[tuple[str, DataFrame, str]], query_id: str
     )
 
 
-def _cosine(a: Column, b: Column) -> Column:
-    dot = F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")), F.lit(0.0), lambda s, v: s + v)
-    na = F.sqrt(F.aggregate(a, F.lit(0.0), lambda s, v: s + v.cast("double") * v.cast("double")))
-    nb = F.sqrt(F.aggregate(b, F.lit(0.0), lambda s, v: s + v.cast("double") * v.cast("double")))
-    return dot / (na * nb)
+def _unit(v: Column) -> Column:
+    """``v`` as doubles of length 1, so that a cosine of two is their product alone."""
+    norm = F.sqrt(F.aggregate(v, F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
+    return F.zip_with(v, F.array_repeat(norm, F.size(v)), lambda x, n: x.cast("double") / n)
+
+
+def _dot(a: Column, b: Column) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, v: s + v)
 
 
 def long_context_order(n: Column, p: Column) -> Column:
@@ -55,7 +58,7 @@ def hybrid_order(merged: DataFrame, vectors: DataFrame, threshold: float = 0.95,
     ``p = 1..n`` in merged order, are sorted by ``long_context_order``.
     Returns ``(query_id, position, chunk_id, source, merged_rank)``.
     """
-    with_vec = merged.join(vectors.select("chunk_id", F.col("embedding").alias("_v")), "chunk_id", "left")
+    with_vec = merged.join(vectors.select("chunk_id", _unit(F.col("embedding")).alias("_v")), "chunk_id", "left")
     per_q = with_vec.groupBy(query_id).agg(
         F.array_sort(F.collect_list(F.struct("merged_rank", "chunk_id", "source", "_v"))).alias("h")
     )
@@ -63,7 +66,7 @@ def hybrid_order(merged: DataFrame, vectors: DataFrame, threshold: float = 0.95,
         "h",
         lambda h, i: ~F.exists(
             F.slice(F.col("h"), 1, i),
-            lambda e: F.coalesce(_cosine(e["_v"], h["_v"]) > F.lit(float(threshold)), F.lit(False)),
+            lambda e: F.coalesce(_dot(e["_v"], h["_v"]) > F.lit(float(threshold)), F.lit(False)),
         ),
     )
     staged = per_q.select(query_id, kept.alias("k"))
@@ -87,7 +90,7 @@ def drop_redundant(hits: DataFrame, vectors: DataFrame, threshold: float = 0.95,
     become one bounded array, so no pair rows are formed.
     """
     extra = [c for c in hits.columns if c not in (query_id, rank_col, "chunk_id")]
-    with_vec = hits.join(vectors.select("chunk_id", F.col("embedding").alias("_v")), "chunk_id", "left")
+    with_vec = hits.join(vectors.select("chunk_id", _unit(F.col("embedding")).alias("_v")), "chunk_id", "left")
     per_q = with_vec.groupBy(query_id).agg(
         F.array_sort(F.collect_list(F.struct(F.col(rank_col).alias("_r"), "chunk_id", *extra, "_v"))).alias("h")
     )
@@ -95,7 +98,7 @@ def drop_redundant(hits: DataFrame, vectors: DataFrame, threshold: float = 0.95,
         "h",
         lambda h, i: ~F.exists(
             F.slice(F.col("h"), 1, i),
-            lambda e: F.coalesce(_cosine(e["_v"], h["_v"]) > F.lit(float(threshold)), F.lit(False)),
+            lambda e: F.coalesce(_dot(e["_v"], h["_v"]) > F.lit(float(threshold)), F.lit(False)),
         ),
     )
     return per_q.select(query_id, F.posexplode(kept).alias("_pos", "_h")).select(

@@ -1,35 +1,43 @@
-"""BM25 keyword retrieval as joins and aggregations.
-
-Index: postings ``(term, chunk_id, tf, len)`` from one ``explode`` and a
-``groupBy(term, chunk_id)``, document frequencies from a ``groupBy(term)``
-(partial aggregation absorbs common terms), and the corpus constants as a
-one-row table.
-
-Search: query tokens are counted per ``(query_id, term)`` first, then joined
-to the postings on ``term``. The query side is the small one, so Spark
-broadcasts it when its measured size allows and filters the postings before
-any shuffle; otherwise AQE splits skewed term partitions. Scores are summed
-per ``(query_id, chunk_id)`` and a ``row_number`` filter, planned as a
-window group limit, keeps the top ``k``.
+"""BM25 keyword retrieval.
+
+The index holds document frequencies, from one aggregation over all chunks,
+and postings in blocks of a few hundred chunks each. A search brings blocks of
+questions to the posting blocks and adds up scores inside the pair, so a word
+that stands in every chunk costs an array addition and no row: a block pair
+gives at most ``k`` rows per question.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import ws_tokens
+from tidepool.operators.ranking import best_in_block, keep_best
+
+# Chunks in one posting block and questions in one question block.
+CHUNKS_PER_BLOCK = 512
+QUERIES_PER_BLOCK = 1024
+
+# A posting block: its chunks by id, its terms, and for term t the entries
+# starts[t] to starts[t + 1] of places (positions in chunk_ids) and counts.
+POSTINGS = (
+    "chunk_ids array<string>, lengths array<int>, terms array<string>, starts array<int>, places array<int>, counts array<int>"
+)
 
 
 @dataclass
 class Bm25Index:
-    """The keyword index: term statistics, postings and corpus constants."""
+    """The keyword index: term statistics, posting blocks and corpus constants."""
 
     terms: DataFrame  # term, df, idf
-    postings: DataFrame  # term, chunk_id, tf, len
-    stats: DataFrame  # n_chunks, avg_len, mean_raw_idf (one row)
+    postings: DataFrame  # see POSTINGS
+    stats: DataFrame  # n_chunks, avg_len (one row)
 
     def write(self, path: str) -> "Bm25Index":
         self.terms.write.mode("overwrite").parquet(f"{path}/terms")
@@ -46,28 +54,83 @@ class Bm25Index:
         )
 
 
+def _pack_postings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        for lo in range(0, len(pdf), CHUNKS_PER_BLOCK):
+            part = pdf.iloc[lo:lo + CHUNKS_PER_BLOCK].sort_values("chunk_id")
+            n = len(part)
+            lengths = part["tokens"].map(len).to_numpy()
+            codes, terms = pd.factorize(np.concatenate(part["tokens"].tolist()).astype(object))
+            cells, counts = np.unique(codes * n + np.repeat(np.arange(n), lengths), return_counts=True)
+            yield pd.DataFrame({
+                "chunk_ids": [part["chunk_id"].to_numpy()],
+                "lengths": [lengths.astype(np.int32)],
+                "terms": [terms],
+                "starts": [np.searchsorted(cells, np.arange(len(terms) + 1) * n).astype(np.int32)],
+                "places": [(cells % n).astype(np.int32)],
+                "counts": [counts.astype(np.int32)],
+            })
+
+
 def bm25_index(chunks: DataFrame, id_col: str = "chunk_id", text_col: str = "text") -> Bm25Index:
     """Postings and idf over white-space tokens, case and punctuation kept.
 
     ``idf = ln((N - df + 0.5) / (df + 0.5))``; a negative idf becomes a
     quarter of the mean idf over all terms.
     """
-    tokens = chunks.select(F.col(id_col).alias("chunk_id"), ws_tokens(F.col(text_col)).alias("_t"))
-    lengths = tokens.select("chunk_id", F.coalesce(F.size("_t"), F.lit(0)).alias("len"))
-    tf = tokens.select("chunk_id", F.explode("_t").alias("term")).groupBy("term", "chunk_id").agg(
-        F.count(F.lit(1)).alias("tf")
+    tokens = chunks.select(
+        F.col(id_col).cast("string").alias("chunk_id"),
+        F.coalesce(ws_tokens(F.col(text_col)), F.array().cast("array<string>")).alias("tokens"),
+    )
+    # each chunk also counts once under the null term, whose row thus holds the corpus totals
+    listed = F.concat(F.array_distinct("tokens"), F.array(F.lit(None).cast("string")))
+    per_term = tokens.select(F.size("tokens").alias("len"), F.explode(listed).alias("term")).groupBy("term").agg(
+        F.count(F.lit(1)).alias("df"), F.sum("len").alias("total_len"), F.bool_or(F.col("term").isNull()).alias("totals")
+    )
+    stats = per_term.agg(
+        F.coalesce(F.max(F.when(F.col("totals"), F.col("df"))), F.lit(0)).alias("n_chunks"),
+        F.max(F.when(F.col("totals"), F.col("total_len") / F.col("df"))).alias("avg_len"),
     )
-    postings = tf.join(lengths, "chunk_id").select("term", "chunk_id", "tf", "len")
-    corpus = lengths.agg(F.count(F.lit(1)).alias("n_chunks"), F.avg("len").alias("avg_len"))
-    n = corpus.select("n_chunks").scalar()
-    dfs = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    raw = dfs.withColumn("raw_idf", F.log((n - F.col("df") + 0.5) / (F.col("df") + 0.5)))
+    n = stats.select("n_chunks").scalar()
+    raw = per_term.filter(~F.col("totals")).withColumn("raw_idf", F.log((n - F.col("df") + 0.5) / (F.col("df") + 0.5)))
     mean_raw = raw.select(F.avg("raw_idf")).scalar()
     terms = raw.select(
         "term", "df", F.when(F.col("raw_idf") < 0, F.lit(0.25) * mean_raw).otherwise(F.col("raw_idf")).alias("idf")
     )
-    stats = corpus.withColumn("mean_raw_idf", mean_raw)
-    return Bm25Index(terms, postings, stats)
+    return Bm25Index(terms, tokens.mapInPandas(_pack_postings, POSTINGS), stats)
+
+
+def _pack_queries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        for lo in range(0, len(pdf), QUERIES_PER_BLOCK):
+            part = pdf.iloc[lo:lo + QUERIES_PER_BLOCK]
+            yield pd.DataFrame({
+                "query_ids": [part["query_id"].to_numpy()],
+                "owners": [np.repeat(np.arange(len(part), dtype=np.int32), part["query_terms"].map(len))],
+                "query_terms": [np.concatenate(part["query_terms"].tolist())],
+                "weights": [np.concatenate(part["weights"].tolist())],
+            })
+
+
+def _scorer(k: int, k1: float, b: float):
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for pair in pdf.itertuples(index=False):
+                norm = k1 * (1 - b + b * pair.lengths / pair.avg_len)
+                gains = pair.counts * (k1 + 1) / (pair.counts + norm[pair.places])
+                place_of = {term: i for i, term in enumerate(pair.terms)}
+                scores = np.zeros((len(pair.query_ids), len(pair.chunk_ids)))
+                shared = np.zeros(scores.shape, dtype=bool)
+                for owner, term, weight in zip(pair.owners, pair.query_terms, pair.weights):
+                    i = place_of.get(term)
+                    if i is not None:
+                        entries = slice(pair.starts[i], pair.starts[i + 1])
+                        scores[owner, pair.places[entries]] += weight * gains[entries]
+                        shared[owner, pair.places[entries]] = True
+                rows, places, best = best_in_block(scores, k, shared)
+                yield pd.DataFrame({"query_id": pair.query_ids[rows], "chunk_id": pair.chunk_ids[places], "score": best})
+
+    return score
 
 
 def bm25_topk(index: Bm25Index, queries: DataFrame, k: int = 5, k1: float = 1.5, b: float = 0.75,
@@ -79,24 +142,18 @@ def bm25_topk(index: Bm25Index, queries: DataFrame, k: int = 5, k1: float = 1.5,
     no token are not returned. Ranking uses the score rounded to six places,
     then ``chunk_id``.
     """
-    # counted query terms, clustered by query: when the postings are small
-    # enough to broadcast, every task then holds whole queries and the sum and
-    # the top-k need no further shuffle
-    q_terms = (
+    counted = (
         queries.select(F.col(query_id).cast("bigint").alias("query_id"), F.explode(ws_tokens(F.col(text_col))).alias("term"))
         .groupBy("query_id", "term")
-        .agg(F.count(F.lit(1)).alias("qtf"))
-        .repartition("query_id")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    avg_len = index.stats.select("avg_len").scalar()
-    weighted = q_terms.join(index.terms.select("term", "idf"), "term").join(index.postings, "term")
-    part = F.col("qtf") * F.col("idf") * F.col("tf") * F.lit(k1 + 1) / (
-        F.col("tf") + F.lit(k1) * (F.lit(1 - b) + F.lit(b) * F.col("len") / avg_len)
+    weighted = counted.join(index.terms, "term").groupBy("query_id").agg(
+        F.array_sort(F.collect_list(F.struct("term", (F.col("n") * F.col("idf")).alias("weight")))).alias("t")
     )
-    scores = weighted.groupBy("query_id", "chunk_id").agg(F.round(F.sum(part), 6).alias("score"))
-    w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("chunk_id").asc())
-    return (
-        scores.withColumn("rank", F.row_number().over(w))
-        .filter(F.col("rank") <= k)
-        .select("query_id", "chunk_id", F.col("rank").cast("int"), "score")
+    query_blocks = weighted.select("query_id", F.col("t.term").alias("query_terms"), F.col("t.weight").alias("weights")).mapInPandas(
+        _pack_queries, "query_ids array<bigint>, owners array<int>, query_terms array<string>, weights array<double>"
     )
+    # every question may share a word with every chunk, so the blocks have no key to join on
+    pairs = index.postings.crossJoin(query_blocks).withColumn("avg_len", index.stats.select("avg_len").scalar())
+    hits = pairs.mapInPandas(_scorer(k, k1, b), "query_id bigint, chunk_id string, score double")
+    return keep_best(hits, k, "chunk_id").select("query_id", "chunk_id", "rank", "score")

@@ -1,16 +1,13 @@
 """Embeddings and nearest-neighbour search.
 
-Exact search is a blocked similarity join: chunks are hashed into chunk
-blocks and questions into question blocks, every (chunk block, question
-block) pair meets in one cogroup task, and that task scores its block with
-one NumPy matrix product and keeps only each question's best candidates.
-No pair is ever emitted as a row, every task's input is bounded by the block
-sizes, and nothing passes through the driver but two counts.
-
-Approximate search clusters the chunk vectors (Spark ML k-means, cosine) and
-scores each question only against the chunks of its nearest clusters, with
-large clusters split into bounded sub-blocks so a hot cluster never lands
-in one task.
+Items stay in the partitions where they lie: each partition packs its vectors
+into blocks, the queries are packed the same way, and every item block meets
+every query block in one matrix product. A block pair gives at most ``k``
+rows per query, and Spark's window group limit cuts those to ``k`` per query
+and task before anything is shuffled.
+
+Approximate search takes the same way over items clustered beforehand (Spark
+ML k-means) and multiplies each query only with its nearest clusters.
 """
 
 from __future__ import annotations
@@ -20,33 +17,41 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidepool.functions.text import dimension_counts, hashed_dimensions, unit_vector
+from tidepool.functions.text import hashed_dimensions
+from tidepool.operators.ranking import best_in_block, keep_best
 
-# Rows of each side that meet in one scoring task.
-ITEMS_PER_BLOCK = 4000
-QUERIES_PER_BLOCK = 2000
-# Extra room below the k-th raw score, so rounding to six places can never
-# move a true top-k hit out of the candidate set.
-_MARGIN = 2e-6
-
-CANDIDATE = T.StructType([
-    T.StructField("query_id", T.LongType()),
-    T.StructField("item_id", T.StringType()),
-    T.StructField("score", T.DoubleType()),
-    T.StructField("item_vec", T.ArrayType(T.FloatType())),
-    T.StructField("query_vec", T.ArrayType(T.FloatType())),
-])
+# Vectors packed into one row, on either side.
+ITEMS_PER_BLOCK = 4096
+QUERIES_PER_BLOCK = 1024
+# Clusters of an approximate index, and how many of them a query is compared with.
+CLUSTERS = 256
+PROBES = 112
 
 
 def embed_hashing(df: DataFrame, text_col: str, out: str = "embedding", dims: int = 64) -> DataFrame:
-    """Add the hashing embedder's unit vector of ``text_col`` (null without tokens)."""
-    staged = df.withColumn("_dims", F.array_sort(hashed_dimensions(F.col(text_col), dims)))
-    staged = staged.withColumn("_counts", dimension_counts(F.col("_dims"), dims))
-    return staged.withColumn(out, unit_vector(F.col("_counts"), dims)).drop("_dims", "_counts")
+    """Add the hashing embedder's unit vector of ``text_col`` (null without tokens).
+
+    Spark hashes the tokens; the counts per dimension of a whole Arrow batch
+    then come from one ``bincount``.
+    """
+
+    @F.pandas_udf(T.ArrayType(T.FloatType()))
+    def count(dimensions: pd.Series) -> pd.Series:
+        sizes = dimensions.map(lambda d: 0 if d is None else len(d)).to_numpy(dtype=np.int64)
+        out_vals = pd.Series([None] * len(sizes), dtype=object)
+        if sizes.any():
+            cells = np.repeat(np.arange(len(sizes)) * dims, sizes) + np.concatenate(dimensions[sizes > 0].tolist())
+            counts = np.bincount(cells, minlength=len(sizes) * dims).reshape(-1, dims)[sizes > 0]
+            units = counts / np.sqrt((counts * counts).sum(axis=1, keepdims=True))
+            out_vals[sizes > 0] = pd.Series(list(units.astype(np.float32)), index=np.flatnonzero(sizes), dtype=object)
+        return out_vals
+
+    # not deterministic for the optimizer, or every use of the vector would compute it again
+    return df.withColumn(out, count.asNondeterministic()(hashed_dimensions(F.col(text_col), dims)))
 
 
 def embed_with_model(df: DataFrame, text_col: str, load_model: Callable[[], Callable], out: str = "embedding",
@@ -89,100 +94,84 @@ def _unit_rows(vectors) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in vectors]) if len(vectors) else np.zeros((0, 0))
 
 
-def _with_vectors(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Rows whose vector is present and not all zero."""
-    if pdf.empty:
-        return pdf
-    ok = pdf["vec"].map(lambda v: v is not None and len(v) > 0 and bool(np.any(np.asarray(v) != 0)))
-    return pdf[ok.to_numpy(dtype=bool)]
+def _pack_vectors(df: DataFrame, id_type: str, rows_per_block: int) -> DataFrame:
+    """Blocks ``(ids, groups, vectors)`` of the rows ``(id, grp, vec)``, in order of id.
 
+    Rows whose vector is null, empty or all zero are left out.
+    """
 
-def _seq_rowdot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Row-wise dot products summed left to right (``cumsum`` is sequential)."""
-    return np.cumsum(a * b, axis=1)[:, -1]
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            usable = pdf["vec"].map(lambda v: v is not None and bool(np.any(v))).to_numpy(dtype=bool)
+            pdf = pdf[usable & pdf["id"].notna().to_numpy()]
+            for lo in range(0, len(pdf), rows_per_block):
+                part = pdf.iloc[lo:lo + rows_per_block].sort_values("id")
+                vectors = _unit_rows(part["vec"].tolist())
+                vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+                yield pd.DataFrame({
+                    "ids": [part["id"].to_numpy()], "groups": [part["grp"].to_numpy()], "vectors": [vectors.tobytes()],
+                })
 
+    return df.mapInPandas(pack, f"ids array<{id_type}>, groups array<int>, vectors binary")
 
-def _block_topk(k: int, keep_vectors: bool):
-    """Cogroup kernel: the best ``k`` items (plus near-ties) per query of one block pair.
 
-    A matrix product ranks the block; the surviving pairs are then scored
-    again with sequential sums so the cosine does not depend on how the
-    block was formed.
-    """
+def _scorer(k: int, centres: np.ndarray | None, probes: int):
+    """Scores item blocks against query blocks, giving the ``k`` best items of each query and block.
 
-    def kernel(items: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        if items.empty or queries.empty:
-            return pd.DataFrame({f.name: pd.Series(dtype=object) for f in CANDIDATE.fields})
-        items, queries = _with_vectors(items), _with_vectors(queries)
-        if len(items) == 0 or len(queries) == 0:
-            return pd.DataFrame({f.name: pd.Series(dtype=object) for f in CANDIDATE.fields})
-        item_mat = _unit_rows(items["vec"].tolist())
-        query_mat = _unit_rows(queries["vec"].tolist())
-        scores = (query_mat @ item_mat.T) / np.outer(np.linalg.norm(query_mat, axis=1), np.linalg.norm(item_mat, axis=1))
-        n_items = scores.shape[1]
-        if n_items > k:
-            kth = np.partition(scores, n_items - k, axis=1)[:, n_items - k]
-            qidx, iidx = np.nonzero(scores >= (kth - _MARGIN)[:, None])
-        else:
-            qidx, iidx = np.nonzero(np.ones_like(scores, dtype=bool))
-        qa, ia = query_mat[qidx], item_mat[iidx]
-        exact = _seq_rowdot(qa, ia) / (np.sqrt(_seq_rowdot(qa, qa)) * np.sqrt(_seq_rowdot(ia, ia)))
-        out = pd.DataFrame({
-            "query_id": queries["query_id"].to_numpy()[qidx],
-            "item_id": items["item_id"].to_numpy()[iidx],
-            "score": exact,
-        })
-        if keep_vectors:
-            out["item_vec"] = items["vec"].to_numpy()[iidx]
-            out["query_vec"] = queries["vec"].to_numpy()[qidx]
-        else:
-            out["item_vec"] = None
-            out["query_vec"] = None
-        return out
+    With ``centres``, a query is compared with the items of its ``probes``
+    nearest clusters alone.
+    """
 
-    return kernel
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for pair in pdf.itertuples(index=False):
+                items = np.frombuffer(pair.vectors).reshape(len(pair.ids), -1)
+                queries = np.frombuffer(pair.query_vectors).reshape(len(pair.query_ids), -1)
+                if centres is None:
+                    scores, compared = queries @ items.T, None
+                else:
+                    near = np.argsort(-(queries @ centres.T), axis=1, kind="stable")[:, :probes]
+                    probed = np.zeros((len(queries), len(centres)), dtype=bool)
+                    np.put_along_axis(probed, near, True, axis=1)
+                    compared = probed[:, pair.groups]
+                    scores = np.zeros(compared.shape)
+                    for cluster in np.unique(pair.groups):
+                        cells = np.ix_(np.flatnonzero(probed[:, cluster]), np.flatnonzero(pair.groups == cluster))
+                        scores[cells] = queries[cells[0].ravel()] @ items[cells[1].ravel()].T
+                rows, places, best = best_in_block(scores, k, compared)
+                yield pd.DataFrame({"query_id": pair.query_ids[rows], "item_id": pair.ids[places], "score": best})
+
+    return score
+
+
+def _search(items: DataFrame, queries: DataFrame, k: int, centres: np.ndarray | None = None, probes: int = 0) -> DataFrame:
+    """``(query_id, item_id, score, rank)`` from items ``(id, grp, vec)`` and queries ``(id, vec)``."""
+    item_blocks = _pack_vectors(items, "string", ITEMS_PER_BLOCK)
+    query_blocks = _pack_vectors(queries.select("id", F.lit(0).alias("grp"), "vec"), "bigint", QUERIES_PER_BLOCK).select(
+        F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors")
+    )
+    # every query is compared with every item, so the blocks have no key to join on
+    hits = item_blocks.crossJoin(query_blocks).mapInPandas(
+        _scorer(k, centres, probes), "query_id bigint, item_id string, score double"
+    )
+    return keep_best(hits, k, "item_id")
 
 
-def _rank_candidates(cands: DataFrame, k: int) -> DataFrame:
-    """Round scores to six places and keep ranks 1..k per query (score desc, id asc)."""
-    rounded = cands.withColumn("score", F.round("score", 6))
-    w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
-    return rounded.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+def _query_rows(queries: DataFrame, query_id: str, vec: str) -> DataFrame:
+    return queries.select(F.col(query_id).cast("bigint").alias("id"), F.col(vec).alias("vec"))
 
 
 def vector_topk_candidates(items: DataFrame, queries: DataFrame, k: int = 20, item_id: str = "chunk_id",
-                           query_id: str = "query_id", vec: str = "embedding", keep_vectors: bool = True) -> DataFrame:
-    """Exact top-k by cosine, with both vectors kept on each hit row.
+                           query_id: str = "query_id", vec: str = "embedding") -> DataFrame:
+    """Exact top-k by cosine, with both vectors on each hit row.
 
     Returns ``(query_id, item_id, score, item_vec, query_vec, rank)``.
     """
-    # null and all-zero vectors are dropped inside the scoring kernel: a filter
-    # here would be pushed into the expression that computes the vectors
-    it = items.select(F.col(item_id).alias("item_id"), F.col(vec).alias("vec"))
-    qs = queries.select(F.col(query_id).cast("bigint").alias("query_id"), F.col(vec).alias("vec"))
-    n_items, n_queries = it.count(), qs.count()
-    parallel = it.sparkSession.sparkContext.defaultParallelism
-    # enough blocks to bound each task, and to use every core when there is work for it
-    item_blocks = max(math.ceil(n_items / ITEMS_PER_BLOCK), min(parallel, max(1, n_items // 256)), 1)
-    query_blocks = max(1, math.ceil(n_queries / QUERIES_PER_BLOCK))
-    it_b = it.select(
-        F.pmod(F.xxhash64("item_id"), F.lit(item_blocks)).alias("ib"),
-        F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("qb"),
-        "item_id", "vec",
-    )
-    qs_b = qs.select(
-        F.explode(F.sequence(F.lit(0), F.lit(item_blocks - 1))).alias("ib"),
-        F.pmod(F.xxhash64("query_id"), F.lit(query_blocks)).alias("qb"),
-        "query_id", "vec",
-    )
-    cands = it_b.groupBy("ib", "qb").cogroup(qs_b.groupBy("ib", "qb")).applyInPandas(_block_topk(k, False), CANDIDATE)
-    hits = _rank_candidates(cands, k).drop("item_vec", "query_vec")
-    if not keep_vectors:
-        return hits.withColumn("item_vec", F.lit(None).cast("array<float>")).withColumn("query_vec", F.lit(None).cast("array<float>"))
-    # vectors of the k hits only: two joins on the (small) hit table
+    hits = vector_topk(items, queries, k, item_id, query_id, vec).withColumnRenamed(item_id, "item_id")
+    # joined to the k hits of each query only
     return (
-        hits.join(it.select("item_id", F.col("vec").alias("item_vec")), "item_id")
-        .join(qs.select("query_id", F.col("vec").alias("query_vec")), "query_id")
+        hits.join(items.select(F.col(item_id).alias("item_id"), F.col(vec).alias("item_vec")), "item_id")
+        .join(queries.select(F.col(query_id).cast("bigint").alias("query_id"), F.col(vec).alias("query_vec")), "query_id")
         .select("query_id", "item_id", "score", "item_vec", "query_vec", "rank")
     )
 
@@ -194,79 +183,43 @@ def vector_topk(items: DataFrame, queries: DataFrame, k: int = 20, item_id: str
     Scores are cosines in double rounded to six places; ties go to the
     smaller id. Null or zero vectors take no part.
     """
-    hits = vector_topk_candidates(items, queries, k, item_id, query_id, vec, keep_vectors=False)
-    return hits.select("query_id", F.col("item_id").alias(item_id), F.col("rank").cast("int"), "score")
+    rows = items.select(F.col(item_id).alias("id"), F.lit(0).alias("grp"), F.col(vec).alias("vec"))
+    hits = _search(rows, _query_rows(queries, query_id, vec), k)
+    return hits.select("query_id", F.col("item_id").alias(item_id), "rank", "score")
 
 
-def approx_vector_topk(items: DataFrame, queries: DataFrame, k: int = 20, item_id: str = "chunk_id",
-                       query_id: str = "query_id", vec: str = "embedding", clusters: int | None = None,
-                       probes: int | None = None, seed: int = 7,
-                       min_candidates: int | None = None) -> DataFrame:
-    """Approximate top-k by cosine through an inverted file of k-means clusters.
+def cluster_vectors(items: DataFrame, vec: str = "embedding", clusters: int = CLUSTERS,
+                    seed: int = 7) -> tuple[DataFrame, np.ndarray]:
+    """Items with their ``cluster``, and the cluster centres, trained on all items.
 
-    Each query is scored against the items of its ``probes`` nearest
-    centroids only. Returned scores are exact (rounded) cosines of the
-    returned pairs. ``clusters`` defaults to about sqrt(n) and ``probes`` to a
-    third of them; the centroids are trained on all items. Unless ``probes`` is given, enough clusters are probed to
-    expect ``min_candidates`` items per query (default ``10 * k``).
+    Rows with a null or zero vector are left out. Rows of a cluster lie
+    together, a large cluster over several partitions.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    spark = items.sparkSession
-    # k-means with the cosine distance needs non-zero vectors
-    it = items.select(F.col(item_id).alias("item_id"), F.col(vec).alias("vec")).filter(
-        F.col("vec").isNotNull() & F.exists("vec", lambda x: x != 0)
-    )
-    qs = queries.select(F.col(query_id).cast("bigint").alias("query_id"), F.col(vec).alias("vec"))
-    n_items = it.count()
-    if n_items == 0:
-        return vector_topk(items, queries, k, item_id, query_id, vec)
-    c = clusters or max(2, int(round(math.sqrt(n_items))))
-    # probe half of the clusters, and at least enough of them to expect
-    # `min_candidates` items (by default 10 * k) per query
-    want = min_candidates if min_candidates is not None else 10 * k
-    p = probes or max(1, math.ceil(c / 2), math.ceil(c * want / n_items))
-    model = KMeans(k=c, distanceMeasure="cosine", seed=seed, featuresCol="features", maxIter=20).fit(
-        it.select(array_to_vector("vec").alias("features"))
-    )
-    centroids = np.stack([np.asarray(v, dtype=np.float64) for v in model.clusterCenters()])
-    centroids /= np.linalg.norm(centroids, axis=1, keepdims=True)
-    assigned = model.transform(it.withColumn("features", array_to_vector("vec"))).select(
-        "item_id", "vec", F.col("prediction").cast("int").alias("cluster")
-    )
-    # split every cluster into sub-blocks of at most ITEMS_PER_BLOCK items;
-    # the size table has one row per cluster, a bounded broadcast
-    sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
-    sizes = sizes.select("cluster", F.greatest(F.lit(1), F.ceil(F.col("n") / ITEMS_PER_BLOCK)).cast("int").alias("subs"))
-    it_b = assigned.join(F.broadcast(sizes), "cluster").select(
-        "cluster", F.pmod(F.xxhash64("item_id"), F.col("subs")).cast("int").alias("sub"), "item_id", "vec"
-    )
-    n_probe = min(p, len(centroids))
+    usable = items.filter(F.col(vec).isNotNull() & F.exists(vec, lambda x: x != 0))
+    features = usable.withColumn("_features", array_to_vector(vec))
+    if features.isEmpty():
+        return usable.withColumn("cluster", F.lit(0)), np.zeros((1, 1))
+    # the "block" solver fails where there are fewer distinct vectors than clusters
+    model = KMeans(k=clusters, seed=seed, solver="row", featuresCol="_features", predictionCol="cluster").fit(features)
+    assigned = model.transform(features).drop("_features")
+    return assigned.hint("rebalance", "cluster").sortWithinPartitions("cluster"), np.stack(model.clusterCenters())
 
-    def nearest_clusters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            pdf = _with_vectors(pdf)
-            if pdf.empty:
-                yield pd.DataFrame({"query_id": pd.Series([], dtype="int64"), "cluster": pd.Series([], dtype="int32"),
-                                    "vec": pd.Series([], dtype=object)})
-                continue
-            mat = _unit_rows(pdf["vec"].tolist())
-            sims = mat @ centroids.T
-            best = np.argsort(-sims, axis=1, kind="stable")[:, :n_probe]
-            yield pd.DataFrame({
-                "query_id": np.repeat(pdf["query_id"].to_numpy(), n_probe),
-                "cluster": best.reshape(-1).astype(np.int32),
-                "vec": np.repeat(pdf["vec"].to_numpy(), n_probe),
-            })
-
-    probes_df = qs.mapInPandas(nearest_clusters, "query_id bigint, cluster int, vec array<float>")
-    qs_b = probes_df.join(F.broadcast(sizes), "cluster").select(
-        "cluster", F.explode(F.sequence(F.lit(0), F.col("subs") - 1)).alias("sub"), "query_id", "vec"
-    )
-    cands = it_b.groupBy("cluster", "sub").cogroup(qs_b.groupBy("cluster", "sub")).applyInPandas(_block_topk(k, False), CANDIDATE)
-    hits = _rank_candidates(cands, k)
-    return hits.select("query_id", F.col("item_id").alias(item_id), F.col("rank").cast("int"), "score")
+
+def approx_vector_topk(clustered: DataFrame, centres: np.ndarray, queries: DataFrame, k: int = 20,
+                       item_id: str = "chunk_id", query_id: str = "query_id", vec: str = "embedding",
+                       probes: int = PROBES) -> DataFrame:
+    """Approximate top-k by cosine over the result of ``cluster_vectors``.
+
+    Each query is compared with the items of the ``probes`` clusters whose
+    centres have the largest product with it. Scores are exact rounded
+    cosines, so only a hit in another cluster can be missed.
+    """
+    rows = clustered.select(F.col(item_id).alias("id"), F.col("cluster").alias("grp"), F.col(vec).alias("vec"))
+    hits = _search(rows, _query_rows(queries, query_id, vec), k, centres, probes)
+    return hits.select("query_id", F.col("item_id").alias(item_id), "rank", "score")
 
 
 MMR_OUT = "query_id bigint, chunk_id string, mmr_rank int, score double"

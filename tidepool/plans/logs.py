@@ -21,6 +21,15 @@ def _scrubbed(spark: SparkSession, root: str) -> DataFrame:
     return L.scrub_logs(lines, load(spark, root, "app_registry"))
 
 
+def _once(records: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of each log line once.
+
+    Lines equal in run and number are exact copies, so the parsed columns in
+    use decide as well as the text, which need not be shuffled.
+    """
+    return records.select("run_id", "line_no", *columns).distinct()
+
+
 def parse_logs(spark: SparkSession, root: str, min_level: str = "INFO") -> DataFrame:
     """Captured lines as typed records at or above ``min_level``, unparsed lines kept."""
     return L.parse_logs(load(spark, root, "app_logs"), "line", min_level)
@@ -72,17 +81,15 @@ def retain_latest_periods(spark: SparkSession, root: str, backup_count: int = BA
 
 def log_level_counts(spark: SparkSession, root: str) -> DataFrame:
     """Records per hourly period and level, every level included; repeats count once."""
-    # rows equal in (run_id, line_no) are exact copies, so a distinct over the used columns de-duplicates
-    lines = load(spark, root, "app_logs").select("run_id", "line_no", "line").distinct()
-    parsed = L.parse_logs(lines, "line", "DEBUG")
-    return L.with_period(parsed).groupBy("period_start", "level").agg(F.count(F.lit(1)).alias("n"))
+    parsed = L.with_period(L.parse_logs(load(spark, root, "app_logs"), "line", "DEBUG"))
+    return _once(parsed, "period_start", "level").groupBy("period_start", "level").agg(F.count(F.lit(1)).alias("n"))
 
 
 def app_error_counts(spark: SparkSession, root: str) -> DataFrame:
     """ERROR and CRITICAL records per app and UTC day, with the app's registered name."""
-    lines = load(spark, root, "app_logs").select("run_id", "line_no", "app_id", "line").distinct()
-    parsed = L.parse_logs(lines, "line", "ERROR", keep=["app_id"]).filter(F.col("level").isin("ERROR", "CRITICAL"))
-    counts = parsed.groupBy("app_id", L.utc_day(F.col("ts")).alias("day")).agg(
+    parsed = L.parse_logs(load(spark, root, "app_logs"), "line", "ERROR", keep=["run_id", "line_no", "app_id"])
+    errors = parsed.filter(F.col("level").isin("ERROR", "CRITICAL")).withColumn("day", L.utc_day(F.col("ts")))
+    counts = _once(errors, "app_id", "day", "level").groupBy("app_id", "day").agg(
         F.count_if(F.col("level") == "ERROR").alias("errors"),
         F.count_if(F.col("level") == "CRITICAL").alias("criticals"),
     )
@@ -112,9 +119,8 @@ def run_time_span(spark: SparkSession, root: str) -> DataFrame:
     out, and runs without a parsed record have no row. ``span_seconds`` is
     how long the run was seen logging.
     """
-    lines = load(spark, root, "app_logs").select("run_id", "line_no", "app_id", "line").distinct()
-    parsed = L.parse_logs(lines, "line", "DEBUG", keep=["run_id", "app_id"]).filter(F.col("ts").isNotNull())
-    spans = parsed.groupBy("run_id").agg(
+    parsed = L.parse_logs(load(spark, root, "app_logs"), "line", "DEBUG", keep=["run_id", "line_no", "app_id"])
+    spans = _once(parsed.filter(F.col("ts").isNotNull()), "app_id", "ts").groupBy("run_id").agg(
         F.min("app_id").alias("app_id"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
         F.count(F.lit(1)).alias("n_records"),
     )

@@ -4,13 +4,20 @@ The job chunks the books, embeds the chunks, stores a vector index and a
 keyword index once, and then answers all questions together: exact vector
 top-20, MMR down to 5, BM25 top-5, an alternating merge, a redundancy
 filter, long-context ordering and the prompt template.
+
+A stored part names the book files it was built from. Jobs reuse it while
+those files are unchanged and build it anew otherwise. The vectors of every
+embedding model are a part of their own.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +27,7 @@ from tidepool.operators.context import hybrid_order, interleave_hits, join_conte
 from tidepool.operators.keyword import Bm25Index, bm25_index, bm25_topk
 from tidepool.operators.vectors import (
     approx_vector_topk,
+    cluster_vectors,
     embed_hashing,
     embed_with_model,
     mmr_rerank,
@@ -28,7 +36,7 @@ from tidepool.operators.vectors import (
 )
 from tidepool.plans.schemas import load
 from tidepool.session import input_tag, job_dir
-from tidepool.sources.files import read_corpus
+from tidepool.sources.files import files_state, read_corpus
 
 CHUNK_SIZE = 512
 CHUNK_OVERLAP = 100
@@ -47,25 +55,12 @@ def prompt_template(context: F.Column, question: F.Column) -> F.Column:
 
 @dataclass
 class RetrievalIndex:
-    """Stored chunk vectors and keyword statistics."""
+    """Stored chunks, their vectors by one embedder, and keyword statistics."""
 
-    vectors: DataFrame  # chunk_id, doc_id, chunk_no, text, n_tokens, embedding
+    chunks: DataFrame  # chunk_id, doc_id, chunk_no, text, n_tokens
+    vectors: DataFrame  # the same columns and embedding, for chunks with a vector
     keyword: Bm25Index
 
-    @staticmethod
-    def exists(spark: SparkSession, path: str) -> bool:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        for part in ("vectors", "keyword/terms", "keyword/postings", "keyword/stats"):
-            marker = jvm.org.apache.hadoop.fs.Path(f"{path}/{part}/_SUCCESS")
-            if not marker.getFileSystem(conf).exists(marker):
-                return False
-        return True
-
-    @staticmethod
-    def read(spark: SparkSession, path: str) -> "RetrievalIndex":
-        return RetrievalIndex(spark.read.parquet(f"{path}/vectors"), Bm25Index.read(spark, f"{path}/keyword"))
-
 
 def chunk_books_df(books: DataFrame) -> DataFrame:
     return chunk_text(books, "doc_id", "text", CHUNK_SIZE, CHUNK_OVERLAP, CHUNK_SEP)
@@ -84,26 +79,86 @@ def vector_rows(chunks: DataFrame, embed: Callable[[DataFrame], DataFrame] | Non
     return embed(chunks).filter(F.col("embedding").isNotNull()).select(*cols)
 
 
-def build_index(books: DataFrame, path: str, embed: Callable[[DataFrame], DataFrame] | None = None) -> RetrievalIndex:
-    """Write both indexes under ``path`` (replacing earlier ones) and return them read back."""
-    spark = books.sparkSession
-    chunks_path = f"{path}/chunks"
-    chunk_books_df(books).write.mode("overwrite").parquet(chunks_path)
-    chunks = spark.read.parquet(chunks_path)
-    vector_rows(chunks, embed).write.mode("overwrite").parquet(f"{path}/vectors")
-    bm25_index(chunks).write(f"{path}/keyword")
-    return RetrievalIndex.read(spark, path)
+HASHING = "hashing"
+
+
+def _stored(spark: SparkSession, path: str, source: str, build: Callable[[str], None], reuse: bool = True) -> str:
+    """The folder ``path``, filled by ``build`` unless it is complete and came from ``source``.
+
+    The note of the source is emptied before a build and written after it,
+    so an interrupted build never passes as complete.
+    """
+    note = f"{path}/built_from"
+
+    def write_note(text: str) -> None:
+        spark.range(1).select(F.lit(text).alias("value")).write.mode("overwrite").text(note)
+
+    try:
+        complete = [r.value for r in spark.read.text(note).collect()] == [source]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        complete = False
+    if not (complete and reuse):
+        write_note("")
+        build(path)
+        write_note(source)
+    return path
+
+
+class IndexStore:
+    """The stored parts of the retrieval index over the books under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, path: str | None = None):
+        self.spark, self.root = spark, root
+        self.path = path or job_dir(spark, "retrieval_index", input_tag(root))
+        state = files_state(spark, f"{root.rstrip('/')}/book_texts.parquet")
+        self.source = f"{state} {CHUNK_SIZE} {CHUNK_OVERLAP}"
 
+    def _text_part(self, reuse: bool = True) -> str:
+        def build(path: str) -> None:
+            chunk_books_df(load(self.spark, self.root, "book_texts")).write.mode("overwrite").parquet(f"{path}/chunks")
+            bm25_index(self.spark.read.parquet(f"{path}/chunks")).write(f"{path}/keyword")
 
-def index_for(spark: SparkSession, books: DataFrame, path: str, reuse: bool = True, embed=None) -> RetrievalIndex:
-    """The index at ``path`` when it is complete and ``reuse`` is set, else a fresh build there."""
-    if reuse and RetrievalIndex.exists(spark, path):
-        return RetrievalIndex.read(spark, path)
-    return build_index(books, path, embed)
+        return _stored(self.spark, f"{self.path}/text", self.source, build, reuse)
 
+    def _model_part(self, kind: str, model: str, build: Callable[[str], None], reuse: bool = True) -> str:
+        folder = re.sub(r"[^A-Za-z0-9_.-]+", "_", model)
+        return _stored(self.spark, f"{self.path}/{kind}/{folder}", f"{self.source} {model}", build, reuse)
 
-def _default_index_dir(spark: SparkSession, root: str, name: str = "retrieval_index") -> str:
-    return job_dir(spark, name, input_tag(root))
+    def chunks(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self._text_part()}/chunks")
+
+    def keyword(self) -> Bm25Index:
+        return Bm25Index.read(self.spark, f"{self._text_part()}/keyword")
+
+    def vectors(self, model: str = HASHING, embed: Callable[[DataFrame], DataFrame] | None = None,
+                reuse: bool = True) -> DataFrame:
+        def build(path: str) -> None:
+            vector_rows(self.chunks(), embed).write.mode("overwrite").parquet(f"{path}/rows")
+
+        return self.spark.read.parquet(f"{self._model_part('vectors', model, build, reuse)}/rows")
+
+    def clusters(self, model: str = HASHING) -> tuple[DataFrame, np.ndarray]:
+        """The vectors of ``model`` with their clusters, and the (at most ``CLUSTERS``) centres."""
+
+        def build(path: str) -> None:
+            assigned, centres = cluster_vectors(self.vectors(model).select("chunk_id", "embedding"))
+            assigned.write.mode("overwrite").parquet(f"{path}/rows")
+            rows = [(i, c.tolist()) for i, c in enumerate(centres)]
+            self.spark.createDataFrame(rows, "cluster int, centre array<double>").write.mode("overwrite").parquet(f"{path}/centres")
+
+        path = self._model_part("clusters", model, build)
+        centres = self.spark.read.parquet(f"{path}/centres").orderBy("cluster").collect()
+        return self.spark.read.parquet(f"{path}/rows"), np.array([r.centre for r in centres])
+
+    def index(self, model: str = HASHING, embed: Callable[[DataFrame], DataFrame] | None = None) -> RetrievalIndex:
+        return RetrievalIndex(self.chunks(), self.vectors(model, embed), self.keyword())
+
+    def rebuild(self) -> None:
+        """Build chunks, keyword index and hashing vectors anew."""
+        self._text_part(reuse=False)
+        self.vectors(reuse=False)
 
 
 def question_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -131,34 +186,31 @@ def embed_chunks(spark: SparkSession, root: str) -> DataFrame:
 
 def build_retrieval_index(spark: SparkSession, root: str, index_dir: str | None = None) -> DataFrame:
     """Build and store the vector and keyword indexes; return the vector index read back."""
-    path = index_dir or _default_index_dir(spark, root)
-    return build_index(load(spark, root, "book_texts"), path).vectors
-
-
-def _index(spark: SparkSession, root: str, index_dir: str | None) -> RetrievalIndex:
-    return index_for(spark, load(spark, root, "book_texts"), index_dir or _default_index_dir(spark, root))
+    store = IndexStore(spark, root, index_dir)
+    store.rebuild()
+    return store.vectors()
 
 
 def vector_topk_job(spark: SparkSession, root: str, k: int = VECTOR_K, index_dir: str | None = None) -> DataFrame:
     """The ``k`` chunks most similar to each question, exactly."""
-    idx = _index(spark, root, index_dir)
-    return vector_topk(idx.vectors, question_vectors(question_rows(spark, root)), k)
+    vectors = IndexStore(spark, root, index_dir).vectors()
+    return vector_topk(vectors, question_vectors(question_rows(spark, root)), k)
 
 
 def approx_vector_topk_job(spark: SparkSession, root: str, k: int = VECTOR_K, index_dir: str | None = None) -> DataFrame:
     """An approximation of ``vector_topk_job`` that probes only the nearest chunk clusters."""
-    idx = _index(spark, root, index_dir)
-    return approx_vector_topk(idx.vectors, question_vectors(question_rows(spark, root)), k)
+    clustered, centres = IndexStore(spark, root, index_dir).clusters()
+    return approx_vector_topk(clustered, centres, question_vectors(question_rows(spark, root)), k)
 
 
 def _mmr_hits(idx: RetrievalIndex, qvec: DataFrame) -> DataFrame:
-    cands = vector_topk_candidates(idx.vectors, qvec, VECTOR_K, keep_vectors=True)
+    cands = vector_topk_candidates(idx.vectors, qvec, VECTOR_K)
     return mmr_rerank(cands, MMR_K, MMR_LAMBDA)
 
 
 def mmr_rerank_job(spark: SparkSession, root: str, index_dir: str | None = None) -> DataFrame:
     """Each question's 20 vector candidates re-ranked by MMR down to 5."""
-    idx = _index(spark, root, index_dir)
+    idx = IndexStore(spark, root, index_dir).index()
     return _mmr_hits(idx, question_vectors(question_rows(spark, root)))
 
 
@@ -169,8 +221,7 @@ def bm25_index_job(spark: SparkSession, root: str) -> DataFrame:
 
 def bm25_topk_job(spark: SparkSession, root: str, k: int = KEYWORD_K, index_dir: str | None = None) -> DataFrame:
     """The ``k`` best chunks per question by BM25."""
-    idx = _index(spark, root, index_dir)
-    return bm25_topk(idx.keyword, question_rows(spark, root), k)
+    return bm25_topk(IndexStore(spark, root, index_dir).keyword(), question_rows(spark, root), k)
 
 
 def _hybrid(idx: RetrievalIndex, questions: DataFrame, qvec: DataFrame) -> DataFrame:
@@ -182,7 +233,7 @@ def _hybrid(idx: RetrievalIndex, questions: DataFrame, qvec: DataFrame) -> DataF
 
 def hybrid_hits(spark: SparkSession, root: str, index_dir: str | None = None) -> DataFrame:
     """Vector and keyword hits merged, de-duplicated and ordered for a long context."""
-    idx = _index(spark, root, index_dir)
+    idx = IndexStore(spark, root, index_dir).index()
     questions = question_rows(spark, root)
     return _hybrid(idx, questions, question_vectors(questions))
 
@@ -190,7 +241,7 @@ def hybrid_hits(spark: SparkSession, root: str, index_dir: str | None = None) ->
 def prompts_for(idx: RetrievalIndex, questions: DataFrame, qvec: DataFrame) -> DataFrame:
     """One prompt per question: ``(query_id, n_hits, context, prompt)``."""
     ordered = _hybrid(idx, questions, qvec)
-    ctx = join_context(ordered, idx.vectors, CHUNK_SEP)
+    ctx = join_context(ordered, idx.chunks, CHUNK_SEP)
     joined = questions.join(ctx, "query_id", "left")
     context = F.coalesce("context", F.lit(""))
     return joined.select(
@@ -203,7 +254,7 @@ def prompts_for(idx: RetrievalIndex, questions: DataFrame, qvec: DataFrame) -> D
 
 def rag_prompts(spark: SparkSession, root: str, index_dir: str | None = None) -> DataFrame:
     """The whole retrieval job, reusing stored indexes when present."""
-    idx = _index(spark, root, index_dir)
+    idx = IndexStore(spark, root, index_dir).index()
     questions = question_rows(spark, root)
     return prompts_for(idx, questions, question_vectors(questions))
 
@@ -215,19 +266,20 @@ def _model_embedder(load_model, text_col: str):
     return embed
 
 
-def embed_chunks_with_model(spark: SparkSession, root: str, load_model, index_dir: str | None = None) -> DataFrame:
-    """Embed every chunk with a supplied model and store the unit vectors as a vector index."""
-    path = index_dir or _default_index_dir(spark, root, "model_vectors")
-    chunks = chunk_books_df(load(spark, root, "book_texts"))
-    vector_rows(chunks, _model_embedder(load_model, "text")).write.mode("overwrite").parquet(f"{path}/vectors")
-    return spark.read.parquet(f"{path}/vectors").select("chunk_id", "embedding")
+def embed_chunks_with_model(spark: SparkSession, root: str, load_model, model_name: str,
+                            index_dir: str | None = None) -> DataFrame:
+    """Embed every chunk with a supplied model and store the unit vectors under the model's name."""
+    store = IndexStore(spark, root, index_dir)
+    return store.vectors(model_name, _model_embedder(load_model, "text"), reuse=False).select("chunk_id", "embedding")
+
 
+def semantic_rag_prompts(spark: SparkSession, root: str, load_model, model_name: str,
+                         index_dir: str | None = None) -> DataFrame:
+    """``rag_prompts`` with chunk and question vectors from a supplied embedding model.
 
-def semantic_rag_prompts(spark: SparkSession, root: str, load_model, index_dir: str | None = None) -> DataFrame:
-    """``rag_prompts`` with chunk and question vectors from a supplied embedding model."""
-    path = index_dir or _default_index_dir(spark, root, "model_index")
-    books = load(spark, root, "book_texts")
-    idx = index_for(spark, books, path, embed=_model_embedder(load_model, "text"))
+    Chunk vectors stored under ``model_name`` are reused.
+    """
+    idx = IndexStore(spark, root, index_dir).index(model_name, _model_embedder(load_model, "text"))
     questions = question_rows(spark, root)
     qvec = question_vectors(questions, _model_embedder(load_model, "question"))
     return prompts_for(idx, questions, qvec)

@@ -29,6 +29,15 @@ def read_corpus(spark: SparkSession, path: str, id_pattern: str = r"^(\d+)\.[^.]
     )
 
 
+def files_state(spark: SparkSession, path: str) -> str:
+    """A short text that changes when a file under ``path`` is added, removed or rewritten."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    row = files.agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("digest")
+    ).first()
+    return f"{row.n} {row.digest}"
+
+
 def read_line_files(spark: SparkSession, path: str, id_pattern: str = r"^(\d+)\.[^.]*$",
                     id_col: str = "run_id") -> DataFrame:
     """One row per line of every file: ``(id_col, line_no, line)``, ``line_no`` from 1.
