@@ -1,6 +1,8 @@
 """Plan shapes: row-wise jobs stay on the JVM, top-k uses a window group
-limit, the vector search never forms a cartesian product, and scans read
-only the columns they need."""
+limit, the vector search joins packed blocks and shuffles hits alone, and
+scans read only the columns they need."""
+
+import re
 
 import pytest
 
@@ -37,10 +39,18 @@ def test_topk_uses_window_group_limit(spark, sf001, tmp_path):
     assert "WindowGroupLimit" in text
 
 
-def test_vector_search_is_blocked_not_cartesian(spark, sf001, tmp_path):
+def test_vector_search_joins_packed_blocks_and_shuffles_hits_alone(spark, sf001, tmp_path):
     text = plan(R.vector_topk_job(spark, sf001, index_dir=str(tmp_path / "idx")))
-    assert "FlatMapCoGroupsInPandas" in text and "WindowGroupLimit" in text
-    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+    hits, blocks = text.split("MapInPandas score", 1)
+    assert hits.count("Exchange hashpartitioning(query_id") == 1
+    assert hits.rindex("WindowGroupLimit") > hits.index("Exchange hashpartitioning")  # cut to k before the shuffle
+    assert blocks.count("MapInPandas pack") == 2 and "hashpartitioning" not in blocks
+
+
+@pytest.mark.parametrize("job", [LP.log_level_counts, LP.app_error_counts, LP.run_time_span])
+def test_log_counts_do_not_shuffle_raw_lines(spark, sf001, job):
+    keys = re.findall(r"hashpartitioning\((.*?), \d+\)", plan(job(spark, sf001)))
+    assert any("line_no#" in k for k in keys) and not any(re.search(r"\b(line|raw)#", k) for k in keys)
 
 
 def test_histogram_counts_are_broadcast(spark, sf001):
