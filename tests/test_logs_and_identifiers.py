@@ -20,11 +20,14 @@ ROOTS = ["sf0.01", "odd"]
         (LP.log_level_counts, LP.LOG_LEVEL_COUNTS_SQL),
         (LP.app_error_counts, LP.APP_ERROR_COUNTS_SQL),
         (LP.run_time_span, LP.RUN_TIME_SPAN_SQL),
+        (LP.app_uptime_by_day, LP.APP_UPTIME_BY_DAY_SQL),
+        (LP.error_report, LP.ERROR_REPORT_SQL),
         (I.domain_rollup, I.DOMAIN_ROLLUP_SQL),
         (I.validate_app_names, I.VALIDATE_APP_NAMES_SQL),
         (I.user_slugs, I.USER_SLUGS_SQL),
         (I.feedback_login_slugs, I.FEEDBACK_LOGIN_SLUGS_SQL),
         (I.owner_app_summary, I.OWNER_APP_SUMMARY_SQL),
+        (I.public_name_claims, I.PUBLIC_NAME_CLAIMS_SQL),
         (I.resolve_warehouses, I.RESOLVE_WAREHOUSES_SQL),
     ],
 )
@@ -150,3 +153,16 @@ def test_archive_keeps_hours_apart_across_a_clock_change(spark, scratch):
         assert sorted(map(tuple, stored)) == [(h, h) for h in hours]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_records_and_outcomes_across_line_groups(spark):
+    # made-up output of one run: a parsed line, then a long traceback, with a fatal line far down
+    head = "[2024-01-31T17:46:53+0000] [ERROR] {app.py:_run:99} - failed"
+    lines = [(1, 0, "before"), (1, 1, head), *((1, n, f"  at {n}") for n in range(2, 9000)), (1, 9000, head)]
+    parsed = L.parse_logs(spark.createDataFrame(lines, "run_id long, line_no long, line string"), "line", "DEBUG")
+    starts = {r.line_no: r.record_no for r in L.record_starts(parsed, group=64).collect()}
+    assert starts == {0: None, **{n: 1 for n in range(1, 9000)}, 9000: 9000}
+    marked = [(1, n, 5, n == 63, "visitor_error" if n in (5000, 8000) else "name_conflict" if n == 7000 else None) for n in range(0, 9001, 1)]
+    rows = spark.createDataFrame([*marked, *marked[:100]], "run_id long, line_no long, app_id long, started boolean, fatal string")
+    assert [tuple(r) for r in L.run_outcomes(rows).collect()] == [(1, 5, True, "visitor_error", 5000, 5001)]
+    assert L.run_outcomes(rows.filter("fatal is null")).first().n_lines == 8998

@@ -268,3 +268,24 @@ def test_chat_history_cap(spark):
     turns = spark.createDataFrame([(1, t, "user", f"m{t}") for t in range(1, 5)], "conv_id long, turn int, role string, content string")
     got = {r.turn: [m.content for m in r.messages] for r in chat_requests(turns, max_history=2).collect()}
     assert got[4] == ["You are a helpful assistant.", "m3", "m4"] and got[1] == ["You are a helpful assistant.", "m1"]
+
+
+def test_chunks_by_a_word_counter_equal_plain_chunks(spark, world):
+    plain = {tuple(r) for r in R.chunk_books(spark, world["root"]).collect()}
+    assert {tuple(r) for r in R.chunk_books_for_model(spark, world["root"], lambda: lambda texts: [len(t.split()) for t in texts]).collect()} == plain
+
+
+def test_question_coverage_follows_both_lists(spark, world):
+    def lists(hits):
+        out = {}
+        for r in hits.collect():
+            out.setdefault(r.query_id, set()).add(r.chunk_id)
+        return out
+
+    vector, keyword = lists(R.mmr_rerank_job(spark, world["root"])), lists(R.bm25_topk_job(spark, world["root"]))
+    rows = R.question_coverage(spark, world["root"]).collect()
+    assert sorted(r.query_id for r in rows) == sorted(world["questions"])
+    for r in rows:
+        v, k = vector.get(r.query_id, set()), keyword.get(r.query_id, set())
+        assert (r.n_vector, r.n_keyword, r.n_common) == (len(v), len(k), len(v & k))
+        assert r.overlap == (pytest.approx(len(v & k) / len(v | k)) if v | k else None)

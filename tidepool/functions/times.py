@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 # with white space allowed around it
 SLASH_DATETIME = r"^\s*(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2})\s*$"
 
+# year-month-day, alone or with hour:minute or hour:minute:second in UTC, all parts zero-padded,
+# with white space allowed around it
+ISO_DATETIME = r"^\s*(\d{4})([-/])(\d{2})\2(\d{2})(?:[ T]\d{2}:\d{2}(?::\d{2})?Z?)?\s*$"
+
 # [yyyy-MM-ddTHH:mm:ss+hhmm], the log layout's time stamp
 LOG_INSTANT = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})([+-])(\d{2})(\d{2})$"
 
@@ -42,6 +46,17 @@ def parse_slash_datetime(c: Column | str) -> Column:
     return F.when(s.rlike(SLASH_DATETIME), iso.try_cast("timestamp_ntz"))
 
 
+def parse_iso_datetime(c: Column | str) -> Column:
+    """Parse a date ``yyyy-MM-dd`` or ``yyyy/MM/dd``, perhaps with a UTC time, to ``timestamp_ntz``.
+
+    A space or 'T' comes before the time, whose seconds and final 'Z' may be
+    missing. Anything else, and impossible times, give null.
+    """
+    s = _col(c)
+    plain = F.translate(strip_ws(s), "/Z", "-")
+    return F.when(s.rlike(ISO_DATETIME), plain.try_cast("timestamp_ntz"))
+
+
 def log_instant_from_text(stamp: Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ss+hhmm`` text already checked for its layout, to a UTC instant.
 

@@ -61,12 +61,12 @@ def _packer(size: int, overlap: int):
     return pack
 
 
-def _counter(load_counter: Callable[[], Callable[[list[str]], list[int]]], sep: str):
+def _counter(load_counter: Callable[[], Callable[[list[str]], list[int]]], after: str):
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         count_tokens = load_counter()
         for pieces in batches:
-            yield pieces.map(lambda p: [int(n) for n in count_tokens([piece + sep for piece in p])] if len(p) else [])
+            yield pieces.map(lambda p: [int(n) for n in count_tokens([piece + after for piece in p])] if len(p) else [])
 
     # not deterministic for the optimizer, or each use of the counts would count again
     return count.asNondeterministic()
@@ -80,6 +80,7 @@ def chunk_text(
     overlap: int = 100,
     sep: str = "\n\n",
     load_counter: Callable[[], Callable[[list[str]], list[int]]] | None = None,
+    count_sep: bool = True,
 ) -> DataFrame:
     """Chunks ``(doc_id, chunk_no, chunk_id, text, n_tokens)`` of every non-null text.
 
@@ -91,7 +92,8 @@ def chunk_text(
     With ``load_counter``, tokens are those of a model: it is called once per
     task and returns a function from a list of texts to their token counts.
     A piece is then counted with the separator after it, so a chunk of
-    several pieces stays within ``size`` as the model sees it.
+    several pieces stays within ``size`` as the model sees it; without
+    ``count_sep`` the piece alone is counted.
     """
     if size < 1 or overlap < 0:
         raise ValueError("size must be positive and overlap not negative")
@@ -103,7 +105,7 @@ def chunk_text(
     if load_counter is None:
         counts = F.transform("_pieces", lambda p: F.size(ws_tokens(p)))
     else:
-        counts = _counter(load_counter, sep)(F.col("_pieces"))
+        counts = _counter(load_counter, sep if count_sep else "")(F.col("_pieces"))
     staged = staged.withColumn("_counts", counts)
     spans = staged.select("doc_id", "_pieces", "_counts", F.posexplode(_packer(size, overlap)(F.col("_counts"))).alias("chunk_no", "_span"))
     length = F.col("_span.end") - F.col("_span.start") + 1

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.geometry import in_box, in_polygon
-from tidepool.functions.times import parse_slash_datetime
+from tidepool.functions.times import parse_iso_datetime, parse_slash_datetime
 
 
 def lowercase_columns(df: DataFrame) -> DataFrame:
@@ -20,14 +20,18 @@ def lowercase_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
+# Text layouts of times: M/d/yyyy H:mm:ss, and dates led by the year with an optional UTC time.
+LAYOUTS = {"slash": parse_slash_datetime, "iso": parse_iso_datetime}
+
+
 def parse_timestamp(df: DataFrame, col: str, out: str | None = None, layout: str = "slash") -> DataFrame:
-    """Add (or replace) a parsed ``timestamp_ntz`` column from ``M/d/yyyy H:mm:ss`` text.
+    """Add (or replace) a ``timestamp_ntz`` column parsed from text in one of ``LAYOUTS``.
 
     Text that does not follow the layout, or names an impossible time, gives null.
     """
-    if layout != "slash":
+    if layout not in LAYOUTS:
         raise ValueError(f"unknown layout {layout!r}")
-    return df.withColumn(out or col, parse_slash_datetime(F.col(col)))
+    return df.withColumn(out or col, LAYOUTS[layout](F.col(col)))
 
 
 def filter_hour(df: DataFrame, ts: str, hour: int = 17) -> DataFrame:
@@ -75,6 +79,14 @@ def cross_filter(df: DataFrame, selections: Sequence[Column], count_col: str | N
     return kept
 
 
+def linked_rows(df: DataFrame, key: str, selected: DataFrame) -> DataFrame:
+    """All rows of ``df`` whose ``key`` occurs in ``selected``, the rows picked in another view.
+
+    Keys are compared exactly. Each row comes once, however many selected rows have its key.
+    """
+    return df.join(selected.select(key), key, "left_semi").select(*df.columns)
+
+
 def select_box(df: DataFrame, x: str, y: str, x_range, y_range, out: str = "inside") -> DataFrame:
     """Flag rows whose point lies in a rectangle, edges included."""
     return df.withColumn(out, in_box(x, y, x_range, y_range))

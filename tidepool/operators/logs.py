@@ -126,45 +126,68 @@ def classify_logs(lines: DataFrame, line_col: str = "line") -> DataFrame:
 FATAL_KINDS = ["name_conflict", "visitor_error"]
 
 
-def run_outcomes(classified: DataFrame, line_keys: DataFrame | None = None, run_id: str = "run_id",
-                 line_no: str = "line_no") -> DataFrame:
+def run_outcomes(classified: DataFrame, run_id: str = "run_id", line_no: str = "line_no") -> DataFrame:
     """Per run: did it start before or at its first fatal line, and how did it end.
 
     Returns ``(run_id, app_id, started, fatal, fatal_line_no, n_lines)``;
     exact repeats count once, and lines after the first fatal one are
     ignored.
 
-    The first fatal line, its kind and the first start line are minimums,
-    which repeats do not change, so they come from one partial aggregation
-    of long values (the kind rides in the low bit: ``line_no * 2 + kind``).
-    Only the line count needs distinct lines: ``line_keys`` (the surviving
-    ``(run_id, line_no)`` pairs, by default taken from ``classified``) are
-    de-duplicated on both columns, which spreads a hot run, then joined to
-    the per-run cut and counted.
+    The lines are read once. Every 64 consecutive line numbers of a run become
+    the bits of one long, which counts repeats once, and every 4,096 become a
+    summary; only the summaries of a run meet in one task. The first fatal
+    line's kind rides in the low bit of a minimum: ``line_no * 2 + kind``.
     """
-    code = F.when(F.col("fatal") == FATAL_KINDS[0], F.lit(0)).when(F.col("fatal") == FATAL_KINDS[1], F.lit(1))
-    firsts = classified.groupBy(run_id).agg(
-        F.min(F.when(code.isNotNull(), F.col(line_no) * 2 + code)).alias("_fkey"),
-        F.min(F.when(F.col("started"), F.col(line_no))).alias("_first_start"),
+    line, code = F.col(line_no), F.when(F.col("fatal") == FATAL_KINDS[0], 0).when(F.col("fatal") == FATAL_KINDS[1], 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), line.bitwiseAND(F.lit(63)).cast("int"))
+    firsts = ["_fkey", "_start", "app_id"]
+    words = classified.groupBy(run_id, F.shiftright(line, 6).alias("_word")).agg(
+        F.bit_or(bit).alias("_bits"), F.min(line * 2 + code).alias("_fkey"), F.min(F.when(F.col("started"), line)).alias("_start"),
         F.min("app_id").alias("app_id"),
     )
-    keys = (classified if line_keys is None else line_keys).select(run_id, line_no).distinct()
-    cut = firsts.select(run_id, F.floor(F.col("_fkey") / 2).cast("bigint").alias("_cut"))
-    counted = (
-        keys.join(cut, run_id)
-        .filter(F.col("_cut").isNull() | (F.col(line_no) <= F.col("_cut")))
-        .groupBy(run_id)
-        .agg(F.count(F.lit(1)).alias("n_lines"))
+    groups = words.groupBy(run_id, F.shiftright("_word", 6).alias("_group")).agg(
+        F.collect_list(F.struct("_word", "_bits")).alias("_words"), *(F.min(c).alias(c) for c in firsts)
+    )
+    cut = F.shiftright("_fkey", 1)
+    upto = F.call_function("shiftleft", F.lit(2).cast("bigint"), cut.bitwiseAND(F.lit(63)).cast("int")) - 1
+
+    def lines_read(n: Column, w: Column) -> Column:
+        last = F.shiftright(cut, 6)
+        bits = F.when(cut.isNull() | (w["_word"] < last), w["_bits"]).when(w["_word"] == last, w["_bits"].bitwiseAND(upto))
+        return n + F.coalesce(F.bit_count(bits), F.lit(0))
+
+    counted = groups.select(run_id, "_group", *firsts, F.aggregate("_words", F.lit(0), lines_read).alias("_n"))
+    first_fatal = F.min("_fkey").over(Window.partitionBy(run_id))
+    read = counted.withColumn("_end", F.shiftright(first_fatal, 13))
+    runs = read.groupBy(run_id).agg(
+        *(F.min(c).alias(c) for c in firsts),
+        F.sum(F.when(F.col("_end").isNull() | (F.col("_group") <= F.col("_end")), F.col("_n"))).alias("n_lines"),
     )
-    fatal_line = F.floor(F.col("_fkey") / 2).cast("bigint")
     kind = F.element_at(F.array(*[F.lit(k) for k in FATAL_KINDS]), (F.col("_fkey") % 2).cast("int") + 1)
-    started = F.col("_first_start").isNotNull() & (F.col("_fkey").isNull() | (F.col("_first_start") <= fatal_line))
-    return firsts.join(counted, run_id).select(
-        run_id, "app_id", started.alias("started"), F.when(F.col("_fkey").isNotNull(), kind).alias("fatal"),
-        fatal_line.alias("fatal_line_no"), "n_lines",
+    started = F.col("_start").isNotNull() & (cut.isNull() | (F.col("_start") <= cut))
+    return runs.select(
+        run_id, "app_id", started.alias("started"), F.when(cut.isNotNull(), kind).alias("fatal"), cut.alias("fatal_line_no"), "n_lines",
     )
 
 
+def record_starts(parsed: DataFrame, run_id: str = "run_id", line_no: str = "line_no", group: int = 4096) -> DataFrame:
+    """Add ``record_no``: the number of the last parsed line of the run up to each line, null before the first one.
+
+    A record is a parsed line and the unparsed ones after it, such as a
+    traceback. Runs are worked through in groups of ``group`` line numbers;
+    what a group takes over from earlier ones comes from a table with one row
+    per group, so no task sorts a whole run.
+    """
+    rows = parsed.withColumn("_group", F.floor(F.col(line_no) / group))
+    head = F.when(F.col("level").isNotNull(), F.col(line_no))
+    so_far = Window.partitionBy(run_id, "_group").orderBy(line_no).rangeBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(run_id).orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    last = rows.groupBy(run_id, "_group").agg(F.max(head).alias("_last"))
+    before = last.select(run_id, "_group", F.max("_last").over(earlier).alias("_before"))
+    found = rows.withColumn("_own", F.max(head).over(so_far)).join(before, [run_id, "_group"])
+    return found.withColumn("record_no", F.coalesce("_own", "_before")).select(*parsed.columns, "record_no")
+
+
 def hour_period(ts: Column, seconds: int = 3600, offset_seconds: int = 0) -> Column:
     """Start of the period containing ``ts``, periods aligned to the epoch (plus an offset), in UTC."""
     secs = F.unix_seconds(ts) - offset_seconds

@@ -46,14 +46,8 @@ def classify_logs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    """Per run: started or not, and its first fatal line's kind and position.
-
-    Which lines survive scrubbing does not depend on the address rewrite,
-    so the line count reads the lines once without the registry.
-    """
-    lines = load(spark, root, "app_logs").select("run_id", "line_no", "app_id", "source", "line")
-    survivors = L.scrub_logs(lines).select("run_id", "line_no")
-    return L.run_outcomes(L.classify_logs(_scrubbed(spark, root)), survivors)
+    """Per run: started or not, first fatal kind and line, distinct lines read."""
+    return L.run_outcomes(L.classify_logs(_scrubbed(spark, root)))
 
 
 def archive_logs(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -127,6 +121,42 @@ def run_time_span(spark: SparkSession, root: str) -> DataFrame:
     return spans.withColumn("span_seconds", F.unix_seconds("last_ts") - F.unix_seconds("first_ts"))
 
 
+def app_uptime_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per app and UTC day: runs that started, the share without a fatal line, and when they logged.
+
+    A run counts on the day of its first parsed log line, and on a null day
+    without one.
+    """
+    times = L.parse_logs(load(spark, root, "app_logs"), "line", "DEBUG", keep=["run_id"]).groupBy("run_id").agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+    runs = run_outcomes(spark, root).filter("started").join(times, "run_id", "left")
+    return runs.groupBy("app_id", L.utc_day(F.col("first_ts")).alias("day")).agg(
+        F.count(F.lit(1)).alias("n_runs"), F.avg(F.col("fatal").isNull().cast("int")).alias("ok_share"),
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+    )
+
+
+def error_report(spark: SparkSession, root: str) -> DataFrame:
+    """Errors grouped by the code line that raised them, with the newest one's text, traceback included."""
+    parsed = L.parse_logs(load(spark, root, "app_logs"), "line", "DEBUG", keep=["run_id", "line_no", "app_id"])
+    failed = F.col("level").isin("ERROR", "CRITICAL")
+    newest = F.min(F.struct(-F.unix_micros("ts"), "run_id", "line_no"))
+    report = parsed.filter(failed).groupBy("module", "func", "lineno").agg(
+        F.count_distinct("run_id", "line_no").alias("n_records"), F.count_distinct("run_id").alias("n_runs"),
+        F.count_distinct("app_id").alias("n_apps"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), newest.alias("newest"),
+    )
+    report = report.select("*", F.col("newest.run_id").alias("run_id"), F.col("newest.line_no").alias("record_no"))
+    # of parsed lines, only errors' messages are shuffled
+    text = F.when(F.col("level").isNull(), F.col("raw")).when(failed, F.col("message"))
+    records = L.record_starts(parsed.select("run_id", "line_no", "level", text.alias("text")))
+    lines = records.join(report.select("run_id", "record_no"), ["run_id", "record_no"], "left_semi")
+    texts = lines.groupBy("run_id", "record_no").agg(F.array_sort(F.collect_set(F.struct("line_no", "text")))["text"].alias("texts"))
+    return report.join(texts, ["run_id", "record_no"]).select(
+        "module", "func", "lineno", "n_records", "n_runs", "n_apps", "first_ts", "last_ts", F.array_join("texts", "\n").alias("last_text")
+    )
+
+
 def load_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of ``<run_id>.log`` files as ``(run_id, line_no, line)`` rows, numbered from 1 per file."""
     return read_line_files(spark, folder, id_col="run_id")
@@ -228,3 +258,22 @@ SELECT run_id, min(app_id) AS app_id, min(ts) AS first_ts, max(ts) AS last_ts, c
 FROM ({_parsed_sql(0, "WHERE true QUALIFY row_number() OVER (PARTITION BY run_id, line_no) = 1")})
 WHERE ts IS NOT NULL GROUP BY run_id
 """
+
+APP_UPTIME_BY_DAY_SQL = f"""
+WITH t AS (SELECT run_id, min(ts) AS a, max(ts) AS b FROM ({_parsed_sql(0)}) GROUP BY run_id)
+SELECT app_id, CAST(a AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n_runs, avg(CAST(fatal IS NULL AS INTEGER)) AS ok_share,
+  min(a) AS first_ts, max(b) AS last_ts
+FROM ({RUN_OUTCOMES_SQL}) LEFT JOIN t USING (run_id) WHERE started GROUP BY ALL
+"""
+
+ERROR_REPORT_SQL = f"""
+WITH l AS (
+  SELECT *, max(CASE WHEN level IS NOT NULL THEN line_no END) OVER (PARTITION BY run_id ORDER BY line_no) AS head
+  FROM ({_parsed_sql(0, "WHERE true QUALIFY row_number() OVER (PARTITION BY run_id, line_no) = 1")})),
+r AS (
+  SELECT run_id, head, string_agg(coalesce(message, raw), chr(10) ORDER BY line_no) AS text FROM l GROUP BY run_id, head),
+e AS (SELECT l.*, r.text FROM l JOIN r ON r.run_id = l.run_id AND r.head = l.line_no WHERE level IN ('ERROR', 'CRITICAL'))
+SELECT module, func, lineno, count(*) AS n_records, count(DISTINCT run_id) AS n_runs, count(DISTINCT app_id) AS n_apps,
+  min(ts) AS first_ts, max(ts) AS last_ts, first(text ORDER BY ts DESC, run_id, line_no) AS last_text
+FROM e GROUP BY module, func, lineno
+"""

@@ -179,6 +179,12 @@ def chunk_books(spark: SparkSession, root: str) -> DataFrame:
     return chunk_books_df(load(spark, root, "book_texts"))
 
 
+def chunk_books_for_model(spark: SparkSession, root: str, load_counter) -> DataFrame:
+    """``chunk_books`` with tokens counted by a model's own counter, loaded once per task."""
+    books = load(spark, root, "book_texts")
+    return chunk_text(books, "doc_id", "text", CHUNK_SIZE, CHUNK_OVERLAP, CHUNK_SEP, load_counter, count_sep=False)
+
+
 def embed_chunks(spark: SparkSession, root: str) -> DataFrame:
     """Every chunk's 64-dimensional hashing-embedder unit vector."""
     return vector_rows(chunk_books_df(load(spark, root, "book_texts"))).select("chunk_id", "embedding")
@@ -238,6 +244,25 @@ def hybrid_hits(spark: SparkSession, root: str, index_dir: str | None = None) ->
     return _hybrid(idx, questions, question_vectors(questions))
 
 
+def question_coverage(spark: SparkSession, root: str, index_dir: str | None = None) -> DataFrame:
+    """How far the vector and the keyword hits of every question agree.
+
+    ``overlap`` is the share of chunks in both lists among those in either,
+    null for questions without hits.
+    """
+    idx = IndexStore(spark, root, index_dir).index()
+    questions = question_rows(spark, root)
+    by_vector = _mmr_hits(idx, question_vectors(questions)).select("query_id", "chunk_id", F.lit(1).alias("v"), F.lit(0).alias("k"))
+    by_keyword = bm25_topk(idx.keyword, questions, KEYWORD_K).select("query_id", "chunk_id", F.lit(0).alias("v"), F.lit(1).alias("k"))
+    chunks = by_vector.unionByName(by_keyword).groupBy("query_id", "chunk_id").agg(F.max("v").alias("v"), F.max("k").alias("k"))
+    counts = chunks.groupBy("query_id").agg(
+        F.sum("v").alias("n_vector"), F.sum("k").alias("n_keyword"), F.sum(F.col("v") * F.col("k")).alias("n_common"),
+        (F.sum(F.col("v") * F.col("k")) / F.count(F.lit(1))).alias("overlap"),
+    )
+    numbers = (F.coalesce(n, F.lit(0)).cast("int").alias(n) for n in ("n_vector", "n_keyword", "n_common"))
+    return questions.select("query_id").distinct().join(counts, "query_id", "left").select("query_id", *numbers, "overlap")
+
+
 def prompts_for(idx: RetrievalIndex, questions: DataFrame, qvec: DataFrame) -> DataFrame:
     """One prompt per question: ``(query_id, n_hits, context, prompt)``."""
     ordered = _hybrid(idx, questions, qvec)
