@@ -188,3 +188,12 @@ def test_pipeline_keeps_columns_until_packing(spark, data_root):
         assert docs.columns == start.columns
     assert 0 < docs.count() < start.count()
     assert corpus_pipeline.run(spark, root).select("doc_id").distinct().count() == docs.count()
+
+
+def test_personal_data_in_long_texts_equals_one_search(spark):
+    # made-up addresses and keys, spread over several blocks
+    text = "".join(f"é {'x' * (k % 37)} a{k}@x.org, 10.0.0.{k % 300}\n token ab{k:06d}cd99ef" for k in range(400))
+    row = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    want = [f"email:{m.start()}:{m.end()}" for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    want += [f"ip:{m.start()}:{m.end()}" for m in re.finditer(r"[0-9]+(\.[0-9]+){3}", text) if int(m[0].split(".")[3]) < 256]
+    assert [s for s in row.spans.split(",") if s[0] in "ei"] == want and row.spans.count("secret") in (0, 400)

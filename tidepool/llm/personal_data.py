@@ -8,11 +8,15 @@ counts estimates how reliable each labeler is; and the resulting labels train a
 logistic classifier on the votes and the token's shape. Votes and shape are
 eight yes-or-no values, so the counts that leave the executors have at most 256
 rows whatever the corpus.
+
+Texts are searched in blocks that end where no match can go on, so the time
+grows with the length of a text, not with its square.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +34,9 @@ PATTERNS = {
 #: Tokens of 12 or more letters and digits, with both.
 CANDIDATE = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{12,}+"
 
+#: At least 2,048 characters, up to a line feed or a letter and a space; no pattern above matches across either.
+BLOCK = r"(?s).{2048}.*?(?:\n|[A-Za-z]\x20)|.+"
+
 #: Credential formats: cloud access keys, source-hosting tokens, digests and other hexadecimal keys.
 KEY_FORMATS = r"^(?:A[KS]IA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|[0-9a-fA-F]{32,64})$"
 #: Words that announce a credential, and prefixes that issuers give theirs.
@@ -40,7 +47,9 @@ CONTEXT_CHARS = 24
 LABELERS = 4
 SHAPES = 4
 
-_EMPTY = "array<struct<kind:string,start:int,end:int,signs:int>>"
+#: All kinds of spans in the order in which they are listed.
+KINDS = [*PATTERNS, "secret"]
+_EMPTY = "array<struct<kind:int,start:int,end:int,signs:int>>"
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -103,19 +112,34 @@ def _spans(text: Column, kind: str) -> Column:
     if kind != "email":
         possible &= text.rlike("[0-9]")
     kept = F.filter(matches(text, PATTERNS[kind]), lambda m: valid(kind, m["found"]))
-    spans = F.transform(kept, lambda m: F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), F.lit(0).alias("signs")))
+    number = F.lit(KINDS.index(kind)).alias("kind")
+    spans = F.transform(kept, lambda m: F.struct(number, m["start"].alias("start"), m["end"].alias("end"), F.lit(0).alias("signs")))
     return F.when(possible, spans).otherwise(F.array().cast(_EMPTY))
 
 
-def _candidates(text: Column) -> Column:
+def _candidates(text: Column, lead: Column) -> Column:
+    """Tokens in ``text`` that may be credentials; ``lead`` is what comes before the text."""
     def span(m: Column) -> Column:
-        first = F.greatest(m["start"] - CONTEXT_CHARS, F.lit(0))
-        before = F.substring(text, first + 1, m["start"] - first)
-        return F.struct(F.lit("secret").alias("kind"), m["start"].alias("start"), m["end"].alias("end"), signs(m["found"], before).alias("signs"))
+        before = F.right(F.concat(lead, F.left(text, m["start"])), F.lit(CONTEXT_CHARS))
+        number = F.lit(KINDS.index("secret")).alias("kind")
+        return F.struct(number, m["start"].alias("start"), m["end"].alias("end"), signs(m["found"], before).alias("signs"))
 
     return F.when(text.rlike("[0-9]"), F.transform(matches(text, CANDIDATE), span)).otherwise(F.array().cast(_EMPTY))
 
 
+def _in_blocks(search: Callable[[Column, Column], Column]) -> Column:
+    """``search(block, lead)`` for each of a row's ``_blocks``."""
+    def one(block: Column, k: Column) -> Column:
+        return search(block, F.coalesce(F.right(F.get("_blocks", k - 1), F.lit(CONTEXT_CHARS)), F.lit("")))
+
+    return F.transform("_blocks", one)
+
+
+def with_blocks(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_blocks``, which joined give the text."""
+    return docs.withColumn("_blocks", F.regexp_extract_all("text", F.lit(BLOCK), F.lit(0)))
+
+
 def vote_posteriors(counts: dict[int, int], rounds: int = 50) -> dict[int, float]:
     """Probability that a candidate is a credential for each pattern of votes, by expectation-maximisation.
 
@@ -160,16 +184,34 @@ def train(counts: dict[int, int], rounds: int = 300) -> list[float]:
 
 def credential_weights(docs: DataFrame) -> list[float]:
     """Train the credential classifier on all candidates in ``docs``."""
-    found = docs.select(F.explode(F.transform(_candidates(F.col("text")), lambda s: s["signs"])).alias("signs"))
-    return train({row["signs"]: row["count"] for row in found.groupBy("signs").count().collect()})
+    found = F.flatten(_in_blocks(lambda block, lead: F.transform(_candidates(block, lead), lambda s: s["signs"])))
+    counts = with_blocks(docs.select("text")).select(F.explode(found).alias("signs")).groupBy("signs").count()
+    return train({row["signs"]: row["count"] for row in counts.collect()})
 
 
-def personal_spans(text: Column, weights: list[float]) -> Column:
-    """All spans in ``text``, by kind as PATTERNS lists them and credentials last, then by start."""
+def _personal(weights: list[float]) -> Callable[[Column, Column], Column]:
+    """A search for all spans in a block, credentials among them by the trained ``weights``."""
     def score(s: Column) -> Column:
         return sum((F.lit(w) * s["signs"].bitwiseAND(F.lit(1 << k)).cast("boolean").cast("int") for k, w in enumerate(weights[:-1])), F.lit(weights[-1]))
 
-    return F.concat(*(_spans(text, kind) for kind in PATTERNS), F.filter(_candidates(text), lambda s: score(s) > 0))
+    def search(block: Column, lead: Column) -> Column:
+        return F.concat(*(_spans(block, kind) for kind in PATTERNS), F.filter(_candidates(block, lead), lambda s: score(s) > 0))
+
+    return search
+
+
+def personal_spans(weights: list[float]) -> Column:
+    """All spans in a row's ``_blocks``, placed in the whole text, by kind as in KINDS and then by start."""
+    starts = F.aggregate("_blocks", F.array(F.lit(0)), lambda at, block: F.concat(at, F.array(F.element_at(at, -1) + F.length(block))))
+
+    def moved(spans: Column, at: Column) -> Column:
+        # there is one start more than blocks, where the text ends
+        return F.transform(
+            F.coalesce(spans, F.array().cast(_EMPTY)),
+            lambda s: F.struct(s["kind"].alias("kind"), (s["start"] + at).alias("start"), (s["end"] + at).alias("end")),
+        )
+
+    return F.array_sort(F.flatten(F.zip_with(_in_blocks(_personal(weights)), starts, moved)))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -179,16 +221,17 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     ``base_sha256`` is the digest of the same list without credentials. A null
     text counts as empty and has no spans. Repeated rows are reported each.
     """
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), personal_spans(text, credential_weights(docs)).alias("found"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = with_blocks(texts).select("doc_id", personal_spans(credential_weights(docs)).alias("found"))
+    names = F.array(*map(F.lit, KINDS))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
     def number(kind: str) -> Column:
-        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        return F.size(F.filter("found", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
 
-    fixed = F.filter("found", lambda s: s["kind"] != "secret")
+    fixed = F.filter("found", lambda s: s["kind"] < len(PATTERNS))
     return rows.select(
         "doc_id",
         *(number(kind) for kind in PATTERNS),
@@ -198,20 +241,27 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def redact(docs: DataFrame) -> DataFrame:
-    """``docs``, all columns, with every span in ``text`` replaced by its kind in angle brackets."""
-    def step(state: Column, span: Column) -> Column:
-        fresh = span["start"] >= state["at"]
-        gap = F.substring("text", state["at"] + 1, span["start"] - state["at"])
-        added = F.when(fresh, F.concat(state["out"], gap, F.lit("<"), F.upper(span["kind"]), F.lit(">"))).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), added.alias("out"))
-
-    def finish(state: Column) -> Column:
-        return F.concat(state["out"], F.substring("text", state["at"] + 1, F.length("text")))
-
-    ordered = F.array_sort(F.transform("_spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    changed = F.aggregate(ordered, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, finish)
-    spans = docs.withColumn("_spans", personal_spans(F.col("text"), credential_weights(docs)))
-    return spans.withColumn("text", F.when(F.size("_spans") > 0, changed).otherwise(F.col("text"))).drop("_spans")
+    """``docs``, all columns, with every span in ``text`` replaced by its kind in angle brackets.
+
+    Of overlapping spans the first is named. A null text stays null.
+    """
+    labels = F.array(*(F.lit(f"<{kind.upper()}>") for kind in KINDS))
+    search = _personal(credential_weights(docs))
+
+    def clean(block: Column, lead: Column) -> Column:
+        def step(state: Column, span: Column) -> Column:
+            fresh = span["start"] >= state["at"]
+            gap = F.substring(block, state["at"] + 1, span["start"] - state["at"])
+            added = F.when(fresh, F.concat(state["out"], gap, F.get(labels, span["kind"]))).otherwise(state["out"])
+            return F.struct(F.greatest(state["at"], span["end"]).alias("at"), added.alias("out"))
+
+        def finish(state: Column) -> Column:
+            return F.concat(state["out"], F.substring(block, state["at"] + 1, F.length(block)))
+
+        ordered = F.array_sort(F.transform(search(block, lead), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+        return F.aggregate(ordered, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, finish)
+
+    return with_blocks(docs).withColumn("text", F.array_join(_in_blocks(clean), "")).select(*docs.columns)
 
 
 def personal_data_in_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
