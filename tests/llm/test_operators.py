@@ -197,3 +197,13 @@ def test_personal_data_in_long_texts_equals_one_search(spark):
     want = [f"email:{m.start()}:{m.end()}" for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
     want += [f"ip:{m.start()}:{m.end()}" for m in re.finditer(r"[0-9]+(\.[0-9]+){3}", text) if int(m[0].split(".")[3]) < 256]
     assert [s for s in row.spans.split(",") if s[0] in "ei"] == want and row.spans.count("secret") in (0, 400)
+
+
+
+def test_equal_rows_keep_their_text_however_they_are_dealt(spark):
+    own = np.random.default_rng(9)
+    text, other = (" ".join("".join(own.choice(list("abcdefghij"), 5)) for _ in range(90)) for _ in range(2))
+    rows = spark.createDataFrame([(1, text), (1, text), (None, other), (None, other)], "doc_id long, text string")
+    for dealt in (rows.coalesce(1), rows.repartition(4)):
+        got = Counter((r.doc_id, r.text) for r in chunk_dedup.remove_repeated_chunks(dealt).collect())
+        assert got == {(1, text): 2, (None, other): 2}

@@ -73,12 +73,16 @@ def runs(spans: list[tuple[int, int]], least: int) -> list[tuple[int, int]]:
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The chunks of each batch, ordered by document and start; ``repeat`` marks all but the first of equal ones."""
+    """The chunks of each batch, ordered by document and start; ``repeat`` marks all but the first of equal ones.
+
+    Rows equal in key and text are one document with one set of places, so no
+    chunk passes for a repeat of itself.
+    """
     for batch in batches:
         keys, starts, ends, digests = [], [], [], []
         seen: set[bytes] = set()
         repeat = []
-        for key, text in sorted(zip(*(c.to_pylist() for c in batch.columns), strict=True)):
+        for key, text in sorted(set(zip(*(c.to_pylist() for c in batch.columns), strict=True))):
             raw, start = text.encode(), 0
             for end in cut_points(raw) if raw else ():
                 digest = xxhash.xxh3_128_digest(raw[start:end])
