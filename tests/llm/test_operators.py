@@ -207,3 +207,19 @@ def test_equal_rows_keep_their_text_however_they_are_dealt(spark):
     for dealt in (rows.coalesce(1), rows.repartition(4)):
         got = Counter((r.doc_id, r.text) for r in chunk_dedup.remove_repeated_chunks(dealt).collect())
         assert got == {(1, text): 2, (None, other): 2}
+
+
+
+def test_passages_of_fifty_words_seldom_stay_whole():
+    own = np.random.default_rng(10)
+    missed = 0
+    for _ in range(500):
+        passage, *around = (bytes(own.choice(list(b"abcdefghijklmnop     "), n).astype(np.uint8)) for n in (323, 400, 400, 400, 400))
+        chunks = []
+        for before, after in (around[:2], around[2:]):
+            raw = before + passage + after
+            cuts = [0, *chunk_dedup.cut_points(raw)]
+            chunks.append({raw[a:b]: (a, b) for a, b in zip(cuts, cuts[1:], strict=False)})
+        shared = [place for chunk, place in chunks[1].items() if chunk in chunks[0]]
+        missed += not chunk_dedup.runs(shared, chunk_dedup.MIN_REPEAT)
+    assert missed < 10

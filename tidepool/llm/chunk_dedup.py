@@ -24,7 +24,7 @@ from pyspark.sql.window import Window
 from tidepool.llm.common import documents, stored
 
 #: Mean distance between cuts, in bytes, beyond the least chunk.
-MEAN_GAP = 48
+MEAN_GAP = 32
 MIN_CHUNK = 16
 MAX_CHUNK = 1024
 #: Shorter repeats, such as common phrases, stay.
