@@ -49,6 +49,23 @@ def test_archive_and_retention_match_sql(spark, data_root, which, tmp_path):
     assert_same(LP.retain_latest_periods(spark, root, out_dir=out), root, LP.RETAIN_LATEST_PERIODS_SQL)
 
 
+def test_retention_follows_new_log_files_and_skips_unfinished_archives(spark, sf0001, tmp_path):
+    root, out = str(tmp_path / "tables"), str(tmp_path / "archive")
+    logs = spark.read.parquet(f"{sf0001}/app_logs.parquet")
+    first = logs.filter("run_id % 2 = 0")
+    first.write.parquet(f"{root}/app_logs.parquet")
+    # what an archive job leaves that ends before its data is written
+    (tmp_path / "archive" / "_temporary").mkdir(parents=True)
+    runs = LP.retain_latest_periods(spark, root, out_dir=out).select("run_id").distinct().count()
+    assert runs > 0
+    archives = set((tmp_path / "archive").glob("archive-*"))
+    assert LP.retain_latest_periods(spark, root, out_dir=out).select("run_id").distinct().count() == runs
+    assert set((tmp_path / "archive").glob("archive-*")) == archives
+    logs.filter("run_id % 2 = 1").write.mode("append").parquet(f"{root}/app_logs.parquet")
+    assert_same(LP.retain_latest_periods(spark, root, out_dir=out), root, LP.RETAIN_LATEST_PERIODS_SQL)
+    assert archives < set((tmp_path / "archive").glob("archive-*"))
+
+
 def test_app_run_summary_laws(spark, odd_root):
     rows = LP.app_run_summary(spark, odd_root).collect()
     assert rows

@@ -3,6 +3,8 @@ outcomes, hourly archive, retention and the operator's summaries."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from tidepool.operators import logs as L
 from tidepool.plans.identifiers import validated_apps
 from tidepool.plans.schemas import load
 from tidepool.session import input_tag, job_dir
-from tidepool.sources.files import read_line_files
+from tidepool.sources.files import files_state, read_line_files
 
 BACKUP_COUNT = 3
 
@@ -50,27 +52,47 @@ def run_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return L.run_outcomes(L.classify_logs(_scrubbed(spark, root)))
 
 
-def archive_logs(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Parsed records filed into hourly partitions of a folder, read back."""
+def _archive(spark: SparkSession, root: str, out_dir: str | None, reuse: bool) -> DataFrame:
+    """The archive of the current log files: a finished one if ``reuse`` and there is one, else a new one.
+
+    Each archive has a folder of its own. Only after it is written is it listed
+    in ``built_from``, with the state of the log files before they were read, so
+    unfinished and outdated archives are never taken for current ones.
+    """
     path = out_dir or job_dir(spark, "log_archive", input_tag(root))
-    return L.archive_logs(parse_logs(spark, root, "INFO"), path)
+    state = files_state(spark, f"{root.rstrip('/')}/app_logs.parquet")
+    records = parse_logs(spark, root, "INFO")
+    if reuse:
+        try:
+            finished = spark.read.schema("state string, folder string").json(f"{path}/built_from").filter(F.col("state") == state).first()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            finished = None
+        if finished:
+            return L.read_archive(spark, f"{path}/{finished.folder}", records.columns, records.schema.add(L.PERIOD_KEY, "long"))
+    folder = f"archive-{uuid.uuid4().hex[:12]}"
+    archive = L.archive_logs(records, f"{path}/{folder}")
+    spark.range(1).select(F.lit(state).alias("state"), F.lit(folder).alias("folder")).write.mode("append").json(f"{path}/built_from")
+    return archive
+
+
+def archive_logs(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Parsed records filed into hourly partitions of a new folder under ``out_dir``, read back.
+
+    Earlier archives stay as they are.
+    """
+    return _archive(spark, root, out_dir, reuse=False)
 
 
 def retain_latest_periods(spark: SparkSession, root: str, backup_count: int = BACKUP_COUNT,
                           out_dir: str | None = None) -> DataFrame:
     """Per run, archived records of its newest hour and the ``backup_count`` newest before it.
 
-    A view of the stored archive, which is built only where there is none.
+    A view of the stored archive. A new archive is written only where there is
+    no finished one of the current log files.
     """
-    path = out_dir or job_dir(spark, "log_archive", input_tag(root))
-    records = parse_logs(spark, root, "INFO")
-    try:
-        archive = L.read_archive(spark, path, records.columns, records.schema.add(L.PERIOD_KEY, "long"))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        archive = archive_logs(spark, root, out_dir)
-    return L.retain_latest(archive, "run_id", "period_start", backup_count)
+    return L.retain_latest(_archive(spark, root, out_dir, reuse=True), "run_id", "period_start", backup_count)
 
 
 def log_level_counts(spark: SparkSession, root: str) -> DataFrame:
