@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+import zstandard
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -223,3 +224,14 @@ def test_passages_of_fifty_words_seldom_stay_whole():
         shared = [place for chunk, place in chunks[1].items() if chunk in chunks[0]]
         missed += not chunk_dedup.runs(shared, chunk_dedup.MIN_REPEAT)
     assert missed < 10
+
+
+
+def test_every_part_of_a_text_over_one_chunk_is_judged():
+    compressor, own = zstandard.ZstdCompressor(level=quality_rules.LEVEL), np.random.default_rng(8)
+    prose = " ".join("".join(own.choice(list("abcdefghij"), 5)) for _ in range(3000))
+    noise = "".join(map(chr, own.integers(33, 127, 4090)))  # made-up random characters
+    advert = "Buy one, get one free, only today at our shop. " * 88
+    for text, bad in ((prose[:4096] + noise, 4090), (prose[:8192] + advert[:4090], 4090), (prose[:8192] + "\n", 0), (prose[:4097], 0)):
+        ratio, share = quality_rules.compression(text.encode(), compressor)
+        assert quality_rules.in_band(ratio, len(text)) and share == bad / len(text)

@@ -23,11 +23,11 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 LEVEL = 3
 CHUNK_BYTES = 4096
-#: A text fails when chunks outside the limits hold more than this share of its chunked bytes.
+#: A text fails when chunks outside the limits hold more than this share of its bytes.
 MAX_BAD_CHUNKS = 0.25
 #: Longest text in bytes, lowest and highest ratio of compressed to original size.
 BANDS = [
-    (256, 0.30, 9.99),
+    (256, 0.30, float("inf")),  # a single byte compresses to ten
     (512, 0.28, 0.95),
     (1024, 0.27, 0.85),
     (2048, 0.26, 0.80),
@@ -66,13 +66,18 @@ def in_band(ratio: float, size: int) -> bool:
 
 
 def compression(raw: bytes, compressor: zstandard.ZstdCompressor) -> tuple[float, float]:
-    """The ratio of the whole text, and the share of its chunked bytes that lie in chunks outside the limits."""
+    """The ratio of the whole text, and the share of its bytes that lie in chunks outside the limits.
+
+    The last chunk is as long as what is left. A text of one chunk is judged as a whole only.
+    """
     if not raw:
         return 1.0, 0.0
     whole = len(compressor.compress(raw)) / len(raw)
-    chunks = range(0, len(raw) - CHUNK_BYTES + 1, CHUNK_BYTES) if len(raw) >= 2 * CHUNK_BYTES else ()
-    bad = sum(not in_band(len(compressor.compress(raw[k : k + CHUNK_BYTES])) / CHUNK_BYTES, CHUNK_BYTES) for k in chunks)
-    return whole, bad / len(chunks) if chunks else 0.0
+    if len(raw) <= CHUNK_BYTES:
+        return whole, 0.0
+    chunks = [raw[k : k + CHUNK_BYTES] for k in range(0, len(raw), CHUNK_BYTES)]
+    bad = sum(len(chunk) for chunk in chunks if not in_band(len(compressor.compress(chunk)) / len(chunk), len(chunk)))
+    return whole, bad / len(raw)
 
 
 def rule_values(text: str, compressor: zstandard.ZstdCompressor) -> tuple:
