@@ -235,3 +235,12 @@ def test_every_part_of_a_text_over_one_chunk_is_judged():
     for text, bad in ((prose[:4096] + noise, 4090), (prose[:8192] + advert[:4090], 4090), (prose[:8192] + "\n", 0), (prose[:4097], 0)):
         ratio, share = quality_rules.compression(text.encode(), compressor)
         assert quality_rules.in_band(ratio, len(text)) and share == bad / len(text)
+
+
+
+def test_benchmark_items_longer_than_the_document_are_found():
+    own = np.random.default_rng(11)
+    item = ["".join(own.choice(list("abcdefghij"), 5)) for _ in range(59)]
+    items = decontamination.Items([(7, " ".join(item))])
+    assert items.matches(" ".join(item[:-1])) == [(7, 0, 58, 54 / 55)]
+    assert items.matches(" ".join(item[:40])) == []

@@ -1,7 +1,7 @@
 """Benchmark items that appear in documents.
 
 Every item is compared with the windows of a document that have as many words
-as the item. Item and window get 64-bit SimHash fingerprints of their five-word
+as the item, or with the whole document if that is shorter. Item and window get 64-bit SimHash fingerprints of their five-word
 shingles. An index over the fingerprints' four 16-bit blocks finds every item
 within RADIUS bits: of so many differing bits one block has a quarter at most,
 and each item is listed under all block values that near. The weighted Jaccard
@@ -120,17 +120,18 @@ class Items:
         best: dict[int, tuple[float, int, int]] = {}
         whole = False
         for size in self.sizes:
-            starts = np.flatnonzero(shared[size:] - shared[:-size] >= SIMILARITY * size)
+            width = min(size, len(shingles))  # a document shorter than the item is one window
+            starts = np.flatnonzero(shared[width:] - shared[:-width] >= SIMILARITY * size)
             if not len(starts):
                 continue
             if not whole:  # the fingerprints need the words that no item has, too
                 shingles, whole = combined(np.array([known(w) or xxhash.xxh64_intdigest(w) | 1 for w in words], np.uint64)), True
-            for group in np.split(starts, np.flatnonzero(np.diff(starts) > size) + 1):
-                for at, item in self.near(size, window_fingerprints(shingles, group, size)):
+            for group in np.split(starts, np.flatnonzero(np.diff(starts) > width) + 1):
+                for at, item in self.near(size, window_fingerprints(shingles, group, width)):
                     start = int(group[at])
-                    alike = similarity(Counter(shingles[start : start + size].tolist()), self.counts[item])
+                    alike = similarity(Counter(shingles[start : start + width].tolist()), self.counts[item])
                     if alike >= SIMILARITY:
-                        best[item] = max(best.get(item, (0.0, 0, 0)), (alike, -start, size + SHINGLE_WORDS - 1))
+                        best[item] = max(best.get(item, (0.0, 0, 0)), (alike, -start, width + SHINGLE_WORDS - 1))
         return [(self.ids[item], -start, n, alike) for item, (alike, start, n) in sorted(best.items())]
 
 
