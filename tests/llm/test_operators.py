@@ -200,6 +200,15 @@ def test_personal_data_in_long_texts_equals_one_search(spark):
     assert [s for s in row.spans.split(",") if s[0] in "ei"] == want and row.spans.count("secret") in (0, 400)
 
 
+def test_every_part_of_a_text_over_one_chunk_is_judged():
+    compressor, own = zstandard.ZstdCompressor(level=quality_rules.LEVEL), np.random.default_rng(8)
+    prose = " ".join("".join(own.choice(list("abcdefghij"), 5)) for _ in range(3000))
+    noise = "".join(map(chr, own.integers(33, 127, 4090)))  # made-up random characters
+    advert = "Buy one, get one free, only today at our shop. " * 88
+    for text, bad in ((prose[:4096] + noise, 4090), (prose[:8192] + advert[:4090], 4090), (prose[:8192] + "\n", 0), (prose[:4097], 0)):
+        ratio, share = quality_rules.compression(text.encode(), compressor)
+        assert quality_rules.in_band(ratio, len(text)) and share == bad / len(text)
+
 
 def test_equal_rows_keep_their_text_however_they_are_dealt(spark):
     own = np.random.default_rng(9)
@@ -210,7 +219,6 @@ def test_equal_rows_keep_their_text_however_they_are_dealt(spark):
         assert got == {(1, text): 2, (None, other): 2}
 
 
-
 def test_passages_of_fifty_words_seldom_stay_whole():
     own = np.random.default_rng(10)
     missed = 0
@@ -226,21 +234,15 @@ def test_passages_of_fifty_words_seldom_stay_whole():
     assert missed < 10
 
 
-
-def test_every_part_of_a_text_over_one_chunk_is_judged():
-    compressor, own = zstandard.ZstdCompressor(level=quality_rules.LEVEL), np.random.default_rng(8)
-    prose = " ".join("".join(own.choice(list("abcdefghij"), 5)) for _ in range(3000))
-    noise = "".join(map(chr, own.integers(33, 127, 4090)))  # made-up random characters
-    advert = "Buy one, get one free, only today at our shop. " * 88
-    for text, bad in ((prose[:4096] + noise, 4090), (prose[:8192] + advert[:4090], 4090), (prose[:8192] + "\n", 0), (prose[:4097], 0)):
-        ratio, share = quality_rules.compression(text.encode(), compressor)
-        assert quality_rules.in_band(ratio, len(text)) and share == bad / len(text)
-
-
-
 def test_benchmark_items_longer_than_the_document_are_found():
     own = np.random.default_rng(11)
     item = ["".join(own.choice(list("abcdefghij"), 5)) for _ in range(59)]
     items = decontamination.Items([(7, " ".join(item))])
     assert items.matches(" ".join(item[:-1])) == [(7, 0, 58, 54 / 55)]
     assert items.matches(" ".join(item[:40])) == []
+
+
+def test_training_reads_long_lines_whole():
+    text = "good words " * 900 + "#" * 5000 + "\nend"
+    for trained, scored in zip(line_quality.training_lines(text), line_quality.line_features(text.encode()), strict=True):
+        assert np.array_equal(trained, scored)

@@ -95,7 +95,9 @@ class LineModel:
 
     def goodness(self, raw: bytes) -> float:
         """The length-weighted mean probability of good lines; empty lines weigh as one byte."""
-        features, sizes = line_features(raw)
+        return self._mean_goodness(*line_features(raw))
+
+    def _mean_goodness(self, features: np.ndarray, sizes: np.ndarray) -> float:
         marginal, _ = forward_backward(features @ self.weights, self.change)
         return float(np.average(marginal, weights=sizes + 1))
 
@@ -103,10 +105,12 @@ class LineModel:
         """The probability that ``text`` is of good quality."""
         return float(1 / (1 + np.exp(-np.clip(self.slope * self.goodness(text.encode()) + self.offset, -30, 30))))
 
-    def fit(self, texts: list[str], labels: list[int]) -> LineModel:
-        """Maximise the likelihood of the line labels by gradient steps scaled to each weight (Adam)."""
-        raws = [b"\n".join(text.encode().split(b"\n")[:TRAINING_LINES]) for text in texts]
-        chains = [line_features(raw)[0] for raw in raws]
+    def fit(self, lines: list[tuple[np.ndarray, np.ndarray]], labels: list[int]) -> LineModel:
+        """Learn from the features and lengths of each document's lines.
+
+        Maximise the likelihood of the line labels by gradient steps scaled to each weight (Adam).
+        """
+        chains = [features for features, _ in lines]
         if not chains:
             return self
         labels = np.array(labels, float)
@@ -127,7 +131,7 @@ class LineModel:
             move = 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(rate / (1 - 0.99**step)) + 1e-8)
             self.weights += move[:FEATURES]
             self.change += move[FEATURES:].reshape(2, 2)
-        self._calibrate(np.array([self.goodness(raw) for raw in raws]), labels)
+        self._calibrate(np.array([self._mean_goodness(*document) for document in lines]), labels)
         return self
 
     def _calibrate(self, goodness: np.ndarray, labels: np.ndarray) -> None:
@@ -144,14 +148,27 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
+def training_lines(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Features and lengths of the first TRAINING_LINES lines of ``text``, each read whole as in scoring."""
+    features, sizes = line_features(b"\n".join(text.encode().split(b"\n", TRAINING_LINES)[:TRAINING_LINES]))
+    return features[:TRAINING_LINES], sizes[:TRAINING_LINES]
+
+
 def train(docs: DataFrame, labels: DataFrame) -> LineModel:
     """Learn from at most TRAINING_DOCUMENTS labelled documents that are not held out, chosen by a hash of their ids."""
     known = labels.filter(~held_out() & F.col("quality").isNotNull()).select("doc_id", "quality").dropDuplicates(["doc_id"])
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
-    lines = F.slice(F.split(F.coalesce("text", F.lit("")), "\n", TRAINING_LINES + 1), 1, TRAINING_LINES)
-    rows = docs.select("doc_id", F.array_join(F.transform(lines, lambda line: F.left(line, F.lit(4096))), "\n").alias("text"))
-    sample = rows.join(F.broadcast(chosen), "doc_id").orderBy("doc_id").collect()
-    return LineModel().fit([r["text"] for r in sample], [r["quality"] for r in sample])
+
+    def rows(ids: list[int | None], texts: list[str]) -> pa.RecordBatch:
+        lines = [training_lines(text) for text in texts]
+        columns = [pa.array([part.astype(kind).tobytes() for part in parts], pa.binary()) for parts, kind in zip(zip(*lines, strict=True), ("<f4", "<i8"), strict=True)]
+        return pa.record_batch([pa.array(ids, pa.int64()), *columns], names=["doc_id", "features", "sizes"])
+
+    # features have a fixed size, so lines of any length fit in the driver's memory
+    sample = map_texts(docs.join(F.broadcast(chosen.select("doc_id")), "doc_id"), rows, "doc_id long, features binary, sizes binary")
+    known = sample.join(F.broadcast(chosen), "doc_id").orderBy("doc_id").collect()
+    lines = [(np.frombuffer(r.features, "<f4").reshape(-1, FEATURES), np.frombuffer(r.sizes, "<i8")) for r in known]
+    return LineModel().fit(lines, [r.quality for r in known])
 
 
 def score_quality(docs: DataFrame, model: LineModel) -> DataFrame:
