@@ -46,6 +46,8 @@ def test_archive_and_retention_match_sql(spark, data_root, which, tmp_path):
     n_first = first.count()
     again = LP.archive_logs(spark, root, out_dir=out)
     assert again.count() == n_first
+    # the first archive is gone
+    assert spark.read.option("recursiveFileLookup", "true").schema("run_id long").parquet(f"{out}/archive-*").count() == n_first
     assert_same(LP.retain_latest_periods(spark, root, out_dir=out), root, LP.RETAIN_LATEST_PERIODS_SQL)
 
 
@@ -58,12 +60,14 @@ def test_retention_follows_new_log_files_and_skips_unfinished_archives(spark, sf
     (tmp_path / "archive" / "_temporary").mkdir(parents=True)
     runs = LP.retain_latest_periods(spark, root, out_dir=out).select("run_id").distinct().count()
     assert runs > 0
-    archives = set((tmp_path / "archive").glob("archive-*"))
+    files = set((tmp_path / "archive").glob("archive-*/*/*.parquet"))
+    # what an archive job leaves that ends while it writes a second archive
+    (tmp_path / "archive" / "archive-1" / "_temporary").mkdir(parents=True)
     assert LP.retain_latest_periods(spark, root, out_dir=out).select("run_id").distinct().count() == runs
-    assert set((tmp_path / "archive").glob("archive-*")) == archives
+    assert set((tmp_path / "archive").glob("archive-*/*/*.parquet")) == files
     logs.filter("run_id % 2 = 1").write.mode("append").parquet(f"{root}/app_logs.parquet")
     assert_same(LP.retain_latest_periods(spark, root, out_dir=out), root, LP.RETAIN_LATEST_PERIODS_SQL)
-    assert archives < set((tmp_path / "archive").glob("archive-*"))
+    assert not files & set((tmp_path / "archive").glob("archive-*/*/*.parquet"))
 
 
 def test_app_run_summary_laws(spark, odd_root):
@@ -183,3 +187,11 @@ def test_records_and_outcomes_across_line_groups(spark):
     rows = spark.createDataFrame([*marked, *marked[:100]], "run_id long, line_no long, app_id long, started boolean, fatal string")
     assert [tuple(r) for r in L.run_outcomes(rows).collect()] == [(1, 5, True, "visitor_error", 5000, 5001)]
     assert L.run_outcomes(rows.filter("fatal is null")).first().n_lines == 8998
+
+
+def test_outcomes_at_every_fatal_line_number(spark):
+    # made-up runs: run n prints 200 lines, the first fatal one being line n
+    lines = spark.range(128).selectExpr("id AS run_id", "explode(sequence(0L, 199L)) AS line_no", "1L AS app_id", "false AS started")
+    rows = lines.selectExpr("*", "CASE WHEN line_no >= run_id THEN 'visitor_error' END AS fatal")
+    got = {r.run_id: (r.fatal_line_no, r.n_lines) for r in L.run_outcomes(rows).collect()}
+    assert got == {n: (n, n + 1) for n in range(128)}

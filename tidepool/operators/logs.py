@@ -149,7 +149,8 @@ def run_outcomes(classified: DataFrame, run_id: str = "run_id", line_no: str = "
         F.collect_list(F.struct("_word", "_bits")).alias("_words"), *(F.min(c).alias(c) for c in firsts)
     )
     cut = F.shiftright("_fkey", 1)
-    upto = F.call_function("shiftleft", F.lit(2).cast("bigint"), cut.bitwiseAND(F.lit(63)).cast("int")) - 1
+    # the bits up to the fatal line's own; shifting down from all 64 fits a long at every line number
+    upto = F.call_function("shiftrightunsigned", F.lit(-1).cast("bigint"), F.lit(63) - cut.bitwiseAND(F.lit(63)).cast("int"))
 
     def lines_read(n: Column, w: Column) -> Column:
         last = F.shiftright(cut, 6)

@@ -3,10 +3,8 @@ outcomes, hourly archive, retention and the operator's summaries."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import logs as L
@@ -52,36 +50,43 @@ def run_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return L.run_outcomes(L.classify_logs(_scrubbed(spark, root)))
 
 
+ARCHIVE_NOTE = "n long, state string, folder string"
+
+
+def _newest_archive(spark: SparkSession, path: str) -> Row | None:
+    """The last finished archive noted under ``path``: the state of its log files and its folder."""
+    try:
+        return spark.read.schema(ARCHIVE_NOTE).json(f"{path}/built_from").orderBy(F.desc("n")).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def _archive(spark: SparkSession, root: str, out_dir: str | None, reuse: bool) -> DataFrame:
-    """The archive of the current log files: a finished one if ``reuse`` and there is one, else a new one.
+    """The archive of the current log files: the last finished one if ``reuse`` and it is current, else a new one.
 
-    Each archive has a folder of its own. Only after it is written is it listed
-    in ``built_from``, with the state of the log files before they were read, so
-    unfinished and outdated archives are never taken for current ones.
+    Archives alternate between two folders. A new one is written beside the
+    last, then noted in ``built_from`` with the state of the log files before
+    they were read, and only then is the last one emptied. A run that ends
+    early thus leaves the last archive as it was.
     """
     path = out_dir or job_dir(spark, "log_archive", input_tag(root))
     state = files_state(spark, f"{root.rstrip('/')}/app_logs.parquet")
-    records = parse_logs(spark, root, "INFO")
-    if reuse:
-        try:
-            finished = spark.read.schema("state string, folder string").json(f"{path}/built_from").filter(F.col("state") == state).first()
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            finished = None
-        if finished:
-            return L.read_archive(spark, f"{path}/{finished.folder}", records.columns, records.schema.add(L.PERIOD_KEY, "long"))
-    folder = f"archive-{uuid.uuid4().hex[:12]}"
+    records, last = parse_logs(spark, root, "INFO"), _newest_archive(spark, path)
+    if reuse and last and last.state == state:
+        return L.read_archive(spark, f"{path}/{last.folder}", records.columns, records.schema.add(L.PERIOD_KEY, "long"))
+    n = last.n + 1 if last else 0
+    folder = f"archive-{n % 2}"
     archive = L.archive_logs(records, f"{path}/{folder}")
-    spark.range(1).select(F.lit(state).alias("state"), F.lit(folder).alias("folder")).write.mode("append").json(f"{path}/built_from")
+    spark.createDataFrame([(n, state, folder)], ARCHIVE_NOTE).write.mode("append").json(f"{path}/built_from")
+    if last:
+        L.archive_logs(records.limit(0), f"{path}/{last.folder}")
     return archive
 
 
 def archive_logs(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Parsed records filed into hourly partitions of a new folder under ``out_dir``, read back.
-
-    Earlier archives stay as they are.
-    """
+    """Parsed records filed into hourly partitions under ``out_dir``, read back; replaces an earlier archive there."""
     return _archive(spark, root, out_dir, reuse=False)
 
 
