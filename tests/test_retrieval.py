@@ -161,7 +161,7 @@ def test_index_follows_the_books(spark, world, tmp_path):
     assert built.columns == ["chunk_id", "doc_id", "chunk_no", "text", "n_tokens", "embedding"]
     assert {r.chunk_id for r in built.collect()} == set(world["vectors"])
     files = set(built.inputFiles())
-    assert set(R.IndexStore(spark, root, path).vectors().inputFiles()) == files  # reused while the books stay
+    assert set(R.IndexStore.of_tables(spark, root, path).vectors().inputFiles()) == files  # reused while the books stay
     _copy_tables(spark, world, root, books.filter("doc_id % 2 = 0"))
     stale = {r.chunk_id for r in R.bm25_topk_job(spark, root, index_dir=path).collect()}
     assert {world["chunks"][c][0] % 2 for c in stale} <= {0}
@@ -169,18 +169,67 @@ def test_index_follows_the_books(spark, world, tmp_path):
         tuple(r) for r in R.vector_topk_job(spark, root, index_dir=str(tmp_path / "fresh")).collect()}
 
 
-def test_interrupted_build_is_not_complete(spark, tmp_path):
-    done = []
+def _contents(store):
+    index, rows = store.index(), {}
+    for name, table in (("chunks", index.chunks), ("vectors", index.vectors), ("terms", index.keyword.terms), ("stats", index.keyword.stats)):
+        rows[name] = sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in table.collect()), key=str)
+    rows["lengths"] = sorted(p for r in index.keyword.postings.collect() for p in zip(r.chunk_ids, r.lengths))
+    rows["packed"] = sorted(c for r in store.packed().collect() for c in r.ids)
+    return rows
 
-    def broken(path):
-        raise RuntimeError("lost")
 
-    R._stored(spark, str(tmp_path), "a", done.append)
-    with pytest.raises(RuntimeError):
-        R._stored(spark, str(tmp_path), "a", broken, reuse=False)
-    R._stored(spark, str(tmp_path), "a", done.append)
-    R._stored(spark, str(tmp_path), "a", done.append)
-    assert len(done) == 2
+def _counting_model(calls, fail_on=None):
+    """The made-up model of ``_toy_model``; it fails on texts that hold ``fail_on``."""
+
+    def load():
+        def embed(texts):
+            if fail_on and any(fail_on in t for t in texts):
+                raise RuntimeError("made-up failure")
+            calls.add(len(texts))
+            return [[1.0, len(t) % 7] for t in texts]
+
+        return embed
+
+    return load
+
+
+def test_refresh_equals_a_rebuild_and_embeds_new_text_alone(spark, tmp_path):
+    def books(rows):
+        return spark.createDataFrame(rows, "doc_id long, text string")
+
+    old = [(i, f"book {i} of the sea\n\nwhale {i % 3}") for i in range(30)] + [(40, None), (41, "gone gone")]
+    new = [(i, t if i % 5 else f"changed {i}") for i, t in old if i not in (3, 40, 41)] + [(50, "a new book"), (51, ""), (40, "no longer null")]
+    calls = spark.sparkContext.accumulator(0)
+    embed = R._model_embedder(_counting_model(calls), "text")
+    path = str(tmp_path / "followed")
+    first = R.IndexStore(spark, books(old), "one", path)
+    _contents(first)
+    first.vectors("toy", embed)
+    assert calls.value == 31
+    second = R.IndexStore(spark, books(new), "two", path)
+    assert _contents(second) == _contents(R.IndexStore(spark, books(new), "two", str(tmp_path / "anew")))
+    vectors = second.vectors("toy", embed)
+    assert calls.value == 31 + 8 and {r.chunk_id for r in vectors.collect()} == {f"{i}-0" for i, t in new if t}
+    # the same books under another name of their source: nothing is written again
+    files = set(vectors.inputFiles())
+    third = R.IndexStore(spark, books(new), "three", path)
+    assert set(third.vectors("toy", embed).inputFiles()) == files and calls.value == 39
+    # no books at all
+    assert not any(_contents(R.IndexStore(spark, books([]), "four", path))[k] for k in ("chunks", "vectors", "terms", "lengths", "packed"))
+
+
+def test_a_refresh_that_failed_is_made_good(spark, tmp_path):
+    calls = spark.sparkContext.accumulator(0)
+    old = spark.createDataFrame([(i, f"book {i}") for i in range(20)], "doc_id long, text string")
+    new = old.filter("doc_id != 4").unionByName(spark.createDataFrame([(4, "bad book")], old.schema))
+    path = str(tmp_path / "idx")
+    R.IndexStore(spark, old, "one", path).vectors("toy", R._model_embedder(_counting_model(calls), "text"))
+    with pytest.raises(Exception, match="made-up failure"):
+        R.IndexStore(spark, new, "two", path).vectors("toy", R._model_embedder(_counting_model(calls, "bad"), "text"))
+    for books, source in ((new, "two"), (old, "one")):
+        vectors = R.IndexStore(spark, books, source, path).vectors("toy", R._model_embedder(_counting_model(calls), "text"))
+        assert sorted((r.doc_id, r.text) for r in vectors.collect()) == sorted(map(tuple, books.collect()))
+    assert calls.value < 40  # buckets without the changed book are never embedded again
 
 
 def _toy_model(sign, calls):

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import ws_tokens
@@ -26,8 +26,9 @@ QUERIES_PER_BLOCK = 1024
 
 # A posting block: its chunks by id, its terms, and for term t the entries
 # starts[t] to starts[t + 1] of places (positions in chunk_ids) and counts.
+# All its chunks are of one bucket.
 POSTINGS = (
-    "chunk_ids array<string>, lengths array<int>, terms array<string>, starts array<int>, places array<int>, counts array<int>"
+    "chunk_ids array<string>, lengths array<int>, terms array<string>, starts array<int>, places array<int>, counts array<int>, bucket int"
 )
 
 
@@ -36,28 +37,14 @@ class Bm25Index:
     """The keyword index: term statistics, posting blocks and corpus constants."""
 
     terms: DataFrame  # term, df, idf
-    postings: DataFrame  # see POSTINGS
     stats: DataFrame  # n_chunks, avg_len (one row)
-
-    def write(self, path: str) -> "Bm25Index":
-        self.terms.write.mode("overwrite").parquet(f"{path}/terms")
-        self.postings.write.mode("overwrite").parquet(f"{path}/postings")
-        self.stats.write.mode("overwrite").parquet(f"{path}/stats")
-        return Bm25Index.read(self.terms.sparkSession, path)
-
-    @staticmethod
-    def read(spark, path: str) -> "Bm25Index":
-        return Bm25Index(
-            spark.read.parquet(f"{path}/terms"),
-            spark.read.parquet(f"{path}/postings"),
-            spark.read.parquet(f"{path}/stats"),
-        )
+    postings: DataFrame  # see POSTINGS
 
 
 def _pack_postings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        for lo in range(0, len(pdf), CHUNKS_PER_BLOCK):
-            part = pdf.iloc[lo:lo + CHUNKS_PER_BLOCK].sort_values("chunk_id")
+        for bucket, lo, rows in ((b, lo, g) for b, g in pdf.groupby("bucket") for lo in range(0, len(g), CHUNKS_PER_BLOCK)):
+            part = rows.iloc[lo:lo + CHUNKS_PER_BLOCK].sort_values("chunk_id")
             n = len(part)
             lengths = part["tokens"].map(len).to_numpy()
             codes, terms = pd.factorize(np.concatenate(part["tokens"].tolist()).astype(object))
@@ -69,24 +56,52 @@ def _pack_postings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 "starts": [np.searchsorted(cells, np.arange(len(terms) + 1) * n).astype(np.int32)],
                 "places": [(cells % n).astype(np.int32)],
                 "counts": [counts.astype(np.int32)],
+                "bucket": [bucket],
             })
 
 
+def _tokens(chunks: DataFrame, id_col: str, text_col: str, bucket: Column) -> DataFrame:
+    return chunks.select(
+        F.col(id_col).cast("string").alias("chunk_id"),
+        F.coalesce(ws_tokens(F.col(text_col)), F.array().cast("array<string>")).alias("tokens"),
+        bucket.cast("int").alias("bucket"),
+    )
+
+
+def posting_blocks(chunks: DataFrame, bucket: str, id_col: str = "chunk_id", text_col: str = "text") -> DataFrame:
+    """The posting blocks of ``chunks``, each of one ``bucket``, so that buckets can be replaced one by one."""
+    return _tokens(chunks, id_col, text_col, F.col(bucket)).mapInPandas(_pack_postings, POSTINGS)
+
+
+def index_of_blocks(postings: DataFrame) -> Bm25Index:
+    """The index over stored posting blocks. Every block brings its own counts, so no text is read again."""
+    n_with = F.transform("terms", lambda t, i: F.struct(
+        t.alias("term"), (F.element_at("starts", i + 2) - F.element_at("starts", i + 1)).cast("bigint").alias("df"), F.lit(0).cast("bigint").alias("len")))
+    totals = F.struct(F.lit(None).cast("string").alias("term"), F.size("chunk_ids").cast("bigint").alias("df"),
+                      F.aggregate("lengths", F.lit(0).cast("bigint"), lambda s, n: s + n).alias("len"))
+    counts = postings.select(F.explode(F.concat(n_with, F.array(totals))).alias("c")).groupBy("c.term").agg(
+        F.sum("c.df").alias("df"), F.sum("c.len").alias("total_len"), F.bool_or(F.col("c.term").isNull()).alias("totals")
+    )
+    return Bm25Index(*_weights(counts), postings)
+
+
 def bm25_index(chunks: DataFrame, id_col: str = "chunk_id", text_col: str = "text") -> Bm25Index:
     """Postings and idf over white-space tokens, case and punctuation kept.
 
     ``idf = ln((N - df + 0.5) / (df + 0.5))``; a negative idf becomes a
     quarter of the mean idf over all terms.
     """
-    tokens = chunks.select(
-        F.col(id_col).cast("string").alias("chunk_id"),
-        F.coalesce(ws_tokens(F.col(text_col)), F.array().cast("array<string>")).alias("tokens"),
-    )
+    tokens = _tokens(chunks, id_col, text_col, F.lit(0))
     # each chunk also counts once under the null term, whose row thus holds the corpus totals
     listed = F.concat(F.array_distinct("tokens"), F.array(F.lit(None).cast("string")))
     per_term = tokens.select(F.size("tokens").alias("len"), F.explode(listed).alias("term")).groupBy("term").agg(
         F.count(F.lit(1)).alias("df"), F.sum("len").alias("total_len"), F.bool_or(F.col("term").isNull()).alias("totals")
     )
+    return Bm25Index(*_weights(per_term), tokens.mapInPandas(_pack_postings, POSTINGS))
+
+
+def _weights(per_term: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Term weights and corpus constants from ``df`` per term; the row of totals has the chunks and their length."""
     stats = per_term.agg(
         F.coalesce(F.max(F.when(F.col("totals"), F.col("df"))), F.lit(0)).alias("n_chunks"),
         F.max(F.when(F.col("totals"), F.col("total_len") / F.col("df"))).alias("avg_len"),
@@ -97,7 +112,7 @@ def bm25_index(chunks: DataFrame, id_col: str = "chunk_id", text_col: str = "tex
     terms = raw.select(
         "term", "df", F.when(F.col("raw_idf") < 0, F.lit(0.25) * mean_raw).otherwise(F.col("raw_idf")).alias("idf")
     )
-    return Bm25Index(terms, tokens.mapInPandas(_pack_postings, POSTINGS), stats)
+    return terms, stats
 
 
 def _pack_queries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -6,8 +6,9 @@ every query block in one matrix product. A block pair gives at most ``k``
 rows per query, and Spark's window group limit cuts those to ``k`` per query
 and task before anything is shuffled.
 
-Approximate search takes the same way over items clustered beforehand (Spark
-ML k-means) and multiplies each query only with its nearest clusters.
+Approximate search takes the same way over blocks packed beforehand, which also
+hold a short code of each vector. The codes' products choose a few items for each
+query and block, and only those are scored exactly.
 """
 
 from __future__ import annotations
@@ -27,9 +28,11 @@ from tidepool.operators.ranking import best_in_block, keep_best
 # Vectors packed into one row, on either side.
 ITEMS_PER_BLOCK = 4096
 QUERIES_PER_BLOCK = 1024
-# Clusters of an approximate index, and how many of them a query is compared with.
-CLUSTERS = 256
-PROBES = 112
+# Components of a code, fewer than those of long vectors, and the items that approximate search scores exactly for each one it returns.
+CODE_SIZE = 64
+SHORTLIST = 4
+# A packed block: ids, codes (bytes) and vectors (floats) of items of one bucket.
+PACKED = "ids array<string>, codes binary, vectors binary, bucket int"
 
 
 def embed_hashing(df: DataFrame, text_col: str, out: str = "embedding", dims: int = 64) -> DataFrame:
@@ -94,67 +97,96 @@ def _unit_rows(vectors) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in vectors]) if len(vectors) else np.zeros((0, 0))
 
 
-def _pack_vectors(df: DataFrame, id_type: str, rows_per_block: int) -> DataFrame:
-    """Blocks ``(ids, groups, vectors)`` of the rows ``(id, grp, vec)``, in order of id.
+def _blocks(pdf: pd.DataFrame, rows_per_block: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and unit vectors of the rows ``(id, vec)`` in blocks, each in order of id.
 
     Rows whose vector is null, empty or all zero are left out.
     """
+    usable = pdf["vec"].map(lambda v: v is not None and bool(np.any(v))).to_numpy(dtype=bool)
+    pdf = pdf[usable & pdf["id"].notna().to_numpy()]
+    for lo in range(0, len(pdf), rows_per_block):
+        part = pdf.iloc[lo:lo + rows_per_block].sort_values("id")
+        vectors = _unit_rows(part["vec"].tolist())
+        yield part["id"].to_numpy(), vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _pack_vectors(df: DataFrame, id_type: str, rows_per_block: int) -> DataFrame:
+    """Blocks ``(ids, vectors)`` of the rows ``(id, vec)``."""
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            usable = pdf["vec"].map(lambda v: v is not None and bool(np.any(v))).to_numpy(dtype=bool)
-            pdf = pdf[usable & pdf["id"].notna().to_numpy()]
-            for lo in range(0, len(pdf), rows_per_block):
-                part = pdf.iloc[lo:lo + rows_per_block].sort_values("id")
-                vectors = _unit_rows(part["vec"].tolist())
-                vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-                yield pd.DataFrame({
-                    "ids": [part["id"].to_numpy()], "groups": [part["grp"].to_numpy()], "vectors": [vectors.tobytes()],
-                })
+            for ids, vectors in _blocks(pdf, rows_per_block):
+                yield pd.DataFrame({"ids": [ids], "vectors": [vectors.tobytes()]})
 
-    return df.mapInPandas(pack, f"ids array<{id_type}>, groups array<int>, vectors binary")
+    return df.mapInPandas(pack, f"ids array<{id_type}>, vectors binary")
 
 
-def _scorer(k: int, centres: np.ndarray | None, probes: int):
-    """Scores item blocks against query blocks, giving the ``k`` best items of each query and block.
+def _code_directions(size: int) -> np.ndarray:
+    """Orthonormal directions, the same for all blocks and queries, whose products make a code."""
+    length = min(CODE_SIZE, size)
+    return np.linalg.qr(np.random.default_rng(11).normal(size=(size, length)))[0].astype(np.float32)
 
-    With ``centres``, a query is compared with the items of its ``probes``
-    nearest clusters alone.
-    """
+
+def packed_blocks(items: DataFrame, bucket: str, item_id: str = "chunk_id", vec: str = "embedding") -> DataFrame:
+    """The vectors of ``items`` as blocks with short codes, see ``PACKED``; null and zero vectors have none."""
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for number, rows in pdf.groupby("bucket"):
+                for ids, vectors in _blocks(rows, ITEMS_PER_BLOCK):
+                    codes = np.rint(127 * (vectors @ _code_directions(vectors.shape[1]))).astype(np.int8)
+                    yield pd.DataFrame({
+                        "ids": [ids], "codes": [codes.tobytes()], "vectors": [vectors.tobytes()], "bucket": [number],
+                    })
+
+    return items.select(F.col(item_id).alias("id"), F.col(vec).alias("vec"), F.col(bucket).alias("bucket")).mapInPandas(pack, PACKED)
+
+
+def _score_vectors(k: int):
+    """Scores item blocks against query blocks, giving the ``k`` best items of each query and block."""
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for pair in pdf.itertuples(index=False):
                 items = np.frombuffer(pair.vectors).reshape(len(pair.ids), -1)
                 queries = np.frombuffer(pair.query_vectors).reshape(len(pair.query_ids), -1)
-                if centres is None:
-                    scores, compared = queries @ items.T, None
-                else:
-                    near = np.argsort(-(queries @ centres.T), axis=1, kind="stable")[:, :probes]
-                    probed = np.zeros((len(queries), len(centres)), dtype=bool)
-                    np.put_along_axis(probed, near, True, axis=1)
-                    compared = probed[:, pair.groups]
-                    scores = np.zeros(compared.shape)
-                    for cluster in np.unique(pair.groups):
-                        cells = np.ix_(np.flatnonzero(probed[:, cluster]), np.flatnonzero(pair.groups == cluster))
-                        scores[cells] = queries[cells[0].ravel()] @ items[cells[1].ravel()].T
-                rows, places, best = best_in_block(scores, k, compared)
+                rows, places, best = best_in_block(queries @ items.T, k)
                 yield pd.DataFrame({"query_id": pair.query_ids[rows], "item_id": pair.ids[places], "score": best})
 
     return score
 
 
-def _search(items: DataFrame, queries: DataFrame, k: int, centres: np.ndarray | None = None, probes: int = 0) -> DataFrame:
-    """``(query_id, item_id, score, rank)`` from items ``(id, grp, vec)`` and queries ``(id, vec)``."""
-    item_blocks = _pack_vectors(items, "string", ITEMS_PER_BLOCK)
-    query_blocks = _pack_vectors(queries.select("id", F.lit(0).alias("grp"), "vec"), "bigint", QUERIES_PER_BLOCK).select(
-        F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors")
+def _score_codes(k: int, shortlist: int):
+    """The same for packed blocks, where only the items with the best codes are scored. Blocks that come together count as one."""
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for _, pairs in pdf.groupby("query_block"):
+                first = pairs.iloc[0]
+                ids = np.concatenate(pairs["ids"].tolist())
+                queries = np.frombuffer(first.query_vectors).reshape(len(first.query_ids), -1)
+                items = np.frombuffer(b"".join(pairs["vectors"])).reshape(len(ids), -1)
+                codes = np.frombuffer(b"".join(pairs["codes"]), np.int8).reshape(len(ids), -1).astype(np.float32)
+                coarse = (queries.astype(np.float32) @ _code_directions(queries.shape[1])) @ codes.T
+                take = min(shortlist * k, len(ids))
+                chosen = np.sort(np.argpartition(coarse, len(ids) - take, axis=1)[:, len(ids) - take:], axis=1)
+                exact = np.einsum("qd,qcd->qc", queries, items[chosen])
+                rows, places, best = best_in_block(exact, k)
+                yield pd.DataFrame({"query_id": first.query_ids[rows], "item_id": ids[chosen[rows, places]], "score": best})
+
+    return score
+
+
+HITS = "query_id bigint, item_id string, score double"
+
+
+def _with_queries(item_blocks: DataFrame, queries: DataFrame) -> DataFrame:
+    """Every item block beside every block of the queries ``(id, vec)``."""
+    query_blocks = _pack_vectors(queries, "bigint", QUERIES_PER_BLOCK).select(
+        F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"), F.monotonically_increasing_id().alias("query_block")
     )
     # every query is compared with every item, so the blocks have no key to join on
-    hits = item_blocks.crossJoin(query_blocks).mapInPandas(
-        _scorer(k, centres, probes), "query_id bigint, item_id string, score double"
-    )
-    return keep_best(hits, k, "item_id")
+    return item_blocks.crossJoin(query_blocks)
 
 
 def _query_rows(queries: DataFrame, query_id: str, vec: str) -> DataFrame:
@@ -183,42 +215,22 @@ def vector_topk(items: DataFrame, queries: DataFrame, k: int = 20, item_id: str
     Scores are cosines in double rounded to six places; ties go to the
     smaller id. Null or zero vectors take no part.
     """
-    rows = items.select(F.col(item_id).alias("id"), F.lit(0).alias("grp"), F.col(vec).alias("vec"))
-    hits = _search(rows, _query_rows(queries, query_id, vec), k)
+    blocks = _pack_vectors(items.select(F.col(item_id).alias("id"), F.col(vec).alias("vec")), "string", ITEMS_PER_BLOCK)
+    pairs = _with_queries(blocks, _query_rows(queries, query_id, vec))
+    hits = keep_best(pairs.mapInPandas(_score_vectors(k), HITS), k, "item_id")
     return hits.select("query_id", F.col("item_id").alias(item_id), "rank", "score")
 
 
-def cluster_vectors(items: DataFrame, vec: str = "embedding", clusters: int = CLUSTERS,
-                    seed: int = 7) -> tuple[DataFrame, np.ndarray]:
-    """Items with their ``cluster``, and the cluster centres, trained on all items.
+def approx_vector_topk(blocks: DataFrame, queries: DataFrame, k: int = 20, item_id: str = "chunk_id",
+                       query_id: str = "query_id", vec: str = "embedding", shortlist: int = SHORTLIST) -> DataFrame:
+    """Approximate top-k by cosine over ``packed_blocks``.
 
-    Rows with a null or zero vector are left out. Rows of a cluster lie
-    together, a large cluster over several partitions.
-    """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
-
-    usable = items.filter(F.col(vec).isNotNull() & F.exists(vec, lambda x: x != 0))
-    features = usable.withColumn("_features", array_to_vector(vec))
-    if features.isEmpty():
-        return usable.withColumn("cluster", F.lit(0)), np.zeros((1, 1))
-    # the "block" solver fails where there are fewer distinct vectors than clusters
-    model = KMeans(k=clusters, seed=seed, solver="row", featuresCol="_features", predictionCol="cluster").fit(features)
-    assigned = model.transform(features).drop("_features")
-    return assigned.hint("rebalance", "cluster").sortWithinPartitions("cluster"), np.stack(model.clusterCenters())
-
-
-def approx_vector_topk(clustered: DataFrame, centres: np.ndarray, queries: DataFrame, k: int = 20,
-                       item_id: str = "chunk_id", query_id: str = "query_id", vec: str = "embedding",
-                       probes: int = PROBES) -> DataFrame:
-    """Approximate top-k by cosine over the result of ``cluster_vectors``.
-
-    Each query is compared with the items of the ``probes`` clusters whose
-    centres have the largest product with it. Scores are exact rounded
-    cosines, so only a hit in another cluster can be missed.
+    In every block, the ``shortlist * k`` items whose codes fit a query best
+    are scored exactly. So scores are right, and only an item outside that list
+    can be missed.
     """
-    rows = clustered.select(F.col(item_id).alias("id"), F.col("cluster").alias("grp"), F.col(vec).alias("vec"))
-    hits = _search(rows, _query_rows(queries, query_id, vec), k, centres, probes)
+    pairs = _with_queries(blocks, _query_rows(queries, query_id, vec))
+    hits = keep_best(pairs.mapInPandas(_score_codes(k, shortlist), HITS), k, "item_id")
     return hits.select("query_id", F.col("item_id").alias(item_id), "rank", "score")
 
 

@@ -5,9 +5,9 @@ keyword index once, and then answers all questions together: exact vector
 top-20, MMR down to 5, BM25 top-5, an alternating merge, a redundancy
 filter, long-context ordering and the prompt template.
 
-A stored part names the book files it was built from. Jobs reuse it while
-those files are unchanged and build it anew otherwise. The vectors of every
-embedding model are a part of their own.
+Stored parts follow the books: jobs use them as they are while the book files
+are unchanged, and otherwise replace what belongs to changed books. The vectors
+of every embedding model are a part of their own.
 """
 
 from __future__ import annotations
@@ -16,24 +16,23 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import ws_tokens
 from tidepool.operators.chunking import chunk_text
 from tidepool.operators.context import hybrid_order, interleave_hits, join_context, render_prompt
-from tidepool.operators.keyword import Bm25Index, bm25_index, bm25_topk
+from tidepool.operators.keyword import Bm25Index, bm25_index, bm25_topk, index_of_blocks, posting_blocks
 from tidepool.operators.vectors import (
     approx_vector_topk,
-    cluster_vectors,
     embed_hashing,
     embed_with_model,
     mmr_rerank,
+    packed_blocks,
     vector_topk,
     vector_topk_candidates,
 )
+from tidepool.plans.book_parts import BUCKET, BookPart, with_buckets
 from tidepool.plans.schemas import load
 from tidepool.session import input_tag, job_dir
 from tidepool.sources.files import files_state, read_corpus
@@ -46,6 +45,7 @@ MMR_K = 5
 MMR_LAMBDA = 0.5
 KEYWORD_K = 5
 REDUNDANT_ABOVE = 0.95
+VECTOR_COLUMNS = ["chunk_id", "doc_id", "chunk_no", "text", "n_tokens", "embedding"]
 
 
 def prompt_template(context: F.Column, question: F.Column) -> F.Column:
@@ -73,92 +73,80 @@ def vector_rows(chunks: DataFrame, embed: Callable[[DataFrame], DataFrame] | Non
     token, so that cheap test filters first (a filter on the vector itself
     would be pushed into, and re-evaluate, the embedding expression).
     """
-    cols = ["chunk_id", "doc_id", "chunk_no", "text", "n_tokens", "embedding"]
     if embed is None:
-        return embed_hashing(chunks.filter(F.size(ws_tokens(F.col("text"))) > 0), "text").select(*cols)
-    return embed(chunks).filter(F.col("embedding").isNotNull()).select(*cols)
+        return embed_hashing(chunks.filter(F.size(ws_tokens(F.col("text"))) > 0), "text").select(*VECTOR_COLUMNS)
+    return embed(chunks).filter(F.col("embedding").isNotNull()).select(*VECTOR_COLUMNS)
 
 
 HASHING = "hashing"
+# Folders of books in a stored index. A refresh writes those with changed books again.
+BUCKETS = 16
 
 
-def _stored(spark: SparkSession, path: str, source: str, build: Callable[[str], None], reuse: bool = True) -> str:
-    """The folder ``path``, filled by ``build`` unless it is complete and came from ``source``.
+class IndexStore:
+    """The stored parts of the retrieval index over a table of books, kept in line with it.
 
-    The note of the source is emptied before a build and written after it,
-    so an interrupted build never passes as complete.
+    ``source`` changes whenever the books may have; while it stays, the stored
+    parts are used as they are. After a change they take over all that belongs
+    to books with the same ``doc_id`` and text.
     """
-    note = f"{path}/built_from"
-
-    def write_note(text: str) -> None:
-        spark.range(1).select(F.lit(text).alias("value")).write.mode("overwrite").text(note)
-
-    try:
-        complete = [r.value for r in spark.read.text(note).collect()] == [source]
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        complete = False
-    if not (complete and reuse):
-        write_note("")
-        build(path)
-        write_note(source)
-    return path
 
+    def __init__(self, spark: SparkSession, books: DataFrame, source: str, path: str, buckets: int = BUCKETS):
+        self.spark, self.source, self.path, self.buckets = spark, source, path, buckets
+        self.books = with_buckets(books, buckets, f"{CHUNK_SIZE} {CHUNK_OVERLAP}")
 
-class IndexStore:
-    """The stored parts of the retrieval index over the books under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str, path: str | None = None):
-        self.spark, self.root = spark, root
-        self.path = path or job_dir(spark, "retrieval_index", input_tag(root))
+    @staticmethod
+    def of_tables(spark: SparkSession, root: str, path: str | None = None) -> IndexStore:
+        """The index over ``book_texts`` under ``root``, by default in the shared folder."""
         state = files_state(spark, f"{root.rstrip('/')}/book_texts.parquet")
-        self.source = f"{state} {CHUNK_SIZE} {CHUNK_OVERLAP}"
-
-    def _text_part(self, reuse: bool = True) -> str:
-        def build(path: str) -> None:
-            chunk_books_df(load(self.spark, self.root, "book_texts")).write.mode("overwrite").parquet(f"{path}/chunks")
-            bm25_index(self.spark.read.parquet(f"{path}/chunks")).write(f"{path}/keyword")
+        return IndexStore(spark, load(spark, root, "book_texts"), state, path or job_dir(spark, "retrieval_index", input_tag(root)))
 
-        return _stored(self.spark, f"{self.path}/text", self.source, build, reuse)
-
-    def _model_part(self, kind: str, model: str, build: Callable[[str], None], reuse: bool = True) -> str:
+    def _part(self, kind: str, model: str = "") -> BookPart:
         folder = re.sub(r"[^A-Za-z0-9_.-]+", "_", model)
-        return _stored(self.spark, f"{self.path}/{kind}/{folder}", f"{self.source} {model}", build, reuse)
+        return BookPart(self.spark, f"{self.path}/{kind}/{folder}".rstrip("/"), self.buckets)
+
+    def _of_books(self, rows: DataFrame, books: DataFrame) -> DataFrame:
+        """Those of ``rows`` that belong to ``books``, with their bucket."""
+        return rows.join(books.select("doc_id", BUCKET), "doc_id")
 
-    def chunks(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self._text_part()}/chunks")
+    def chunks(self, anew: bool = False) -> DataFrame:
+        part = self._part("chunks")
+        part.follow(self.books, self.source, chunk_books_df, anew=anew)
+        return part.rows().drop(BUCKET)
 
-    def keyword(self) -> Bm25Index:
-        return Bm25Index.read(self.spark, f"{self._text_part()}/keyword")
+    def keyword(self, anew: bool = False) -> Bm25Index:
+        part = self._part("keyword")
 
-    def vectors(self, model: str = HASHING, embed: Callable[[DataFrame], DataFrame] | None = None,
-                reuse: bool = True) -> DataFrame:
-        def build(path: str) -> None:
-            vector_rows(self.chunks(), embed).write.mode("overwrite").parquet(f"{path}/rows")
+        def blocks(books: DataFrame) -> DataFrame:
+            return posting_blocks(self._of_books(self.chunks(), books), BUCKET)
 
-        return self.spark.read.parquet(f"{self._model_part('vectors', model, build, reuse)}/rows")
+        def sum_up() -> None:
+            index = index_of_blocks(part.rows())
+            index.terms.write.mode("overwrite").parquet(f"{self.path}/keyword/terms")
+            index.stats.write.mode("overwrite").parquet(f"{self.path}/keyword/stats")
 
-    def clusters(self, model: str = HASHING) -> tuple[DataFrame, np.ndarray]:
-        """The vectors of ``model`` with their clusters, and the (at most ``CLUSTERS``) centres."""
+        part.follow(self.books, self.source, blocks, by_book=False, anew=anew, finish=sum_up)
+        return Bm25Index(*(self.spark.read.parquet(f"{self.path}/keyword/{name}") for name in ("terms", "stats")), part.rows())
 
-        def build(path: str) -> None:
-            assigned, centres = cluster_vectors(self.vectors(model).select("chunk_id", "embedding"))
-            assigned.write.mode("overwrite").parquet(f"{path}/rows")
-            rows = [(i, c.tolist()) for i, c in enumerate(centres)]
-            self.spark.createDataFrame(rows, "cluster int, centre array<double>").write.mode("overwrite").parquet(f"{path}/centres")
+    def vectors(self, model: str = HASHING, embed: Callable[[DataFrame], DataFrame] | None = None, anew: bool = False) -> DataFrame:
+        part = self._part("vectors", model)
+        part.follow(self.books, self.source, lambda books: vector_rows(self._of_books(self.chunks(), books), embed), anew=anew)
+        return part.rows().select(*VECTOR_COLUMNS)
 
-        path = self._model_part("clusters", model, build)
-        centres = self.spark.read.parquet(f"{path}/centres").orderBy("cluster").collect()
-        return self.spark.read.parquet(f"{path}/rows"), np.array([r.centre for r in centres])
+    def packed(self, model: str = HASHING) -> DataFrame:
+        """The vectors of ``model`` in blocks with short codes, for approximate search."""
+        part = self._part("packed", model)
+        part.follow(self.books, self.source, lambda books: packed_blocks(self._of_books(self.vectors(model), books), BUCKET), by_book=False)
+        return part.rows()
 
     def index(self, model: str = HASHING, embed: Callable[[DataFrame], DataFrame] | None = None) -> RetrievalIndex:
         return RetrievalIndex(self.chunks(), self.vectors(model, embed), self.keyword())
 
     def rebuild(self) -> None:
         """Build chunks, keyword index and hashing vectors anew."""
-        self._text_part(reuse=False)
-        self.vectors(reuse=False)
+        self.chunks(anew=True)
+        self.keyword(anew=True)
+        self.vectors(anew=True)
 
 
 def question_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -192,21 +180,31 @@ def embed_chunks(spark: SparkSession, root: str) -> DataFrame:
 
 def build_retrieval_index(spark: SparkSession, root: str, index_dir: str | None = None) -> DataFrame:
     """Build and store the vector and keyword indexes; return the vector index read back."""
-    store = IndexStore(spark, root, index_dir)
+    store = IndexStore.of_tables(spark, root, index_dir)
     store.rebuild()
     return store.vectors()
 
 
+def refresh_index(spark: SparkSession, books: DataFrame, source: str, index_dir: str) -> DataFrame:
+    """Bring both indexes in ``index_dir`` in line with ``books``; return the vector index read back.
+
+    Only chunks of new and changed books are embedded. ``source`` names this
+    state of the books: if the indexes came from the same one, nothing is done.
+    """
+    index = IndexStore(spark, books, source, index_dir).index()
+    return index.vectors
+
+
 def vector_topk_job(spark: SparkSession, root: str, k: int = VECTOR_K, index_dir: str | None = None) -> DataFrame:
     """The ``k`` chunks most similar to each question, exactly."""
-    vectors = IndexStore(spark, root, index_dir).vectors()
+    vectors = IndexStore.of_tables(spark, root, index_dir).vectors()
     return vector_topk(vectors, question_vectors(question_rows(spark, root)), k)
 
 
 def approx_vector_topk_job(spark: SparkSession, root: str, k: int = VECTOR_K, index_dir: str | None = None) -> DataFrame:
-    """An approximation of ``vector_topk_job`` that probes only the nearest chunk clusters."""
-    clustered, centres = IndexStore(spark, root, index_dir).clusters()
-    return approx_vector_topk(clustered, centres, question_vectors(question_rows(spark, root)), k)
+    """An approximation of ``vector_topk_job`` that compares short codes first."""
+    packed = IndexStore.of_tables(spark, root, index_dir).packed()
+    return approx_vector_topk(packed, question_vectors(question_rows(spark, root)), k)
 
 
 def _mmr_hits(idx: RetrievalIndex, qvec: DataFrame) -> DataFrame:
@@ -216,7 +214,7 @@ def _mmr_hits(idx: RetrievalIndex, qvec: DataFrame) -> DataFrame:
 
 def mmr_rerank_job(spark: SparkSession, root: str, index_dir: str | None = None) -> DataFrame:
     """Each question's 20 vector candidates re-ranked by MMR down to 5."""
-    idx = IndexStore(spark, root, index_dir).index()
+    idx = IndexStore.of_tables(spark, root, index_dir).index()
     return _mmr_hits(idx, question_vectors(question_rows(spark, root)))
 
 
@@ -227,7 +225,7 @@ def bm25_index_job(spark: SparkSession, root: str) -> DataFrame:
 
 def bm25_topk_job(spark: SparkSession, root: str, k: int = KEYWORD_K, index_dir: str | None = None) -> DataFrame:
     """The ``k`` best chunks per question by BM25."""
-    return bm25_topk(IndexStore(spark, root, index_dir).keyword(), question_rows(spark, root), k)
+    return bm25_topk(IndexStore.of_tables(spark, root, index_dir).keyword(), question_rows(spark, root), k)
 
 
 def _hybrid(idx: RetrievalIndex, questions: DataFrame, qvec: DataFrame) -> DataFrame:
@@ -239,7 +237,7 @@ def _hybrid(idx: RetrievalIndex, questions: DataFrame, qvec: DataFrame) -> DataF
 
 def hybrid_hits(spark: SparkSession, root: str, index_dir: str | None = None) -> DataFrame:
     """Vector and keyword hits merged, de-duplicated and ordered for a long context."""
-    idx = IndexStore(spark, root, index_dir).index()
+    idx = IndexStore.of_tables(spark, root, index_dir).index()
     questions = question_rows(spark, root)
     return _hybrid(idx, questions, question_vectors(questions))
 
@@ -250,7 +248,7 @@ def question_coverage(spark: SparkSession, root: str, index_dir: str | None = No
     ``overlap`` is the share of chunks in both lists among those in either,
     null for questions without hits.
     """
-    idx = IndexStore(spark, root, index_dir).index()
+    idx = IndexStore.of_tables(spark, root, index_dir).index()
     questions = question_rows(spark, root)
     by_vector = _mmr_hits(idx, question_vectors(questions)).select("query_id", "chunk_id", F.lit(1).alias("v"), F.lit(0).alias("k"))
     by_keyword = bm25_topk(idx.keyword, questions, KEYWORD_K).select("query_id", "chunk_id", F.lit(0).alias("v"), F.lit(1).alias("k"))
@@ -279,7 +277,7 @@ def prompts_for(idx: RetrievalIndex, questions: DataFrame, qvec: DataFrame) -> D
 
 def rag_prompts(spark: SparkSession, root: str, index_dir: str | None = None) -> DataFrame:
     """The whole retrieval job, reusing stored indexes when present."""
-    idx = IndexStore(spark, root, index_dir).index()
+    idx = IndexStore.of_tables(spark, root, index_dir).index()
     questions = question_rows(spark, root)
     return prompts_for(idx, questions, question_vectors(questions))
 
@@ -294,8 +292,8 @@ def _model_embedder(load_model, text_col: str):
 def embed_chunks_with_model(spark: SparkSession, root: str, load_model, model_name: str,
                             index_dir: str | None = None) -> DataFrame:
     """Embed every chunk with a supplied model and store the unit vectors under the model's name."""
-    store = IndexStore(spark, root, index_dir)
-    return store.vectors(model_name, _model_embedder(load_model, "text"), reuse=False).select("chunk_id", "embedding")
+    store = IndexStore.of_tables(spark, root, index_dir)
+    return store.vectors(model_name, _model_embedder(load_model, "text"), anew=True).select("chunk_id", "embedding")
 
 
 def semantic_rag_prompts(spark: SparkSession, root: str, load_model, model_name: str,
@@ -304,7 +302,7 @@ def semantic_rag_prompts(spark: SparkSession, root: str, load_model, model_name:
 
     Chunk vectors stored under ``model_name`` are reused.
     """
-    idx = IndexStore(spark, root, index_dir).index(model_name, _model_embedder(load_model, "text"))
+    idx = IndexStore.of_tables(spark, root, index_dir).index(model_name, _model_embedder(load_model, "text"))
     questions = question_rows(spark, root)
     qvec = question_vectors(questions, _model_embedder(load_model, "question"))
     return prompts_for(idx, questions, qvec)
