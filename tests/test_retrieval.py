@@ -1,3 +1,5 @@
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -291,6 +293,30 @@ def test_common_word_gives_k_rows_in_id_order(spark):
     assert empty.terms.count() == 0 and bm25_topk(empty, queries).count() == 0
 
 
+def test_blocks_without_a_chance_are_not_scored(spark, monkeypatch):
+    from tidepool.operators import keyword as K
+
+    # made-up chunks: the first block has many short ones about whales, the others mention them once
+    texts = [("a%03d" % i, "whale " * (9 + i % 5)) for i in range(40)] + [("b%03d" % i, "whale " + f"w{i} " * 60) for i in range(400)]
+    index = K.bm25_index(spark.createDataFrame(texts, "chunk_id string, text string").coalesce(1))
+    queries = spark.createDataFrame([(1, "whale"), (2, "whale w7"), (3, "w399 w20"), (4, "other")], "query_id long, question string")
+    monkeypatch.setattr(K, "CHUNKS_PER_BLOCK", 40)
+    pack, score = K._pack_postings, K._scorer(5, 1.5, 0.75)
+    tokens = pd.DataFrame({"chunk_id": [c for c, _ in texts], "tokens": [np.array(t.split(), object) for _, t in texts], "bucket": 0})
+    idf = {r.term: r.idf for r in index.terms.collect()}
+    asked = {r.query_id: [t for t in sorted(set(r.question.split())) if t in idf] for r in queries.collect()}
+    block = next(K._pack_queries([pd.DataFrame({"query_id": [q for q, t in asked.items() if t], "query_terms": [np.array(t, object) for t in asked.values() if t],
+                                                "weights": [np.array([idf[x] for x in t]) for t in asked.values() if t]})]))
+    pairs = pd.concat(pack([tokens])).merge(block.assign(query_block=0), how="cross").assign(avg_len=index.stats.first().avg_len)
+    assert len(pairs) == 11
+    seen = [set(out["query_id"]) for out in score([pairs])]
+    assert 1 in seen[0] and not any(1 in ids for ids in seen[1:]) and any(3 in ids for ids in seen[1:])
+    found = pd.concat(score([pairs])).sort_values(["query_id", "score", "chunk_id"], ascending=[True, False, True]).groupby("query_id").head(5)
+    monkeypatch.setattr(K, "hopeful", lambda owners, most, best: np.ones(len(best), bool))
+    every = pd.concat(score([pairs])).sort_values(["query_id", "score", "chunk_id"], ascending=[True, False, True]).groupby("query_id").head(5)
+    assert found.values.tolist() == every.values.tolist()
+
+
 def test_standalone_redundancy_and_order(spark):
     from tidepool.operators.context import drop_redundant, reorder_long_context
 

@@ -4,7 +4,8 @@ The index holds document frequencies, from one aggregation over all chunks,
 and postings in blocks of a few hundred chunks each. A search brings blocks of
 questions to the posting blocks and adds up scores inside the pair, so a word
 that stands in every chunk costs an array addition and no row: a block pair
-gives at most ``k`` rows per question.
+gives at most ``k`` rows per question. A block's largest counts bound its scores,
+so questions that already have ``k`` better chunks pass it by.
 """
 
 from __future__ import annotations
@@ -25,10 +26,11 @@ CHUNKS_PER_BLOCK = 512
 QUERIES_PER_BLOCK = 1024
 
 # A posting block: its chunks by id, its terms, and for term t the entries
-# starts[t] to starts[t + 1] of places (positions in chunk_ids) and counts.
-# All its chunks are of one bucket.
+# starts[t] to starts[t + 1] of places (positions in chunk_ids) and counts, and
+# the largest count in tops. All its chunks are of one bucket.
 POSTINGS = (
-    "chunk_ids array<string>, lengths array<int>, terms array<string>, starts array<int>, places array<int>, counts array<int>, bucket int"
+    "chunk_ids array<string>, lengths array<int>, terms array<string>, starts array<int>, places array<int>, counts array<int>, "
+    "tops array<int>, bucket int"
 )
 
 
@@ -49,11 +51,13 @@ def _pack_postings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             lengths = part["tokens"].map(len).to_numpy()
             codes, terms = pd.factorize(np.concatenate(part["tokens"].tolist()).astype(object))
             cells, counts = np.unique(codes * n + np.repeat(np.arange(n), lengths), return_counts=True)
+            starts = np.searchsorted(cells, np.arange(len(terms) + 1) * n).astype(np.int32)
             yield pd.DataFrame({
                 "chunk_ids": [part["chunk_id"].to_numpy()],
                 "lengths": [lengths.astype(np.int32)],
                 "terms": [terms],
-                "starts": [np.searchsorted(cells, np.arange(len(terms) + 1) * n).astype(np.int32)],
+                "starts": [starts],
+                "tops": [np.maximum.reduceat(counts, starts[:-1]).astype(np.int32) if len(terms) else np.zeros(0, np.int32)],
                 "places": [(cells % n).astype(np.int32)],
                 "counts": [counts.astype(np.int32)],
                 "bucket": [bucket],
@@ -127,23 +131,49 @@ def _pack_queries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             })
 
 
+def hopeful(owners: np.ndarray, most: np.ndarray, best: np.ndarray) -> np.ndarray:
+    """Whether each question may find a chunk in a block that ranks among its best so far.
+
+    ``most`` bounds what each of the block's terms in a question, whose number
+    is in ``owners``, can add to a score; ``best`` has the ``k`` best scores of
+    every question so far. Equal scores may still win by their id.
+    """
+    bound = np.bincount(owners, np.maximum(most, 0), minlength=len(best))
+    return np.isin(np.arange(len(best)), owners) & (bound + 1e-6 >= best.min(axis=1))
+
+
 def _scorer(k: int, k1: float, b: float):
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best_of: dict[int, np.ndarray] = {}
         for pdf in batches:
             for pair in pdf.itertuples(index=False):
+                best = best_of.setdefault(pair.query_block, np.full((len(pair.query_ids), k), -np.inf))
+                place_of = {term: i for i, term in enumerate(pair.terms)}
+                found = np.array([place_of.get(term, -1) for term in pair.query_terms], dtype=np.int64)
+                owners, weights, found = pair.owners[found >= 0], pair.weights[found >= 0], found[found >= 0]
+                if not len(found):
+                    continue
                 norm = k1 * (1 - b + b * pair.lengths / pair.avg_len)
+                tops = pair.tops[found]
+                scored = np.flatnonzero(hopeful(owners, weights * tops * (k1 + 1) / (tops + norm.min()), best))
+                row_of = np.full(len(best), -1)
+                row_of[scored] = np.arange(len(scored))
                 gains = pair.counts * (k1 + 1) / (pair.counts + norm[pair.places])
-                place_of = {term: i for i, term in enumerate(pair.terms)}
-                scores = np.zeros((len(pair.query_ids), len(pair.chunk_ids)))
-                shared = np.zeros(scores.shape, dtype=bool)
-                for owner, term, weight in zip(pair.owners, pair.query_terms, pair.weights):
-                    i = place_of.get(term)
-                    if i is not None:
-                        entries = slice(pair.starts[i], pair.starts[i + 1])
-                        scores[owner, pair.places[entries]] += weight * gains[entries]
-                        shared[owner, pair.places[entries]] = True
-                rows, places, best = best_in_block(scores, k, shared)
-                yield pd.DataFrame({"query_id": pair.query_ids[rows], "chunk_id": pair.chunk_ids[places], "score": best})
+                used = row_of[owners] >= 0
+                row, first, last, weights = row_of[owners[used]], pair.starts[found[used]], pair.starts[found[used] + 1], weights[used]
+                # all entries of all terms of the scored questions, one after another
+                n = (last - first).astype(np.int64)
+                entries = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+                shape = len(scored), len(pair.chunk_ids)
+                cells = np.repeat(row, n) * shape[1] + pair.places[entries]
+                scores = np.bincount(cells, np.repeat(weights, n) * gains[entries], shape[0] * shape[1]).reshape(shape)
+                shared = np.bincount(cells, minlength=shape[0] * shape[1]).reshape(shape) > 0
+                rows, places, values = best_in_block(scores, k, shared)
+                # the rows of a question are adjacent
+                new = np.full((len(scored), k), -np.inf)
+                new[rows, np.arange(len(rows)) - np.searchsorted(rows, rows)] = values
+                best[scored] = np.partition(np.hstack([best[scored], new]), k, axis=1)[:, k:]
+                yield pd.DataFrame({"query_id": pair.query_ids[scored[rows]], "chunk_id": pair.chunk_ids[places], "score": values})
 
     return score
 
@@ -167,7 +197,7 @@ def bm25_topk(index: Bm25Index, queries: DataFrame, k: int = 5, k1: float = 1.5,
     )
     query_blocks = weighted.select("query_id", F.col("t.term").alias("query_terms"), F.col("t.weight").alias("weights")).mapInPandas(
         _pack_queries, "query_ids array<bigint>, owners array<int>, query_terms array<string>, weights array<double>"
-    )
+    ).withColumn("query_block", F.monotonically_increasing_id())
     # every question may share a word with every chunk, so the blocks have no key to join on
     pairs = index.postings.crossJoin(query_blocks).withColumn("avg_len", index.stats.select("avg_len").scalar())
     hits = pairs.mapInPandas(_scorer(k, k1, b), "query_id bigint, chunk_id string, score double")
