@@ -94,7 +94,11 @@ def test_run_outcomes_stream_equals_batch(spark, odd_root, scratch, inbox, lines
     registry = load(spark, odd_root, "app_registry")
     args = (f"{scratch}/groups", f"{scratch}/outcomes", f"{scratch}/ckpt")
     _arrive(files, inbox, [0, 1])
-    S.start_run_outcomes(spark, inbox, registry, *args, buckets=8, lines_per_group=lines_per_group)
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    spark.conf.set(mode, "dynamic")  # the user's own choice, which the stream leaves alone
+    first = S.start_run_outcomes(spark, inbox, registry, *args, buckets=8, lines_per_group=lines_per_group, max_bytes_per_trigger=1)
+    assert spark.conf.get(mode) == "dynamic" and first.lastProgress.batchId >= 1  # one file a batch
+    spark.conf.unset(mode)
     _arrive(files, inbox, [2, 3])
     S.start_run_outcomes(spark, inbox, registry, *args, buckets=8, lines_per_group=lines_per_group)
     S.start_run_outcomes(spark, inbox, registry, *args, buckets=8, lines_per_group=lines_per_group)

@@ -72,15 +72,13 @@ def read_line_files(spark: SparkSession, path: str, id_pattern: str = r"^(\d+)\.
     )
 
 
-def stream_parquet(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = 1) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema, max_bytes_per_trigger: int = 4 << 30) -> DataFrame:
     """A file stream over a Parquet folder, or over a single Parquet file.
 
-    The schema is declared, as streams require. ``max_files_per_trigger``
-    bounds the input of each micro-batch.
+    The schema is declared, as streams require. ``max_bytes_per_trigger``
+    bounds the input of each micro-batch, which has one file at least.
     """
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     clean = path.rstrip("/")
     if _is_file(spark, clean) and "/" in clean:
         parent, name = clean.rsplit("/", 1)

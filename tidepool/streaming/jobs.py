@@ -43,14 +43,14 @@ def _finish(query: StreamingQuery, wait: bool) -> StreamingQuery:
 # --- pickups per hour --------------------------------------------------------
 
 def start_pickup_hours(spark: SparkSession, source: str, out_path: str, checkpoint: str, trigger: str | None = None,
-                       max_files_per_trigger: int = 1, wait: bool = True) -> StreamingQuery:
+                       max_bytes_per_trigger: int = 4 << 30, wait: bool = True) -> StreamingQuery:
     """Keep per-hour pickup counts current in ``out_path``.
 
     The aggregation state (at most 24 keys) lives in the checkpoint; each
     micro-batch overwrites ``out_path`` with the complete counts, so a
     replayed batch writes the same result again.
     """
-    rows = stream_parquet(spark, source, PICKUPS, max_files_per_trigger)
+    rows = stream_parquet(spark, source, PICKUPS, max_bytes_per_trigger)
     counts = (
         rows.select(parse_slash_datetime("pickup_time").alias("ts"))
         .filter(F.col("ts").isNotNull())
@@ -75,7 +75,7 @@ def read_pickup_hours(spark: SparkSession, out_path: str) -> DataFrame:
 # --- feedback appends --------------------------------------------------------
 
 def start_feedback_append(spark: SparkSession, source: str, table: str, checkpoint: str, trigger: str | None = None,
-                          max_files_per_trigger: int = 1, wait: bool = True) -> StreamingQuery:
+                          max_bytes_per_trigger: int = 4 << 30, wait: bool = True) -> StreamingQuery:
     """Append arriving feedback to ``table`` (created if missing), stamped with the micro-batch time.
 
     ``current_timestamp()`` in a stream is the batch's processing time. Every
@@ -85,7 +85,7 @@ def start_feedback_append(spark: SparkSession, source: str, table: str, checkpoi
     """
     ensure_table(spark, table, FEEDBACK)
     folder = f"{batch_folder(spark, table)}/stream-{hashlib.sha256(checkpoint.encode()).hexdigest()[:12]}"
-    rows = stream_parquet(spark, source, FEEDBACK, max_files_per_trigger).select(
+    rows = stream_parquet(spark, source, FEEDBACK, max_bytes_per_trigger).select(
         "email", "feedback", F.date_format(F.current_timestamp(), STAMP_FORMAT).alias("datetime")
     )
 
@@ -116,13 +116,13 @@ def log_archive_rows(lines: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def start_log_archive(spark: SparkSession, source: str, registry: DataFrame, archive_path: str, checkpoint: str,
-                      trigger: str | None = None, max_files_per_trigger: int = 1, wait: bool = True) -> StreamingQuery:
+                      trigger: str | None = None, max_bytes_per_trigger: int = 4 << 30, wait: bool = True) -> StreamingQuery:
     """Continuously append scrubbed, classified, parsed lines to an hourly-partitioned folder.
 
     Stateless: each line is filed under its own period, late or not. The
     file sink's commit log makes every batch land exactly once.
     """
-    lines = stream_parquet(spark, source, APP_LOGS, max_files_per_trigger)
+    lines = stream_parquet(spark, source, APP_LOGS, max_bytes_per_trigger)
     rows = log_archive_rows(lines, registry).withColumn(L.PERIOD_KEY, F.unix_seconds("period_start")).drop("period_start")
     writer = (
         rows.writeStream.outputMode("append")

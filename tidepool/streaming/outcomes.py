@@ -3,13 +3,12 @@
 A run's outcome needs its distinct lines up to its first fatal line, and a
 late fatal line can shorten that prefix at any time. The stream therefore
 keeps, per run and group of ``LINES_PER_GROUP`` consecutive line numbers,
-the group's distinct line numbers in Spark's state store
-(``applyInPandasWithState``): a hot run is spread over many small state
-entries instead of one large one, and repeats are recognised however late
-they arrive.
+a bitmap of the lines seen in Spark's state store (``applyInPandasWithState``):
+a hot run is spread over many entries of half a kilobyte each, and repeats are
+recognised however late they arrive.
 
 Each micro-batch emits the summaries of the groups it changed; a
-``foreachBatch`` merges them into a summary table (one row per group, about
+``foreachBatch`` stores them, so the batch is worked out once, merges them into a summary table (one row per group, about
 one row per few thousand lines) and recomputes the outcomes of the runs in
 the touched buckets from that small table. Both tables are partitioned by
 run bucket and only touched buckets are overwritten, so a replayed batch
@@ -33,45 +32,38 @@ RUN_BUCKETS = 64
 GROUP_SUMMARY = (
     "run_id bigint, grp bigint, app_id bigint, n_lines bigint, fatal_key bigint, n_upto_fatal bigint, first_start bigint"
 )
-GROUP_STATE = "line_nos array<bigint>, app_id bigint, fatal_key bigint, first_start bigint"
+GROUP_STATE = "seen binary, app_id bigint, fatal_key bigint, first_start bigint"
 OUTCOMES = "run_id bigint, app_id bigint, started boolean, fatal string, fatal_line_no bigint, n_lines bigint, bucket int"
 
 
-def _summarise_group(key, batches, state):
-    """Merge new lines into one group's state and emit the group's summary.
+def _summariser(lines_per_group: int):
+    """Merges new lines into one group's state and emits the group's summary.
 
     ``fatal_key`` is ``line_no * 2 + kind`` of the group's first fatal line;
     ``n_upto_fatal`` counts the group's distinct lines up to that line.
     """
-    import numpy as np
-    import pandas as pd
 
-    run_id, grp = key
-    if state.exists:
-        old_nos, app_id, fatal_key, first_start = state.get
-        nos = {int(x) for x in old_nos}
-    else:
-        nos, app_id, fatal_key, first_start = set(), None, None, None
-
-    def smaller(current, values):
-        values = values.dropna()
-        if not len(values):
-            return current
-        low = int(values.min())
-        return low if current is None else min(current, low)
-
-    for pdf in batches:
-        nos.update(int(x) for x in pdf["line_no"])
-        app_id = smaller(app_id, pdf["app_id"])
-        fatal_key = smaller(fatal_key, pdf["fatal_key"])
-        first_start = smaller(first_start, pdf.loc[pdf["started"].fillna(False).astype(bool), "line_no"])
-    ordered = np.array(sorted(nos), dtype=np.int64)
-    upto = len(ordered) if fatal_key is None else int(np.searchsorted(ordered, fatal_key // 2, side="right"))
-    state.update((ordered.tolist(), app_id, fatal_key, first_start))
-    yield pd.DataFrame({
-        "run_id": [run_id], "grp": [grp], "app_id": [app_id], "n_lines": [len(ordered)],
-        "fatal_key": [fatal_key], "n_upto_fatal": [upto], "first_start": [first_start],
-    })
+    def summarise(key, batches, state):
+        import numpy as np
+        import pandas as pd
+
+        run_id, grp = key
+        packed, *firsts = state.get if state.exists else (bytes(-(-lines_per_group // 8)), None, None, None)
+        seen = np.unpackbits(np.frombuffer(packed, np.uint8), count=lines_per_group)
+
+        for pdf in batches:
+            seen[pdf["line_no"].to_numpy(np.int64) - grp * lines_per_group] = 1
+            found = pdf["app_id"].min(), pdf["fatal_key"].min(), pdf["line_no"].where(pdf["started"]).min()
+            firsts = [old if pd.isna(new) else int(new) if old is None else min(old, int(new)) for old, new in zip(firsts, found)]
+        app_id, fatal_key, first_start = firsts
+        upto = lines_per_group if fatal_key is None else fatal_key // 2 - grp * lines_per_group + 1
+        state.update((np.packbits(seen).tobytes(), *firsts))
+        yield pd.DataFrame({
+            "run_id": [run_id], "grp": [grp], "app_id": [app_id], "n_lines": [int(seen.sum())],
+            "fatal_key": [fatal_key], "n_upto_fatal": [int(seen[:upto].sum())], "first_start": [first_start],
+        })
+
+    return summarise
 
 
 def outcomes_from_groups(groups: DataFrame, lines_per_group: int = LINES_PER_GROUP) -> DataFrame:
@@ -107,11 +99,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def start_run_outcomes(spark: SparkSession, source: str, registry: DataFrame, summary_path: str, out_path: str,
-                       checkpoint: str, trigger: str | None = None, max_files_per_trigger: int = 1,
+                       checkpoint: str, trigger: str | None = None, max_bytes_per_trigger: int = 4 << 30,
                        buckets: int = RUN_BUCKETS, lines_per_group: int = LINES_PER_GROUP,
                        wait: bool = True) -> StreamingQuery:
     """Start (and by default finish) the stream; see the module description."""
-    lines = stream_parquet(spark, source, APP_LOGS, max_files_per_trigger)
+    lines = stream_parquet(spark, source, APP_LOGS, max_bytes_per_trigger)
     scrubbed = L.scrub_logs(lines.select("run_id", "line_no", "app_id", "source", "line"), registry)
     classified = L.classify_logs(scrubbed)
     code = F.when(F.col("fatal") == L.FATAL_KINDS[0], F.lit(0)).when(F.col("fatal") == L.FATAL_KINDS[1], F.lit(1))
@@ -121,31 +113,27 @@ def start_run_outcomes(spark: SparkSession, source: str, registry: DataFrame, su
         F.floor(F.col("line_no") / lines_per_group).cast("bigint").alias("grp"),
     )
     summaries = keyed.groupBy("run_id", "grp").applyInPandasWithState(
-        _summarise_group, GROUP_SUMMARY, GROUP_STATE, "update", GroupStateTimeout.NoTimeout
+        _summariser(lines_per_group), GROUP_SUMMARY, GROUP_STATE, "update", GroupStateTimeout.NoTimeout
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         sess = batch.sparkSession
         bucket = F.pmod(F.xxhash64("run_id"), F.lit(buckets)).cast("int")
-        fresh = batch.withColumn("bucket", bucket)
-        touched = [r.bucket for r in fresh.select("bucket").distinct().collect()]  # at most `buckets` values
-        if not touched:
-            return
+        rows = GROUP_SUMMARY + ", bucket int"
+
+        def replace(table: DataFrame, path: str) -> None:
+            table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+
+        batch.withColumn("bucket", bucket).write.mode("overwrite").parquet(f"{summary_path}__batch")
+        fresh = sess.read.schema(rows).parquet(f"{summary_path}__batch")
+        touched = F.col("bucket").isin([r.bucket for r in fresh.select("bucket").distinct().collect()])  # at most `buckets` values
         if _exists(sess, summary_path):
-            stored = sess.read.schema(GROUP_SUMMARY + ", bucket int").parquet(summary_path).filter(F.col("bucket").isin(touched))
-            kept = stored.join(fresh.select("run_id", "grp"), ["run_id", "grp"], "left_anti")
-            merged = kept.unionByName(fresh)
+            stored = sess.read.schema(rows).parquet(summary_path).filter(touched)
+            replace(stored.join(fresh.select("run_id", "grp"), ["run_id", "grp"], "left_anti").unionByName(fresh), summary_path)
         else:
-            merged = fresh
-        sess.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            staging = f"{summary_path}__batch"
-            merged.write.mode("overwrite").parquet(staging)
-            groups = sess.read.parquet(staging)
-            groups.write.mode("overwrite").partitionBy("bucket").parquet(summary_path)
-            outcomes_from_groups(groups, lines_per_group).withColumn("bucket", bucket).write.mode("overwrite").partitionBy("bucket").parquet(out_path)
-        finally:
-            sess.conf.unset("spark.sql.sources.partitionOverwriteMode")
+            replace(fresh, summary_path)
+        groups = sess.read.schema(rows).parquet(summary_path).filter(touched)
+        replace(outcomes_from_groups(groups, lines_per_group).withColumn("bucket", bucket), out_path)
 
     writer = summaries.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     if trigger in (None, "availableNow"):
