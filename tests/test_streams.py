@@ -8,12 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tidepool.operators import logs as L
 from tidepool.plans import logs as LP
 from tidepool.plans import pickups as PP
+from tidepool.plans import streams as SP
 from tidepool.plans.schemas import FEEDBACK, load
 from tidepool.sources.tables import append_stamped, ensure_table
 from tidepool.streaming import jobs as S
-from tests.oracle import rows_of
+from tests.oracle import assert_same, rows_of
 
 
 def _split(table_path, folder, parts, key):
@@ -87,6 +89,35 @@ def test_log_archive_stream_equals_batch(spark, odd_root, scratch, inbox):
     assert _multiset(got) == _multiset(batch.select(*got.columns))
 
 
+def test_rotation_and_backups_equal_sql_after_restarts(spark, odd_root, scratch, inbox):
+    files = _split(f"{odd_root}/app_logs.parquet", f"{scratch}/parts", 5, "t")
+    os.makedirs(inbox)
+    registry = load(spark, odd_root, "app_registry")
+    for new in ([0, 1], [2], [3, 4], []):
+        _arrive(files, inbox, new)
+        S.start_log_rotation(spark, inbox, registry, f"{scratch}/days", f"{scratch}/ckpt-days", max_bytes_per_trigger=1)
+        S.start_log_backups(spark, inbox, registry, f"{scratch}/logs", f"{scratch}/ckpt-logs", "04:00", "America/New_York", max_bytes_per_trigger=1)
+    assert_same(S.read_rotated_logs(spark, f"{scratch}/days"), odd_root, SP.ROTATED_LOGS_SQL)
+    assert_same(S.read_log_backups(spark, f"{scratch}/logs"), odd_root, SP.LOG_BACKUPS_SQL)
+    archived = spark.read.option("recursiveFileLookup", "true").schema("line string").parquet(f"{scratch}/logs/archive")
+    assert archived.count() == S.read_rotated_logs(spark, f"{scratch}/days").count()
+
+
+def test_daily_periods_follow_clock_changes(spark):
+    # New York moves its clocks on 2026-03-08 and 2026-11-01
+    from datetime import datetime, timedelta, timezone
+    from zoneinfo import ZoneInfo
+
+    zone = ZoneInfo("America/New_York")
+    for at_time in ("00:00", "01:30", "02:30", "04:00"):
+        h, m = map(int, at_time.split(":"))
+        for first in (datetime(2026, 3, 6), datetime(2026, 10, 30)):
+            starts = sorted((first + timedelta(days=d, hours=h, minutes=m)).replace(tzinfo=zone).timestamp() for d in range(-2, 6))
+            times = [int(first.replace(tzinfo=timezone.utc).timestamp()) + 600 * k + 7 for k in range(500)]
+            rows = spark.createDataFrame([(t,) for t in times], "t long").select("t", F.unix_seconds(L.day_period(F.timestamp_seconds("t"), at_time, "America/New_York")))
+            assert {r[0]: r[1] for r in rows.collect()} == {t: int(max(s for s in starts if s <= t)) for t in times}
+
+
 @pytest.mark.parametrize("lines_per_group", [8, 4096])
 def test_run_outcomes_stream_equals_batch(spark, odd_root, scratch, inbox, lines_per_group):
     files = _split(f"{odd_root}/app_logs.parquet", f"{scratch}/parts", 4, "r")

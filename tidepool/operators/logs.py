@@ -195,6 +195,26 @@ def hour_period(ts: Column, seconds: int = 3600, offset_seconds: int = 0) -> Col
     return F.timestamp_seconds(F.floor(secs / seconds) * seconds + offset_seconds)
 
 
+def day_period(ts: Column, at_time: str = "00:00", zone: str = "UTC") -> Column:
+    """Start of the period containing ``ts`` that runs from ``at_time`` on a day in ``zone`` to the same on the next.
+
+    Periods follow the zone's clock changes, whatever the session's time zone. A
+    time that a change leaves out is moved on by it, and of two the first counts.
+    """
+    hours, minutes = (int(part) for part in at_time.split(":"))
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), epoch + F.make_dt_interval(secs=F.unix_seconds(ts)))
+    day = (local - F.make_dt_interval(hours=F.lit(hours), mins=F.lit(minutes))).cast("date")
+
+    def start(days: int) -> Column:
+        begin = F.date_add(day, days).cast("timestamp_ntz") + F.make_dt_interval(hours=F.lit(hours), mins=F.lit(minutes))
+        at = F.timestamp_seconds(F.timestamp_diff("SECOND", epoch, F.convert_timezone(F.lit(zone), F.lit("UTC"), begin)))
+        return F.when(at <= ts, at)
+
+    # next to a clock change the day may be off by one
+    return F.greatest(start(-1), start(0), start(1))
+
+
 def utc_day(ts: Column) -> Column:
     """The UTC calendar date of an instant, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))

@@ -192,7 +192,7 @@ def load_log_files(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # The same results stated in DuckDB SQL, over views named like the tables; the tests compare.
 
-_LOG_RE = (
+LOG_LINE_SQL = (
     "^\\[(\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}[+-]\\d{4})\\] \\[(DEBUG|INFO|WARNING|ERROR|CRITICAL)\\] "
     "\\{([^:{}]*)\\.py:([^:{}]*):(\\d+)\\} - (.*)$"
 )
@@ -202,17 +202,17 @@ def _parsed_sql(min_rank: int, extra: str = "") -> str:
     return f"""
 WITH m AS (
   SELECT run_id, line_no, app_id, line,
-    regexp_full_match(line, '(?s){_LOG_RE}') AS ok0,
-    try_strptime(regexp_extract(line, '(?s){_LOG_RE}', 1), '%Y-%m-%dT%H:%M:%S%z') AS ts0
+    regexp_full_match(line, '(?s){LOG_LINE_SQL}') AS ok0,
+    try_strptime(regexp_extract(line, '(?s){LOG_LINE_SQL}', 1), '%Y-%m-%dT%H:%M:%S%z') AS ts0
   FROM app_logs {extra}),
 p AS (
   SELECT run_id, line_no, app_id,
     CASE WHEN ok0 AND ts0 IS NOT NULL THEN ts0 END AS ts,
-    CASE WHEN ok0 AND ts0 IS NOT NULL THEN regexp_extract(line, '(?s){_LOG_RE}', 2) END AS level,
-    CASE WHEN ok0 AND ts0 IS NOT NULL THEN regexp_extract(line, '(?s){_LOG_RE}', 3) END AS module,
-    CASE WHEN ok0 AND ts0 IS NOT NULL THEN regexp_extract(line, '(?s){_LOG_RE}', 4) END AS func,
-    CASE WHEN ok0 AND ts0 IS NOT NULL THEN TRY_CAST(regexp_extract(line, '(?s){_LOG_RE}', 5) AS INTEGER) END AS lineno,
-    CASE WHEN ok0 AND ts0 IS NOT NULL THEN regexp_extract(line, '(?s){_LOG_RE}', 6) END AS message,
+    CASE WHEN ok0 AND ts0 IS NOT NULL THEN regexp_extract(line, '(?s){LOG_LINE_SQL}', 2) END AS level,
+    CASE WHEN ok0 AND ts0 IS NOT NULL THEN regexp_extract(line, '(?s){LOG_LINE_SQL}', 3) END AS module,
+    CASE WHEN ok0 AND ts0 IS NOT NULL THEN regexp_extract(line, '(?s){LOG_LINE_SQL}', 4) END AS func,
+    CASE WHEN ok0 AND ts0 IS NOT NULL THEN TRY_CAST(regexp_extract(line, '(?s){LOG_LINE_SQL}', 5) AS INTEGER) END AS lineno,
+    CASE WHEN ok0 AND ts0 IS NOT NULL THEN regexp_extract(line, '(?s){LOG_LINE_SQL}', 6) END AS message,
     line AS raw
   FROM m)
 SELECT * FROM p

@@ -15,31 +15,16 @@ from tidepool.plans.schemas import APP_LOGS, FEEDBACK, PICKUPS
 from tidepool.sources.files import stream_parquet
 from tidepool.sources.tables import STAMP_FORMAT, batch_folder, ensure_table
 from tidepool.streaming.outcomes import read_run_outcomes, start_run_outcomes
+from tidepool.streaming.rotation import read_log_backups, read_rotated_logs, start_log_backups, start_log_rotation
+from tidepool.streaming.runs import finish, run
 
 __all__ = [
     "start_pickup_hours", "read_pickup_hours", "start_feedback_append", "log_archive_rows", "start_log_archive",
-    "read_log_archive", "start_run_outcomes", "read_run_outcomes",
+    "read_log_archive", "start_run_outcomes", "read_run_outcomes", "start_log_rotation", "read_rotated_logs",
+    "start_log_backups", "read_log_backups",
 ]
 
 
-def _run(writer, trigger: str | None) -> StreamingQuery:
-    if trigger in (None, "availableNow"):
-        writer = writer.trigger(availableNow=True)
-    elif trigger == "once":
-        writer = writer.trigger(once=True)
-    else:
-        writer = writer.trigger(processingTime=trigger)
-    return writer.start()
-
-
-def _finish(query: StreamingQuery, wait: bool) -> StreamingQuery:
-    if wait:
-        query.awaitTermination()
-        if query.exception():
-            raise query.exception()
-    return query
-
-
 # --- pickups per hour --------------------------------------------------------
 
 def start_pickup_hours(spark: SparkSession, source: str, out_path: str, checkpoint: str, trigger: str | None = None,
@@ -62,7 +47,7 @@ def start_pickup_hours(spark: SparkSession, source: str, out_path: str, checkpoi
         batch.write.mode("overwrite").parquet(out_path)
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    return _finish(_run(writer, trigger), wait)
+    return finish(run(writer, trigger), wait)
 
 
 def read_pickup_hours(spark: SparkSession, out_path: str) -> DataFrame:
@@ -94,13 +79,13 @@ def start_feedback_append(spark: SparkSession, source: str, table: str, checkpoi
         spark.catalog.refreshTable(table)
 
     writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    return _finish(_run(writer, trigger), wait)
+    return finish(run(writer, trigger), wait)
 
 
 # --- log archive -------------------------------------------------------------
 
-def log_archive_rows(lines: DataFrame, registry: DataFrame) -> DataFrame:
-    """Scrub, classify and parse (INFO and up) lines, with their hourly period.
+def log_archive_rows(lines: DataFrame, registry: DataFrame, seconds: int = 3600) -> DataFrame:
+    """Scrub, classify and parse (INFO and up) lines, with their period of ``seconds``.
 
     Works on a batch or a stream: every step is row-local except the join of
     address lines to the (static) registry.
@@ -110,20 +95,21 @@ def log_archive_rows(lines: DataFrame, registry: DataFrame) -> DataFrame:
     parsed = classified.select("*", *L.parse_log_fields(F.col("line"), include_raw=False))
     parsed = parsed.filter(F.col("level").isNull() | (L.level_rank(F.col("level")) >= L.LEVELS.index("INFO")))
     return parsed.select(
-        L.hour_period(F.col("ts")).alias("period_start"),
+        L.hour_period(F.col("ts"), seconds).alias("period_start"),
         "run_id", "line_no", "app_id", "source", "ts", "level", "message", "line", "started", "fatal",
     )
 
 
 def start_log_archive(spark: SparkSession, source: str, registry: DataFrame, archive_path: str, checkpoint: str,
-                      trigger: str | None = None, max_bytes_per_trigger: int = 4 << 30, wait: bool = True) -> StreamingQuery:
-    """Continuously append scrubbed, classified, parsed lines to an hourly-partitioned folder.
+                      trigger: str | None = None, max_bytes_per_trigger: int = 4 << 30, wait: bool = True,
+                      seconds: int = 3600) -> StreamingQuery:
+    """Continuously append scrubbed, classified, parsed lines to a folder partitioned by periods of ``seconds``.
 
     Stateless: each line is filed under its own period, late or not. The
     file sink's commit log makes every batch land exactly once.
     """
     lines = stream_parquet(spark, source, APP_LOGS, max_bytes_per_trigger)
-    rows = log_archive_rows(lines, registry).withColumn(L.PERIOD_KEY, F.unix_seconds("period_start")).drop("period_start")
+    rows = log_archive_rows(lines, registry, seconds).withColumn(L.PERIOD_KEY, F.unix_seconds("period_start")).drop("period_start")
     writer = (
         rows.writeStream.outputMode("append")
         .format("parquet")
@@ -131,7 +117,7 @@ def start_log_archive(spark: SparkSession, source: str, registry: DataFrame, arc
         .option("checkpointLocation", checkpoint)
         .partitionBy(L.PERIOD_KEY)
     )
-    return _finish(_run(writer, trigger), wait)
+    return finish(run(writer, trigger), wait)
 
 
 LOG_ARCHIVE_SCHEMA = (

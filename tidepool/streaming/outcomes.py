@@ -25,6 +25,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tidepool.operators import logs as L
 from tidepool.plans.schemas import APP_LOGS
 from tidepool.sources.files import stream_parquet
+from tidepool.streaming.runs import finish, run
 
 LINES_PER_GROUP = 4096
 RUN_BUCKETS = 64
@@ -136,18 +137,7 @@ def start_run_outcomes(spark: SparkSession, source: str, registry: DataFrame, su
         replace(outcomes_from_groups(groups, lines_per_group).withColumn("bucket", bucket), out_path)
 
     writer = summaries.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    if trigger in (None, "availableNow"):
-        writer = writer.trigger(availableNow=True)
-    elif trigger == "once":
-        writer = writer.trigger(once=True)
-    else:
-        writer = writer.trigger(processingTime=trigger)
-    query = writer.start()
-    if wait:
-        query.awaitTermination()
-        if query.exception():
-            raise query.exception()
-    return query
+    return finish(run(writer, trigger), wait)
 
 
 def read_run_outcomes(spark: SparkSession, out_path: str) -> DataFrame:
