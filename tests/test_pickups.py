@@ -105,3 +105,35 @@ def test_parse_times(spark):
          ("2026-09-12T08:15:00",), ("9/4/2026 7:3:09",), ("12/30/2026 23:59:59",)], "t string")
     got = [r[0] for r in df.select(parse_slash_datetime("t")).collect()]
     assert [g is not None for g in got] == [True, False, False, False, False, False, False, False, True]
+
+
+def test_many_polygons_equal_one_at_a_time(spark):
+    from tidepool.functions.geometry import in_polygon
+    from tidepool.operators.regions import count_in_polygons
+
+    r = np.random.default_rng(4)
+    xy = np.concatenate([r.normal(size=(1500, 2)), r.integers(-4, 5, (300, 2)) / 2, [[np.nan, 0], [np.inf, 0]]])
+    points = spark.createDataFrame([*map(tuple, xy.tolist()), (None, 1.0), *[(0.5, 0.5)] * 40], "x double, y double")
+    shapes = [(r.normal(size=(int(r.integers(3, 9)), 2)) * 2.0 ** r.integers(-5, 4)).round(int(r.integers(0, 4))).tolist() for _ in range(40)]
+    shapes += [[(0, 0), (1, 0), (1, 1), (0, 1)], [(0, 0), (1, 1)], [(0, 0)] * 4, [(-1, 0), (1, 0), (0, 0)]]
+    polygons = spark.createDataFrame([(i, [tuple(map(float, p)) for p in s]) for i, s in enumerate(shapes)] + [(99, None)],
+                                     "polygon_id long, vertices array<struct<x: double, y: double>>")
+    got = {row.polygon_id: row.n_selected for row in count_in_polygons(points, polygons, "x", "y").collect()}
+    flags = points.select(*[F.count_if(in_polygon("x", "y", s)).alias(str(i)) for i, s in enumerate(shapes) if len(s) > 2])
+    want = {int(k): v for k, v in flags.first().asDict().items()}
+    assert got == {**{i: 0 for i in range(len(shapes))}, **want, 99: 0} and sum(want.values()) > 3000
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_stored_cells_answer_selections(spark, data_root, tmp_path, which):
+    from tidepool.operators.histograms import linked_histograms
+
+    root = f"{data_root}/{which}"
+    store = P.linked_histogram_store(spark, root, out_dir=str(tmp_path / "cells"))
+    assert_same(store, root, P.LINKED_HISTOGRAM_STORE_SQL)
+    points = P._map_points(spark, root)
+    ends = store.agg(F.min("lon_lo").alias("a"), F.max(F.when(F.col("lon_bin") < 7, F.col("lon_hi"))).alias("b")).first()
+    for cells, rows in ((F.col("lon_bin") < 7, F.col("lon") < ends.b), (F.lit(True), F.lit(True)), (F.lit(False), F.lit(False))):
+        got = {(r.axis, r.bin): (round(r.lo, 9), round(r.hi, 9), r.selected, r.unselected) for r in P.linked_from_store(store, cells).collect()}
+        want = {(r.axis, r.bin): (round(r.lo, 9), round(r.hi, 9), r.selected, r.unselected) for r in linked_histograms(points, ["lon", "lat"], rows).collect()}
+        assert got == want and len(got) == 40

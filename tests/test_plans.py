@@ -56,3 +56,13 @@ def test_log_counts_do_not_shuffle_raw_lines(spark, sf001, job):
 def test_histogram_counts_are_broadcast(spark, sf001):
     text = plan(P.lat_histogram(spark, sf001))
     assert "BroadcastHashJoin" in text and "CartesianProduct" not in text
+
+
+def test_globs_with_letters_meet_names_by_equality(spark):
+    from tidepool.operators.identifiers import first_glob_match
+
+    names = spark.range(9).selectExpr("id AS warehouse_id", "concat('wh-', id) AS name", "true AS serverless")
+    globs = spark.range(3).selectExpr("CAST(id AS INT) AS pattern_id", "concat('*', id) AS glob", "id = 1 AS ignore_case", "false AS serverless_only")
+    found = first_glob_match(names, globs.filter("length(glob) > 1"))
+    assert {r.pattern_id: r.name for r in found.collect()} == {i: f"wh-{i}" for i in range(3)}
+    assert re.search(r"(Hash|SortMerge)Join \[_key#\d+", plan(found))

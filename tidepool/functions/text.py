@@ -10,7 +10,8 @@ SLUG_DROP = r"[^\p{L}\p{N}-]"
 
 # One glob token: a bracket set (a ']' right after '[' or '[!' is a member),
 # a wildcard, or any single character.
-_GLOB_TOKEN = r"(?s)\[!?+.[^\]]*\]|[*?]|."
+GLOB_WILDCARD = r"(?s)\[!?+.[^\]]*\]|[*?]"
+_GLOB_TOKEN = GLOB_WILDCARD + "|."
 
 
 def _col(c: Column | str) -> Column:

@@ -174,3 +174,45 @@ def linked_histograms(df: DataFrame, axes: Sequence[str], selected: Column, bins
         F.when(trivial, F.lit(0)).otherwise(F.col("selected")).cast("bigint").alias("selected"),
         F.when(trivial, F.lit(0)).otherwise(F.col("unselected")).cast("bigint").alias("unselected"),
     )
+
+
+def cell_counts(df: DataFrame, axes: Sequence[str], by: Column, bins: int = 20) -> DataFrame:
+    """Rows per combination of bins of all ``axes`` and the value of ``by``, as ``linked_histograms`` bins them.
+
+    Returns ``<axis>_bin`` for each axis, ``by`` under its own name, ``<axis>_lo``
+    and ``<axis>_hi`` for each axis, and ``n``. Null, NaN and infinite
+    coordinates must be left out before.
+    """
+    _check_bins(bins)
+    ends = df.select(F.struct(*[F.struct(F.min(F.col(a).cast("double")).alias("lo"), F.max(F.col(a).cast("double")).alias("hi")).alias(a) for a in axes])).scalar()
+    ranges = {a: tuple(F.when(ends[a]["lo"] == ends[a]["hi"], ends[a][e] + d).otherwise(ends[a][e]) for e, d in (("lo", -0.5), ("hi", 0.5))) for a in axes}
+    placed = df.select(*[bin_index(F.col(a).cast("double"), *ranges[a], bins).alias(f"{a}_bin") for a in axes], by)
+    counts = placed.groupBy(*placed.columns).agg(F.count(F.lit(1)).alias("n"))
+    edges = [edge(*ranges[a], F.col(f"{a}_bin") + step, bins).alias(f"{a}_{end}") for a in axes for step, end in ((0, "lo"), (1, "hi"))]
+    return counts.select(*placed.columns, *edges, "n")
+
+
+def linked_from_cells(cells: DataFrame, axes: Sequence[str], selected: Column, bins: int = 20) -> DataFrame:
+    """``linked_histograms`` for a selection of whole cells, from their stored counts alone.
+
+    ``selected`` is a condition on the columns of ``cell_counts``. The table has
+    one row for each cell however many points there were.
+    """
+    chosen = F.coalesce(selected, F.lit(False))
+    sides = F.explode(F.array(*[F.struct(F.lit(a).alias("axis"), *[F.col(f"{a}_{c}").alias(c) for c in ("bin", "lo", "hi")]) for a in axes]))
+    long = cells.select(sides.alias("s"), F.when(chosen, F.col("n")).otherwise(0).alias("in"), F.when(chosen, 0).otherwise(F.col("n")).alias("out"))
+    counts = long.groupBy("s.axis", "s.bin").agg(F.min("s.lo").alias("lo"), F.min("s.hi").alias("hi"), F.sum("in").alias("in"), F.sum("out").alias("out"))
+    totals = cells.select(F.struct(F.sum(F.when(chosen, F.col("n"))).alias("in"), F.sum(F.when(~chosen, F.col("n"))).alias("out"))).scalar()
+    both = totals["in"].isNotNull() & totals["out"].isNotNull()
+    # bins without points lie between the ends of each axis, which the first and last bin know
+    first, last = F.min_by(F.struct("bin", "lo"), "bin"), F.max_by(F.struct("bin", "hi"), "bin")
+    ends = counts.groupBy("axis").agg(first.alias("a"), last.alias("b"))
+    width = (F.col("b.hi") - F.col("a.lo")) / (F.col("b.bin") - F.col("a.bin") + 1)
+    lo, hi = F.col("a.lo") - F.col("a.bin") * width, F.col("b.hi") + (bins - 1 - F.col("b.bin")) * width
+    spine = ends.select("axis", lo.alias("l"), hi.alias("h"), F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    full = spine.join(counts, ["axis", "bin"], "left")
+    return full.select(
+        "axis", "bin", F.coalesce("lo", edge(F.col("l"), F.col("h"), F.col("bin"), bins)).alias("lo"),
+        F.coalesce("hi", edge(F.col("l"), F.col("h"), F.col("bin") + 1, bins)).alias("hi"),
+        *[F.when(both, F.coalesce(c, F.lit(0))).otherwise(0).cast("bigint").alias(n) for c, n in (("in", "selected"), ("out", "unselected"))],
+    )

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tidepool.functions.geometry import in_box, in_polygon, is_finite
 from tidepool.functions.times import parse_slash_datetime
 from tidepool.operators.explore import cross_filter, filter_hour, lowercase_columns, select_box, select_lasso
-from tidepool.operators.histograms import histogram, hour_histogram, linked_histograms
+from tidepool.operators.histograms import cell_counts, histogram, hour_histogram, linked_from_cells, linked_histograms
+from tidepool.operators.regions import count_in_polygons
 from tidepool.plans.schemas import PICKUPS, load
 from tidepool.session import input_tag, job_dir, session_table_name
 from tidepool.sources.csv import read_csv
@@ -115,6 +116,28 @@ def lasso_linked_histograms(spark: SparkSession, root: str, bins: int = 20, poly
     return linked_histograms(pts, ["lon", "lat"], in_polygon("lon", "lat", polygon), bins)
 
 
+def linked_histogram_store(spark: SparkSession, root: str, bins: int = 20, out_dir: str | None = None) -> DataFrame:
+    """Pickup counts per pair of map bins and hour, stored and read back; a rerun replaces them.
+
+    The table stays small however many pickups there are. ``linked_from_store``
+    answers any selection of bins and hours from it.
+    """
+    df = _pickups(spark, root)
+    usable = is_finite("lat") & is_finite("lon") & ~((F.col("lat") == 0.0) & (F.col("lon") == 0.0))
+    cells = cell_counts(df.filter(usable), ["lon", "lat"], F.hour("pickup_ts").alias("hour"), bins)
+    return write_folder(cells, out_dir or job_dir(spark, "linked_histogram_store", input_tag(root)))
+
+
+def linked_from_store(store: DataFrame, selected: F.Column, bins: int = 20) -> DataFrame:
+    """The linked longitude and latitude histograms for a condition on ``lon_bin``, ``lat_bin`` and ``hour``."""
+    return linked_from_cells(store, ["lon", "lat"], selected, bins)
+
+
+def saved_lasso_counts(spark: SparkSession, root: str, lassos: DataFrame) -> DataFrame:
+    """Pickups inside each of many lassos ``(app_id, vertices)``, one row for each lasso."""
+    return count_in_polygons(load(spark, root, "pickups"), lassos, "lon", "lat", "app_id")
+
+
 def pickups_by_base_hour(spark: SparkSession, root: str) -> DataFrame:
     """Pickups per dispatch base and hour of the day, the bar chart split by base.
 
@@ -233,6 +256,18 @@ FROM c, t
 LINKED_PICKUP_HISTOGRAMS_SQL = _linked_sql(
     "coalesce(lat BETWEEN 41.28 AND 41.34 AND lon BETWEEN -72.95 AND -72.88, false)"
 )
+
+LINKED_HISTOGRAM_STORE_SQL = f"""
+WITH p AS (SELECT lon, lat, {PICKUP_TS_SQL} AS ts FROM pickups
+           WHERE lat IS NOT NULL AND lon IS NOT NULL AND isfinite(lat) AND isfinite(lon) AND NOT (lat = 0 AND lon = 0)),
+r AS (SELECT min(lon) AS x0, max(lon) AS x1, min(lat) AS y0, max(lat) AS y1 FROM p),
+e AS (SELECT CAST(i AS INTEGER) AS bin, x0 + i::DOUBLE * (x1 - x0) / 20.0 AS lon_lo, x0 + (i + 1)::DOUBLE * (x1 - x0) / 20.0 AS lon_hi,
+        y0 + i::DOUBLE * (y1 - y0) / 20.0 AS lat_lo, y0 + (i + 1)::DOUBLE * (y1 - y0) / 20.0 AS lat_hi FROM r, range(20) t(i)),
+b AS (SELECT (SELECT max(bin) FROM e WHERE lon_lo <= lon) AS lon_bin, (SELECT max(bin) FROM e WHERE lat_lo <= lat) AS lat_bin,
+        CAST(hour(ts) AS INTEGER) AS hour FROM p)
+SELECT b.lon_bin, b.lat_bin, b.hour, x.lon_lo, x.lon_hi, y.lat_lo, y.lat_hi, count(*) AS n
+FROM b JOIN e x ON x.bin = b.lon_bin JOIN e y ON y.bin = b.lat_bin GROUP BY ALL
+"""
 LASSO_LINKED_HISTOGRAMS_SQL = _linked_sql(LASSO_INSIDE_SQL)
 
 PICKUPS_BY_BASE_HOUR_SQL = f"""
