@@ -97,8 +97,10 @@ def test_quality_rules_count_and_reject(docs, pairs):
         lines = [line for line in text.split("\n") if re.search("[^\x20\x09-\x0d]", line)]
         want.add((doc_id, len(split), len(lines) - len(set(lines)), repeated, len(split) < 50 or 100 * repeated > 50 * len(split)))
     assert got == want
-    kept = {r.text for r in quality_rules.keep_good(docs).collect()}
-    assert TEXTS[4] in kept and not kept & {"", None, "a" * 3000, "ab " * 500}
+    # made-up words of all letters compress like prose, those of six letters are too repetitive
+    varied = " ".join("".join(random.choice(list("abcdefghijklmnopqrstuvwxyz"), 5)) for _ in range(300))
+    kept = {r.text for r in quality_rules.keep_good(docs.withColumn("text", F.when(F.col("text") == TEXTS[3], varied).otherwise(F.col("text")))).collect()}
+    assert varied in kept and TEXTS[4] not in kept and not kept & {"", None, "a" * 3000, "ab " * 500}
 
 
 def test_repeated_strings_go_as_by_brute_force(docs, pairs):
@@ -141,8 +143,8 @@ def test_benchmark_items_are_found_and_others_left(spark):
     texts = [words(99) + " " + item.upper() + ", " + words(50), words(9) + " " + near, " ".join([words(30), *changed]), item[: len(item) // 2], "two words", None]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {(r.doc_id, r.item_id): r for r in decontamination.benchmark_matches(rows, items).collect()}
-    assert {(0, 1), (1, 2)} <= set(got) <= {(0, 1), (1, 2), (2, 2)} and got[1, 2].first_word == 9
-    assert {r.doc_id for r in decontamination.without_benchmark(rows, items).collect()} >= {3, 4, 5}
+    assert {(0, 1), (1, 2), (4, 3)} <= set(got) <= {(0, 1), (1, 2), (2, 2), (4, 3)} and got[1, 2].first_word == 9
+    assert {3, 5} <= {r.doc_id for r in decontamination.without_benchmark(rows, items).collect()} <= {2, 3, 5}
 
 
 def test_personal_data_by_format_and_by_vote(spark):
@@ -202,7 +204,7 @@ def test_personal_data_in_long_texts_equals_one_search(spark):
 
 def test_every_part_of_a_text_over_one_chunk_is_judged():
     compressor, own = zstandard.ZstdCompressor(level=quality_rules.LEVEL), np.random.default_rng(8)
-    prose = " ".join("".join(own.choice(list("abcdefghij"), 5)) for _ in range(3000))
+    prose = " ".join("".join(own.choice(list("abcdefghijklmnopqrstuvwxyz"), 5)) for _ in range(3000))
     noise = "".join(map(chr, own.integers(33, 127, 4090)))  # made-up random characters
     advert = "Buy one, get one free, only today at our shop. " * 88
     for text, bad in ((prose[:4096] + noise, 4090), (prose[:8192] + advert[:4090], 4090), (prose[:8192] + "\n", 0), (prose[:4097], 0)):
@@ -242,7 +244,39 @@ def test_benchmark_items_longer_than_the_document_are_found():
     assert items.matches(" ".join(item[:40])) == []
 
 
-def test_training_reads_long_lines_whole():
-    text = "good words " * 900 + "#" * 5000 + "\nend"
-    for trained, scored in zip(line_quality.training_lines(text), line_quality.line_features(text.encode()), strict=True):
-        assert np.array_equal(trained, scored)
+def test_compression_rejects_bad_documents_and_keeps_good_ones(spark, data_root):
+    root = os.path.join(data_root, "sf0.1")
+    labels = spark.read.parquet(f"{root}/labels.parquet").filter(line_quality.held_out()).select("doc_id", "quality")
+    judged = quality_rules.document_quality(spark, root).filter("NOT base_failed").join(labels, "doc_id")
+    rejected = {r.quality: r.share for r in judged.groupBy("quality").agg(F.avg((~F.col("kept")).cast("int")).alias("share")).collect()}
+    assert rejected[0] > 0.5 and rejected[1] < 0.02
+
+
+def test_stages_leave_columns_of_any_name_alone(spark):
+    # made-up address
+    rows = [(1, "write to a.b@example.org now", "k", "b", "r"), (2, None, "k2", "b2", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _key string, _blocks string, row string")
+    assert sorted(map(tuple, simhash.one_of_each(docs).collect()), key=str) == sorted(rows, key=str)
+    assert sorted(map(tuple, personal_data.redact(docs).collect()), key=str) == sorted(
+        [(1, "write to <EMAIL> now", "k", "b", "r"), rows[1]], key=str)
+
+
+def test_short_items_match_documents_that_hold_nothing_else(spark):
+    docs = spark.createDataFrame([(1, "What is this?"), (2, "So what is this thing"), (3, ""), (None, "what IS this")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "what is this"), (8, "..."), (9, None)], "item_id long, text string")
+    found = decontamination.benchmark_matches(docs, items).collect()
+    assert sorted(map(tuple, found), key=str) == [(1, 7, 0, 3, 1.0), (None, 7, 0, 3, 1.0)]
+    assert {r.doc_id for r in decontamination.without_benchmark(docs, items).collect()} == {2, 3}
+
+
+def test_training_takes_whole_documents(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, "\n".join(["some words here."] * (5 + 400 * (i == 3)))) for i in range(40)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "CAST(doc_id % 2 AS INT) AS quality")
+    seen = []
+    monkeypatch.setattr(line_quality.LineModel, "fit", lambda self, lines, labels: seen.extend(len(sizes) for _, sizes in lines) or self)
+    line_quality.train(docs.withColumn("text", F.when(F.col("doc_id") == 5, F.repeat(F.lit("long "), 40_000)).otherwise(F.col("text"))), labels)
+    assert max(seen) == 405
+    monkeypatch.setattr(line_quality, "TRAINING_LINES", 60)
+    seen.clear()
+    line_quality.train(docs, labels)
+    assert set(seen) == {5} and sum(seen) == 60

@@ -70,10 +70,15 @@ def similarity(a: Counter, b: Counter) -> float:
 
 
 class Items:
-    """Benchmark items of at least SHINGLE_WORDS words, indexed by size and fingerprint block."""
+    """Benchmark items, indexed by size and fingerprint block; those of fewer than SHINGLE_WORDS words by their words."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        split = [(item_id, words) for item_id, text in items if len(words := words_of(text)) >= SHINGLE_WORDS]
+        every = [(item_id, words) for item_id, text in items if (words := words_of(text))]
+        self.short: dict[tuple[bytes, ...], list[int]] = {}
+        for item_id, words in every:
+            if len(words) < SHINGLE_WORDS:
+                self.short.setdefault(tuple(words), []).append(item_id)
+        split = [(item_id, words) for item_id, words in every if len(words) >= SHINGLE_WORDS]
         self.ids = [item_id for item_id, _ in split]
         self.word_hashes = {w: xxhash.xxh64_intdigest(w) | 1 for _, words in split for w in words}
         shingles = [combined(np.array([self.word_hashes[w] for w in words], np.uint64)) for _, words in split]
@@ -108,6 +113,8 @@ class Items:
     def matches(self, text: str) -> list[tuple[int, int, int, float]]:
         """Item id, first word, number of words and similarity of the best window for each item in ``text``."""
         words = words_of(text)
+        if len(words) < SHINGLE_WORDS:
+            return [(item_id, 0, len(words), 1.0) for item_id in self.short.get(tuple(words), [])]
         known = self.word_hashes.get
         hashes = np.array([known(w, 0) for w in words], np.uint64)
         shingles = combined(hashes)
@@ -159,8 +166,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``. Case and punctuation do not count. Null and empty texts match
-    nothing, nor do items of fewer than five words, which ordinary phrases would
-    equal. Repeated documents are reported each.
+    nothing. Items of fewer than five words, which ordinary phrases would equal,
+    match only documents that hold nothing else. Repeated documents are reported
+    each.
     """
     schema = "doc_id long, item_id long, first_word long, n_words long, similarity double"
     kinds = [pa.int64()] * 4 + [pa.float64()]
@@ -183,7 +191,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns, in which no benchmark item appears."""
+    """The rows of ``docs``, all columns, in which no benchmark item appears.
+
+    Null and empty texts stay, repeated rows stay or go together, and an empty
+    table or benchmark takes nothing away.
+    """
 
     def clean(docs: DataFrame, group: tuple[tuple[int, str], ...]) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from tidepool.llm.common import documents, map_texts
 
-#: Labelled documents to learn from, and lines of each; both bound what training holds in memory.
+#: Labelled documents to learn from, and all their lines together; both bound what training holds in memory.
 TRAINING_DOCUMENTS = 1500
-TRAINING_LINES = 200
+TRAINING_LINES = 300_000
 GOOD_SCORE = 0.7
 ROUNDS = 80
 #: Longer lines count as several, so one line never weighs more than this many bytes.
@@ -148,23 +148,28 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
-def training_lines(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Features and lengths of the first TRAINING_LINES lines of ``text``, each read whole as in scoring."""
-    features, sizes = line_features(b"\n".join(text.encode().split(b"\n", TRAINING_LINES)[:TRAINING_LINES]))
-    return features[:TRAINING_LINES], sizes[:TRAINING_LINES]
-
-
 def train(docs: DataFrame, labels: DataFrame) -> LineModel:
-    """Learn from at most TRAINING_DOCUMENTS labelled documents that are not held out, chosen by a hash of their ids."""
+    """Learn from at most TRAINING_DOCUMENTS labelled documents that are not held out, in order of a hash of their ids.
+
+    Documents are taken whole. One that would bring the lines over TRAINING_LINES is passed over.
+    """
     known = labels.filter(~held_out() & F.col("quality").isNotNull()).select("doc_id", "quality").dropDuplicates(["doc_id"])
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
+    n_lines = F.length("text") - F.length(F.translate("text", "\n", "")) + 1
+    sizes = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", F.coalesce(n_lines, F.lit(1)).alias("n"))
+    fitting, total = [], 0
+    for r in sizes.groupBy("doc_id").agg(F.sum("n").alias("n")).orderBy(F.xxhash64("doc_id"), "doc_id").collect():
+        if total + r.n <= TRAINING_LINES:
+            fitting.append(r.doc_id)
+            total += r.n
+    chosen = chosen.filter(F.col("doc_id").isin(fitting))
 
     def rows(ids: list[int | None], texts: list[str]) -> pa.RecordBatch:
-        lines = [training_lines(text) for text in texts]
+        lines = [line_features(text.encode()) for text in texts]
         columns = [pa.array([part.astype(kind).tobytes() for part in parts], pa.binary()) for parts, kind in zip(zip(*lines, strict=True), ("<f4", "<i8"), strict=True)]
         return pa.record_batch([pa.array(ids, pa.int64()), *columns], names=["doc_id", "features", "sizes"])
 
-    # features have a fixed size, so lines of any length fit in the driver's memory
+    # a line's features have a fixed size, however long it is
     sample = map_texts(docs.join(F.broadcast(chosen.select("doc_id")), "doc_id"), rows, "doc_id long, features binary, sizes binary")
     known = sample.join(F.broadcast(chosen), "doc_id").orderBy("doc_id").collect()
     lines = [(np.frombuffer(r.features, "<f4").reshape(-1, FEATURES), np.frombuffer(r.sizes, "<i8")) for r in known]

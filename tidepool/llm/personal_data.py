@@ -261,7 +261,9 @@ def redact(docs: DataFrame) -> DataFrame:
         ordered = F.array_sort(F.transform(search(block, lead), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
         return F.aggregate(ordered, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, finish)
 
-    return with_blocks(docs).withColumn("text", F.array_join(_in_blocks(clean), "")).select(*docs.columns)
+    rows = with_blocks(docs.select(F.struct("*").alias("row"), "text"))
+    cleaned = F.array_join(_in_blocks(clean), "").alias("text")
+    return rows.select(*(cleaned if name == "text" else F.col("row").getField(name).alias(name) for name in docs.columns))
 
 
 def personal_data_in_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

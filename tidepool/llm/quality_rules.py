@@ -26,13 +26,24 @@ CHUNK_BYTES = 4096
 #: A text fails when chunks outside the limits hold more than this share of its bytes.
 MAX_BAD_CHUNKS = 0.25
 #: Longest text in bytes, lowest and highest ratio of compressed to original size.
+#: The lowest ratios lie just under those of 2,400 documents labelled good, in four languages.
 BANDS = [
     (256, 0.30, float("inf")),  # a single byte compresses to ten
-    (512, 0.28, 0.95),
-    (1024, 0.27, 0.85),
-    (2048, 0.26, 0.80),
-    (8192, 0.25, 0.75),
-    (float("inf"), 0.20, 0.72),
+    (362, 0.58, 0.95),
+    (512, 0.54, 0.95),
+    (724, 0.53, 0.85),
+    (1024, 0.51, 0.85),
+    (1448, 0.49, 0.80),
+    (2048, 0.475, 0.80),
+    (2896, 0.46, 0.75),
+    (4096, 0.445, 0.75),
+    (5793, 0.435, 0.75),
+    (8192, 0.425, 0.75),
+    (11585, 0.415, 0.72),
+    (16384, 0.41, 0.72),
+    (32768, 0.395, 0.72),
+    (131072, 0.36, 0.72),
+    (float("inf"), 0.30, 0.72),
 ]
 _COLUMNS = {
     "n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup_lines": "long", "n_repeat_words": "long",
@@ -118,7 +129,11 @@ def quality_rules(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns, whose text the rules keep."""
+    """The rows of ``docs``, all columns, whose text the rules keep.
+
+    Null and empty texts go, repeated rows stay or go together, and an empty
+    table stays empty.
+    """
     schema = docs.schema
 
     def run(batches):

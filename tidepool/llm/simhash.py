@@ -222,11 +222,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 
 
 def one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs``, all columns, of one document of each component: that with the smallest id."""
+    """The rows of ``docs``, all columns, of one document of each component: that with the smallest id.
+
+    Null texts and texts without words form one component. Of rows equal in id
+    and text one stays. An empty table stays empty.
+    """
     rows = _grouped(docs, shingle_words, max_bits)
-    first = rows.groupBy("component").agg(F.min(F.struct(F.coalesce("doc_id", F.lit(_NO_ID)), "key"))["key"].alias("_key"))
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
-    return keyed.join(first.select("_key"), "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    first = rows.groupBy("component").agg(F.min(F.struct(F.coalesce("doc_id", F.lit(_NO_ID)), "key"))["key"].alias("key"))
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", F.coalesce("text", F.lit(""))).alias("key"))
+    return keyed.join(first.select("key"), "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
