@@ -207,7 +207,7 @@ def test_every_part_of_a_text_over_one_chunk_is_judged():
     prose, varied = (" ".join("".join(own.choice(list(letters), 5)) for _ in range(3000)) for letters in ("abcdefghij", "abcdefghijklmnopqrstuvwxyz"))
     noise = "".join(map(chr, own.integers(33, 127, 4090)))  # made-up random characters
     advert = "Buy one, get one free, only today at our shop. " * 88
-    for text, bad in ((prose[:4096] + noise, 4090), (varied[:8192] + advert[:4090], 4090), (prose[:8192] + "\n", 0), (prose[:4097], 0)):
+    for text, bad in ((prose[:4096] + noise, 4090), (varied[:12288] + advert[:4090], 4090), (prose[:8192] + "\n", 0), (prose[:4097], 0)):
         ratio, share = quality_rules.compression(text.encode(), compressor)
         assert quality_rules.in_band(ratio, len(text)) and share == bad / len(text)
 
