@@ -77,7 +77,9 @@ def count_in_polygons(points: DataFrame, polygons: DataFrame, x: str, y: str, po
 
     at = ["level", "i", "j"]
     inside = placed.groupBy(*at).agg(F.sum("n").alias("n")).join(whole, at).select("id", "n")
-    tested = placed.join(cells.filter("on_edge"), at).filter(crossings(F.col("x"), F.col("y"), F.col("edges")) % 2 == 1).select("id", "n")
+    # the rows are few bytes for much work, so their number of partitions is fixed
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tested = placed.repartition(tasks, *at).join(cells.filter("on_edge"), at).filter(crossings(F.col("x"), F.col("y"), F.col("edges")) % 2 == 1).select("id", "n")
     counts = inside.unionByName(tested).groupBy("id").agg(F.sum("n").alias("n"))
     found = polygons.select(F.col(polygon_id).alias("id")).join(counts, "id", "left")
     return found.select(F.col("id").alias(polygon_id), F.coalesce("n", F.lit(0)).cast("bigint").alias(out))

@@ -72,15 +72,16 @@ class BookPart:
         noted, unfinished = self._note()
         if noted == source and not unfinished and not anew:
             return
-        state = None if anew else _if_stored(lambda: self.spark.read.schema(STATE).parquet(f"{self.path}/books"))
-        if state is None:
-            state = self.spark.createDataFrame([], STATE)
-            touched = books.select(BUCKET).union(self._old_buckets())
+        state = _if_stored(lambda: self.spark.read.schema(STATE).parquet(f"{self.path}/books"))
+        if state is None or anew:
+            # with other buckets than before, the old ones are emptied
+            old = {r[0] for r in state.select(BUCKET).distinct().collect()} if state is not None else set()
+            numbers, state = sorted(old | set(unfinished) | set(range(self.buckets))), None
         else:
             state = state.filter(~F.col(BUCKET).isin(unfinished))
             keys = ["doc_id", "digest", BUCKET]
             touched = books.join(state, keys, "left_anti").select(BUCKET).union(state.join(books, keys, "left_anti").select(BUCKET))
-        numbers = sorted({r[0] for r in touched.distinct().collect()} | set(unfinished))  # at most one for each bucket
+            numbers = sorted({r[0] for r in touched.distinct().collect()} | set(unfinished))  # at most one for each bucket
         if numbers:
             self._write_note("", numbers)
             self._rewrite(books.filter(F.col(BUCKET).isin(numbers)), state, numbers, make, by_book)
@@ -89,15 +90,12 @@ class BookPart:
             books.select("doc_id", "digest", BUCKET).write.mode("overwrite").parquet(f"{self.path}/books")
         self._write_note(source, [])
 
-    def _old_buckets(self) -> DataFrame:
-        stored = _if_stored(lambda: self.spark.read.parquet(f"{self.path}/rows"))
-        return stored.select(BUCKET) if stored else self.spark.createDataFrame([], f"{BUCKET} int")
-
-    def _rewrite(self, books: DataFrame, state: DataFrame, numbers: list[int], make: Callable[[DataFrame], DataFrame], by_book: bool) -> None:
+    def _rewrite(self, books: DataFrame, state: DataFrame | None, numbers: list[int], make: Callable[[DataFrame], DataFrame], by_book: bool) -> None:
         if by_book:
             keys = ["doc_id", "digest", BUCKET]
-            rows = make(books.join(state, keys, "left_anti")).withColumn(BUCKET, bucket_of(F.col("doc_id"), self.buckets))
-            if not state.isEmpty():
+            changed = books.join(state, keys, "left_anti") if state is not None else books
+            rows = make(changed).withColumn(BUCKET, bucket_of(F.col("doc_id"), self.buckets))
+            if state is not None:
                 stored = self.rows().filter(F.col(BUCKET).isin(numbers))
                 rows = rows.unionByName(stored.join(books.join(state, keys, "left_semi").select("doc_id"), "doc_id", "left_semi"))
         else:
