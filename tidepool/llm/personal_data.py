@@ -1,13 +1,15 @@
 """Personal data and credentials in texts, found with Spark expressions alone.
 
-E-mail and IP addresses, card and phone numbers follow fixed formats and are
-always reported. Credentials have no one format, so weak supervision decides on
-them: a format labeler, a word-list labeler, a context labeler and a randomness
-labeler vote on every candidate token; expectation-maximisation over the vote
-counts estimates how reliable each labeler is; and the resulting labels train a
-logistic classifier on the votes and the token's shape. Votes and shape are
-eight yes-or-no values, so the counts that leave the executors have at most 256
-rows whatever the corpus.
+E-mail and IP addresses, card numbers and phone numbers with a plus sign follow
+fixed formats and are always reported. Credentials and phone numbers in national
+notation have no one format, and digests, order numbers and serial numbers look
+like them, so weak supervision decides: for each of the two kinds a format
+labeler, a word-list labeler and two more for context or randomness vote on every
+candidate; expectation-maximisation over the vote counts estimates how reliable
+each labeler is in this corpus; and the resulting labels train a logistic
+classifier on the votes and the candidate's shape. Votes and shape are eight
+yes-or-no values, so the counts that leave the executors have at most 256 rows
+for each kind whatever the corpus.
 
 Texts are searched in blocks that end where no match can go on, so the time
 grows with the length of a text, not with its square.
@@ -31,8 +33,12 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Tokens of 12 or more letters and digits, with both.
-CANDIDATE = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{12,}+"
+#: What may be of a kind that the votes decide on: tokens of 12 or more letters and digits, with both, and
+#: digits in groups, of which those with 9 to 19 digits and no plus sign are candidates.
+CANDIDATES = {
+    "secret": r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{12,}+",
+    "local_phone": r"(?<![0-9A-Za-z])\+?+\(?+[0-9](?:[\x20()/.-]{0,2}[0-9])++",
+}
 
 #: At least 2,048 characters, up to a line feed or a letter and a space; no pattern above matches across either.
 BLOCK = r"(?s).{2048}.*?(?:\n|[A-Za-z]\x20)|.+"
@@ -43,12 +49,22 @@ KEY_FORMATS = r"^(?:A[KS]IA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|[0-9a-fA-F]{32
 KEY_WORDS = r"(?i)(?:password|passwd|pwd|passphrase|token|secret|credential|bearer|api[_-]?key|access[_-]?key)[^A-Za-z0-9]{1,6}$"
 KEY_PREFIXES = r"^(?:A[KS]IA|gh[pousr]_|sk-|xox[abp]-)"
 ASSIGNED = r"[=:][\x20]?[\"']?$"
+#: National notations: ten digits in three groups, or a leading zero before the area code.
+PHONE_FORMATS = (
+    r"^(?:1[\x20.-])?\(?[2-9][0-9]{2}\)?[\x20.-]{1,2}[2-9][0-9]{2}[\x20.-][0-9]{4}$"
+    r"|^\(?0[1-9][0-9]{1,4}\)?[\x20/.-]{1,2}[0-9]{2,}(?:[\x20.-]?[0-9]{2,})*$"
+)
+#: Words that announce a phone number in English, German, French and Spanish, those of an invitation to call, and
+#: those that announce another number.
+PHONE_WORDS = r"(?i)(?:phone|tel|telephone|mobile|cell|call|fax|telefon|handy|anruf|téléphone|portable|teléfono|móvil)[^A-Za-z0-9]{1,6}$"
+CONTACT_WORDS = r"(?i)\b(?:contact|reach|dial|office|home|support|hotline|me|us|my|our)\b"
+RECORD_WORDS = r"(?i)(?:order|invoice|serial|ticket|ref|isbn|id|no|nr|number|part|batch|version|bestellung|commande|pedido)[^A-Za-z0-9]{1,6}$"
 CONTEXT_CHARS = 24
 LABELERS = 4
 SHAPES = 4
 
 #: All kinds of spans in the order in which they are listed.
-KINDS = [*PATTERNS, "secret"]
+KINDS = [*PATTERNS, *CANDIDATES]
 _EMPTY = "array<struct<kind:int,start:int,end:int,signs:int>>"
 
 
@@ -91,18 +107,30 @@ def valid(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
-def signs(token: Column, before: Column) -> Column:
+def signs(kind: str, token: Column, before: Column) -> Column:
     """The labelers' votes in the low bits, the token's shape in the next ones."""
-    answers = [
-        token.rlike(KEY_FORMATS),
-        before.rlike(KEY_WORDS) | token.rlike(KEY_PREFIXES),
-        before.rlike(ASSIGNED),
-        token.rlike("(?:[0-9]++[A-Za-z]++){3}"),
-        token.rlike("^[0-9a-fA-F]+$"),
-        token.rlike("^[0-9A-Z]+$"),
-        F.length(token) >= 20,
-        token.rlike("[_-]"),
-    ]
+    if kind == "secret":
+        answers = [
+            token.rlike(KEY_FORMATS),
+            before.rlike(KEY_WORDS) | token.rlike(KEY_PREFIXES),
+            before.rlike(ASSIGNED),
+            token.rlike("(?:[0-9]++[A-Za-z]++){3}"),
+            token.rlike("^[0-9a-fA-F]+$"),
+            token.rlike("^[0-9A-Z]+$"),
+            F.length(token) >= 20,
+            token.rlike("[_-]"),
+        ]
+    else:
+        answers = [
+            token.rlike(PHONE_FORMATS),
+            before.rlike(PHONE_WORDS),
+            ~before.rlike(RECORD_WORDS),
+            before.rlike(CONTACT_WORDS),
+            token.rlike("^[0-9]+$"),
+            token.rlike(r"^\("),
+            F.length(F.regexp_replace(token, "[^0-9]", "")) > 11,
+            token.rlike("^[^0-9]?0"),
+        ]
     return sum((F.when(answer, 1 << k).otherwise(0) for k, answer in enumerate(answers)), F.lit(0))
 
 
@@ -118,13 +146,19 @@ def _spans(text: Column, kind: str) -> Column:
 
 
 def _candidates(text: Column, lead: Column) -> Column:
-    """Tokens in ``text`` that may be credentials; ``lead`` is what comes before the text."""
-    def span(m: Column) -> Column:
-        before = F.right(F.concat(lead, F.left(text, m["start"])), F.lit(CONTEXT_CHARS))
-        number = F.lit(KINDS.index("secret")).alias("kind")
-        return F.struct(number, m["start"].alias("start"), m["end"].alias("end"), signs(m["found"], before).alias("signs"))
+    """What the votes decide on in ``text``; ``lead`` is what comes before the text."""
+    def spans(kind: str) -> Column:
+        def span(m: Column) -> Column:
+            before = F.right(F.concat(lead, F.left(text, m["start"])), F.lit(CONTEXT_CHARS))
+            number = F.lit(KINDS.index(kind)).alias("kind")
+            return F.struct(number, m["start"].alias("start"), m["end"].alias("end"), signs(kind, m["found"], before).alias("signs"))
+
+        found = matches(text, CANDIDATES[kind])
+        if kind == "local_phone":
+            found = F.filter(found, lambda m: ~m["found"].startswith("+") & F.length(F.regexp_replace(m["found"], "[^0-9]", "")).between(9, 19))
+        return F.transform(found, span)
 
-    return F.when(text.rlike("[0-9]"), F.transform(matches(text, CANDIDATE), span)).otherwise(F.array().cast(_EMPTY))
+    return F.when(text.rlike("[0-9]"), F.concat(*map(spans, CANDIDATES))).otherwise(F.array().cast(_EMPTY))
 
 
 def _in_blocks(search: Callable[[Column, Column], Column]) -> Column:
@@ -141,10 +175,10 @@ def with_blocks(docs: DataFrame) -> DataFrame:
 
 
 def vote_posteriors(counts: dict[int, int], rounds: int = 50) -> dict[int, float]:
-    """Probability that a candidate is a credential for each pattern of votes, by expectation-maximisation.
+    """Probability that a candidate is of its kind for each pattern of votes, by expectation-maximisation.
 
-    Each labeler votes yes with one probability on credentials and another on
-    other tokens. Both start from a fair labeler and have a weak prior there.
+    Each labeler votes yes with one probability on true candidates and another on
+    others. Both start from a fair labeler and have a weak prior there.
     """
     hit, false, share = [0.8] * LABELERS, [0.1] * LABELERS, 0.5
     posterior: dict[int, float] = {}
@@ -182,25 +216,35 @@ def train(counts: dict[int, int], rounds: int = 300) -> list[float]:
     return weights
 
 
-def credential_weights(docs: DataFrame) -> list[float]:
-    """Train the credential classifier on all candidates in ``docs``."""
-    found = F.flatten(_in_blocks(lambda block, lead: F.transform(_candidates(block, lead), lambda s: s["signs"])))
-    counts = with_blocks(docs.select("text")).select(F.explode(found).alias("signs")).groupBy("signs").count()
-    return train({row["signs"]: row["count"] for row in counts.collect()})
+def trained_weights(docs: DataFrame) -> dict[str, list[float]]:
+    """The weights of each kind's classifier, trained on all candidates in ``docs``."""
+    found = F.flatten(_in_blocks(lambda block, lead: F.transform(_candidates(block, lead), lambda s: F.struct(s["kind"].alias("kind"), s["signs"].alias("signs")))))
+    counts = with_blocks(docs.select("text")).select(F.explode(found).alias("at")).groupBy("at").count().collect()
+    return {kind: train({row["at"]["signs"]: row["count"] for row in counts if row["at"]["kind"] == KINDS.index(kind)}) for kind in CANDIDATES}
+
 
+def _personal(weights: dict[str, list[float]]) -> Callable[[Column, Column], Column]:
+    """A search for all spans in a block: the fixed formats, and the candidates that the trained ``weights`` accept.
 
-def _personal(weights: list[float]) -> Callable[[Column, Column], Column]:
-    """A search for all spans in a block, credentials among them by the trained ``weights``."""
-    def score(s: Column) -> Column:
-        return sum((F.lit(w) * s["signs"].bitwiseAND(F.lit(1 << k)).cast("boolean").cast("int") for k, w in enumerate(weights[:-1])), F.lit(weights[-1]))
+    A local phone number that overlaps a span of a fixed format is part of that.
+    """
+    def score(kind: str, s: Column) -> Column:
+        *each, constant = weights[kind]
+        return sum((F.lit(w) * s["signs"].bitwiseAND(F.lit(1 << k)).cast("boolean").cast("int") for k, w in enumerate(each)), F.lit(constant))
 
     def search(block: Column, lead: Column) -> Column:
-        return F.concat(*(_spans(block, kind) for kind in PATTERNS), F.filter(_candidates(block, lead), lambda s: score(s) > 0))
+        fixed = F.concat(*(_spans(block, kind) for kind in PATTERNS))
+
+        def accepted(s: Column) -> Column:
+            apart = ~F.exists(fixed, lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"]))
+            return F.when(s["kind"] == KINDS.index("secret"), score("secret", s) > 0).otherwise((score("local_phone", s) > 0) & apart)
+
+        return F.concat(fixed, F.filter(_candidates(block, lead), accepted))
 
     return search
 
 
-def personal_spans(weights: list[float]) -> Column:
+def personal_spans(weights: dict[str, list[float]]) -> Column:
     """All spans in a row's ``_blocks``, placed in the whole text, by kind as in KINDS and then by start."""
     starts = F.aggregate("_blocks", F.array(F.lit(0)), lambda at, block: F.concat(at, F.array(F.element_at(at, -1) + F.length(block))))
 
@@ -218,11 +262,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """Counts and places of personal data in every text.
 
     ``spans`` lists ``kind:start:end`` in characters, the end exclusive;
-    ``base_sha256`` is the digest of the same list without credentials. A null
+    ``base_sha256`` is the digest of the same list without credentials and local
+    phone numbers. A null
     text counts as empty and has no spans. Repeated rows are reported each.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = with_blocks(texts).select("doc_id", personal_spans(credential_weights(docs)).alias("found"))
+    rows = with_blocks(texts).select("doc_id", personal_spans(trained_weights(docs)).alias("found"))
     names = F.array(*map(F.lit, KINDS))
 
     def listed(spans: Column) -> Column:
@@ -246,7 +291,7 @@ def redact(docs: DataFrame) -> DataFrame:
     Of overlapping spans the first is named. A null text stays null.
     """
     labels = F.array(*(F.lit(f"<{kind.upper()}>") for kind in KINDS))
-    search = _personal(credential_weights(docs))
+    search = _personal(trained_weights(docs))
 
     def clean(block: Column, lead: Column) -> Column:
         def step(state: Column, span: Column) -> Column:
