@@ -21,8 +21,6 @@ TRAINING_DOCUMENTS = 1500
 TRAINING_LINES = 300_000
 GOOD_SCORE = 0.7
 ROUNDS = 80
-#: Longer lines count as several, so one line never weighs more than this many bytes.
-LINE_BYTES = 1 << 16
 
 _SPACE, _UPPER, _DIGIT, _SYMBOL, _STOP, _OTHER = range(6)
 _CLASSES = np.full(256, _OTHER, np.uint8)
@@ -38,7 +36,7 @@ FEATURES = 3 * OWN + 1
 
 def line_features(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Features and lengths of the lines of ``raw``."""
-    lines = [line[k : k + LINE_BYTES] for line in raw.split(b"\n") for k in range(0, max(len(line), 1), LINE_BYTES)]
+    lines = raw.split(b"\n")
     n = len(lines)
     sizes = np.array([len(line) for line in lines])
     data = np.frombuffer(b"".join(lines), np.uint8)
