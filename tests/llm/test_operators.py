@@ -1,6 +1,7 @@
 """The document operators against brute-force versions, on small made-up rows with odd ones among them."""
 
 import hashlib
+import itertools
 import os
 import re
 import zlib
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tidepool.llm import (
     chunk_dedup,
+    common,
     decontamination,
     line_quality,
     packing,
@@ -114,6 +116,20 @@ def test_repeated_strings_go_as_by_brute_force(docs, pairs):
     assert Counter((r[0], r[1], bytes(r[2])) for r in got.collect()) == want
 
 
+def test_segments_of_a_common_anchor_are_compared_by_hash(spark, monkeypatch):
+    own = np.random.default_rng(12)
+    passage, *around = (" ".join("".join(own.choice(list("abcdefghij"), 5)) for _ in range(n)) for n in (50, *[30] * 40))
+    # each passage stands between two characters of its own, so that no copies go on beside it
+    around = [f"{text}{chr(65 + k // 2)}" if k % 2 == 0 else f"{chr(65 + k // 2)}{text}" for k, text in enumerate(around)]
+    texts = [a + passage + b for a, b in zip(around[::2], around[1::2], strict=True)]
+    rows = spark.createDataFrame([*enumerate(texts), (99, None)], "doc_id long, text string").repartition(5)
+    want = {(i, len(texts[i]) - len(passage), around[2 * i] + around[2 * i + 1]) for i in range(20)}
+    for most in (suffix_dedup.COMPARED_SEGMENTS, 3):
+        monkeypatch.setattr(suffix_dedup, "COMPARED_SEGMENTS", most)
+        got = suffix_dedup.remove_repeated_strings(rows).filter("doc_id < 99").collect()
+        assert {(r.doc_id, len(r.kept), bytes(r.kept).decode()) for r in got} == want
+
+
 def test_repeated_chunks_stay_once(docs):
     texts = [r.text for r in chunk_dedup.remove_repeated_chunks(docs.filter("doc_id > 2")).collect()]
     inner = PASSAGE[150:-150]
@@ -280,3 +296,41 @@ def test_training_takes_whole_documents(spark, monkeypatch):
     seen.clear()
     line_quality.train(docs, labels)
     assert set(seen) == {5} and sum(seen) == 60
+
+
+def test_votes_are_weighed_by_how_reliable_each_labeler_is():
+    # two labelers that agree on 30 candidates, two that vote yes on half of all whatever these are
+    counts = {pair | noise << 2: n for pair, n in ((3, 30), (0, 300)) for noise in range(4)}
+    posterior = personal_data.vote_posteriors(counts)
+    assert posterior[0b0011] > 0.5 > posterior[0b1100]  # a plain majority gives both the same answer
+
+
+def test_local_phone_numbers_are_told_from_record_numbers(spark):
+    # made-up phone, order and serial numbers; order numbers are written like phone numbers
+    own = np.random.default_rng(13)
+    number = ["-".join(str(own.integers(low, high)) for low, high in ((200, 999), (200, 999), (1000, 9999))) for _ in range(400)]
+    lead = ["Call ", "my phone: ", "order ", "invoice no. "]
+    texts = [lead[k % 4] + n + " today" for k, n in enumerate(number)] + [f"serial {own.integers(10**15, 10**16)} was read" for _ in range(200)]
+    texts += ["+1 (555) 123-4567 or 10.20.30.140", "tel. 1 2 3", None]
+    rows = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = {r.doc_id for r in rows if "local_phone" in r.spans}
+    assert found == {k for k in range(400) if k % 4 < 2}
+    assert next(r.spans for r in rows if r.doc_id == 600) == "ip:21:33,phone:0:17"
+
+
+def test_frequent_keys_join_like_others(spark):
+    rows = spark.createDataFrame([(k if k < 1500 else 7, k) for k in range(3000)], "a long, b long")
+    values = rows.groupBy("a").agg(F.count("*").alias("n_rows"), F.min("b").alias("least"))
+    got = common.join_frequent(rows, values, "a").collect()
+    assert sorted(map(tuple, got)) == sorted((r.a, r.b, r.a) for r in rows.collect())
+    assert common.join_frequent(rows.limit(0), values.limit(0), "a").count() == 0
+
+
+def test_line_marginals_equal_full_enumeration():
+    own = np.random.default_rng(14)
+    scores, change = own.normal(size=6), own.normal(size=(2, 2))
+    weights, good = 0.0, np.zeros(6)
+    for labels in itertools.product((0, 1), repeat=6):
+        weight = np.exp(scores @ labels + sum(change[a, b] for a, b in itertools.pairwise(labels)))
+        weights, good = weights + weight, good + weight * np.array(labels)
+    assert np.allclose(line_quality.forward_backward(scores, change)[0], good / weights)

@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from tidepool.session import shared_dir
 
 
+#: The most keys that are taken for frequent ones.
+FREQUENT = 1000
+
+
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ``documents`` table of a folder of tables."""
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
@@ -46,6 +50,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def join_frequent(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """Add to ``rows`` the columns of ``values``, one row for each ``key`` with its number of rows as ``n_rows``.
+
+    Keys with over 1 / FREQUENT of all rows, so fewer than FREQUENT of them, are
+    broadcast: their rows stay where they are and no task gets them all. The
+    others are joined by a shuffle.
+    """
+    total = values.agg(F.sum("n_rows")).first()[0] or 0
+    often = F.col("n_rows") * FREQUENT > total
+    hot = F.broadcast(values.filter(often).drop("n_rows").withColumn("is_hot", F.lit(True)))
+    marked = rows.join(hot.select(key, "is_hot"), key, "left")
+    few = marked.filter("is_hot IS NULL").drop("is_hot").join(values.filter(~often).drop("n_rows"), key)
+    return rows.join(hot.drop("is_hot"), key).unionByName(few)
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.common import documents, stored
+from tidepool.llm.common import documents, join_frequent, stored
 from tidepool.llm.simhash import components, shingle_hashes
 
 SHINGLE_WORDS = 5
@@ -204,7 +204,7 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, shingle_words
     """
     rows = stored(_sets(docs, shingle_words), "sets")
     least = F.min(F.struct(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_id"), "key", "n_shingles", "signature"))
-    nodes = stored(rows.filter("node IS NOT NULL").groupBy("node").agg(least.alias("first")).select("node", "first.*"), "nodes")
+    nodes = stored(rows.filter("node IS NOT NULL").groupBy("node").agg(least.alias("first"), F.count("*").alias("n_rows")).select("node", "first.*", "n_rows"), "nodes")
 
     band = [F.xxhash64(F.lit(k), F.substring("signature", 2 * ROWS * k + 1, 2 * ROWS)) for k in range(BANDS)]
     meeting = nodes.select(F.explode(F.array(*band)).alias("place"), "node", F.lit(2 * MINIMA).alias("size"))
@@ -220,10 +220,10 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, shingle_words
     for end in ("a", "b"):
         links = links.join(named.select(F.col("node").alias(end), F.col("name").alias(f"name_{end}")), end)
     moved = components(links.select(F.col("name_a").alias("a"), F.col("name_b").alias("b"))).select(F.col("a.node").alias("node"), F.col("b.doc_id").alias("least"))
-    component = nodes.select("node", "doc_id").join(moved, "node", "left").select("node", F.coalesce("least", "doc_id").alias("component"))
+    component = nodes.select("node", "doc_id", "n_rows").join(moved, "node", "left").select("node", F.coalesce("least", "doc_id").alias("component"), "n_rows")
 
     # rows without words would all meet at the null node
-    linked = rows.filter("node IS NOT NULL").join(component, "node", "left").select("doc_id", "n_shingles", F.expr(f"nullif(component, {_NO_ID})").alias("component_id"))
+    linked = join_frequent(rows.filter("node IS NOT NULL"), component, "node").select("doc_id", "n_shingles", F.expr(f"nullif(component, {_NO_ID})").alias("component_id"))
     alone = rows.filter("node IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return linked.unionByName(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.common import documents, stored
+from tidepool.llm.common import documents, join_frequent, stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -198,15 +198,16 @@ def components(edges: DataFrame) -> DataFrame:
 def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
     """``fingerprints`` with ``component``: the least (document, fingerprint) that each row reaches."""
     rows = stored(fingerprints(docs, shingle_words), "fingerprints")
-    nodes = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")).select("fingerprint", F.struct(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_id"), "fingerprint").alias("node")), "nodes")
+    least = F.struct(F.coalesce(F.min("doc_id"), F.lit(_NO_ID)).alias("doc_id"), "fingerprint").alias("node")
+    nodes = stored(rows.groupBy("fingerprint").agg(least, F.count("*").alias("n_rows")), "nodes")
     if max_bits:
         ends = links(nodes.select("fingerprint"), max_bits)
         named = ends.join(nodes.select(F.col("fingerprint").alias("a"), F.col("node").alias("node_a")), "a")
         named = named.join(nodes.select(F.col("fingerprint").alias("b"), F.col("node").alias("node_b")), "b")
         least = components(named.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
         moved = least.select(F.col("a.fingerprint").alias("fingerprint"), F.col("b").alias("moved"))
-        nodes = nodes.join(moved, "fingerprint", "left").select("fingerprint", F.coalesce("moved", "node").alias("node"))
-    return rows.join(nodes.withColumnRenamed("node", "component"), "fingerprint", "left")
+        nodes = nodes.join(moved, "fingerprint", "left").select("fingerprint", F.coalesce("moved", "node").alias("node"), "n_rows")
+    return join_frequent(rows, nodes.withColumnRenamed("node", "component"), "fingerprint")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

@@ -10,7 +10,9 @@ and compares only behind them.
 
 Neighbouring windows with one anchor form a segment. Segments that occur twice
 as a whole are repeats. Others with an equal anchor, at the edges of repeated
-passages, meet once more with their text and compare window by window.
+passages, meet once more with their text and compare window by window. At the
+edge of a passage that very many texts share, all their segments have one anchor;
+such windows are counted by their hashes instead, spread over all tasks.
 
 A batch tells the others of each anchor once, however many of its texts have it.
 """
@@ -25,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.common import documents, stored
+from tidepool.llm.common import documents, join_frequent, stored
 
 REPEAT = 200
 ANCHOR = 32
@@ -33,6 +35,10 @@ ANCHOR = 32
 MAX_WINDOWS = 512
 #: Segment text compared at a time in one task, if no single anchor has more.
 COMPARED_BYTES = 1 << 24
+#: Most segments of one anchor that are compared in one task.
+COMPARED_SEGMENTS = 10_000
+#: Text, in bytes, whose anchors one merge holds in memory.
+MERGED_BYTES = 1 << 27
 _PLACE_BITS = np.uint64((1 << 20) - 1)
 
 #: An anchor of a batch with one of its segments; ``copied``: the batch has that segment twice; ``several``: others too.
@@ -240,10 +246,19 @@ def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         rows = []
         for key, text, spans in zip(*(batch.column(n).to_pylist() for n in ("key", "text", "spans")), strict=True):
             raw = text.encode()
-            rows += [(s["anchor"], key, s["start"], raw[s["start"] : s["start"] + s["windows"] + REPEAT - 1]) for s in spans]
-        columns = zip(*rows, strict=True) if rows else [[]] * 4
-        kinds = [pa.int64(), pa.int64(), pa.int32(), pa.binary()]
-        yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["anchor", "key", "start", "bytes"])
+            rows += [(s["anchor"], key, s["start"], raw[s["start"] : s["start"] + s["windows"] + REPEAT - 1], s["common"]) for s in spans]
+        columns = zip(*rows, strict=True) if rows else [[]] * 5
+        kinds = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.bool_()]
+        yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["anchor", "key", "start", "bytes", "common"])
+
+
+def _hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A hash of each window of each segment."""
+    for batch in batches:
+        for key, start, raw in zip(*(batch.column(n).to_pylist() for n in ("key", "start", "bytes")), strict=True):
+            hashes = string_hashes(np.frombuffer(raw, np.uint8), REPEAT).view(np.int64)
+            places = np.arange(start, start + len(hashes), dtype=np.int32)
+            yield pa.record_batch([pa.array(hashes), pa.array(np.full(len(hashes), key)), pa.array(places)], names=["hash", "key", "start"])
 
 
 def _compare_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -327,17 +342,27 @@ def remove_repeated_strings(docs: DataFrame, buckets: int | None = None) -> Data
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed
     runs) and the ``kept`` bytes. All copies go; strings are judged on the input
     and never cross documents. A null text counts as empty. Repeated rows are
-    copies of each other. ``buckets`` is the number of merges, by default that
-    of shuffle partitions.
+    copies of each other. ``buckets`` is the number of merges, by default one for
+    each MERGED_BYTES of text and at least that of shuffle partitions.
     """
-    buckets = buckets or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     text = F.coalesce("text", F.lit(""))
+    if not buckets:
+        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // MERGED_BYTES)
     keyed = docs.select(F.xxhash64("doc_id", text).alias("key"), F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
     spans = stored(_segment_spans(keyed, buckets), "segments")
-    wanted = spans.filter("compare").groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("spans"))
-    cut = keyed.join(wanted, "key").select("key", "doc_id", "text", "spans").mapInArrow(_cut_segments, "anchor long, key long, start int, bytes binary")
-    compared = cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare_segments, "key long, start int, windows int")
+    compare = spans.filter("compare").select("anchor", "key", "start", "windows")
+    anchors = stored(compare.groupBy("anchor").agg(F.count("*").alias("n_rows")), "anchors")
+    marked = join_frequent(compare, anchors.withColumn("common", F.col("n_rows") > COMPARED_SEGMENTS), "anchor")
+    wanted = marked.groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "windows", "common")).alias("spans"))
+    cut = keyed.join(wanted, "key").select("key", "doc_id", "text", "spans").mapInArrow(_cut_segments, "anchor long, key long, start int, bytes binary, common boolean")
+    few = cut.filter("NOT common").select("anchor", "key", "start", "bytes").repartition("anchor").sortWithinPartitions("anchor")
+    compared = few.mapInArrow(_compare_segments, "key long, start int, windows int")
     repeats = spans.filter("repeat").select("key", "start", "windows").unionByName(compared)
+    if not anchors.filter(F.col("n_rows") > COMPARED_SEGMENTS).isEmpty():
+        windows = stored(cut.filter("common").select("key", "start", "bytes").mapInArrow(_hash_windows, "hash long, key long, start int"), "windows")
+        twice = windows.groupBy("hash").agg(F.count("*").alias("n_rows")).filter("n_rows > 1")
+        repeats = repeats.unionByName(join_frequent(windows, twice, "hash").select("key", "start", F.lit(1).alias("windows")))
     removed = repeats.groupBy("key").agg(F.collect_set(F.struct("start", "windows")).alias("spans"))
     joined = keyed.join(removed, "key", "left").select("key", "doc_id", "text", "spans")
     return joined.mapInArrow(_without, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
