@@ -99,6 +99,29 @@ def test_generate_text_records_failures(spark):
     assert got[4] == ("0:512:0.2", None)
 
 
+@pytest.mark.parametrize("batch_size", [1, 3, 100])
+def test_batches_of_prompts_give_what_single_calls_give(spark, scratch, batch_size):
+    def load():
+        """A stand-in generator made up for the test: it takes lists, notes their lengths and fails on 'thitorur'."""
+        single = made_up_generator()()
+
+        def generate(prompts, **params):
+            with open(os.path.join(scratch, "sizes"), "a") as out:
+                out.write(f"{len(prompts)}\n")
+            return [single(prompt, **params) for prompt in prompts]
+
+        return generate
+
+    prompts = [(i, None if i % 5 == 1 else ("thitorur" if i == 4 else "x" * i)) for i in range(20)]
+    df = spark.createDataFrame(prompts, "query_id long, prompt string").coalesce(1)
+    one = M.generate_text(df, "prompt", made_up_generator(), 64).collect()
+    assert M.generate_text(df, "prompt", load, 64, batch_size=batch_size).collect() == one
+    with open(os.path.join(scratch, "sizes")) as sizes:
+        lengths = [int(n) for n in sizes]
+    # 16 prompts; those of the failed call are sent once more
+    assert sorted(lengths) == {1: [1] * 16, 3: [1] * 4 + [3] * 5, 100: [1] * 16 + [16]}[batch_size]
+
+
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_chat_requests_match_sql(spark, data_root, which):
     root = f"{data_root}/{which}"

@@ -46,52 +46,73 @@ def classify_text(df: DataFrame, text_col: str, load_model: Callable[[], Callabl
     return df.withColumn(out, classify(F.col(text_col)))
 
 
-def _generator_udf(load_model: Callable[[], Callable], max_tokens: int, params: dict, as_messages: bool):
+def _first(completions) -> str | None:
+    """The first of a model's completions, which may also be a single one."""
+    first = completions[0] if isinstance(completions, (list, tuple)) else completions
+    return None if first is None else str(first)
+
+
+def _generator_udf(load_model: Callable[[], Callable], max_tokens: int, params: dict, as_messages: bool, batch_size: int | None):
+    def alone(model: Callable, value) -> tuple[str | None, str | None]:
+        try:
+            if batch_size is None:
+                return _first(model(value, max_tokens=max_tokens, **params)), None
+            return _first(model([value], max_tokens=max_tokens, **params)[0]), None
+        except Exception as exc:  # a failed call is reported on its row
+            return None, f"{type(exc).__name__}: {exc}"
+
+    def together(model: Callable, values: list) -> list[tuple[str | None, str | None]]:
+        if len(values) > 1:
+            try:
+                completions = model(values, max_tokens=max_tokens, **params)
+                if len(completions) == len(values):
+                    return [(_first(c), None) for c in completions]
+            except Exception:  # one bad input fails the whole call: find it by single calls
+                pass
+        return [alone(model, value) for value in values]
+
     @F.pandas_udf(RESULT)
     def generate(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = load_model()
         for inputs in batches:
-            texts, errors = [], []
-            for value in inputs:
-                if value is None:
-                    texts.append(None)
-                    errors.append(None)
-                    continue
+            results = [(None, None)] * len(inputs)
+            sent = [i for i, value in enumerate(inputs) if value is not None]
+            for lo in range(0, len(sent), batch_size or 1):
+                part = sent[lo:lo + (batch_size or 1)]
+                values = [inputs.iloc[i] for i in part]
                 if as_messages:
-                    value = [{"role": m["role"], "content": m["content"]} for m in value]
-                try:
-                    completions = model(value, max_tokens=max_tokens, **params)
-                    first = completions[0] if isinstance(completions, (list, tuple)) else completions
-                    texts.append(None if first is None else str(first))
-                    errors.append(None)
-                except Exception as exc:  # a failed call is reported on its row
-                    texts.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}")
-            yield pd.DataFrame({"text": texts, "error": errors})
+                    values = [[{"role": m["role"], "content": m["content"]} for m in value] for value in values]
+                for i, result in zip(part, together(model, values)):
+                    results[i] = result
+            yield pd.DataFrame(results, columns=["text", "error"], dtype=object)
 
     return generate
 
 
 def generate_text(df: DataFrame, prompt_col: str, load_model: Callable[[], Callable], max_tokens: int = 512,
-                  out: str = "answer", error: str = "error", **params) -> DataFrame:
+                  out: str = "answer", error: str = "error", batch_size: int | None = None, **params) -> DataFrame:
     """Add a generator's first completion of every non-null prompt, or the error it raised.
 
     ``load_model()`` returns ``generate(prompt, max_tokens=..., **params)``
-    giving a list of completions (or one completion).
+    giving a list of completions (or one completion). With ``batch_size`` it
+    gets a list of up to that many prompts instead and gives as many results. If
+    such a call fails, each of its prompts is sent again alone, so that only
+    those that fail by themselves have an error.
     """
-    udf = _generator_udf(load_model, max_tokens, params, as_messages=False)
+    udf = _generator_udf(load_model, max_tokens, params, as_messages=False, batch_size=batch_size)
     res = df.withColumn("_res", udf(F.col(prompt_col)))
     return res.withColumn(out, F.col("_res.text")).withColumn(error, F.col("_res.error")).drop("_res")
 
 
 def chat_complete(df: DataFrame, messages_col: str, load_model: Callable[[], Callable], max_tokens: int = 128,
-                  out: str = "reply", error: str = "error", **params) -> DataFrame:
+                  out: str = "reply", error: str = "error", batch_size: int | None = None, **params) -> DataFrame:
     """Add a chat model's first completion for every message list, or the error it raised.
 
     ``load_model()`` returns ``chat(messages, max_tokens=..., **params)``
-    where ``messages`` is a list of ``{"role", "content"}`` dicts.
+    where ``messages`` is a list of ``{"role", "content"}`` dicts. With
+    ``batch_size`` it gets a list of message lists, as in ``generate_text``.
     """
-    udf = _generator_udf(load_model, max_tokens, params, as_messages=True)
+    udf = _generator_udf(load_model, max_tokens, params, as_messages=True, batch_size=batch_size)
     res = df.withColumn("_res", udf(F.col(messages_col)))
     return res.withColumn(out, F.col("_res.text")).withColumn(error, F.col("_res.error")).drop("_res")
 
