@@ -124,6 +124,17 @@ def test_many_polygons_equal_one_at_a_time(spark):
     assert got == {**{i: 0 for i in range(len(shapes))}, **want, 99: 0} and sum(want.values()) > 3000
 
 
+def test_many_polygons_are_never_broadcast(spark):
+    from tidepool.operators.regions import count_in_polygons
+
+    # squares of side 2 from (i, 0) on, with points in the middle of every unit square
+    points = spark.range(1000).select((F.col("id") + 0.5).alias("x"), F.lit(0.5).alias("y"))
+    corners = [F.struct((F.col("id") + a).cast("double").alias("x"), F.lit(float(b)).alias("y")) for a, b in ((0, 0), (2, 0), (2, 2), (0, 2))]
+    counts = count_in_polygons(points, spark.range(1000).select(F.col("id").alias("polygon_id"), F.array(*corners).alias("vertices")), "x", "y")
+    assert "Broadcast" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert {r.polygon_id: r.n_selected for r in counts.collect()} == {i: 2 if i < 999 else 1 for i in range(1000)}
+
+
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_stored_cells_answer_selections(spark, data_root, tmp_path, which):
     from tidepool.operators.histograms import linked_histograms

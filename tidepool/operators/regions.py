@@ -1,40 +1,180 @@
-"""Points counted inside many polygons at once, over a grid of cells.
+"""Points counted inside many polygons at once.
 
-Each polygon is covered by a few hundred cells at most, of a size that fits it.
-Cells that no edge touches lie wholly inside or outside, so their points are
-counted before any polygon is looked at. Only points in cells on an edge take
-the exact test.
+Points are packed into tiles, each with a grid of its own whose cells hold about
+one point. A polygon's count in a row of cells comes from running totals at the
+cells where its edges pass; only the points in cells that an edge touches take the
+exact test. So a polygon costs about the square root of the points around it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.geometry import is_finite
-
-# A polygon's longer side has between 8 and 16 cells.
-CELLS_LOG2 = 3
-
-
-def crossings(x: Column, y: Column, edges: Column) -> Column:
-    """How many of ``edges`` (``ax, ay, bx, by``) meet the level of the point to its right, see ``in_polygon``."""
-
-    def crossed(n: Column, e: Column) -> Column:
-        meets_right = x < e["ax"] + F.try_divide((y - e["ay"]) * (e["bx"] - e["ax"]), e["by"] - e["ay"])
-        return n + F.when(((e["ay"] > y) != (e["by"] > y)) & meets_right, 1).otherwise(0)
-
-    return F.aggregate(edges, F.lit(0), crossed)
-
-
-def _touches(e: Column, x0: Column, y0: Column, size: Column) -> Column:
-    """Whether edge ``e`` may touch the square at ``x0, y0``: their boxes meet and the corners are not all on one side."""
-    x1, y1 = x0 + size, y0 + size
-    near = (F.least(e["ax"], e["bx"]) <= x1) & (F.greatest(e["ax"], e["bx"]) >= x0) & (F.least(e["ay"], e["by"]) <= y1) & (F.greatest(e["ay"], e["by"]) >= y0)
-    sides = [(e["bx"] - e["ax"]) * (y - e["ay"]) - (e["by"] - e["ay"]) * (x - e["ax"]) for x in (x0, x1) for y in (y0, y1)]
-    # a margin for rounding: a cell too many on an edge costs time only
-    margin = 1e-9 * size * (F.abs(e["bx"] - e["ax"]) + F.abs(e["by"] - e["ay"]) + size)
-    return near & (F.least(*sides) <= margin) & (F.greatest(*sides) >= -margin)
+from tidepool.operators.blocks import INNER_PARTS, block_pairs
+
+# Places in one tile, polygons in one block, and edges within rows of cells that are worked on together.
+PLACES_PER_TILE = 1 << 19
+POLYGONS_PER_BLOCK = 1 << 16
+EDGE_ROWS = 1 << 18
+
+# A tile: bounds of its columns and rows of cells, its places cell by cell with a
+# running total of points before each, and the first place of every cell.
+TILE = "columns binary, rows binary, xs binary, ys binary, totals binary, starts binary"
+SHAPES = "sizes binary, vx binary, vy binary"
+
+
+def _bounds(values: np.ndarray, parts: int) -> np.ndarray:
+    """Ascending bounds of at most ``parts`` ranges with about equally many values."""
+    ordered = np.sort(values)
+    bounds = np.unique(ordered[np.linspace(0, len(ordered) - 1, parts + 1).astype(np.int64)])
+    return bounds if len(bounds) > 1 else np.repeat(bounds, 2)
+
+
+def _range_of(bounds: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The range that holds each value: -1 before the first, and their number from the last bound on."""
+    return np.searchsorted(bounds, values, side="right") - 1
+
+
+def _tile(places: pd.DataFrame) -> pd.DataFrame:
+    x, y = places["x"].to_numpy(), places["y"].to_numpy()
+    side = max(1, int(np.sqrt(len(places))))
+    columns, rows = _bounds(x, side), _bounds(y, side)
+    width, height = len(columns) - 1, len(rows) - 1
+    cell = np.minimum(_range_of(rows, y), height - 1) * width + np.minimum(_range_of(columns, x), width - 1)
+    order = np.argsort(cell, kind="stable")
+    starts = np.concatenate([[0], np.cumsum(np.bincount(cell, minlength=width * height))])
+    totals = np.concatenate([[0], np.cumsum(places["n"].to_numpy()[order])])
+    parts = columns, rows, x[order], y[order], totals.astype(np.int64), starts.astype(np.int64)
+    return pd.DataFrame({field.split()[0]: [part.tobytes()] for field, part in zip(TILE.split(", "), parts)})
+
+
+def _pack_places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    waiting: list[pd.DataFrame] = []
+    for pdf in batches:
+        waiting.append(pdf)
+        if sum(map(len, waiting)) >= PLACES_PER_TILE:
+            yield _tile(pd.concat(waiting))
+            waiting = []
+    if sum(map(len, waiting)):
+        yield _tile(pd.concat(waiting))
+
+
+def _pack_polygons(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def block(rows: pd.DataFrame) -> pd.DataFrame:
+        vx, vy = (np.concatenate(rows[c].tolist()).astype(np.float64) for c in ("vx", "vy"))
+        sizes = rows["vx"].map(len).to_numpy(dtype=np.int64)
+        return pd.DataFrame({"ids": [rows["id"].to_numpy()], "sizes": [sizes.tobytes()], "vx": [vx.tobytes()], "vy": [vy.tobytes()]})
+
+    waiting: list[pd.DataFrame] = []
+    for pdf in batches:
+        waiting.append(pdf)
+        if sum(map(len, waiting)) >= POLYGONS_PER_BLOCK:
+            yield block(pd.concat(waiting))
+            waiting = []
+    if sum(map(len, waiting)):
+        yield block(pd.concat(waiting))
+
+
+def _spread(first: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For ranges of ``n`` numbers from ``first``: which range, and the number, of every entry."""
+    owner = np.repeat(np.arange(len(n)), n)
+    return owner, np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
+
+
+def _level_x(y: np.ndarray, ax: np.ndarray, ay: np.ndarray, bx: np.ndarray, by: np.ndarray) -> np.ndarray:
+    """Where edges meet the level ``y``, computed as ``in_polygon`` does."""
+    return ax + (y - ay) * (bx - ax) / (by - ay)
+
+
+class _Tile:
+    def __init__(self, row):
+        self.columns, self.rows, self.xs, self.ys = (np.frombuffer(b) for b in (row.columns, row.rows, row.xs, row.ys))
+        self.totals, self.starts = np.frombuffer(row.totals, np.int64), np.frombuffer(row.starts, np.int64)
+        self.width, self.height = len(self.columns) - 1, len(self.rows) - 1
+
+    def edge_rows(self, ay: np.ndarray, by: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first row of cells that each edge meets and how many it meets."""
+        low, high = np.minimum(ay, by), np.maximum(ay, by)
+        first, last = (np.clip(_range_of(self.rows, v), 0, self.height - 1) for v in (low, high))
+        return first, np.where((high >= self.rows[0]) & (low <= self.rows[-1]), last - first + 1, 0)
+
+    def count(self, owner: np.ndarray, edges: np.ndarray, first: np.ndarray, n: np.ndarray, x_range: np.ndarray) -> np.ndarray:
+        """Points inside each polygon; edge ``i`` is of polygon ``owner[i]`` and meets ``n[i]`` rows from ``first[i]`` on."""
+        edge, row = _spread(first, n)
+        group = owner[edge] * self.height + row
+        order = np.argsort(group, kind="stable")
+        edge, row, group = edge[order], row[order], group[order]
+        ax, ay, bx, by = edges[:, edge]
+        base = self.rows[row]
+        # the columns that the edge may touch within the row, with a margin for rounding
+        flat = ay == by
+        ends = [np.where(flat, x, _level_x(np.clip(y, np.minimum(ay, by), np.maximum(ay, by)), ax, ay, bx, by))
+                for x, y in ((ax, base), (bx, self.rows[row + 1]))]
+        margin = 1e-12 * (np.abs(ax) + np.abs(bx)) + 1e-300
+        left = np.maximum(_range_of(self.columns, np.minimum(*ends) - margin), 0)
+        right = np.minimum(_range_of(self.columns, np.maximum(*ends) + margin), self.width - 1)
+        # the column where it passes the row's lower bound; cells left of an odd number of these count as inside at first
+        passes = (ay > base) != (by > base)
+        column = np.where(passes, np.clip(_range_of(self.columns, np.where(passes, _level_x(base, ax, ay, bx, by), 0.0)), 0, self.width), 0)
+        found = np.zeros(x_range.shape[1])
+        at = np.flatnonzero(passes)
+        at = at[np.argsort(group[at] * (self.width + 1) + self.width - column[at], kind="stable")]
+        sign = 1 - 2 * ((np.arange(len(at)) - np.searchsorted(group[at], group[at])) % 2)
+        start = row[at] * self.width
+        before = self.totals[self.starts[start + column[at]]] - self.totals[self.starts[start]]
+        found += np.bincount(owner[edge[at]], sign * before, len(found))
+        # the points of touched cells are tested and put right
+        which, touched = _spread(left, np.maximum(right - left + 1, 0))
+        cells = np.unique(group[which] * self.width + touched)
+        cell_group, cell_column = cells // self.width, cells % self.width
+        place = cell_group % self.height * self.width + cell_column
+        cell, point = _spread(self.starts[place], self.starts[place + 1] - self.starts[place])
+        begin, end = (np.searchsorted(group, cell_group[cell], side=side) for side in ("left", "right"))
+        tested, by_edge = _spread(begin, end - begin)
+        x, y = self.xs[point], self.ys[point]
+        px, py = x[tested], y[tested]
+        ax, ay, bx, by = ax[by_edge], ay[by_edge], bx[by_edge], by[by_edge]
+        crossed = ((ay > py) != (by > py)) & (px < _level_x(py, ax, ay, bx, by))
+        inside = np.bincount(tested[crossed], minlength=len(point)) % 2 == 1
+        counted = np.bincount(tested[column[by_edge] > cell_column[cell][tested]], minlength=len(point)) % 2
+        polygon = cell_group[cell] // self.height
+        inside &= (x >= x_range[0, polygon]) & (x <= x_range[1, polygon])
+        weight = self.totals[point + 1] - self.totals[point]
+        return found + np.bincount(polygon, weight * (inside.astype(np.int64) - counted), len(found))
+
+
+def _count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        for pair in pdf.itertuples(index=False):
+            tile, sizes = _Tile(pair), np.frombuffer(pair.sizes, np.int64)
+            ax, ay = np.frombuffer(pair.vx), np.frombuffer(pair.vy)
+            first = np.cumsum(sizes) - sizes
+            following = np.arange(1, len(ax) + 1)
+            following[first + sizes - 1] = first
+            edges = np.stack([ax, ay, ax[following], ay[following]])
+            x_range = np.stack([np.fmin.reduceat(ax, first), np.fmax.reduceat(ax, first)])
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            # edges left of the tile cross nothing in it, and polygons left or right of it hold nothing of it
+            near = np.isfinite(edges).all(axis=0) & (x_range[0, owner] <= tile.columns[-1]) & (x_range[1, owner] >= tile.columns[0])
+            owner, edges = owner[near], edges[:, near]
+            with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
+                row, n = tile.edge_rows(edges[1], edges[3])
+                met = n > 0
+                owner, edges, row, n = owner[met], edges[:, met], row[met], n[met]
+                kept, owner = np.unique(owner, return_inverse=True)
+                # whole polygons, as many as make up the wanted number of edges in rows
+                ends = np.cumsum(np.bincount(owner, n, len(kept)))
+                cuts = np.unique(np.concatenate([[0], np.searchsorted(ends, np.arange(EDGE_ROWS, ends[-1], EDGE_ROWS)) + 1, [len(kept)]])) if len(kept) else []
+                for lo, hi in zip(cuts[:-1], cuts[1:]):
+                    part = slice(*np.searchsorted(owner, [lo, hi]))
+                    counts = tile.count(owner[part] - lo, edges[:, part], row[part], n[part], x_range[:, kept[lo:hi]])
+                    yield pd.DataFrame({"id": pair.ids[kept[lo:hi]], "n": counts.astype(np.int64)})
 
 
 def count_in_polygons(points: DataFrame, polygons: DataFrame, x: str, y: str, polygon_id: str = "polygon_id",
@@ -45,41 +185,16 @@ def count_in_polygons(points: DataFrame, polygons: DataFrame, x: str, y: str, po
     Inside is what ``select_lasso`` flags; a polygon with fewer than three
     vertices holds nothing. Polygons may overlap. Their ids must be unique.
     """
-    v = F.col(vertices)
-    xs, ys = F.transform(v, lambda p: p["x"].cast("double")), F.transform(v, lambda p: p["y"].cast("double"))
-    following = F.concat(F.slice(v, 2, F.greatest(F.size(v), F.lit(1))), F.slice(v, 1, 1))
-    edges = F.zip_with(v, following, lambda p, q: F.struct(
-        p["x"].cast("double").alias("ax"), p["y"].cast("double").alias("ay"), q["x"].cast("double").alias("bx"), q["y"].cast("double").alias("by")))
-    shapes = polygons.filter(F.size(v) > 2).select(
-        F.col(polygon_id).alias("id"), edges.alias("edges"), F.array_min(xs).alias("x0"), F.array_max(xs).alias("x1"),
-        F.array_min(ys).alias("y0"), F.array_max(ys).alias("y1"))
-    # powers of two, so that a point's cell comes out exact
-    side = F.greatest(F.col("x1") - F.col("x0"), F.col("y1") - F.col("y0"))
-    shapes = shapes.filter(side > 0).withColumn("level", (F.floor(F.log2(side)) - CELLS_LOG2).cast("int"))
-
-    def cell(value: Column, level: Column) -> Column:
-        return F.floor(value / F.pow(F.lit(2.0), level))
-
-    def span(low: str, high: str) -> Column:
-        return F.explode(F.sequence(cell(F.col(low), F.col("level")), cell(F.col(high), F.col("level"))))
-
-    size = F.pow(F.lit(2.0), F.col("level"))
-    x0, y0 = F.col("i") * size, F.col("j") * size
-    cells = shapes.select("id", "edges", "level", "y0", "y1", span("x0", "x1").alias("i")).select("id", "edges", "level", "i", span("y0", "y1").alias("j"))
-    cells = cells.withColumn("on_edge", F.exists("edges", lambda e: _touches(e, x0, y0, size)))
-    whole = cells.filter(~F.col("on_edge") & (crossings(x0 + size / 2, y0 + size / 2, F.col("edges")) % 2 == 1)).select("id", "level", "i", "j")
-
-    levels = [r.level for r in shapes.select("level").distinct().collect()]  # one for each doubling of size
     px, py = F.col(x).cast("double"), F.col(y).cast("double")
     places = points.filter(is_finite(px) & is_finite(py)).groupBy(px.alias("x"), py.alias("y")).agg(F.count(F.lit(1)).alias("n"))
-    placed = places.withColumn("level", F.explode(F.lit(levels).cast("array<int>"))).select(
-        "x", "y", "n", "level", cell(F.col("x"), F.col("level")).alias("i"), cell(F.col("y"), F.col("level")).alias("j"))
-
-    at = ["level", "i", "j"]
-    inside = placed.groupBy(*at).agg(F.sum("n").alias("n")).join(whole, at).select("id", "n")
-    # the rows are few bytes for much work, so their number of partitions is fixed
-    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tested = placed.repartition(tasks, *at).join(cells.filter("on_edge"), at).filter(crossings(F.col("x"), F.col("y"), F.col("edges")) % 2 == 1).select("id", "n")
-    counts = inside.unionByName(tested).groupBy("id").agg(F.sum("n").alias("n"))
+    # strips of the plane, cut into tiles from bottom to top
+    tiles = places.repartitionByRange(INNER_PARTS, "x", "y").sortWithinPartitions("y").mapInPandas(_pack_places, TILE)
+
+    v = F.col(vertices)
+    corners = [v.getField(c).cast("array<double>").alias(f"v{c}") for c in ("x", "y")]
+    shapes = polygons.filter(F.size(v) > 2).select(F.col(polygon_id).alias("id"), *corners)
+    id_type = shapes.schema["id"].dataType.simpleString()
+    pairs = block_pairs(shapes, _pack_polygons, f"ids array<{id_type}>, {SHAPES}", tiles)
+    counts = pairs.mapInPandas(_count_pairs, f"id {id_type}, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
     found = polygons.select(F.col(polygon_id).alias("id")).join(counts, "id", "left")
     return found.select(F.col("id").alias(polygon_id), F.coalesce("n", F.lit(0)).cast("bigint").alias(out))
