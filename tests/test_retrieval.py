@@ -317,6 +317,15 @@ def test_blocks_without_a_chance_are_not_scored(spark, monkeypatch):
     assert found.values.tolist() == every.values.tolist()
 
 
+def test_common_words_alone_bring_no_chunk():
+    from tidepool.operators.keyword import deciding
+
+    # question 0 has two common words and a rare one, question 1 has a common word that may suffice
+    owners, most = np.array([0, 0, 0, 1]), np.array([1.0, 0.5, 4.0, 2.0])
+    terms, others = deciding(owners, most, np.array([900, 800, 3, 900]), np.array([3.0, 1.5]))
+    assert sorted(terms) == [2, 3] and others.tolist() == [1.5, 0.0]
+
+
 def test_standalone_redundancy_and_order(spark):
     from tidepool.operators.context import drop_redundant, reorder_long_context
 

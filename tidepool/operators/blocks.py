@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Parts of the inner side; each task holds one.
 INNER_PARTS = 4
@@ -13,11 +15,19 @@ INNER_PARTS = 4
 def block_pairs(outer: DataFrame, pack: Callable, packed: str, inner: DataFrame) -> DataFrame:
     """The rows of ``outer``, packed by ``pack`` into blocks of schema ``packed``, each beside every block of ``inner``.
 
-    For comparisons that have no key to join on. In a task, the pairs of an outer
-    block follow each other, so a result can be kept back until the block ends.
+    For comparisons that have no key to join on. ``outer_block`` numbers the packed
+    blocks. In a task, the pairs of one follow each other, so what was found in
+    earlier pairs can narrow the later ones.
     Neither side is broadcast: there are about as many tasks as shuffle
     partitions, and each meets one part of both sides.
     """
     tasks = int(outer.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = outer.repartition(max(1, -(-tasks // INNER_PARTS))).mapInPandas(pack, packed)
+    blocks = blocks.withColumn("outer_block", F.monotonically_increasing_id())
     return blocks.hint("shuffle_replicate_nl").crossJoin(inner.repartition(INNER_PARTS))
+
+
+def spread_ranges(first: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For ranges of ``n`` numbers from ``first``: which range, and the number, of every entry."""
+    owner = np.repeat(np.arange(len(n)), n)
+    return owner, np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)

@@ -5,13 +5,16 @@ and postings in blocks of a few hundred chunks each. A search brings blocks of
 questions to the posting blocks and adds up scores inside the pair, so a word
 that stands in every chunk costs an array addition and no row: a block pair
 gives at most ``k`` rows per question. A block's largest counts bound its scores,
-so questions that already have ``k`` better chunks pass it by.
+so questions that already have ``k`` better chunks pass it by. In the other blocks
+they look only at chunks with one of their rarer words, as the common words alone
+would not lift a chunk among the best.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -19,11 +22,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import ws_tokens
-from tidepool.operators.ranking import best_in_block, keep_best
+from tidepool.operators.blocks import block_pairs, spread_ranges
+from tidepool.operators.ranking import best_in_block, keep_best, raise_best
 
 # Chunks in one posting block and questions in one question block.
-CHUNKS_PER_BLOCK = 512
-QUERIES_PER_BLOCK = 1024
+CHUNKS_PER_BLOCK = 2048
+QUERIES_PER_BLOCK = 4096
+# Scores of questions and chunks held at once.
+CELLS = 1 << 20
+# More than the error of a sum of scores.
+MARGIN = 1e-5
+# A word is common in a block if at least one in so many chunks holds it.
+COMMON = 16
 
 # A posting block: its chunks by id, its terms, and for term t the entries
 # starts[t] to starts[t + 1] of places (positions in chunk_ids) and counts, and
@@ -142,12 +152,106 @@ def hopeful(owners: np.ndarray, most: np.ndarray, best: np.ndarray) -> np.ndarra
     return np.isin(np.arange(len(best)), owners) & (bound + 1e-6 >= best.min(axis=1))
 
 
+def deciding(owners: np.ndarray, most: np.ndarray, n_chunks: np.ndarray, floor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The terms of which a chunk must hold one to reach its question's ``floor``, and what the others add at most.
+
+    ``most`` bounds what a term adds to a score and ``n_chunks`` says how many
+    chunks hold it. Terms that add little for many chunks are left out first.
+    """
+    most = np.maximum(most, 0)
+    order = np.lexsort((most / n_chunks, owners))
+    owner = owners[order]
+    total = np.concatenate([[0.0], np.cumsum(most[order])])
+    reached = total[1:] - total[np.searchsorted(owner, owner)]
+    needed = reached + MARGIN >= floor[owner]
+    others = np.zeros(len(floor))
+    np.maximum.at(others, owner[~needed], reached[~needed])
+    return order[needed], others
+
+
+class _Block:
+    """A posting block and the terms of questions found in it, question by question."""
+
+    def __init__(self, pair, gains: np.ndarray, owners: np.ndarray, found: np.ndarray, weights: np.ndarray):
+        self.places, self.starts, self.n_chunks, self.gains = pair.places, pair.starts.astype(np.int64), len(pair.chunk_ids), gains
+        self.owners, self.found, self.weights = owners, found, weights
+        self.tops = np.maximum.reduceat(gains, self.starts[:-1])
+
+    def _sums(self, lo: int, hi: int, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Cells of questions ``lo`` to ``hi`` and chunks that share one of ``terms``, repeated, and the scores by these terms of all cells."""
+        first = self.starts[self.found[terms]]
+        term, entry = spread_ranges(first, self.starts[self.found[terms] + 1] - first)
+        cells = (self.owners[terms][term] - lo) * self.n_chunks + self.places[entry]
+        return cells, np.bincount(cells, self.weights[terms][term] * self.gains[entry], (hi - lo) * self.n_chunks)
+
+    def all_scores(self, lo: int, hi: int, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ``k`` best chunks of questions ``lo`` to ``hi``."""
+        cells, scores = self._sums(lo, hi, np.arange(*np.searchsorted(self.owners, [lo, hi])))
+        shared = np.bincount(cells, minlength=len(scores)) > 0
+        rows, places, values = best_in_block(scores.reshape(hi - lo, -1), k, shared.reshape(hi - lo, -1))
+        return rows + lo, places, values
+
+    def scores_above(self, lo: int, hi: int, floor: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All chunks that may reach the ``floor`` of questions ``lo`` to ``hi``, with their scores."""
+        first, last = np.searchsorted(self.owners, [lo, hi])
+        found = self.found[first:last]
+        owners, most = self.owners[first:last] - lo, np.maximum(self.weights[first:last] * self.tops[found], 0)
+        floor = floor[lo:hi]
+        terms, others = deciding(owners, most, self.starts[found + 1] - self.starts[found], floor)
+        cells, reach = self._sums(lo, hi, terms + first)
+        may = np.zeros(len(reach), dtype=bool)
+        may[cells] = True
+        reach = reach.reshape(hi - lo, -1) + others[:, None]
+        rows, places = np.nonzero(may.reshape(reach.shape) & (reach + MARGIN >= floor[:, None]))
+        reach = reach[rows, places]
+        # the other terms, the weightiest first: what each adds takes the place of what it may add
+        left = np.setdiff1d(np.arange(len(owners)), terms)
+        left = left[np.lexsort((-most[left], owners[left]))]
+        begin, end = (np.searchsorted(owners[left], np.arange(hi - lo), side=side) for side in ("left", "right"))
+        table_row, table = self.common
+        for i in range(int((end - begin).max(initial=0))):
+            at = np.flatnonzero(begin[rows] + i < end[rows])
+            term = left[begin[rows[at]] + i]
+            known = table_row[found[term]] >= 0
+            at, term = at[known], term[known]
+            reach[at] += self.weights[first + term] * table[table_row[found[term]], places[at]] - most[term]
+            kept = reach + MARGIN >= floor[rows]
+            rows, places, reach = rows[kept], places[kept], reach[kept]
+        rows = rows + lo
+        # the whole score, summed in the order of the terms as everywhere
+        begin = np.searchsorted(self.owners, rows)
+        cell, term = spread_ranges(begin, np.searchsorted(self.owners, rows, side="right") - begin)
+        wanted = self.found[term] * self.n_chunks + places[cell]
+        entry = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        held = self.keys[entry] == wanted
+        return rows, places, np.round(np.bincount(cell[held], (self.weights[term] * self.gains[entry])[held], len(rows)), 6)
+
+    @cached_property
+    def common(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each term its row in a table, or -1, and the table of what common terms gain each chunk."""
+        n = np.diff(self.starts)
+        terms = np.flatnonzero(n * COMMON >= self.n_chunks)
+        table_row = np.full(len(n), -1)
+        table_row[terms] = np.arange(len(terms))
+        table = np.zeros((len(terms), self.n_chunks), dtype=np.float32)
+        row, entry = spread_ranges(self.starts[terms], n[terms])
+        table[row, self.places[entry]] = self.gains[entry]
+        return table_row, table
+
+    @cached_property
+    def keys(self) -> np.ndarray:
+        """Term and chunk of every entry as one number, in ascending order."""
+        return np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts)) * self.n_chunks + self.places
+
+
 def _scorer(k: int, k1: float, b: float):
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         best_of: dict[int, np.ndarray] = {}
         for pdf in batches:
             for pair in pdf.itertuples(index=False):
-                best = best_of.setdefault(pair.query_block, np.full((len(pair.query_ids), k), -np.inf))
+                if pair.query_block not in best_of:
+                    best_of = {pair.query_block: np.full((len(pair.query_ids), k), -np.inf)}
+                best = best_of[pair.query_block]
                 place_of = {term: i for i, term in enumerate(pair.terms)}
                 found = np.array([place_of.get(term, -1) for term in pair.query_terms], dtype=np.int64)
                 owners, weights, found = pair.owners[found >= 0], pair.weights[found >= 0], found[found >= 0]
@@ -156,24 +260,24 @@ def _scorer(k: int, k1: float, b: float):
                 norm = k1 * (1 - b + b * pair.lengths / pair.avg_len)
                 tops = pair.tops[found]
                 scored = np.flatnonzero(hopeful(owners, weights * tops * (k1 + 1) / (tops + norm.min()), best))
+                if not len(scored):
+                    continue
+                # questions without k chunks yet come first, as they need all scores
+                floor = best.min(axis=1)
+                scored = scored[np.argsort(floor[scored] > -np.inf, kind="stable")]
+                n_open = int((floor[scored] == -np.inf).sum())
                 row_of = np.full(len(best), -1)
                 row_of[scored] = np.arange(len(scored))
+                used = np.flatnonzero(row_of[owners] >= 0)
+                used = used[np.argsort(row_of[owners[used]], kind="stable")]
                 gains = pair.counts * (k1 + 1) / (pair.counts + norm[pair.places])
-                used = row_of[owners] >= 0
-                row, first, last, weights = row_of[owners[used]], pair.starts[found[used]], pair.starts[found[used] + 1], weights[used]
-                # all entries of all terms of the scored questions, one after another
-                n = (last - first).astype(np.int64)
-                entries = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-                shape = len(scored), len(pair.chunk_ids)
-                cells = np.repeat(row, n) * shape[1] + pair.places[entries]
-                scores = np.bincount(cells, np.repeat(weights, n) * gains[entries], shape[0] * shape[1]).reshape(shape)
-                shared = np.bincount(cells, minlength=shape[0] * shape[1]).reshape(shape) > 0
-                rows, places, values = best_in_block(scores, k, shared)
-                # the rows of a question are adjacent
-                new = np.full((len(scored), k), -np.inf)
-                new[rows, np.arange(len(rows)) - np.searchsorted(rows, rows)] = values
-                best[scored] = np.partition(np.hstack([best[scored], new]), k, axis=1)[:, k:]
-                yield pd.DataFrame({"query_id": pair.query_ids[scored[rows]], "chunk_id": pair.chunk_ids[places], "score": values})
+                block = _Block(pair, gains, row_of[owners[used]], found[used], weights[used])
+                step = max(1, CELLS // len(pair.chunk_ids))
+                hits = [block.all_scores(lo, min(lo + step, n_open), k) for lo in range(0, n_open, step)]
+                hits += [block.scores_above(lo, min(lo + step, len(scored)), floor[scored]) for lo in range(n_open, len(scored), step)]
+                rows, places, values = map(np.concatenate, zip(*hits))
+                rows, places, values = raise_best(best, scored[rows], places, values)
+                yield pd.DataFrame({"query_id": pair.query_ids[rows], "chunk_id": pair.chunk_ids[places], "score": values})
 
     return score
 
@@ -195,10 +299,9 @@ def bm25_topk(index: Bm25Index, queries: DataFrame, k: int = 5, k1: float = 1.5,
     weighted = counted.join(index.terms, "term").groupBy("query_id").agg(
         F.array_sort(F.collect_list(F.struct("term", (F.col("n") * F.col("idf")).alias("weight")))).alias("t")
     )
-    query_blocks = weighted.select("query_id", F.col("t.term").alias("query_terms"), F.col("t.weight").alias("weights")).mapInPandas(
-        _pack_queries, "query_ids array<bigint>, owners array<int>, query_terms array<string>, weights array<double>"
-    ).withColumn("query_block", F.monotonically_increasing_id())
+    questions = weighted.select("query_id", F.col("t.term").alias("query_terms"), F.col("t.weight").alias("weights"))
     # every question may share a word with every chunk, so the blocks have no key to join on
-    pairs = index.postings.crossJoin(query_blocks).withColumn("avg_len", index.stats.select("avg_len").scalar())
+    pairs = block_pairs(questions, _pack_queries, "query_ids array<bigint>, owners array<int>, query_terms array<string>, weights array<double>", index.postings)
+    pairs = pairs.withColumnRenamed("outer_block", "query_block").withColumn("avg_len", index.stats.select("avg_len").scalar())
     hits = pairs.mapInPandas(_scorer(k, k1, b), "query_id bigint, chunk_id string, score double")
     return keep_best(hits, k, "chunk_id").select("query_id", "chunk_id", "rank", "score")

@@ -27,6 +27,25 @@ def best_in_block(scores: np.ndarray, k: int, allowed: np.ndarray | None = None)
     return rows, columns, np.round(scores[rows, columns], 6)
 
 
+def raise_best(best: np.ndarray, rows: np.ndarray, columns: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Those of a block's hits that may rank among the best of all blocks, at most ``k`` for each query.
+
+    ``best`` has the ``k`` best scores of every query so far and takes in the new ones.
+    """
+    k = best.shape[1]
+    kept = scores >= best.min(axis=1)[rows]
+    rows, columns, scores = rows[kept], columns[kept], scores[kept]
+    order = np.lexsort((columns, -scores, rows))
+    rows, columns, scores = rows[order], columns[order], scores[order]
+    place = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    rows, columns, scores, place = (v[place < k] for v in (rows, columns, scores, place))
+    changed, number = np.unique(rows, return_inverse=True)
+    new = np.full((len(changed), k), -np.inf)
+    new[number, place] = scores
+    best[changed] = np.partition(np.hstack([best[changed], new]), k, axis=1)[:, k:]
+    return rows, columns, scores
+
+
 def keep_best(hits: DataFrame, k: int, item_id: str) -> DataFrame:
     """Hits ranked 1 to ``k`` per ``query_id`` by score, then by the smaller item id."""
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col(item_id).asc())

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.geometry import is_finite
-from tidepool.operators.blocks import INNER_PARTS, block_pairs
+from tidepool.operators.blocks import INNER_PARTS, block_pairs, spread_ranges
 
 # Places in one tile, polygons in one block, and edges within rows of cells that are worked on together.
 PLACES_PER_TILE = 1 << 19
@@ -81,12 +81,6 @@ def _pack_polygons(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield block(pd.concat(waiting))
 
 
-def _spread(first: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For ranges of ``n`` numbers from ``first``: which range, and the number, of every entry."""
-    owner = np.repeat(np.arange(len(n)), n)
-    return owner, np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
-
-
 def _level_x(y: np.ndarray, ax: np.ndarray, ay: np.ndarray, bx: np.ndarray, by: np.ndarray) -> np.ndarray:
     """Where edges meet the level ``y``, computed as ``in_polygon`` does."""
     return ax + (y - ay) * (bx - ax) / (by - ay)
@@ -106,7 +100,7 @@ class _Tile:
 
     def count(self, owner: np.ndarray, edges: np.ndarray, first: np.ndarray, n: np.ndarray, x_range: np.ndarray) -> np.ndarray:
         """Points inside each polygon; edge ``i`` is of polygon ``owner[i]`` and meets ``n[i]`` rows from ``first[i]`` on."""
-        edge, row = _spread(first, n)
+        edge, row = spread_ranges(first, n)
         group = owner[edge] * self.height + row
         order = np.argsort(group, kind="stable")
         edge, row, group = edge[order], row[order], group[order]
@@ -130,13 +124,13 @@ class _Tile:
         before = self.totals[self.starts[start + column[at]]] - self.totals[self.starts[start]]
         found += np.bincount(owner[edge[at]], sign * before, len(found))
         # the points of touched cells are tested and put right
-        which, touched = _spread(left, np.maximum(right - left + 1, 0))
+        which, touched = spread_ranges(left, np.maximum(right - left + 1, 0))
         cells = np.unique(group[which] * self.width + touched)
         cell_group, cell_column = cells // self.width, cells % self.width
         place = cell_group % self.height * self.width + cell_column
-        cell, point = _spread(self.starts[place], self.starts[place + 1] - self.starts[place])
+        cell, point = spread_ranges(self.starts[place], self.starts[place + 1] - self.starts[place])
         begin, end = (np.searchsorted(group, cell_group[cell], side=side) for side in ("left", "right"))
-        tested, by_edge = _spread(begin, end - begin)
+        tested, by_edge = spread_ranges(begin, end - begin)
         x, y = self.xs[point], self.ys[point]
         px, py = x[tested], y[tested]
         ax, ay, bx, by = ax[by_edge], ay[by_edge], bx[by_edge], by[by_edge]
