@@ -326,6 +326,26 @@ def test_common_words_alone_bring_no_chunk():
     assert sorted(terms) == [2, 3] and others.tolist() == [1.5, 0.0]
 
 
+@pytest.mark.parametrize("shortlist", [None, 4])
+def test_later_blocks_give_only_better_items(shortlist):
+    from tidepool.operators import vectors as V
+
+    r = np.random.default_rng(3)
+    items = pd.DataFrame({"id": [f"{i:05}" for i in range(9000)], "vec": list(r.normal(size=(9000, 16))), "bucket": 0})
+    packed = []
+    for lo in range(0, 9000, 300):
+        for ids, vectors in V._blocks(items[lo:lo + 300], 300):
+            codes = np.rint(127 * (vectors @ V._code_directions(16))).astype(np.int8)
+            packed.append({"ids": ids, "vectors": vectors.tobytes(), "codes": codes.tobytes()})
+    queries = pd.concat(V._pack_queries([pd.DataFrame({"id": range(50), "vec": list(r.normal(size=(50, 16)))})])).assign(outer_block=0)
+    hits = pd.concat(V._scorer(10, shortlist)([queries.merge(pd.DataFrame(packed), how="cross")]))
+    assert len(hits) < 50 * 10 * 30 / 4
+    best = hits.sort_values(["query_id", "score", "item_id"], ascending=[True, False, True]).groupby("query_id").head(10)
+    all_items, asked = (np.concatenate([np.frombuffer(v).reshape(-1, 16) for v in b]) for b in ([p["vectors"] for p in packed], queries["query_vectors"]))
+    want = np.argsort(-np.round(asked @ all_items.T, 6), axis=1, kind="stable")[:, :10]
+    assert best["item_id"].astype(int).tolist() == want.ravel().tolist()
+
+
 def test_standalone_redundancy_and_order(spark):
     from tidepool.operators.context import drop_redundant, reorder_long_context
 

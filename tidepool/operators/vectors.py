@@ -1,10 +1,9 @@
 """Embeddings and nearest-neighbour search.
 
-Items stay in the partitions where they lie: each partition packs its vectors
+Each partition of the items packs its vectors
 into blocks, the queries are packed the same way, and every item block meets
 every query block in one matrix product. A block pair gives at most ``k``
-rows per query, and Spark's window group limit cuts those to ``k`` per query
-and task before anything is shuffled.
+rows per query, and only those that no ``k`` items of earlier blocks surpass.
 
 Approximate search takes the same way over blocks packed beforehand, which also
 hold a short code of each vector. The codes' products choose a few items for each
@@ -23,11 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool.functions.text import hashed_dimensions
-from tidepool.operators.ranking import best_in_block, keep_best
+from tidepool.operators.blocks import block_pairs
+from tidepool.operators.ranking import best_in_block, keep_best, raise_best
 
 # Vectors packed into one row, on either side.
 ITEMS_PER_BLOCK = 4096
-QUERIES_PER_BLOCK = 1024
+QUERIES_PER_BLOCK = 4096
+# Queries of a block that are scored at once.
+QUERIES_AT_ONCE = 512
 # Components of a code, fewer than those of long vectors, and the items that approximate search scores exactly for each one it returns.
 CODE_SIZE = 64
 SHORTLIST = 4
@@ -110,15 +112,16 @@ def _blocks(pdf: pd.DataFrame, rows_per_block: int) -> Iterator[tuple[np.ndarray
         yield part["id"].to_numpy(), vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _pack_vectors(df: DataFrame, id_type: str, rows_per_block: int) -> DataFrame:
-    """Blocks ``(ids, vectors)`` of the rows ``(id, vec)``."""
+def _pack_items(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        for ids, vectors in _blocks(pdf, ITEMS_PER_BLOCK):
+            yield pd.DataFrame({"ids": [ids], "vectors": [vectors.tobytes()]})
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for ids, vectors in _blocks(pdf, rows_per_block):
-                yield pd.DataFrame({"ids": [ids], "vectors": [vectors.tobytes()]})
 
-    return df.mapInPandas(pack, f"ids array<{id_type}>, vectors binary")
+def _pack_queries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        for ids, vectors in _blocks(pdf, QUERIES_PER_BLOCK):
+            yield pd.DataFrame({"query_ids": [ids], "query_vectors": [vectors.tobytes()]})
 
 
 def _code_directions(size: int) -> np.ndarray:
@@ -142,37 +145,44 @@ def packed_blocks(items: DataFrame, bucket: str, item_id: str = "chunk_id", vec:
     return items.select(F.col(item_id).alias("id"), F.col(vec).alias("vec"), F.col(bucket).alias("bucket")).mapInPandas(pack, PACKED)
 
 
-def _score_vectors(k: int):
-    """Scores item blocks against query blocks, giving the ``k`` best items of each query and block."""
+def _best_items(queries: np.ndarray, items: np.ndarray, k: int, floor: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hits among which are the ``k`` best items of each query, as far as they reach its ``floor``."""
+    if np.isfinite(floor).all():
+        # single precision tells which items come near; its error stays below the margin
+        margin = 2e-6 + 2e-7 * items.shape[1]
+        near = queries.astype(np.float32) @ items.astype(np.float32).T >= (floor - margin).astype(np.float32)[:, None]
+        rows, places = np.divmod(np.flatnonzero(near), len(items))
+        if len(rows) <= 4 * k * len(queries):
+            return rows, places, np.round(np.einsum("nd,nd->n", queries[rows], items[places]), 6)
+    return best_in_block(queries @ items.T, k)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for pair in pdf.itertuples(index=False):
-                items = np.frombuffer(pair.vectors).reshape(len(pair.ids), -1)
-                queries = np.frombuffer(pair.query_vectors).reshape(len(pair.query_ids), -1)
-                rows, places, best = best_in_block(queries @ items.T, k)
-                yield pd.DataFrame({"query_id": pair.query_ids[rows], "item_id": pair.ids[places], "score": best})
 
-    return score
+def _best_by_codes(queries: np.ndarray, items: np.ndarray, codes: np.ndarray, k: int, shortlist: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` best of the items whose codes fit each query best."""
+    coarse = (queries.astype(np.float32) @ _code_directions(queries.shape[1])) @ codes.T
+    take = min(shortlist * k, len(items))
+    chosen = np.sort(np.argpartition(coarse, len(items) - take, axis=1)[:, len(items) - take:], axis=1)
+    rows, places, scores = best_in_block(np.einsum("qd,qcd->qc", queries, items[chosen]), k)
+    return rows, chosen[rows, places], scores
 
 
-def _score_codes(k: int, shortlist: int):
-    """The same for packed blocks, where only the items with the best codes are scored. Blocks that come together count as one."""
+def _scorer(k: int, shortlist: int | None = None):
+    """Scores item blocks against query blocks; with ``shortlist``, only the items with the best codes."""
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, best = None, np.zeros((0, k))
         for pdf in batches:
-            for _, pairs in pdf.groupby("query_block"):
-                first = pairs.iloc[0]
-                ids = np.concatenate(pairs["ids"].tolist())
-                queries = np.frombuffer(first.query_vectors).reshape(len(first.query_ids), -1)
-                items = np.frombuffer(b"".join(pairs["vectors"])).reshape(len(ids), -1)
-                codes = np.frombuffer(b"".join(pairs["codes"]), np.int8).reshape(len(ids), -1).astype(np.float32)
-                coarse = (queries.astype(np.float32) @ _code_directions(queries.shape[1])) @ codes.T
-                take = min(shortlist * k, len(ids))
-                chosen = np.sort(np.argpartition(coarse, len(ids) - take, axis=1)[:, len(ids) - take:], axis=1)
-                exact = np.einsum("qd,qcd->qc", queries, items[chosen])
-                rows, places, best = best_in_block(exact, k)
-                yield pd.DataFrame({"query_id": first.query_ids[rows], "item_id": ids[chosen[rows, places]], "score": best})
+            for pair in pdf.itertuples(index=False):
+                if pair.outer_block != current:
+                    current, best = pair.outer_block, np.full((len(pair.query_ids), k), -np.inf)
+                items = np.frombuffer(pair.vectors).reshape(len(pair.ids), -1)
+                queries = np.frombuffer(pair.query_vectors).reshape(len(pair.query_ids), -1)
+                codes = None if shortlist is None else np.frombuffer(pair.codes, np.int8).reshape(len(pair.ids), -1).astype(np.float32)
+                for lo in range(0, len(queries), QUERIES_AT_ONCE):
+                    part, so_far = queries[lo:lo + QUERIES_AT_ONCE], best[lo:lo + QUERIES_AT_ONCE]
+                    hits = _best_items(part, items, k, so_far.min(axis=1)) if codes is None else _best_by_codes(part, items, codes, k, shortlist)
+                    rows, places, scores = raise_best(so_far, *hits)
+                    yield pd.DataFrame({"query_id": pair.query_ids[lo + rows], "item_id": pair.ids[places], "score": scores})
 
     return score
 
@@ -182,11 +192,7 @@ HITS = "query_id bigint, item_id string, score double"
 
 def _with_queries(item_blocks: DataFrame, queries: DataFrame) -> DataFrame:
     """Every item block beside every block of the queries ``(id, vec)``."""
-    query_blocks = _pack_vectors(queries, "bigint", QUERIES_PER_BLOCK).select(
-        F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"), F.monotonically_increasing_id().alias("query_block")
-    )
-    # every query is compared with every item, so the blocks have no key to join on
-    return item_blocks.crossJoin(query_blocks)
+    return block_pairs(queries, _pack_queries, "query_ids array<bigint>, query_vectors binary", item_blocks)
 
 
 def _query_rows(queries: DataFrame, query_id: str, vec: str) -> DataFrame:
@@ -215,9 +221,9 @@ def vector_topk(items: DataFrame, queries: DataFrame, k: int = 20, item_id: str
     Scores are cosines in double rounded to six places; ties go to the
     smaller id. Null or zero vectors take no part.
     """
-    blocks = _pack_vectors(items.select(F.col(item_id).alias("id"), F.col(vec).alias("vec")), "string", ITEMS_PER_BLOCK)
+    blocks = items.select(F.col(item_id).alias("id"), F.col(vec).alias("vec")).mapInPandas(_pack_items, "ids array<string>, vectors binary")
     pairs = _with_queries(blocks, _query_rows(queries, query_id, vec))
-    hits = keep_best(pairs.mapInPandas(_score_vectors(k), HITS), k, "item_id")
+    hits = keep_best(pairs.mapInPandas(_scorer(k), HITS), k, "item_id")
     return hits.select("query_id", F.col("item_id").alias(item_id), "rank", "score")
 
 
@@ -230,7 +236,7 @@ def approx_vector_topk(blocks: DataFrame, queries: DataFrame, k: int = 20, item_
     can be missed.
     """
     pairs = _with_queries(blocks, _query_rows(queries, query_id, vec))
-    hits = keep_best(pairs.mapInPandas(_score_codes(k, shortlist), HITS), k, "item_id")
+    hits = keep_best(pairs.mapInPandas(_scorer(k, shortlist), HITS), k, "item_id")
     return hits.select("query_id", F.col("item_id").alias(item_id), "rank", "score")
 
 
