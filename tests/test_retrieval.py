@@ -346,6 +346,18 @@ def test_later_blocks_give_only_better_items(shortlist):
     assert best["item_id"].astype(int).tolist() == want.ravel().tolist()
 
 
+def test_candidate_lists_are_reranked_together(spark):
+    from tidepool.operators.vectors import mmr_rerank
+
+    vectors = {"a": [1.0, 0.0], "b": [0.99, 0.14], "c": [0.6, 0.8], "d": [0.6, -0.8]}
+    rows = [(q, i, r + 1, 1.0 - r / 10, vectors[i], [0.8, 0.6]) for q, ids in ((1, "abcd"), (2, "ab"), (3, "abcd")) for r, i in enumerate(ids)]
+    candidates = spark.createDataFrame(rows, "query_id long, item_id string, rank int, score double, item_vec array<float>, query_vec array<float>")
+    picks = mmr_rerank(candidates, 3)
+    assert "FlatMapGroups" not in picks._jdf.queryExecution().executedPlan().toString()
+    got = {(r.query_id, r.mmr_rank): r.chunk_id for r in picks.collect()}
+    assert got == {(q, n + 1): i for q, ids in ((1, "acb"), (2, "ab"), (3, "acb")) for n, i in enumerate(ids)}
+
+
 def test_standalone_redundancy_and_order(spark):
     from tidepool.operators.context import drop_redundant, reorder_long_context
 

@@ -241,6 +241,34 @@ def approx_vector_topk(blocks: DataFrame, queries: DataFrame, k: int = 20, item_
 
 
 MMR_OUT = "query_id bigint, chunk_id string, mmr_rank int, score double"
+# Candidate lists compared at once.
+LISTS_AT_ONCE = 512
+
+
+def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Sums of products along the last axis, added up in order."""
+    total = np.zeros(np.broadcast_shapes(a.shape[:-1], b.shape[:-1]))
+    for d in range(a.shape[-1]):
+        total += a[..., d] * b[..., d]
+    return total
+
+
+def _diverse(items: np.ndarray, queries: np.ndarray, k: int, lam: float) -> np.ndarray:
+    """Places of the picks in each candidate list; ``items`` has lists, candidates by rank, and components."""
+    norms = np.sqrt(_products(items, items))
+    to_query = _products(items, queries[:, None, :]) / (norms * np.sqrt(_products(queries, queries))[:, None])
+    pairs = _products(items[:, :, None, :], items[:, None, :, :]) / (norms[:, :, None] * norms[:, None, :])
+    lists = np.arange(len(items))
+    picked = np.zeros((len(items), min(k, items.shape[1])), dtype=np.int64)
+    free = np.ones(norms.shape, dtype=bool)
+    free[:, 0] = False
+    closest = pairs[:, :, 0]
+    for i in range(1, picked.shape[1]):
+        value = np.where(free, lam * to_query - (1 - lam) * closest, -np.inf)
+        picked[:, i] = np.argmax(value, axis=1)  # first maximum: ties go to the better rank
+        free[lists, picked[:, i]] = False
+        closest = np.maximum(closest, pairs[lists, :, picked[:, i]])
+    return picked
 
 
 def mmr_rerank(candidates: DataFrame, k: int = 5, lam: float = 0.5) -> DataFrame:
@@ -249,37 +277,28 @@ def mmr_rerank(candidates: DataFrame, k: int = 5, lam: float = 0.5) -> DataFrame
     ``candidates`` has ``(query_id, item_id, rank, score, item_vec,
     query_vec)``, as ``vector_topk_candidates`` returns. The first pick is
     rank 1; each next pick maximises ``lam * sim(query, c) - (1 - lam) *
-    max sim(c, picked)``, ties to the better rank. Each group is one
-    query's bounded candidate list.
+    max sim(c, picked)``, ties to the better rank. Each query's bounded
+    candidate list is one row, and many lists are compared at once.
     """
 
-    def rerank(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("rank", kind="stable").reset_index(drop=True)
-        n = len(pdf)
-        if n == 0:
-            return pd.DataFrame({"query_id": [], "chunk_id": [], "mmr_rank": [], "score": []})
-        cand = _unit_rows(pdf["item_vec"].tolist())
-        q = np.asarray(pdf["query_vec"].iloc[0], dtype=np.float64)
-        cand_norm = np.sqrt(np.cumsum(cand * cand, axis=1)[:, -1])
-        q_norm = math.sqrt(float(np.cumsum(q * q)[-1]))
-        to_query = np.cumsum(cand * q[None, :], axis=1)[:, -1] / (cand_norm * q_norm)
-        pair = np.cumsum(cand[:, None, :] * cand[None, :, :], axis=2)[:, :, -1] / np.outer(cand_norm, cand_norm)
-        picked = [0]
-        free = np.ones(n, dtype=bool)
-        free[0] = False
-        closest = pair[:, 0].copy()
-        while len(picked) < min(k, n):
-            value = lam * to_query - (1 - lam) * closest
-            value[~free] = -np.inf
-            best = int(np.argmax(value))  # first maximum: ties go to the better rank
-            picked.append(best)
-            free[best] = False
-            closest = np.maximum(closest, pair[:, best])
-        return pd.DataFrame({
-            "query_id": pdf["query_id"].iloc[picked].to_numpy(),
-            "chunk_id": pdf["item_id"].iloc[picked].to_numpy(),
-            "mmr_rank": np.arange(1, len(picked) + 1, dtype=np.int32),
-            "score": pdf["score"].iloc[picked].to_numpy(),
-        })
-
-    return candidates.groupBy("query_id").applyInPandas(rerank, MMR_OUT)
+    def rerank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            # lists of one length at a time; most have all candidates
+            for n, same in pdf.groupby(pdf["ids"].map(len)):
+                for lo in range(0, len(same), LISTS_AT_ONCE):
+                    part = same.iloc[lo:lo + LISTS_AT_ONCE]
+                    queries = _unit_rows(part["query_vec"].tolist())
+                    items = np.concatenate(part["vectors"].tolist()).astype(np.float64).reshape(len(part), n, -1)
+                    picked = _diverse(items, queries, k, lam)
+                    ids, scores = (np.take_along_axis(np.stack(part[c].tolist()), picked, axis=1).ravel() for c in ("ids", "scores"))
+                    yield pd.DataFrame({
+                        "query_id": np.repeat(part["query_id"].to_numpy(), picked.shape[1]),
+                        "chunk_id": ids,
+                        "mmr_rank": np.tile(np.arange(1, picked.shape[1] + 1, dtype=np.int32), len(part)),
+                        "score": scores,
+                    })
+
+    lists = candidates.groupBy("query_id").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "item_id", "score", "item_vec"))).alias("c"), F.first("query_vec").alias("query_vec"))
+    rows = lists.select("query_id", F.col("c.item_id").alias("ids"), F.col("c.score").alias("scores"), F.flatten("c.item_vec").alias("vectors"), "query_vec")
+    return rows.mapInPandas(rerank, MMR_OUT)
