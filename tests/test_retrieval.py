@@ -346,6 +346,25 @@ def test_later_blocks_give_only_better_items(shortlist):
     assert best["item_id"].astype(int).tolist() == want.ravel().tolist()
 
 
+def test_a_task_gives_k_hits_for_each_query_however_many_blocks_it_compares():
+    from tidepool.operators import vectors as V
+    from tidepool.operators.ranking import best_of_pairs
+
+    r = np.random.default_rng(4)
+    vectors = r.normal(size=(3000, 16))
+    vectors[1000:1400] = vectors[0]  # equal scores, ranked by id
+    items = pd.DataFrame({"id": [f"{i:05}" for i in r.permutation(3000)], "vec": list(vectors)})
+    asked = r.normal(size=(60, 16))
+    asked[0] = vectors[0]
+    blocks = pd.concat(V._pack_items([items[lo:lo + 300] for lo in range(0, 3000, 300)]))
+    queries = pd.concat(V._pack_queries([pd.DataFrame({"id": range(lo, lo + 30), "vec": list(asked[lo:lo + 30])}) for lo in (0, 30)]))
+    pairs = queries.assign(outer_block=[0, 1]).merge(blocks, how="cross")
+    hits = pd.concat(best_of_pairs(V._scorer(10), 10, "item_id")([pairs[:7], pairs[7:]]))
+    assert len(hits) == 60 * 10
+    every = pd.concat(V._scorer(10)([pairs])).sort_values(["query_id", "score", "item_id"], ascending=[True, False, True]).groupby("query_id").head(10)
+    assert hits.sort_values(["query_id", "score", "item_id"], ascending=[True, False, True]).values.tolist() == every.values.tolist()
+
+
 def test_candidate_lists_are_reranked_together(spark):
     from tidepool.operators.vectors import mmr_rerank
 

@@ -2,8 +2,8 @@
 
 Each partition of the items packs its vectors
 into blocks, the queries are packed the same way, and every item block meets
-every query block in one matrix product. A block pair gives at most ``k``
-rows per query, and only those that no ``k`` items of earlier blocks surpass.
+every query block in one matrix product. A task gives at most ``k`` rows per
+query, however many blocks it compares.
 
 Approximate search takes the same way over blocks packed beforehand, which also
 hold a short code of each vector. The codes' products choose a few items for each
@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from tidepool.functions.text import hashed_dimensions
 from tidepool.operators.blocks import block_pairs
-from tidepool.operators.ranking import best_in_block, keep_best, raise_best
+from tidepool.operators.ranking import best_in_block, best_of_pairs, keep_best, lower_bound, raise_best
 
 # Vectors packed into one row, on either side.
 ITEMS_PER_BLOCK = 4096
@@ -147,13 +147,14 @@ def packed_blocks(items: DataFrame, bucket: str, item_id: str = "chunk_id", vec:
 
 def _best_items(queries: np.ndarray, items: np.ndarray, k: int, floor: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hits among which are the ``k`` best items of each query, as far as they reach its ``floor``."""
-    if np.isfinite(floor).all():
-        # single precision tells which items come near; its error stays below the margin
-        margin = 2e-6 + 2e-7 * items.shape[1]
-        near = queries.astype(np.float32) @ items.astype(np.float32).T >= (floor - margin).astype(np.float32)[:, None]
-        rows, places = np.divmod(np.flatnonzero(near), len(items))
-        if len(rows) <= 4 * k * len(queries):
-            return rows, places, np.round(np.einsum("nd,nd->n", queries[rows], items[places]), 6)
+    # single precision tells which items come near; its error stays below the margin
+    margin = 2e-6 + 2e-7 * items.shape[1]
+    coarse = queries.astype(np.float32) @ items.astype(np.float32).T
+    if not np.isfinite(floor).all():
+        floor = np.maximum(floor, lower_bound(coarse, k) - margin)
+    rows, places = np.divmod(np.flatnonzero(coarse >= (floor - margin).astype(np.float32)[:, None]), len(items))
+    if len(rows) <= 4 * k * len(queries):
+        return rows, places, np.round(np.einsum("nd,nd->n", queries[rows], items[places]), 6)
     return best_in_block(queries @ items.T, k)
 
 
@@ -223,7 +224,7 @@ def vector_topk(items: DataFrame, queries: DataFrame, k: int = 20, item_id: str
     """
     blocks = items.select(F.col(item_id).alias("id"), F.col(vec).alias("vec")).mapInPandas(_pack_items, "ids array<string>, vectors binary")
     pairs = _with_queries(blocks, _query_rows(queries, query_id, vec))
-    hits = keep_best(pairs.mapInPandas(_scorer(k), HITS), k, "item_id")
+    hits = keep_best(pairs.mapInPandas(best_of_pairs(_scorer(k), k, "item_id"), HITS), k, "item_id")
     return hits.select("query_id", F.col("item_id").alias(item_id), "rank", "score")
 
 
@@ -236,7 +237,7 @@ def approx_vector_topk(blocks: DataFrame, queries: DataFrame, k: int = 20, item_
     can be missed.
     """
     pairs = _with_queries(blocks, _query_rows(queries, query_id, vec))
-    hits = keep_best(pairs.mapInPandas(_scorer(k, shortlist), HITS), k, "item_id")
+    hits = keep_best(pairs.mapInPandas(best_of_pairs(_scorer(k, shortlist), k, "item_id"), HITS), k, "item_id")
     return hits.select("query_id", F.col("item_id").alias(item_id), "rank", "score")
 
 
