@@ -365,6 +365,32 @@ def test_a_task_gives_k_hits_for_each_query_however_many_blocks_it_compares():
     assert hits.sort_values(["query_id", "score", "item_id"], ascending=[True, False, True]).values.tolist() == every.values.tolist()
 
 
+def test_rounded_scores_lose_no_chunk(monkeypatch):
+    from tidepool.operators import keyword as K
+
+    # made-up chunks of frequent and rare words; one word has no weight, one a negative one, and one question is very long
+    r = np.random.default_rng(6)
+    words = np.array([f"w{i}" for i in range(400)], object)
+    chunks = [words[np.minimum((r.pareto(0.5, 60) * 3).astype(int), 399)] for _ in range(1500)]
+    tokens = pd.DataFrame({"chunk_id": [f"c{i:04}" for i in range(1500)], "tokens": chunks, "bucket": 0})
+    weight = {w: i / 40 for i, w in enumerate(words)} | {"w1": -0.5}
+    asked = [np.array(sorted(set(c[:n])), object) for c, n in zip(chunks, r.integers(1, 9, 200))] + [np.array(["w0"], object), np.array(["w1"], object), np.sort(words)]
+    questions = pd.DataFrame({"query_id": range(len(asked)), "query_terms": asked, "weights": [np.array([weight[w] for w in a]) for a in asked]})
+    blocks = pd.concat(K._pack_postings([tokens[lo:lo + 500] for lo in (0, 500, 1000)]))
+    pairs = pd.concat(K._pack_queries([questions])).assign(query_block=0).merge(blocks, how="cross").assign(avg_len=60.0)
+
+    def best():
+        hits = pd.concat(K._scorer(5, 1.5, 0.75)([pairs])).sort_values(["query_id", "score", "chunk_id"], ascending=[True, False, True])
+        return hits.groupby("query_id").head(5).values.tolist()
+
+    in_full, plain = [], K._Block._all_scores
+    monkeypatch.setattr(K._Block, "_all_scores", lambda self, questions: in_full.extend(questions) or plain(self, questions))
+    found = best()
+    assert {200, 201, 202} <= set(in_full) and len(set(in_full)) < len(asked) / 2
+    monkeypatch.setattr(K._Block, "best", lambda self, questions, floor: plain(self, questions))
+    assert found == best()
+
+
 def test_candidate_lists_are_reranked_together(spark):
     from tidepool.operators.vectors import mmr_rerank
 

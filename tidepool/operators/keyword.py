@@ -3,11 +3,12 @@
 The index holds document frequencies, from one aggregation over all chunks,
 and postings in blocks of a few hundred chunks each. A search brings blocks of
 questions to the posting blocks and adds up scores inside the pair, so a word
-that stands in every chunk costs an array addition and no row: a block pair
-gives at most ``k`` rows per question. A block's largest counts bound its scores,
-so questions that already have ``k`` better chunks pass it by. In the other blocks
-they look only at chunks with one of their rarer words, as the common words alone
-would not lift a chunk among the best.
+that stands in every chunk costs an array addition and no row: a task gives at
+most ``k`` rows per question. A block's largest counts bound its scores,
+so questions that already have ``k`` better chunks pass it by. In the other blocks,
+those whose common words alone would not lift a chunk among the best look only at
+chunks with one of their rarer words. The rest add up what each word gains every
+chunk, rounded up to small numbers, and score exactly what may rank among the best.
 """
 
 from __future__ import annotations
@@ -23,17 +24,23 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.text import ws_tokens
 from tidepool.operators.blocks import block_pairs, spread_ranges
-from tidepool.operators.ranking import best_in_block, keep_best, raise_best
+from tidepool.operators.ranking import best_in_block, best_of_pairs, keep_best, lower_bound, raise_best
 
 # Chunks in one posting block and questions in one question block.
 CHUNKS_PER_BLOCK = 2048
 QUERIES_PER_BLOCK = 4096
-# Scores of questions and chunks held at once.
-CELLS = 1 << 20
+# Scores of questions and chunks held at once, few enough to stay in a processor's cache.
+CELLS = 1 << 17
+# Steps of one in scores that are rounded up to two bytes.
+STEPS = 256
 # More than the error of a sum of scores.
 MARGIN = 1e-5
 # A word is common in a block if at least one in so many chunks holds it.
-COMMON = 16
+COMMON = 32
+# A question looks only at chunks with its rarer words if these are at most one in so many.
+FEW = 32
+# Chunks near the best, for each one wanted, beyond which all scores of a question are computed exactly.
+NEAR = 16
 
 # A posting block: its chunks by id, its terms, and for term t the entries
 # starts[t] to starts[t + 1] of places (positions in chunk_ids) and counts, and
@@ -129,15 +136,24 @@ def _weights(per_term: DataFrame) -> tuple[DataFrame, DataFrame]:
     return terms, stats
 
 
+# A block of questions: its distinct pairs of a term and a weight, called words, and for
+# every word of every question the question's place in query_ids and the word's number.
+QUESTIONS = "query_ids array<bigint>, owners array<int>, asked array<int>, query_terms array<string>, weights array<double>"
+
+
 def _pack_queries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for lo in range(0, len(pdf), QUERIES_PER_BLOCK):
             part = pdf.iloc[lo:lo + QUERIES_PER_BLOCK]
+            terms, names = pd.factorize(np.concatenate(part["query_terms"].tolist()).astype(object))
+            sizes, weights = pd.factorize(np.concatenate(part["weights"].tolist()))
+            words, asked = np.unique(terms * len(weights) + sizes, return_inverse=True)
             yield pd.DataFrame({
                 "query_ids": [part["query_id"].to_numpy()],
                 "owners": [np.repeat(np.arange(len(part), dtype=np.int32), part["query_terms"].map(len))],
-                "query_terms": [np.concatenate(part["query_terms"].tolist())],
-                "weights": [np.concatenate(part["weights"].tolist())],
+                "asked": [asked.astype(np.int32)],
+                "query_terms": [names[words // len(weights)]],
+                "weights": [weights[words % len(weights)]],
             })
 
 
@@ -170,73 +186,122 @@ def deciding(owners: np.ndarray, most: np.ndarray, n_chunks: np.ndarray, floor:
 
 
 class _Block:
-    """A posting block and the terms of questions found in it, question by question."""
-
-    def __init__(self, pair, gains: np.ndarray, owners: np.ndarray, found: np.ndarray, weights: np.ndarray):
-        self.places, self.starts, self.n_chunks, self.gains = pair.places, pair.starts.astype(np.int64), len(pair.chunk_ids), gains
-        self.owners, self.found, self.weights = owners, found, weights
-        self.tops = np.maximum.reduceat(gains, self.starts[:-1])
-
-    def _sums(self, lo: int, hi: int, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Cells of questions ``lo`` to ``hi`` and chunks that share one of ``terms``, repeated, and the scores by these terms of all cells."""
-        first = self.starts[self.found[terms]]
-        term, entry = spread_ranges(first, self.starts[self.found[terms] + 1] - first)
-        cells = (self.owners[terms][term] - lo) * self.n_chunks + self.places[entry]
-        return cells, np.bincount(cells, self.weights[terms][term] * self.gains[entry], (hi - lo) * self.n_chunks)
-
-    def all_scores(self, lo: int, hi: int, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ``k`` best chunks of questions ``lo`` to ``hi``."""
-        cells, scores = self._sums(lo, hi, np.arange(*np.searchsorted(self.owners, [lo, hi])))
+    """A posting block beside a block of questions, with those of their words that it holds.
+
+    Word ``w`` is the block's term ``term_of[w]`` and adds at most ``most[w]`` to a
+    score. Question ``q`` has the words ``asked[begin[q]:end[q]]``.
+    """
+
+    def __init__(self, pair, k: int, k1: float, b: float):
+        self.k, self.n_chunks = k, len(pair.chunk_ids)
+        self.places, self.starts, self.weights = pair.places, pair.starts.astype(np.int64), pair.weights
+        place_of = {term: i for i, term in enumerate(pair.terms)}
+        self.term_of = np.array([place_of.get(term, -1) for term in pair.query_terms], dtype=np.int64)
+        held = self.term_of[pair.asked] >= 0
+        self.owners, self.asked = pair.owners[held], pair.asked[held]
+        norm = k1 * (1 - b + b * pair.lengths / pair.avg_len)
+        if len(self.asked):
+            self.entry_gains = pair.counts * (k1 + 1) / (pair.counts + norm[pair.places])
+            tops = pair.tops[self.term_of]
+            self.most = self.weights * tops * (k1 + 1) / (tops + norm.min())
+            self.n_with = np.diff(self.starts)[self.term_of]
+            self.begin, self.end = (np.searchsorted(self.owners, np.arange(len(pair.query_ids)), side=side) for side in ("left", "right"))
+
+    def _gains(self, words: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """What each word adds to the score of the chunk at its entry."""
+        return self.weights[words] * self.entry_gains[entries]
+
+    def _rounded_gains(self, words: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        return np.ceil(np.clip(self._gains(words, entries) * STEPS, 0, np.iinfo(np.uint16).max)).astype(np.uint16)
+
+    def _entries(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The entries of all ``words``, each with its place in ``words``."""
+        return spread_ranges(self.starts[self.term_of[words]], self.n_with[words])
+
+    def _words(self, questions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The words of ``questions``, each with its question's place there."""
+        owner, at = spread_ranges(self.begin[questions], self.end[questions] - self.begin[questions])
+        return owner, self.asked[at]
+
+    def best(self, questions: np.ndarray, floor: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hits among which are the ``k`` best chunks of each question, as far as they reach its ``floor``."""
+        owner, words = self._words(questions)
+        terms, others = deciding(owner, self.most[words], self.n_with[words], floor)
+        few = np.bincount(owner[terms], self.n_with[words[terms]], len(questions)) * FEW <= self.n_chunks
+        terms = terms[few[owner[terms]]]
+        hits = [self._with_rare_words(questions, owner[terms], words[terms], floor - others)]
+        rest = np.flatnonzero(~few)
+        rest = rest[np.argsort(np.bincount(owner, self.common[0][words] >= 0, len(questions))[rest], kind="stable")]
+        step = max(1, CELLS // self.n_chunks)
+        hits += [self._near_best(questions[part], floor[part]) for part in (rest[lo:lo + step] for lo in range(0, len(rest), step))]
+        return tuple(map(np.concatenate, zip(*hits)))
+
+    def _with_rare_words(self, questions: np.ndarray, owner: np.ndarray, words: np.ndarray, needed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The chunks to which these ``words`` add what their question needs, with their whole scores."""
+        word, entry = self._entries(words)
+        cells, cell = np.unique(owner[word] * self.n_chunks + self.places[entry], return_inverse=True)
+        rows, places = np.divmod(cells, self.n_chunks)
+        kept = np.bincount(cell, self._gains(words[word], entry), len(cells)) + MARGIN >= needed[rows]
+        return self._whole_scores(questions[rows[kept]], places[kept])
+
+    def _near_best(self, questions: np.ndarray, floor: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same as ``best``, from rounded scores of all chunks, which are never below the true ones."""
+        owner, words = self._words(questions)
+        row_of, table = self.common
+        common = row_of[words] >= 0
+        # the first common word of every question, then the second of those that have one, and so on
+        n = np.bincount(owner[common], minlength=len(questions))
+        rows, first = row_of[words[common]], np.cumsum(n) - n
+        scores = np.zeros((len(questions), self.n_chunks), dtype=np.uint16)
+        for i in range(n.max()):
+            more = np.searchsorted(n, i, side="right")  # questions come by their number of common words
+            scores[more:] += table[rows[first[more:] + i]]
+        rare, owner_of_rare = words[~common], owner[~common]
+        word, entry = self._entries(rare)
+        np.add.at(scores.ravel(), owner_of_rare[word] * self.n_chunks + self.places[entry], self._rounded_gains(rare[word], entry))
+        n_words = np.bincount(owner, minlength=len(questions))
+        lowest = np.full(len(questions), np.inf)
+        np.minimum.at(lowest, owner, self.weights[words])
+        if not np.isfinite(floor).all():
+            sure = lower_bound(scores, self.k) - n_words
+            floor = np.maximum(floor, np.where((sure > 0) & (lowest >= 0), sure / STEPS - MARGIN, -np.inf))
+        least = np.clip((floor - MARGIN) * STEPS, 1, np.iinfo(np.uint16).max).astype(np.uint16)
+        rows, places = np.divmod(np.flatnonzero(scores >= least[:, None]), self.n_chunks)
+        # sums too large for two bytes, chunks that share only words without a positive weight, or very many near the best
+        too_large = np.bincount(owner, np.maximum(self.most[words], 0), len(questions)) * STEPS + n_words > np.iinfo(np.uint16).max
+        plain = too_large | (lowest <= 0) & (floor <= MARGIN) | (np.bincount(rows, minlength=len(questions)) > NEAR * self.k)
+        near = ~plain[rows]
+        hits = self._whole_scores(questions[rows[near]], places[near])
+        return tuple(map(np.concatenate, zip(hits, self._all_scores(questions[plain])))) if plain.any() else hits
+
+    def _all_scores(self, questions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ``k`` best chunks of each question, from the exact scores of all."""
+        owner, words = self._words(questions)
+        word, entry = self._entries(words)
+        cells = owner[word] * self.n_chunks + self.places[entry]
+        scores = np.bincount(cells, self._gains(words[word], entry), len(questions) * self.n_chunks)
         shared = np.bincount(cells, minlength=len(scores)) > 0
-        rows, places, values = best_in_block(scores.reshape(hi - lo, -1), k, shared.reshape(hi - lo, -1))
-        return rows + lo, places, values
-
-    def scores_above(self, lo: int, hi: int, floor: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All chunks that may reach the ``floor`` of questions ``lo`` to ``hi``, with their scores."""
-        first, last = np.searchsorted(self.owners, [lo, hi])
-        found = self.found[first:last]
-        owners, most = self.owners[first:last] - lo, np.maximum(self.weights[first:last] * self.tops[found], 0)
-        floor = floor[lo:hi]
-        terms, others = deciding(owners, most, self.starts[found + 1] - self.starts[found], floor)
-        cells, reach = self._sums(lo, hi, terms + first)
-        may = np.zeros(len(reach), dtype=bool)
-        may[cells] = True
-        reach = reach.reshape(hi - lo, -1) + others[:, None]
-        rows, places = np.nonzero(may.reshape(reach.shape) & (reach + MARGIN >= floor[:, None]))
-        reach = reach[rows, places]
-        # the other terms, the weightiest first: what each adds takes the place of what it may add
-        left = np.setdiff1d(np.arange(len(owners)), terms)
-        left = left[np.lexsort((-most[left], owners[left]))]
-        begin, end = (np.searchsorted(owners[left], np.arange(hi - lo), side=side) for side in ("left", "right"))
-        table_row, table = self.common
-        for i in range(int((end - begin).max(initial=0))):
-            at = np.flatnonzero(begin[rows] + i < end[rows])
-            term = left[begin[rows[at]] + i]
-            known = table_row[found[term]] >= 0
-            at, term = at[known], term[known]
-            reach[at] += self.weights[first + term] * table[table_row[found[term]], places[at]] - most[term]
-            kept = reach + MARGIN >= floor[rows]
-            rows, places, reach = rows[kept], places[kept], reach[kept]
-        rows = rows + lo
-        # the whole score, summed in the order of the terms as everywhere
-        begin = np.searchsorted(self.owners, rows)
-        cell, term = spread_ranges(begin, np.searchsorted(self.owners, rows, side="right") - begin)
-        wanted = self.found[term] * self.n_chunks + places[cell]
+        rows, places, values = best_in_block(scores.reshape(len(questions), -1), self.k, shared.reshape(len(questions), -1))
+        return questions[rows], places, values
+
+    def _whole_scores(self, questions: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The scores of these pairs of a question and a chunk, summed in the order of the terms as everywhere."""
+        cell, words = self._words(questions)
+        wanted = self.term_of[words] * self.n_chunks + places[cell]
         entry = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
         held = self.keys[entry] == wanted
-        return rows, places, np.round(np.bincount(cell[held], (self.weights[term] * self.gains[entry])[held], len(rows)), 6)
+        return questions, places, np.round(np.bincount(cell[held], self._gains(words[held], entry[held]), len(questions)), 6)
 
     @cached_property
     def common(self) -> tuple[np.ndarray, np.ndarray]:
-        """For each term its row in a table, or -1, and the table of what common terms gain each chunk."""
-        n = np.diff(self.starts)
-        terms = np.flatnonzero(n * COMMON >= self.n_chunks)
-        table_row = np.full(len(n), -1)
-        table_row[terms] = np.arange(len(terms))
-        table = np.zeros((len(terms), self.n_chunks), dtype=np.float32)
-        row, entry = spread_ranges(self.starts[terms], n[terms])
-        table[row, self.places[entry]] = self.gains[entry]
-        return table_row, table
+        """For each word its row in a table, or -1, and the table of what common words gain each chunk, rounded up."""
+        words = np.flatnonzero((self.term_of >= 0) & (self.n_with * COMMON >= self.n_chunks))
+        row_of = np.full(len(self.term_of), -1)
+        row_of[words] = np.arange(len(words))
+        table = np.zeros((len(words), self.n_chunks), dtype=np.uint16)
+        row, entry = self._entries(words)
+        table[row, self.places[entry]] = self._rounded_gains(words[row], entry)
+        return row_of, table
 
     @cached_property
     def keys(self) -> np.ndarray:
@@ -252,31 +317,13 @@ def _scorer(k: int, k1: float, b: float):
                 if pair.query_block not in best_of:
                     best_of = {pair.query_block: np.full((len(pair.query_ids), k), -np.inf)}
                 best = best_of[pair.query_block]
-                place_of = {term: i for i, term in enumerate(pair.terms)}
-                found = np.array([place_of.get(term, -1) for term in pair.query_terms], dtype=np.int64)
-                owners, weights, found = pair.owners[found >= 0], pair.weights[found >= 0], found[found >= 0]
-                if not len(found):
+                block = _Block(pair, k, k1, b)
+                if not len(block.asked):
                     continue
-                norm = k1 * (1 - b + b * pair.lengths / pair.avg_len)
-                tops = pair.tops[found]
-                scored = np.flatnonzero(hopeful(owners, weights * tops * (k1 + 1) / (tops + norm.min()), best))
+                scored = np.flatnonzero(hopeful(block.owners, block.most[block.asked], best))
                 if not len(scored):
                     continue
-                # questions without k chunks yet come first, as they need all scores
-                floor = best.min(axis=1)
-                scored = scored[np.argsort(floor[scored] > -np.inf, kind="stable")]
-                n_open = int((floor[scored] == -np.inf).sum())
-                row_of = np.full(len(best), -1)
-                row_of[scored] = np.arange(len(scored))
-                used = np.flatnonzero(row_of[owners] >= 0)
-                used = used[np.argsort(row_of[owners[used]], kind="stable")]
-                gains = pair.counts * (k1 + 1) / (pair.counts + norm[pair.places])
-                block = _Block(pair, gains, row_of[owners[used]], found[used], weights[used])
-                step = max(1, CELLS // len(pair.chunk_ids))
-                hits = [block.all_scores(lo, min(lo + step, n_open), k) for lo in range(0, n_open, step)]
-                hits += [block.scores_above(lo, min(lo + step, len(scored)), floor[scored]) for lo in range(n_open, len(scored), step)]
-                rows, places, values = map(np.concatenate, zip(*hits))
-                rows, places, values = raise_best(best, scored[rows], places, values)
+                rows, places, values = raise_best(best, *block.best(scored, best[scored].min(axis=1)))
                 yield pd.DataFrame({"query_id": pair.query_ids[rows], "chunk_id": pair.chunk_ids[places], "score": values})
 
     return score
@@ -301,7 +348,7 @@ def bm25_topk(index: Bm25Index, queries: DataFrame, k: int = 5, k1: float = 1.5,
     )
     questions = weighted.select("query_id", F.col("t.term").alias("query_terms"), F.col("t.weight").alias("weights"))
     # every question may share a word with every chunk, so the blocks have no key to join on
-    pairs = block_pairs(questions, _pack_queries, "query_ids array<bigint>, owners array<int>, query_terms array<string>, weights array<double>", index.postings)
+    pairs = block_pairs(questions, _pack_queries, QUESTIONS, index.postings)
     pairs = pairs.withColumnRenamed("outer_block", "query_block").withColumn("avg_len", index.stats.select("avg_len").scalar())
-    hits = pairs.mapInPandas(_scorer(k, k1, b), "query_id bigint, chunk_id string, score double")
+    hits = pairs.mapInPandas(best_of_pairs(_scorer(k, k1, b), k, "chunk_id", "query_block"), "query_id bigint, chunk_id string, score double")
     return keep_best(hits, k, "chunk_id").select("query_id", "chunk_id", "rank", "score")
