@@ -89,7 +89,7 @@ def best_of_pairs(score: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFram
     The pairs of a query ``block`` follow each other; its hits are held until its last pair.
     """
 
-    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pairs = (pdf.iloc[i:i + 1] for pdf in batches for i in range(len(pdf)))
         for _, same in groupby(pairs, key=lambda pair: pair[block].iat[0]):
             held, n_held = [], 0
@@ -101,7 +101,7 @@ def best_of_pairs(score: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFram
             if held:
                 yield _best_hits(pd.concat(held), k, item_id)
 
-    return best
+    return score_pairs
 
 
 def keep_best(hits: DataFrame, k: int, item_id: str) -> DataFrame:
