@@ -391,6 +391,29 @@ def test_rounded_scores_lose_no_chunk(monkeypatch):
     assert found == best()
 
 
+def test_small_posting_blocks_are_searched_as_one():
+    from tidepool.operators import keyword as K
+
+    # made-up chunks in 16 buckets, whose stored blocks are small; the questions come in many batches
+    r = np.random.default_rng(8)
+    words = np.array([f"w{i}" for i in range(300)], object)
+    tokens = pd.DataFrame({"chunk_id": [f"c{i * 7 % 900:03}" for i in range(900)], "tokens": [r.choice(words, n) for n in r.integers(0, 40, 900)], "bucket": np.arange(900) % 16})
+    questions = pd.DataFrame({"query_id": range(400), "query_terms": [np.sort(r.choice(words, 4, replace=False)) for _ in range(400)],
+                              "weights": [np.arange(1.0, 5.0)] * 400})
+    stored = pd.concat(K._pack_postings([tokens]))
+    joined = pd.concat(K._join_blocks([stored[:5], stored[5:]]))
+    asked = pd.concat(K._pack_queries([questions[lo:lo + 50] for lo in range(0, 400, 50)]))
+    assert (len(stored), len(joined), len(asked)) == (16, 1, 1)
+    assert joined["chunk_ids"].iat[0].tolist() == sorted(tokens["chunk_id"])
+
+    def best(blocks):
+        pairs = asked.assign(query_block=0).merge(blocks, how="cross").assign(avg_len=20.0)
+        hits = pd.concat(K._scorer(5, 1.5, 0.75)([pairs])).sort_values(["query_id", "score", "chunk_id"], ascending=[True, False, True])
+        return hits.groupby("query_id").head(5).values.tolist()
+
+    assert best(joined) == best(stored)
+
+
 def test_candidate_lists_are_reranked_together(spark):
     from tidepool.operators.vectors import mmr_rerank
 

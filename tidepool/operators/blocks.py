@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,21 @@ def block_pairs(outer: DataFrame, pack: Callable, packed: str, inner: DataFrame)
     return blocks.hint("shuffle_replicate_nl").crossJoin(inner.repartition(INNER_PARTS))
 
 
+def frames_of(batches: Iterator[pd.DataFrame], n: int) -> Iterator[pd.DataFrame]:
+    """The rows of all ``batches`` in frames of ``n`` rows, only the last one smaller."""
+    held, n_held = [], 0
+    for pdf in batches:
+        held.append(pdf)
+        n_held += len(pdf)
+        if n_held >= n:
+            rows = pd.concat(held, ignore_index=True)
+            full = n_held - n_held % n
+            yield from (rows.iloc[lo:lo + n] for lo in range(0, full, n))
+            held, n_held = [rows.iloc[full:]], n_held - full
+    if n_held:
+        yield pd.concat(held, ignore_index=True)
+
+
 def spread_ranges(first: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For ranges of ``n`` numbers from ``first``: which range, and the number, of every entry."""
     owner = np.repeat(np.arange(len(n)), n)

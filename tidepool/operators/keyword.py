@@ -23,12 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import ws_tokens
-from tidepool.operators.blocks import block_pairs, spread_ranges
+from tidepool.operators.blocks import block_pairs, frames_of, spread_ranges
 from tidepool.operators.ranking import best_in_block, best_of_pairs, keep_best, lower_bound, raise_best
 
-# Chunks in one posting block and questions in one question block.
+# Chunks in one stored posting block, and at most in one that meets questions.
 CHUNKS_PER_BLOCK = 2048
-QUERIES_PER_BLOCK = 4096
+CHUNKS_PER_SEARCH = 4096
+# Questions in one question block.
+QUERIES_PER_BLOCK = 16384
 # Scores of questions and chunks held at once, few enough to stay in a processor's cache.
 CELLS = 1 << 17
 # Steps of one in scores that are rounded up to two bytes.
@@ -60,6 +62,18 @@ class Bm25Index:
     postings: DataFrame  # see POSTINGS
 
 
+def _postings(terms: np.ndarray, cells: np.ndarray, counts: np.ndarray, n: int) -> dict[str, np.ndarray]:
+    """The columns of a block of ``n`` chunks from its ``counts``, each at ``term * n + place`` in ascending order."""
+    starts = np.searchsorted(cells, np.arange(len(terms) + 1) * n).astype(np.int32)
+    return {
+        "terms": terms,
+        "starts": starts,
+        "tops": np.maximum.reduceat(counts, starts[:-1]).astype(np.int32) if len(terms) else np.zeros(0, np.int32),
+        "places": (cells % n).astype(np.int32),
+        "counts": counts.astype(np.int32),
+    }
+
+
 def _pack_postings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for bucket, lo, rows in ((b, lo, g) for b, g in pdf.groupby("bucket") for lo in range(0, len(g), CHUNKS_PER_BLOCK)):
@@ -68,17 +82,42 @@ def _pack_postings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             lengths = part["tokens"].map(len).to_numpy()
             codes, terms = pd.factorize(np.concatenate(part["tokens"].tolist()).astype(object))
             cells, counts = np.unique(codes * n + np.repeat(np.arange(n), lengths), return_counts=True)
-            starts = np.searchsorted(cells, np.arange(len(terms) + 1) * n).astype(np.int32)
-            yield pd.DataFrame({
-                "chunk_ids": [part["chunk_id"].to_numpy()],
-                "lengths": [lengths.astype(np.int32)],
-                "terms": [terms],
-                "starts": [starts],
-                "tops": [np.maximum.reduceat(counts, starts[:-1]).astype(np.int32) if len(terms) else np.zeros(0, np.int32)],
-                "places": [(cells % n).astype(np.int32)],
-                "counts": [counts.astype(np.int32)],
-                "bucket": [bucket],
-            })
+            columns = {"chunk_ids": part["chunk_id"].to_numpy(), "lengths": lengths.astype(np.int32), **_postings(terms, cells, counts, n)}
+            yield pd.DataFrame({name: [values] for name, values in columns.items()} | {"bucket": [bucket]})
+
+
+# A posting block as it meets questions: of any buckets, with its numbers as
+# bytes, because it is passed on once for every block of questions.
+SEARCHED = "chunk_ids array<string>, terms array<string>, lengths binary, starts binary, places binary, counts binary, tops binary"
+
+
+def _joined(blocks: list) -> pd.DataFrame:
+    """One block with the chunks of all ``blocks``, again in order of their ids."""
+    ids = np.concatenate([b.chunk_ids for b in blocks])
+    order = np.argsort(ids, kind="stable")
+    place_of = np.empty(len(ids), dtype=np.int64)
+    place_of[order] = np.arange(len(ids))
+    codes, terms = pd.factorize(np.concatenate([b.terms for b in blocks]).astype(object))
+    code = np.repeat(codes, np.concatenate([np.diff(b.starts) for b in blocks]))
+    first = np.cumsum([0] + [len(b.chunk_ids) for b in blocks])
+    cells = code * len(ids) + place_of[np.concatenate([b.places + lo for b, lo in zip(blocks, first)])]
+    by_cell = np.argsort(cells)
+    numbers = _postings(terms, cells[by_cell], np.concatenate([b.counts for b in blocks])[by_cell], len(ids))
+    numbers["lengths"] = np.concatenate([b.lengths for b in blocks])[order].astype(np.int32)
+    return pd.DataFrame({"chunk_ids": [ids[order]], "terms": [numbers.pop("terms")]} | {name: [v.tobytes()] for name, v in numbers.items()})
+
+
+def _join_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Stored blocks joined to fewer ones, as far as ``CHUNKS_PER_SEARCH`` allows."""
+    held, n_held = [], 0
+    for block in (block for pdf in batches for block in pdf.itertuples(index=False)):
+        if held and n_held + len(block.chunk_ids) > CHUNKS_PER_SEARCH:
+            yield _joined(held)
+            held, n_held = [], 0
+        held.append(block)
+        n_held += len(block.chunk_ids)
+    if held:
+        yield _joined(held)
 
 
 def _tokens(chunks: DataFrame, id_col: str, text_col: str, bucket: Column) -> DataFrame:
@@ -138,23 +177,21 @@ def _weights(per_term: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 # A block of questions: its distinct pairs of a term and a weight, called words, and for
 # every word of every question the question's place in query_ids and the word's number.
-QUESTIONS = "query_ids array<bigint>, owners array<int>, asked array<int>, query_terms array<string>, weights array<double>"
+QUESTIONS = "query_ids binary, owners binary, asked binary, query_terms array<string>, weights binary"
 
 
 def _pack_queries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        for lo in range(0, len(pdf), QUERIES_PER_BLOCK):
-            part = pdf.iloc[lo:lo + QUERIES_PER_BLOCK]
-            terms, names = pd.factorize(np.concatenate(part["query_terms"].tolist()).astype(object))
-            sizes, weights = pd.factorize(np.concatenate(part["weights"].tolist()))
-            words, asked = np.unique(terms * len(weights) + sizes, return_inverse=True)
-            yield pd.DataFrame({
-                "query_ids": [part["query_id"].to_numpy()],
-                "owners": [np.repeat(np.arange(len(part), dtype=np.int32), part["query_terms"].map(len))],
-                "asked": [asked.astype(np.int32)],
-                "query_terms": [names[words // len(weights)]],
-                "weights": [weights[words % len(weights)]],
-            })
+    for part in frames_of(batches, QUERIES_PER_BLOCK):
+        terms, names = pd.factorize(np.concatenate(part["query_terms"].tolist()).astype(object))
+        sizes, weights = pd.factorize(np.concatenate(part["weights"].tolist()))
+        words, asked = np.unique(terms * len(weights) + sizes, return_inverse=True)
+        yield pd.DataFrame({
+            "query_ids": [part["query_id"].to_numpy(dtype=np.int64).tobytes()],
+            "owners": [np.repeat(np.arange(len(part), dtype=np.int32), part["query_terms"].map(len)).tobytes()],
+            "asked": [asked.astype(np.int32).tobytes()],
+            "query_terms": [names[words // len(weights)]],
+            "weights": [weights[words % len(weights)].astype(np.float64).tobytes()],
+        })
 
 
 def hopeful(owners: np.ndarray, most: np.ndarray, best: np.ndarray) -> np.ndarray:
@@ -194,18 +231,20 @@ class _Block:
 
     def __init__(self, pair, k: int, k1: float, b: float):
         self.k, self.n_chunks = k, len(pair.chunk_ids)
-        self.places, self.starts, self.weights = pair.places, pair.starts.astype(np.int64), pair.weights
+        self.places, starts, counts, tops, lengths, owners, asked = (
+            np.frombuffer(v, np.int32) for v in (pair.places, pair.starts, pair.counts, pair.tops, pair.lengths, pair.owners, pair.asked))
+        self.starts, self.weights = starts.astype(np.int64), np.frombuffer(pair.weights)
         place_of = {term: i for i, term in enumerate(pair.terms)}
         self.term_of = np.array([place_of.get(term, -1) for term in pair.query_terms], dtype=np.int64)
-        held = self.term_of[pair.asked] >= 0
-        self.owners, self.asked = pair.owners[held], pair.asked[held]
-        norm = k1 * (1 - b + b * pair.lengths / pair.avg_len)
+        held = self.term_of[asked] >= 0
+        self.owners, self.asked = owners[held], asked[held]
+        norm = k1 * (1 - b + b * lengths / pair.avg_len)
         if len(self.asked):
-            self.entry_gains = pair.counts * (k1 + 1) / (pair.counts + norm[pair.places])
-            tops = pair.tops[self.term_of]
+            self.entry_gains = counts * (k1 + 1) / (counts + norm[self.places])
+            tops = tops[self.term_of]
             self.most = self.weights * tops * (k1 + 1) / (tops + norm.min())
             self.n_with = np.diff(self.starts)[self.term_of]
-            self.begin, self.end = (np.searchsorted(self.owners, np.arange(len(pair.query_ids)), side=side) for side in ("left", "right"))
+            self.begin, self.end = (np.searchsorted(self.owners, np.arange(len(pair.query_ids) // 8), side=side) for side in ("left", "right"))
 
     def _gains(self, words: np.ndarray, entries: np.ndarray) -> np.ndarray:
         """What each word adds to the score of the chunk at its entry."""
@@ -314,8 +353,9 @@ def _scorer(k: int, k1: float, b: float):
         best_of: dict[int, np.ndarray] = {}
         for pdf in batches:
             for pair in pdf.itertuples(index=False):
+                query_ids = np.frombuffer(pair.query_ids, np.int64)
                 if pair.query_block not in best_of:
-                    best_of = {pair.query_block: np.full((len(pair.query_ids), k), -np.inf)}
+                    best_of = {pair.query_block: np.full((len(query_ids), k), -np.inf)}
                 best = best_of[pair.query_block]
                 block = _Block(pair, k, k1, b)
                 if not len(block.asked):
@@ -324,7 +364,7 @@ def _scorer(k: int, k1: float, b: float):
                 if not len(scored):
                     continue
                 rows, places, values = raise_best(best, *block.best(scored, best[scored].min(axis=1)))
-                yield pd.DataFrame({"query_id": pair.query_ids[rows], "chunk_id": pair.chunk_ids[places], "score": values})
+                yield pd.DataFrame({"query_id": query_ids[rows], "chunk_id": pair.chunk_ids[places], "score": values})
 
     return score
 
@@ -348,7 +388,8 @@ def bm25_topk(index: Bm25Index, queries: DataFrame, k: int = 5, k1: float = 1.5,
     )
     questions = weighted.select("query_id", F.col("t.term").alias("query_terms"), F.col("t.weight").alias("weights"))
     # every question may share a word with every chunk, so the blocks have no key to join on
-    pairs = block_pairs(questions, _pack_queries, QUESTIONS, index.postings)
+    blocks = index.postings.hint("rebalance").mapInPandas(_join_blocks, SEARCHED)
+    pairs = block_pairs(questions, _pack_queries, QUESTIONS, blocks)
     pairs = pairs.withColumnRenamed("outer_block", "query_block").withColumn("avg_len", index.stats.select("avg_len").scalar())
     hits = pairs.mapInPandas(best_of_pairs(_scorer(k, k1, b), k, "chunk_id", "query_block"), "query_id bigint, chunk_id string, score double")
     return keep_best(hits, k, "chunk_id").select("query_id", "chunk_id", "rank", "score")
