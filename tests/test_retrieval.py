@@ -414,6 +414,17 @@ def test_small_posting_blocks_are_searched_as_one():
     assert best(joined) == best(stored)
 
 
+def test_ids_are_compared_only_where_scores_are_equal(monkeypatch):
+    from tidepool.operators.ranking import _best_hits
+
+    hits = pd.DataFrame({"query_id": np.repeat(np.arange(50), 4), "item": ["d", "b", "c", "a"] * 50, "score": [0.9, 0.8, 0.7, 0.6] * 50})
+    hits.loc[hits["query_id"] == 7, "score"] = 0.5
+    compared, plain = [], pd.DataFrame.sort_values
+    monkeypatch.setattr(pd.DataFrame, "sort_values", lambda self, *args, **options: compared.append(len(self)) or plain(self, *args, **options))
+    best = _best_hits(hits.sample(frac=1, random_state=1), 2, "item").groupby("query_id")["item"].agg(set)
+    assert compared == [4] and best[7] == {"a", "b"} and all(best.drop(7) == {"b", "d"}) and len(best) == 50
+
+
 def test_candidate_lists_are_reranked_together(spark):
     from tidepool.operators.vectors import mmr_rerank
 

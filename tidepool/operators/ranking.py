@@ -77,9 +77,11 @@ def _best_hits(hits: pd.DataFrame, k: int, item_id: str) -> pd.DataFrame:
     # ids of items are compared only where equal scores leave a choice
     last = np.minimum(np.arange(len(ids)) - place + k, np.searchsorted(ids, ids, side="right")) - 1
     hits = hits[scores >= scores[last]]
-    if len(hits) > (place < k).sum():
-        hits = hits.sort_values(["query_id", "score", item_id], ascending=[True, False, True])
-        hits = hits[places(hits["query_id"].to_numpy()) < k]
+    ids = hits["query_id"].to_numpy()
+    tied = np.searchsorted(ids, ids, side="right") - np.searchsorted(ids, ids) > k
+    if tied.any():
+        more = hits[tied].sort_values(["query_id", "score", item_id], ascending=[True, False, True])
+        hits = pd.concat([hits[~tied], more[places(more["query_id"].to_numpy()) < k]])
     return hits
 
 
