@@ -23,7 +23,11 @@ def block_pairs(outer: DataFrame, pack: Callable, packed: str, inner: DataFrame)
     partitions, and each meets one part of both sides.
     """
     tasks = int(outer.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = outer.repartition(max(1, -(-tasks // INNER_PARTS))).mapInPandas(pack, packed)
+
+    def pack_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:  # the name of the step in query plans
+        return pack(batches)
+
+    blocks = outer.repartition(max(1, -(-tasks // INNER_PARTS))).mapInPandas(pack_rows, packed)
     blocks = blocks.withColumn("outer_block", F.monotonically_increasing_id())
     return blocks.hint("shuffle_replicate_nl").crossJoin(inner.repartition(INNER_PARTS))
 

@@ -112,7 +112,7 @@ def _blocks(pdf: pd.DataFrame, rows_per_block: int) -> Iterator[tuple[np.ndarray
         yield part["id"].to_numpy(), vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _pack_items(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def pack_items(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for ids, vectors in _blocks(pdf, ITEMS_PER_BLOCK):
             yield pd.DataFrame({"ids": [ids], "vectors": [vectors.tobytes()]})
@@ -222,7 +222,7 @@ def vector_topk(items: DataFrame, queries: DataFrame, k: int = 20, item_id: str
     Scores are cosines in double rounded to six places; ties go to the
     smaller id. Null or zero vectors take no part.
     """
-    blocks = items.select(F.col(item_id).alias("id"), F.col(vec).alias("vec")).mapInPandas(_pack_items, "ids array<string>, vectors binary")
+    blocks = items.select(F.col(item_id).alias("id"), F.col(vec).alias("vec")).mapInPandas(pack_items, "ids array<string>, vectors binary")
     pairs = _with_queries(blocks, _query_rows(queries, query_id, vec))
     hits = keep_best(pairs.mapInPandas(best_of_pairs(_scorer(k), k, "item_id"), HITS), k, "item_id")
     return hits.select("query_id", F.col("item_id").alias(item_id), "rank", "score")
