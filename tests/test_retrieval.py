@@ -484,3 +484,24 @@ def test_question_coverage_follows_both_lists(spark, world):
         v, k = vector.get(r.query_id, set()), keyword.get(r.query_id, set())
         assert (r.n_vector, r.n_keyword, r.n_common) == (len(v), len(k), len(v & k))
         assert r.overlap == (pytest.approx(len(v & k) / len(v | k)) if v | k else None)
+
+
+def test_hybrid_order_compares_whole_lists_at_once(spark):
+    from tidepool.operators.context import hybrid_order
+
+    units = {"a": [1.0, 0.0], "b": [0.99, 0.1], "c": [0.0, 1.0], "d": None}
+    vectors = spark.createDataFrame(list(units.items()), "chunk_id string, embedding array<float>")
+    lists = {1: ["a", "b", "c"], 2: ["b"], 3: ["d", "c", "d", "x"], 4: ["c", "c", "a"], 5: ["d", "x"]}
+    merged = spark.createDataFrame(
+        [(q, c, "vector", i) for q, ids in lists.items() for i, c in enumerate(ids, 1)],
+        "query_id bigint, chunk_id string, source string, merged_rank int",
+    )
+    ordered = hybrid_order(merged, vectors, 0.95)
+    kept = {}
+    for r in ordered.orderBy("query_id", "merged_rank").collect():
+        kept.setdefault(r.query_id, []).append(r.merged_rank)
+    # b repeats a; chunks without a vector (d) or not stored at all (x) repeat nothing
+    assert kept == {1: [1, 3], 2: [1], 3: [1, 2, 3, 4], 4: [1, 3], 5: [1, 2]}
+    # the vectors of a batch of lists are compared together, not pair by pair in row expressions
+    plan = ordered._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "exists(" not in plan

@@ -2,16 +2,22 @@
 
 A question's merged hit list is short (at most the sum of the retrievers'
 ``k``), so after the merge each question's hits are one array and the
-redundancy filter, the long-context reordering and the context join are
-array expressions on that row: no self-join and no pair rows.
+redundancy filter, the long-context reordering and the context join work
+on that row: no self-join and no pair rows. The filter compares the vectors
+of many lists at once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tidepool.operators.ranking import sum_of_products
 
 
 def interleave_hits(ranked: Sequence[tuple[str, DataFrame, str]], query_id: str = "query_id") -> DataFrame:
@@ -34,14 +40,42 @@ def interleave_hits(ranked: Sequence[tuple[str, DataFrame, str]], query_id: str
     )
 
 
-def _unit(v: Column) -> Column:
-    """``v`` as doubles of length 1, so that a cosine of two is their product alone."""
-    norm = F.sqrt(F.aggregate(v, F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
-    return F.zip_with(v, F.array_repeat(norm, F.size(v)), lambda x, n: x.cast("double") / n)
+# Hit lists compared at once.
+LISTS_AT_ONCE = 1024
+
+
+def _repeats(vectors: np.ndarray, threshold: float) -> np.ndarray:
+    """Whether each hit's cosine with an earlier one of its list exceeds ``threshold``; ``vectors`` has lists, hits and components."""
+    parts = np.ascontiguousarray(np.moveaxis(vectors, -1, 0))
+    with np.errstate(invalid="ignore", divide="ignore"):
+        parts = parts / np.sqrt(sum_of_products(parts, parts))
+    repeats = np.zeros(vectors.shape[:2], dtype=bool)
+    for i in range(1, vectors.shape[1]):
+        repeats[:, i] = (sum_of_products(parts[:, :, :i], parts[:, :, i:i + 1]) > threshold).any(axis=1)
+    return repeats
+
 
+def _without_repeats(hits: Column, threshold: float) -> Column:
+    """Those of an array of hits with vector ``_v`` that are no near-duplicates of an earlier one; hits without a vector stay."""
 
-def _dot(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, v: s + v)
+    @F.pandas_udf(T.ArrayType(T.BooleanType()))
+    def repeats(sizes: pd.Series, vectors: pd.Series) -> pd.Series:
+        out = pd.Series([None] * len(sizes), dtype=object)
+        # lists of one length at a time
+        for n, same in sizes.groupby(sizes.map(len)):
+            for lo in range(0, len(same), LISTS_AT_ONCE):
+                part = same.index[lo:lo + LISTS_AT_ONCE]
+                filled = np.stack(sizes[part].tolist())
+                # a missing vector is not a number, so it is near no other
+                table = np.full((len(part), n, filled.max(initial=0)), np.nan)
+                table[np.arange(table.shape[2]) < filled[:, :, None]] = np.concatenate(vectors[part].tolist())
+                out[part] = pd.Series(list(_repeats(table, threshold)), index=part, dtype=object)
+        return out
+
+    vectors = F.transform(hits, lambda h: F.coalesce(h["_v"], F.array().cast("array<float>")))
+    found = repeats(F.transform(vectors, lambda v: F.size(v)), F.flatten(vectors))
+    marked = F.filter(F.arrays_zip(hits.alias("hit"), found.alias("repeat")), lambda h: ~h["repeat"])
+    return F.transform(marked, lambda h: h["hit"])
 
 
 def long_context_order(n: Column, p: Column) -> Column:
@@ -58,18 +92,11 @@ def hybrid_order(merged: DataFrame, vectors: DataFrame, threshold: float = 0.95,
     ``p = 1..n`` in merged order, are sorted by ``long_context_order``.
     Returns ``(query_id, position, chunk_id, source, merged_rank)``.
     """
-    with_vec = merged.join(vectors.select("chunk_id", _unit(F.col("embedding")).alias("_v")), "chunk_id", "left")
+    with_vec = merged.join(vectors.select("chunk_id", F.col("embedding").alias("_v")), "chunk_id", "left")
     per_q = with_vec.groupBy(query_id).agg(
         F.array_sort(F.collect_list(F.struct("merged_rank", "chunk_id", "source", "_v"))).alias("h")
     )
-    kept = F.filter(
-        "h",
-        lambda h, i: ~F.exists(
-            F.slice(F.col("h"), 1, i),
-            lambda e: F.coalesce(_dot(e["_v"], h["_v"]) > F.lit(float(threshold)), F.lit(False)),
-        ),
-    )
-    staged = per_q.select(query_id, kept.alias("k"))
+    staged = per_q.select(query_id, _without_repeats(F.col("h"), threshold).alias("k"))
     n = F.size("k")
     ordered = F.transform(
         "k",
@@ -90,18 +117,12 @@ def drop_redundant(hits: DataFrame, vectors: DataFrame, threshold: float = 0.95,
     become one bounded array, so no pair rows are formed.
     """
     extra = [c for c in hits.columns if c not in (query_id, rank_col, "chunk_id")]
-    with_vec = hits.join(vectors.select("chunk_id", _unit(F.col("embedding")).alias("_v")), "chunk_id", "left")
+    with_vec = hits.join(vectors.select("chunk_id", F.col("embedding").alias("_v")), "chunk_id", "left")
     per_q = with_vec.groupBy(query_id).agg(
         F.array_sort(F.collect_list(F.struct(F.col(rank_col).alias("_r"), "chunk_id", *extra, "_v"))).alias("h")
     )
-    kept = F.filter(
-        "h",
-        lambda h, i: ~F.exists(
-            F.slice(F.col("h"), 1, i),
-            lambda e: F.coalesce(_dot(e["_v"], h["_v"]) > F.lit(float(threshold)), F.lit(False)),
-        ),
-    )
-    return per_q.select(query_id, F.posexplode(kept).alias("_pos", "_h")).select(
+    kept = per_q.select(query_id, _without_repeats(F.col("h"), threshold).alias("k"))
+    return kept.select(query_id, F.posexplode("k").alias("_pos", "_h")).select(
         query_id, "_h.chunk_id", *[F.col(f"_h.{c}").alias(c) for c in extra], (F.col("_pos") + 1).cast("int").alias(rank_col)
     )
 

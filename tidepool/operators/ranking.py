@@ -11,6 +11,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def sum_of_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Sums of products along the first axis, added up in order."""
+    total = np.zeros(np.broadcast_shapes(a.shape[1:], b.shape[1:]))
+    for x, y in zip(a, b):
+        total += x * y
+    return total
+
+
 def best_in_block(scores: np.ndarray, k: int, allowed: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query rows, item columns and scores of each row's ``k`` best columns.
 
