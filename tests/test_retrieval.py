@@ -356,7 +356,7 @@ def test_a_task_gives_k_hits_for_each_query_however_many_blocks_it_compares():
     items = pd.DataFrame({"id": [f"{i:05}" for i in r.permutation(3000)], "vec": list(vectors)})
     asked = r.normal(size=(60, 16))
     asked[0] = vectors[0]
-    blocks = pd.concat(V._pack_items([items[lo:lo + 300] for lo in range(0, 3000, 300)]))
+    blocks = pd.concat(V.pack_items([items[lo:lo + 300] for lo in range(0, 3000, 300)]))
     queries = pd.concat(V._pack_queries([pd.DataFrame({"id": range(lo, lo + 30), "vec": list(asked[lo:lo + 30])}) for lo in (0, 30)]))
     pairs = queries.assign(outer_block=[0, 1]).merge(blocks, how="cross")
     hits = pd.concat(best_of_pairs(V._scorer(10), 10, "item_id")([pairs[:7], pairs[7:]]))
@@ -505,3 +505,25 @@ def test_hybrid_order_compares_whole_lists_at_once(spark):
     # the vectors of a batch of lists are compared together, not pair by pair in row expressions
     plan = ordered._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1 and "exists(" not in plan
+
+
+def test_mmr_compares_candidates_with_the_picks_only():
+    import tracemalloc
+
+    from tidepool.operators.vectors import _diverse
+
+    rng = np.random.default_rng(5)
+    items, queries = rng.normal(size=(1, 3000, 4)), rng.normal(size=(1, 4))
+    tracemalloc.start()
+    picked = _diverse(items, queries, 3, 0.5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3000 * 3000  # a table of all pairs would take eight times as much
+
+    units, query = items[0] / np.linalg.norm(items[0], axis=1, keepdims=True), queries[0] / np.linalg.norm(queries[0])
+    expected = [0]
+    while len(expected) < 3:
+        value = 0.5 * units @ query - 0.5 * (units @ units[expected].T).max(axis=1)
+        value[expected] = -np.inf
+        expected.append(int(value.argmax()))
+    assert picked.tolist() == [expected]

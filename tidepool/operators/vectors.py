@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from tidepool.functions.text import hashed_dimensions
 from tidepool.operators.blocks import block_pairs
-from tidepool.operators.ranking import best_in_block, best_of_pairs, keep_best, lower_bound, raise_best
+from tidepool.operators.ranking import best_in_block, best_of_pairs, keep_best, lower_bound, raise_best, sum_of_products
 
 # Vectors packed into one row, on either side.
 ITEMS_PER_BLOCK = 4096
@@ -243,32 +243,30 @@ def approx_vector_topk(blocks: DataFrame, queries: DataFrame, k: int = 20, item_
 
 MMR_OUT = "query_id bigint, chunk_id string, mmr_rank int, score double"
 # Candidate lists compared at once.
-LISTS_AT_ONCE = 512
-
-
-def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Sums of products along the last axis, added up in order."""
-    total = np.zeros(np.broadcast_shapes(a.shape[:-1], b.shape[:-1]))
-    for d in range(a.shape[-1]):
-        total += a[..., d] * b[..., d]
-    return total
+LISTS_AT_ONCE = 256
 
 
 def _diverse(items: np.ndarray, queries: np.ndarray, k: int, lam: float) -> np.ndarray:
     """Places of the picks in each candidate list; ``items`` has lists, candidates by rank, and components."""
-    norms = np.sqrt(_products(items, items))
-    to_query = _products(items, queries[:, None, :]) / (norms * np.sqrt(_products(queries, queries))[:, None])
-    pairs = _products(items[:, :, None, :], items[:, None, :, :]) / (norms[:, :, None] * norms[:, None, :])
+    # components first, so that each step of a sum reads neighbouring numbers
+    parts, asked = np.ascontiguousarray(np.moveaxis(items, -1, 0)), np.ascontiguousarray(queries.T)
+    norms = np.sqrt(sum_of_products(parts, parts))
+    to_query = sum_of_products(parts, asked[:, :, None]) / (norms * np.sqrt(sum_of_products(asked, asked))[:, None])
     lists = np.arange(len(items))
     picked = np.zeros((len(items), min(k, items.shape[1])), dtype=np.int64)
     free = np.ones(norms.shape, dtype=bool)
     free[:, 0] = False
-    closest = pairs[:, :, 0]
+
+    def to_pick(picks: np.ndarray) -> np.ndarray:
+        """The similarity of every candidate to its list's latest pick."""
+        return sum_of_products(parts, parts[:, lists, picks][:, :, None]) / (norms * norms[lists, picks][:, None])
+
+    closest = to_pick(picked[:, 0])
     for i in range(1, picked.shape[1]):
         value = np.where(free, lam * to_query - (1 - lam) * closest, -np.inf)
         picked[:, i] = np.argmax(value, axis=1)  # first maximum: ties go to the better rank
         free[lists, picked[:, i]] = False
-        closest = np.maximum(closest, pairs[lists, :, picked[:, i]])
+        closest = np.maximum(closest, to_pick(picked[:, i]))
     return picked
 
 
